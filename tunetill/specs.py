@@ -1,0 +1,16 @@
+"""Plain SQL statements of what the queries return.
+
+A query's statement lies in the ``sql`` folder of its package, under the function's name. It is
+written for DuckDB over the archive tables, in the most direct way and with no regard for scale,
+and the tests hold the Spark query to it.
+"""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def sql_spec(query: Callable) -> str | None:
+    """The SQL statement of ``query``, or None for models and estimates, which have none."""
+    file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.exists() else None
