@@ -3,7 +3,9 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tunetill.schemas import ARCHIVE_TABLES
+from tunetill.sources.zones import Zone
 
 DAY = date(2025, 1, 6)
 
@@ -74,6 +77,34 @@ def bag(rows: DataFrame | Iterable) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def forget_tables(spark: SparkSession, *zones: Zone) -> None:
+    """Leave the catalog as a new session finds it: without tables, while their files remain."""
+    for zone in zones:
+        for table in table_names(spark, zone):
+            spark.sql(f"DROP TABLE {zone.table(table)}")
+
+
+def table_names(spark: SparkSession, zone: Zone) -> set[str]:
+    """The tables of a zone."""
+    return {table.name for table in spark.catalog.listTables(zone.name) if not table.isTemporary}
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+def stop(*args, **kwargs):
+    """Put this in place of a step to stop a job there."""
+    raise Stopped
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of ``explain("formatted")``."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(archive: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of an archive."""
     with duckdb.connect() as connection:

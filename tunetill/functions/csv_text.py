@@ -13,10 +13,10 @@ _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 def csv_fields(line: Column) -> Column:
     """The unquoted, untrimmed fields of a line, or null if it is not one well-formed record."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
     return F.when(is_plain, F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(raw_fields, _unquoted)
+        line.rlike(_RECORD), F.transform(written, _unquoted)
     )
 
 

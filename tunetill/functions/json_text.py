@@ -8,7 +8,7 @@ A *token* is a value as it comes out of that parse: tagged text for a string, nu
 JSON text for anything else.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,21 +19,23 @@ from tunetill.schemas import STRING, schema_of
 _TAG = "s"
 _END = "end"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def json_tokens(line: Column, names: Sequence[str]) -> Column:
-    """A struct of the named members' tokens, or null unless the line is exactly one object."""
-    members = schema_of(**{_TAG + name: STRING for name in names}, **{_END: STRING})
-    return _only_object(line, members).cast(schema_of(**dict.fromkeys([*names, _END], STRING)))
+    """An array of the named members' tokens, or null unless the line is exactly one object."""
+    tagged = [_TAG + name for name in names]
+    members = schema_of(**dict.fromkeys([*tagged, _END], STRING))
+    return _read_object(line, members, lambda found: F.array(*[found[name] for name in tagged]))
 
 
 def json_members(line: Column) -> Column:
-    """An array of (name, token) in written order, or null unless the line is exactly one object."""
-    return F.transform(
-        F.map_entries(_only_object(line, MapType(STRING, STRING))),
-        lambda entry: F.struct(_untagged(entry.key).alias("name"), entry.value.alias("token")),
-    )
+    """An array of (key, value) tokens as written, or null unless the line is exactly one object."""
+    return _read_object(line, MapType(STRING, STRING), F.map_entries)
 
 
 def token_type(token: Column) -> Column:
@@ -57,19 +59,19 @@ def token_value(token: Column, data_type: DataType) -> Column:
     """
     if data_type == STRING:
         plain_json = F.regexp_replace(token, f'"{_TAG}{_STRING_BODY}"', '"$1"')
-        return F.when(token.startswith(_TAG), _untagged(token)).otherwise(plain_json)
+        return F.when(token.startswith(_TAG), F.substr(token, F.lit(2))).otherwise(plain_json)
     # The parser hands over a number beyond the range of a double as a quoted "Infinity".
     return F.btrim(token, F.lit('"')).try_cast(data_type)
 
 
-def _only_object(line: Column, members: DataType) -> Column:
-    tagged = F.regexp_replace(line, f'"{_STRING_BODY}"', f'"{_TAG}$1"')
-    wrapped = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END}":0}}]'))
-    parsed = F.from_json(wrapped, ArrayType(members), _STANDARD_JSON)
-    # Passing the result through a one-element array lets it be tested and used after one parse.
-    whole = F.filter(F.array(parsed), lambda items: F.get(items, 1)[_END].isNotNull())
-    return F.get(F.get(whole, 0), 0)
-
+def _read_object(line: Column, members: DataType, read: Callable[[Column], Column]) -> Column:
+    def read_if_whole(parsed: Column) -> Column:
+        found, end = F.get(parsed["items"], 0), F.get(parsed["items"], 1)[_END]
+        # The parser can get past a bad escape and return the rest, but then it reports the damage.
+        return F.when(found.isNotNull() & end.isNotNull() & parsed["damage"].isNull(), read(found))
 
-def _untagged(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_TAG) + 1))
+    tagged = F.regexp_replace(line, f'"{_STRING_BODY}"', f'"{_TAG}$1"')
+    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END}":0}}]}}'))
+    parse = F.from_json(wrapped, schema_of(items=ArrayType(members), damage=STRING), _STANDARD_JSON)
+    # As the element of an array, the result can be both tested and read after a single parse.
+    return F.transform(F.array(parse), read_if_whole)[0]

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetill.landing.validation import check_csv_lines, good_rows
-from tunetill.schemas import REGIONAL_FEEDS, STRING, schema_of
+from tunetill.schemas import CUSTOMER_FEEDS, REGIONAL_FEEDS, SALESMAN_FEEDS, STRING, schema_of
 from tunetill.sources.archive import read_table
-from tunetill.sources.lines import SOURCE_FOLDER, located_lines, number_lines, text_options
+from tunetill.sources.lines import SOURCE_FOLDER, located_lines, number_first_lines, text_options
 from tunetill.sources.restore import restore_landing
 from tunetill.sources.scratch import new_folder
 from tunetill.sources.zones import Zone, ensure_zone, register_external_table, scratch_zone
@@ -35,7 +35,7 @@ def register_regional_feeds(spark: SparkSession, landing: str, zone: Zone) -> Da
         for feed in REGIONAL_FEEDS
     ]
     blocks = reduce(DataFrame.union, [located_lines(table, landing) for table in tables])
-    return check_csv_lines(number_lines(blocks), REGIONAL_FEEDS)
+    return check_csv_lines(number_first_lines(blocks), REGIONAL_FEEDS)
 
 
 def regional_views(spark: SparkSession, landing: str, zone: Zone) -> None:
@@ -50,12 +50,13 @@ def regional_rows_in_place(spark: SparkSession, archive: str) -> DataFrame:
     landing = new_folder(spark, "landing")
     restore_landing(read_table(spark, archive, "csv_lines"), landing)
     checked = register_regional_feeds(spark, landing, scratch_zone(spark, "input"))
+    customer, salesman = F.coalesce(*CUSTOMER_FEEDS), F.coalesce(*SALESMAN_FEEDS)
     return checked.where(F.col("reason").isNull()).select(
         "feed",
-        "record.customer_id",
-        "record.salesman_id",
-        F.coalesce("record.cust_name", "record.name").alias("name"),
-        "record.city",
-        "record.grade",
-        "record.commission",
+        customer["customer_id"].alias("customer_id"),
+        F.coalesce(customer["salesman_id"], salesman["salesman_id"]).alias("salesman_id"),
+        F.coalesce(customer["cust_name"], salesman["name"]).alias("name"),
+        F.coalesce(customer["city"], salesman["city"]).alias("city"),
+        customer["grade"].alias("grade"),
+        salesman["commission"].alias("commission"),
     )

@@ -1,19 +1,19 @@
 """What the landing area holds, before anything is loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tunetill.functions.csv_text import csv_fields
-from tunetill.functions.json_text import json_members, token_type
+from tunetill.functions.json_text import json_members, token_type, token_value
 from tunetill.functions.text import strict_cast
 from tunetill.landing.validation import feed_name, is_csv_data, is_delivered
-from tunetill.schemas import BIGINT, DATE, DOUBLE, INT, RETAIL_FEEDS
+from tunetill.schemas import BIGINT, DATE, DOUBLE, RETAIL_FEEDS, STRING
 from tunetill.sources.archive import read_table
 from tunetill.sources.markers import marker_day
 
-# The types that detection tries, narrowest first.
-DETECTED_TYPES = {kind.simpleString(): kind for kind in (INT, BIGINT, DOUBLE, DATE, BooleanType())}
+# The types that detection tries, in order. Each of the first three also fits the values before it.
+DETECTED_TYPES = ("int", "bigint", "double", "date", "boolean", "string")
 
 
 def readiness(lines: DataFrame, markers: DataFrame) -> DataFrame:
@@ -56,13 +56,14 @@ def detect_csv_columns(lines: DataFrame) -> DataFrame:
             F.posexplode("fields").alias("index", "text"),
         )
     )
-    fits = [
-        F.every(strict_cast(F.col("text"), kind).isNotNull()).alias(f"fits_{name}")
-        for name, kind in DETECTED_TYPES.items()
-    ]
-    values = cells.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    evidence = values.groupBy(*column).agg(F.count("*").alias("n_values"), *fits)
-    fitting = [F.when(F.col(f"fits_{name}"), name) for name in DETECTED_TYPES]
+    evidence = (
+        cells.where((F.col("line_no") > 1) & (F.col("text") != ""))
+        .withColumn("kind", _first_fitting_type(F.col("text")))
+        .groupBy(*column)
+        .agg(F.count("*").alias("n_values"), F.min("kind").alias("low"), F.max("kind").alias("high"))
+    )
+    fits_all = (F.col("high") <= DETECTED_TYPES.index("double")) | (F.col("high") == F.col("low"))
+    inferred = F.when(fits_all, F.get(F.lit(list(DETECTED_TYPES)), "high")).otherwise("string")
     return (
         cells.where(F.col("line_no") == 1)
         .join(evidence, column, "left")
@@ -71,7 +72,7 @@ def detect_csv_columns(lines: DataFrame) -> DataFrame:
             (F.col("index") + 1).alias("position"),
             F.col("text").alias("column_name"),
             F.zeroifnull("n_values").alias("n_values"),
-            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+            inferred.alias("inferred_type"),
         )
     )
 
@@ -82,7 +83,7 @@ def json_field_history(lines: DataFrame) -> DataFrame:
     Where an object names a field twice, the last value counts.
     """
     is_last = ~F.array_contains(
-        F.slice("names", F.col("index") + 2, F.size("names")), F.col("member.name")
+        F.slice("names", F.col("index") + 2, F.size("names")), F.col("member.key")
     )
     return (
         lines.where(is_delivered("json"))
@@ -91,14 +92,14 @@ def json_field_history(lines: DataFrame) -> DataFrame:
             "file_date",
             F.explode(F.array(json_members(F.col("line")))).alias("members"),
         )
-        .withColumn("names", F.col("members.name"))
+        .withColumn("names", F.col("members.key"))
         .withColumn("has_repeats", F.size(F.array_distinct("names")) < F.size("names"))
         .select("*", F.posexplode("members").alias("index", "member"))
         .where(~F.col("has_repeats") | is_last)
         .groupBy(
             "feed",
-            F.col("member.name").alias("field"),
-            token_type(F.col("member.token")).alias("json_type"),
+            token_value(F.col("member.key"), STRING).alias("field"),
+            token_type(F.col("member.value")).alias("json_type"),
         )
         .agg(
             F.count("*").alias("n_lines"),
@@ -122,3 +123,13 @@ def detected_csv_schemas(spark: SparkSession, archive: str) -> DataFrame:
 def json_schema_drift(spark: SparkSession, archive: str) -> DataFrame:
     """The fields and value types that the archived JSON feeds really contain, and since when."""
     return json_field_history(read_table(spark, archive, "json_lines"))
+
+
+def _first_fitting_type(text: Column) -> Column:
+    """The index in ``DETECTED_TYPES`` of the first type that a value fits."""
+    beyond_32_bits = ~strict_cast(text, BIGINT).between(-(2**31), 2**31 - 1)
+    others = [
+        F.when(strict_cast(text, kind).isNotNull(), DETECTED_TYPES.index(kind.simpleString()))
+        for kind in (DOUBLE, DATE, BooleanType(), STRING)
+    ]
+    return F.coalesce(beyond_32_bits.cast("int"), *others)

@@ -42,7 +42,8 @@ def promote_csv_files(
     def promote(name: str) -> None:
         source = f"{landing}/{SOURCE_FOLDER}/{name}"
         rows = read_csv(spark, source, multiline=multiline, detect_types=False)
-        write_csv(rows, f"{staging}/{SOURCE_FOLDER}/{name}")
+        if rows.columns:
+            write_csv(rows, f"{staging}/{SOURCE_FOLDER}/{name}")
 
     names = filesystem.names_in(spark, f"{landing}/{SOURCE_FOLDER}", "*.csv")
     steps = [partial(promote, name) for name in names if not name.startswith(MARKER_PREFIX)]

@@ -1,12 +1,12 @@
 """Check delivered lines against the declared schema of their feed.
 
 A *checked* line keeps its own columns and gains ``feed``, ``reason`` (null for a good line),
-``culprit`` (the first field whose value does not fit) and ``record``, a struct with the typed
-fields of all the feeds checked, of which a line fills those of its own. Only bad lines keep their
-text. Lines are parsed once, inside the JVM and without a shuffle.
+``culprit`` (the first field whose value does not fit) and one struct per feed, named like the feed,
+which holds the typed row of a good line. Only bad lines keep their text. Lines are parsed once,
+inside the JVM and without a shuffle.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def feed_name() -> Column:
 
 def is_csv_data() -> Column:
     """Whether a CSV line should hold a record: it is neither the header nor empty."""
-    return (F.col("line_no") != 1) & (F.col("line") != "")
+    return ~F.col("line_no").eqNullSafe(1) & (F.col("line") != "")
 
 
 def check_csv_lines(lines: DataFrame, feeds: Mapping[str, StructType] = RETAIL_FEEDS) -> DataFrame:
@@ -44,14 +44,8 @@ def check_csv_lines(lines: DataFrame, feeds: Mapping[str, StructType] = RETAIL_F
     The reason is ``shape`` unless the line is one RFC 4180 record with the declared number of
     fields, and otherwise ``type`` if a value does not fit its column.
     """
-    parsed = _parse(lines.where(is_csv_data()), "csv", feeds, csv_fields(F.col("line")))
-    width = _by_feed({feed: F.lit(len(schema)) for feed, schema in feeds.items()})
-
-    def text(schema: StructType, name: str) -> Column:
-        return F.nullif(F.get("parsed", schema.names.index(name)), F.lit(""))
-
-    misshapen = F.when(~F.array_size("parsed").eqNullSafe(width), "shape")
-    return _judge(parsed, feeds, misshapen, text, strict_cast)
+    values = F.transform(csv_fields(F.col("line")), lambda text: F.when(text != "", text))
+    return _check(lines.where(is_csv_data()), "csv", feeds, values, strict_cast, "shape")
 
 
 def check_json_lines(lines: DataFrame, feeds: Mapping[str, StructType] = MUSIC_FEEDS) -> DataFrame:
@@ -60,18 +54,15 @@ def check_json_lines(lines: DataFrame, feeds: Mapping[str, StructType] = MUSIC_F
     The reason is ``malformed`` unless the line is exactly one standard JSON object, and otherwise
     ``type`` if a number field holds something else.
     """
-    names = list(dict.fromkeys(name for schema in feeds.values() for name in schema.names))
     line = F.col("line")
-    parsed = _parse(lines.where(line != ""), "json", feeds, json_tokens(line, names))
-    malformed = F.when(F.col("parsed").isNull(), "malformed")
-    return _judge(parsed, feeds, malformed, lambda _, name: F.col("parsed")[name], token_value)
+    values = _by_feed(feeds, lambda feed: json_tokens(line, feeds[feed].names))
+    return _check(lines.where(line != ""), "json", feeds, values, token_value, "malformed")
 
 
 def good_rows(checked: DataFrame, feed: str, *keep: str) -> DataFrame:
     """A feed's good lines as typed rows with lower-case names, followed by the ``keep`` columns."""
-    schema = (RETAIL_FEEDS | MUSIC_FEEDS)[feed]
-    fields = [F.col("record")[name].alias(name.lower()) for name in schema.names]
-    return checked.where((F.col("feed") == feed) & F.col("reason").isNull()).select(*fields, *keep)
+    good = checked.where((F.col("feed") == feed) & F.col("reason").isNull())
+    return good.select(f"`{feed}`.*", *keep)
 
 
 def bad_lines(checked: DataFrame, *keep: str) -> DataFrame:
@@ -80,47 +71,47 @@ def bad_lines(checked: DataFrame, *keep: str) -> DataFrame:
     return bad.select("path", "line_no", "line", "reason", "culprit", *keep)
 
 
-def _parse(
-    lines: DataFrame, extension: str, feeds: Mapping[str, StructType], parsed: Column
-) -> DataFrame:
-    own = lines.where(is_delivered(extension) & feed_name().isin(*feeds))
-    # Filters are not pushed through a generator, so the parse is never copied into one of them.
-    return own.select("*", feed_name().alias("feed"), F.explode(F.array(parsed)).alias("parsed"))
-
-
-def _judge(
-    parsed: DataFrame,
+def _check(
+    lines: DataFrame,
+    extension: str,
     feeds: Mapping[str, StructType],
-    unreadable: Column,
-    raw_value: Callable[[StructType, str], Column],
+    values: Column,
     convert: Callable[[Column, DataType], Column],
+    unreadable_reason: str,
 ) -> DataFrame:
-    types = {field.name: field.dataType for schema in feeds.values() for field in schema}
-    raw = {
-        name: _by_feed({feed: raw_value(s, name) for feed, s in feeds.items() if name in s.names})
-        for name in types
-    }
-    record = F.struct(*[convert(F.col("raw")[name], types[name]).alias(name) for name in types])
-
-    def first_misfit(schema: StructType) -> Column:
-        return F.coalesce(
-            *[
-                F.when(F.col("raw")[name].isNotNull() & F.col("record")[name].isNull(), name)
-                for name in schema.names
-                if types[name] != STRING
-            ]
-        )
-
-    culprit = _by_feed({feed: first_misfit(schema) for feed, schema in feeds.items()})
+    """``values`` gives a line's raw values by position, and ``convert`` null for one that misfits."""
+    feed, raw = F.col("feed"), F.col("values")
+    is_readable = F.array_size(raw).eqNullSafe(_by_feed(feeds, lambda name: len(feeds[name])))
+
+    def typed_row(name: str) -> Column:
+        def typed(row: Column) -> Column:
+            fields = enumerate(feeds[name])
+            return F.struct(*[convert(row[i], f.dataType).alias(f.name.lower()) for i, f in fields])
+
+        # Inline, all feeds' conversions would form one generated method too large for the JIT.
+        return F.when((feed == name) & is_readable, F.transform(F.array(raw), typed)[0])
+
+    def first_misfit(name: str) -> Column:
+        misfits = [
+            F.when(raw[index].isNotNull() & F.col(name)[field.name.lower()].isNull(), field.name)
+            for index, field in enumerate(feeds[name])
+            if field.dataType != STRING
+        ]
+        return F.coalesce(*misfits)
+
+    reason = F.when(~is_readable, unreadable_reason).when(F.col("culprit").isNotNull(), "type")
     return (
-        parsed.withColumn("raw", F.struct(*[value.alias(name) for name, value in raw.items()]))
-        .withColumn("record", record)
-        .withColumn("culprit", F.when(unreadable.isNull(), culprit))
-        .withColumn("reason", F.coalesce(unreadable, F.when(F.col("culprit").isNotNull(), "type")))
+        lines.withColumn("feed", feed_name())
+        .where(is_delivered(extension) & feed.isin(*feeds))
+        # Filters are not pushed through a generator, so the parse is never copied into one.
+        .withColumn("values", F.explode(F.array(values)))
+        .withColumns({name: typed_row(name) for name in feeds})
+        .withColumn("culprit", F.when(is_readable, _by_feed(feeds, first_misfit)))
+        .withColumn("reason", reason)
         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-        .drop("parsed", "raw")
+        .drop("values")
     )
 
 
-def _by_feed(choices: Mapping[str, Column]) -> Column:
-    return F.coalesce(*[F.when(F.col("feed") == feed, value) for feed, value in choices.items()])
+def _by_feed(feeds: Iterable[str], choice: Callable[[str], Column | int]) -> Column:
+    return F.coalesce(*[F.when(F.col("feed") == feed, choice(feed)) for feed in feeds])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunetill.functions.text import folded
 from tunetill.music.events import (
     SESSION,
     listener_plays,
@@ -34,24 +35,23 @@ def related_artists(log: DataFrame, count: int = 10, min_shared: int = 3) -> Dat
     return closest.select("artist", "rank", "related_artist", "n_shared", "jaccard")
 
 
-def artist_scenes(log: DataFrame, neighbours: int = 10, min_shared: int = 2) -> DataFrame:
+def artist_scenes(log: DataFrame, neighbours: int = 10, min_shared: int = 3) -> DataFrame:
     """(artist, community, community_size): scenes of artists that share an audience.
 
     Each artist is linked to its closest partners. The Jaccard weights keep a star whom everyone
-    plays from pulling all scenes together. A scene is named after its most played artist, and an
-    artist without partners is a scene alone.
+    plays from pulling all scenes together. Names that differ only in case or outer spaces share a
+    scene. A scene is named after its most played artist; one without partners is a scene alone.
     """
-    links = checkpoint(related_artists(log, neighbours, min_shared))
+    name = folded(F.col("artist"))
+    links = checkpoint(related_artists(log.withColumn("artist", name), neighbours, min_shared))
     one, other = F.col("artist"), F.col("related_artist")
     edges = links.select(
         F.stack(F.lit(2), one, other, other, one).alias("src", "dst"),
         F.col("jaccard").alias("weight"),
     )
-    labels = label_propagation(edges.distinct()).withColumnRenamed("id", "artist")
-    artists = plays(log, *SESSION, "artist").groupBy("artist").count()
-    members = checkpoint(
-        artists.join(labels, "artist", "left").withColumn("label", F.coalesce("label", "artist"))
-    )
+    artists = plays(log, *SESSION, "artist").groupBy("artist").count().withColumn("id", name)
+    labelled = artists.join(label_propagation(edges.distinct()), "id", "left")
+    members = checkpoint(labelled.withColumn("label", F.coalesce("label", "id")))
     scenes = members.groupBy("label").agg(
         F.min(F.struct(-F.col("count"), "artist"))["artist"].alias("community"),
         F.count("*").alias("community_size"),

@@ -20,18 +20,15 @@ def level_periods(log: DataFrame) -> DataFrame:
     Where a user has several levels at one instant, the greatest holds.
     """
     user = ["user_id"]
-    instants = (
-        log.where(is_filled(F.col("userid")))
-        .dropna(subset=["ts", "level"])
-        .groupBy(F.col("userid").alias("user_id"), "ts")
-        .agg(F.max("level").alias("level"))
-    )
+    rows = log.where(is_filled(F.col("userid"))).dropna(subset=["ts", "level"])
+    rows = rows.withColumnRenamed("userid", "user_id")
+    instants = rows.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
     changes = (
-        with_neighbours(instants, user, ["ts", "level"], {"before": -1})
+        with_neighbours(instants, user, ["ts", "level"], {"before": -1}, source=rows)
         .where(~F.col("level").eqNullSafe(F.col("before.level")))
         .drop("before")
     )
-    numbered = with_running(changes, user, ["ts"], period_no=running_count())
+    numbered = checkpoint(with_running(changes, user, ["ts"], period_no=running_count()))
     return with_neighbours(numbered, user, ["ts"], {"after": 1}).select(
         "user_id",
         F.col("period_no").cast("int"),

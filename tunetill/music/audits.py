@@ -91,6 +91,26 @@ def delivery_health(log: DataFrame) -> DataFrame:
     )
 
 
+def arrival_curve(log: DataFrame) -> DataFrame:
+    """Per UTC day of events, how many had arrived after each number of days, and what share.
+
+    This shows how long a day's figures keep moving, and so how late a watermark may close it. An
+    event arrives with its first delivery.
+    """
+    day = utc_date(F.col("ts"))
+    # One row per delay in days.
+    own_day = Window.partitionBy("day")
+    arrived = F.sum("n_events").over(own_day.orderBy("lag_days"))
+    return (
+        log.where(F.col("ts").isNotNull())
+        .groupBy(*schemas.LOG.names)
+        .agg(F.min("file_date").alias("arrived_on"))
+        .groupBy(day.alias("day"), F.datediff("arrived_on", day).alias("lag_days"))
+        .agg(F.count("*").alias("n_events"))
+        .withColumn("share_arrived", arrived / F.sum("n_events").over(own_day))
+    )
+
+
 def dimension_key_audit(spark: SparkSession, archive: str) -> DataFrame:
     """How unique the ids of the song, artist and user dimensions of the archive are."""
     songs = read_songs(spark, archive)
@@ -109,3 +129,8 @@ def songplay_match_audit(spark: SparkSession, archive: str) -> DataFrame:
 def log_delivery_health(spark: SparkSession, archive: str) -> DataFrame:
     """Resent, late and incomplete rows in each archived log delivery."""
     return delivery_health(read_log(spark, archive))
+
+
+def log_arrival_curve(spark: SparkSession, archive: str) -> DataFrame:
+    """How complete each archived day of the log was after each further delivery."""
+    return arrival_curve(read_log(spark, archive))

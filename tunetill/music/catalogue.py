@@ -86,6 +86,30 @@ def resolve_tracks(log: DataFrame, songs: DataFrame, tolerance: float = 2.0) ->
     return resolved.select(*played, "n_plays", "best.song_id", "best.duration")
 
 
+def missing_tracks(log: DataFrame, songs: DataFrame) -> DataFrame:
+    """The played tracks that no song record names, in any case or spacing: what to ask for next.
+
+    Spellings of one track count together, and the least of them names the row.
+    """
+    keys = {f"{name}_key": folded(F.col(name)) for name in TRACK}
+    known = songs.withColumnsRenamed(SONG_MATCH).withColumns(keys).select(*keys).distinct()
+    return (
+        plays(log, *TRACK)
+        .groupBy(*TRACK)
+        .agg(F.count("*").alias("n"), F.min("file_date").alias("since"))
+        .withColumns(keys)
+        .groupBy(*keys)
+        .agg(
+            F.min(F.struct(*TRACK)).alias("track"),
+            F.count("*").alias("n_spellings"),
+            F.sum("n").alias("n_plays"),
+            F.min("since").alias("first_file_date"),
+        )
+        .join(known, list(keys), "left_anti")
+        .select("track.*", "n_spellings", "n_plays", "first_file_date")
+    )
+
+
 def artists_golden_record(spark: SparkSession, archive: str) -> DataFrame:
     """One row per archived artist id, so that joins to artists no longer multiply rows."""
     return golden_artists(read_songs(spark, archive))
@@ -96,6 +120,11 @@ def songplays_tolerant_match(spark: SparkSession, archive: str) -> DataFrame:
     return resolve_tracks(read_log(spark, archive), read_songs(spark, archive))
 
 
+def catalogue_gaps(spark: SparkSession, archive: str) -> DataFrame:
+    """The archived tracks whose plays are lost because their song record was never delivered."""
+    return missing_tracks(read_log(spark, archive), read_songs(spark, archive))
+
+
 def _most_frequent(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per artist, ``columns`` of the row with the greatest count whose first column is filled."""
     candidate = F.when(is_filled(F.col(columns[0])), F.struct(-F.col("count"), *columns))

@@ -18,13 +18,12 @@ from tunetill.music.star import (
     store_songplays,
 )
 from tunetill.operators.ranking import greatest_per_group
-from tunetill.schemas import BIGINT, DATE, INT, STRING, schema_of
+from tunetill.schemas import BIGINT, DATE, STRING, schema_of
 from tunetill.sources.archive import Period, delivery_periods
 from tunetill.sources.datasets import append_new_rows, read_dataset, replace_dataset
 from tunetill.sources.merging import MergedDataset
 from tunetill.sources.scratch import new_folder
 
-USER_BUCKETS = 8
 CURRENT_USER = schema_of(
     user_id=STRING,
     first_name=STRING,
@@ -33,7 +32,6 @@ CURRENT_USER = schema_of(
     level=STRING,
     first_ts=BIGINT,
     last_ts=BIGINT,
-    bucket=INT,
 )
 DATED_SONGPLAY = schema_of(SONGPLAY, available_date=DATE)
 
@@ -44,12 +42,11 @@ def merge_users(deliveries: DataFrame, path: str) -> DataFrame:
     The user's latest play decides, whenever it was delivered, so late rows and repeated loads do
     no harm.
     """
-    table = MergedDataset(path, CURRENT_USER, "bucket")
+    table = MergedDataset(path, CURRENT_USER)
     seen = listener_plays(deliveries, "ts").withColumnsRenamed(LOG_RENAMES)
-    bucket = F.pmod(F.hash("user_id"), F.lit(USER_BUCKETS))
-    changes = seen.withColumns({"first_ts": seen.ts, "last_ts": seen.ts, "bucket": bucket})
+    changes = seen.withColumns({"first_ts": seen.ts, "last_ts": seen.ts})
     table.merge(_current_users(changes), _current_users)
-    return table.read(deliveries.sparkSession).drop("bucket")
+    return table.read(deliveries.sparkSession)
 
 
 def extend_songplays(log: DataFrame, songs: DataFrame, period: Period, path: str) -> DataFrame:
@@ -129,7 +126,7 @@ def log_archive_compaction(spark: SparkSession, archive: str) -> DataFrame:
 def _current_users(rows: DataFrame) -> DataFrame:
     return greatest_per_group(
         rows,
-        ["user_id", "bucket"],
+        ["user_id"],
         ["last_ts", "level", "last_name", "first_name", "gender"],
         F.min("first_ts").alias("first_ts"),
     )

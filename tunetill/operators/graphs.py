@@ -117,6 +117,8 @@ def label_propagation(edges: DataFrame, max_steps: int = 60) -> DataFrame:
 
 def _along(links: DataFrame, values: DataFrame, fanout: Column | None) -> DataFrame:
     """Each link with the value of its source. Steps between two cuts share one shuffle of links."""
+    # Joins imply these filters in some steps only. Stated for all, they keep the shuffles equal.
+    links = links.where("id IS NOT NULL AND dst IS NOT NULL")
     return join_with_fanout(links, values.hint("shuffle_hash"), ["id"], fanout)
 
 

@@ -1,15 +1,23 @@
-"""Where missing, repeated and conflicting ids distort the sales summaries."""
+"""Where corrections and missing, repeated or conflicting ids distort the sales summaries."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunetill.functions.money import total_cents
 from tunetill.functions.times import month_start
+from tunetill.operators.ranking import greatest_per_group
 from tunetill.operators.skew import hot_key_fanout, join_with_fanout
-from tunetill.retail.tables import RetailTables, multiplicities, read_feeds, read_retail
+from tunetill.retail.loads import ORDER_VERSION
+from tunetill.retail.tables import (
+    RetailTables,
+    multiplicities,
+    read_feeds,
+    read_orders,
+    read_retail,
+)
 from tunetill.schemas import CUSTOMER_FEEDS, SALESMAN_FEEDS
 from tunetill.sources.datasets import replace_dataset
 from tunetill.sources.scratch import checkpoint, new_folder
@@ -74,6 +82,29 @@ def key_conflicts(regions: Mapping[str, DataFrame], entity: str) -> DataFrame:
     )
 
 
+def corrections(orders: DataFrame) -> DataFrame:
+    """Each later delivery that changed an order's amount or salesman, with the values it replaced.
+
+    These rows explain why totals and commissions of closed periods move.
+    """
+    identified = orders.where(F.col("order_id").isNotNull())
+    # One version per delivery day, so the calendar bounds even the most resent order's window.
+    versions = greatest_per_group(identified, ["order_id", "file_date"], ORDER_VERSION[1:])
+    history = Window.partitionBy("order_id").orderBy("file_date")
+    watched = ("purch_amt", "salesman_id")
+    return (
+        versions.select(
+            "order_id",
+            "file_date",
+            F.datediff("file_date", F.lag("file_date").over(history)).alias("days_later"),
+            *[F.lag(name).over(history).alias(f"old_{name}") for name in watched],
+            *watched,
+        )
+        .where(F.col("days_later").isNotNull())
+        .where("NOT (purch_amt <=> old_purch_amt AND salesman_id <=> old_salesman_id)")
+    )
+
+
 def order_integrity_audit(spark: SparkSession, archive: str) -> DataFrame:
     """The archived orders and money that the summaries would drop or multiply."""
     return audit_orders(read_retail(spark, archive), new_folder(spark, "orphaned_orders"))
@@ -85,3 +116,8 @@ def regional_key_conflicts(spark: SparkSession, archive: str) -> DataFrame:
     customers = key_conflicts({name: feeds[name] for name in CUSTOMER_FEEDS}, "customer")
     salesmen = key_conflicts({name: feeds[name] for name in SALESMAN_FEEDS}, "salesman")
     return customers.union(salesmen)
+
+
+def order_corrections(spark: SparkSession, archive: str) -> DataFrame:
+    """The change log of the archived orders."""
+    return corrections(read_orders(spark, archive))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunetill.functions.money import exact, total_cents
+from tunetill.functions.money import exact, to_cents, total_cents
 from tunetill.functions.times import month_start
 from tunetill.operators.ranking import running_sum, with_running
 from tunetill.retail.tables import RetailTables, read_orders, read_retail
@@ -76,6 +76,23 @@ def value_scores(tables: RetailTables, levels: int = 5) -> DataFrame:
     return customers.withColumns(scores).fillna(0, ["n_orders", "amount"])
 
 
+def cohort_sales(orders: DataFrame) -> DataFrame:
+    """What the customer ids that first ordered in a month bought in that and each later month."""
+    # Both windows hold one row per month.
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    so_far = Window.partitionBy("cohort_month").orderBy("months_since")
+    age = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    return (
+        orders.dropna(subset=["customer_id", "order_date"])
+        .groupBy("customer_id", month_start(F.col("order_date")).alias("month"))
+        .agg(F.sum(exact("purch_amt")).alias("amount"))
+        .withColumn("cohort_month", first_month)
+        .groupBy("cohort_month", age)
+        .agg(F.count("*").alias("n_customers"), total_cents("amount").alias("amount"))
+        .withColumn("amount_to_date", to_cents(F.sum("amount").over(so_far)))
+    )
+
+
 def sales_by_grade_at_order_time(spark: SparkSession, archive: str) -> DataFrame:
     """The archive's monthly sales by the grade and city that customers had at the time."""
     snapshots = read_table(spark, archive, "customer_snapshots")
@@ -85,3 +102,8 @@ def sales_by_grade_at_order_time(spark: SparkSession, archive: str) -> DataFrame
 def customer_value_scores(spark: SparkSession, archive: str) -> DataFrame:
     """Recency, frequency and spend scores for every archived customer."""
     return value_scores(read_retail(spark, archive))
+
+
+def customer_cohort_sales(spark: SparkSession, archive: str) -> DataFrame:
+    """Repeat business of each monthly cohort of the archive's customers."""
+    return cohort_sales(read_orders(spark, archive))

@@ -13,7 +13,7 @@ from tunetill.session import run_together
 from tunetill.sources.archive import delivery_days, delivery_periods, read_table
 from tunetill.sources.datasets import replace_dataset
 from tunetill.sources.merging import MergedDataset
-from tunetill.sources.scratch import new_folder
+from tunetill.sources.scratch import checkpoint, new_folder
 from tunetill.sources.zones import create_table_if_absent, ensure_zone, replace_table, scratch_zone
 
 # The greatest combination of these columns is an order's current version.
@@ -44,12 +44,11 @@ def current_orders_dataset(path: str) -> MergedDataset:
 
 
 def order_changes(deliveries: DataFrame) -> DataFrame:
-    """The latest delivered version of each order, in the layout of the stored table."""
+    """The latest delivered version of each order, checkpointed, in the stored table's layout."""
     bucket = F.pmod(F.shiftright("order_id", ORDER_RUN_BITS), F.lit(ORDER_BUCKETS)).cast("int")
     identified = deliveries.where(F.col("order_id").isNotNull())
-    return latest_versions(
-        identified.withColumns({"first_file_date": F.col("file_date"), "bucket": bucket})
-    )
+    laid_out = identified.withColumns({"first_file_date": F.col("file_date"), "bucket": bucket})
+    return checkpoint(latest_versions(laid_out))
 
 
 def latest_versions(orders: DataFrame) -> DataFrame:
@@ -104,7 +103,7 @@ def merge_customer_delivery(delivery: DataFrame, day: date, path: str) -> None:
         )
 
     history = customer_history_dataset(path)
-    history.rewrite(delivery.sparkSession, [STILL_OPEN], apply, once_as=f"delivery_{day}")
+    history.rewrite(delivery.sparkSession, apply, [STILL_OPEN], once_as=f"delivery_{day}")
 
 
 def orders_upsert(spark: SparkSession, archive: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tunetill.functions.times import month_start
 from tunetill.operators.ranking import running_sum, with_position, with_running
 from tunetill.operators.skew import hot_key_fanout, join_with_fanout, salted_join
 from tunetill.retail.tables import RetailTables, multiplicities, read_retail
+from tunetill.sources.scratch import checkpoint
 from tunetill.sources.zones import ensure_zone, replace_table, scratch_zone
 
 SELLER = ("name", "city")
@@ -46,13 +47,17 @@ def append_totals(tables: RetailTables) -> DataFrame:
         "salesman_id", (F.zeroifnull("purch_amt") * F.col("count")).alias("amount")
     )
     idle = customers.join(_buyers(orders), "customer_id", "left_anti")
-    return (
+    sales = checkpoint(
         sold.union(idle.select(F.lit(None), F.lit(0.0)))
         .groupBy("salesman_id")
         .agg(F.sum("amount").alias("amount"))
-        .join(tables.salesmen.groupBy("salesman_id", *SELLER).count(), "salesman_id", "left")
+    )
+    credited = _with_sellers(sales, tables).withColumn("amount", F.col("amount") * F.col("n_rows"))
+    known = tables.salesmen.select("salesman_id").distinct()
+    return (
+        credited.unionByName(sales.join(known, "salesman_id", "left_anti"), allowMissingColumns=True)
         .groupBy(*SELLER)
-        .agg(F.sum(F.col("amount") * F.coalesce("count", F.lit(1))).alias("tot_purch_amt"))
+        .agg(F.sum("amount").alias("tot_purch_amt"))
     )
 
 

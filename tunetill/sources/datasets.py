@@ -11,6 +11,7 @@ from tunetill.sources import filesystem
 from tunetill.sources.scratch import checkpoint
 
 MAX_ROWS_PER_FILE = 5_000_000
+LANES_PER_FOLDER = 8
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -85,6 +86,8 @@ def partition_values(rows: DataFrame, column: Column | str) -> list:
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], clustered: bool) -> DataFrameWriter:
     if partition_by and not clustered:
-        # Each folder gets few files, and a folder with many rows is still split between tasks.
-        rows = rows.hint("rebalance", *partition_by)
+        # A folder's rows gather in a few lanes. Adaptive execution merges small lanes into one
+        # file and splits large ones further.
+        laned = rows.withColumn("_lane", F.spark_partition_id() % LANES_PER_FOLDER)
+        rows = laned.hint("rebalance", *partition_by, "_lane").drop("_lane")
     return rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)

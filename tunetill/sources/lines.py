@@ -47,10 +47,11 @@ def located_lines(text: DataFrame, landing: str) -> DataFrame:
 def number_lines(blocks: DataFrame) -> DataFrame:
     """Number the output of :func:`located_lines` from 1 in each file.
 
-    A first pass counts the lines of every block, which tells each block where it starts. Large
-    files therefore stay split between tasks, and their lines are never sorted.
+    Counting the lines of every block tells each block where it starts, so large files stay split
+    between tasks and no line is sorted. The lines are stored first: how files are split depends
+    on the executors at hand, and a second scan might cut other blocks than were counted.
     """
-    counted = blocks.withColumn("serial", F.monotonically_increasing_id())
+    counted = materialize(blocks.withColumn("serial", F.monotonically_increasing_id()), "lines")
     sizes = counted.groupBy("path", "block").agg(
         F.min("serial").alias("first_serial"), F.count("*").alias("n_lines")
     )
@@ -62,5 +63,16 @@ def number_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
+def number_first_lines(blocks: DataFrame) -> DataFrame:
+    """Like :func:`number_lines`, but ``line_no`` is null beyond the first block of a file.
+
+    That is enough to skip headers, and it stores nothing.
+    """
+    place = F.row_number().over(Window.partitionBy("path", "block").orderBy("serial"))
+    return blocks.withColumn("serial", F.monotonically_increasing_id()).select(
+        "path", F.when(F.col("block") == 0, place).cast("long").alias("line_no"), "line"
+    )
+
+
 def _without_scheme(uri: Column) -> Column:
     return F.regexp_replace(uri, r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")

@@ -6,7 +6,6 @@ and that it was published; an update that has only the first is published again
 else happens. One writer at a time is assumed.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -22,16 +21,20 @@ from tunetill.sources.datasets import (
     replace_dataset,
     replace_partitions,
 )
-from tunetill.sources.scratch import checkpoint, unique_name
+from tunetill.sources.scratch import unique_name
 
 
 @dataclass(frozen=True)
 class MergedDataset:
-    """A dataset whose partitions are rewritten from their own rows and new ones."""
+    """A dataset that is rewritten from its own rows and new ones.
+
+    With ``partition_by``, an update reads and rewrites only the partitions that it names. That
+    pays off when changes gather in a few partitions, as recent ids and recent weeks do.
+    """
 
     path: str
     schema: StructType
-    partition_by: str
+    partition_by: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows; none before the first update."""
@@ -40,8 +43,7 @@ class MergedDataset:
     def partitions(self, spark: SparkSession) -> list[str]:
         """The values of the stored partitions, as text."""
         self.recover(spark)
-        folders = filesystem.names_in(spark, self.path, f"{self.partition_by}=*")
-        return [folder.partition("=")[2] for folder in folders]
+        return self._partitions_in(spark, self.path)
 
     def merge(
         self,
@@ -49,33 +51,37 @@ class MergedDataset:
         combine: Callable[[DataFrame], DataFrame],
         once_as: str | None = None,
     ) -> None:
-        """Rewrite the partitions that ``changes`` fall in as ``combine(their rows + changes)``."""
-        changes = checkpoint(changes)
+        """Replace the stored rows that ``changes`` can affect with ``combine`` of both.
+
+        A partitioned dataset reads ``changes`` twice, so checkpoint them first.
+        """
         self.rewrite(
             changes.sparkSession,
-            partition_values(changes, self.partition_by),
             lambda stored: combine(stored.unionByName(changes, allowMissingColumns=True)),
+            partition_values(changes, self.partition_by) if self.partition_by else (),
             once_as,
         )
 
     def rewrite(
         self,
         spark: SparkSession,
-        partitions: Sequence,
         transform: Callable[[DataFrame], DataFrame],
+        partitions: Sequence = (),
         once_as: str | None = None,
     ) -> None:
-        """Replace the rows of ``partitions`` with ``transform(those rows)``.
+        """Replace the rows of ``partitions``, or all if unpartitioned, with ``transform`` of them.
 
         An update that must not be applied twice, such as adding to totals, names itself in
         ``once_as``. It is skipped if an update of that name was staged before.
         """
-        applied = self.recover(spark)
-        if not partitions or once_as in applied:
+        if once_as in self.recover(spark) or (self.partition_by and not partitions):
             return
-        stored = self.read(spark).where(F.col(self.partition_by).isin(*partitions))
-        replace_dataset(transform(stored).to(self.schema), self._staging, [self.partition_by])
-        filesystem.write_note(spark, self._partition_list, json.dumps(partitions, default=str))
+        stored, folders = self.read(spark), []
+        if self.partition_by:
+            stored = stored.where(F.col(self.partition_by).isin(*partitions))
+            folders = [self.partition_by]
+            filesystem.write_note(spark, self._rewritten, "\n".join(map(str, partitions)))
+        replace_dataset(transform(stored).to(self.schema), self._staging, folders)
         update = once_as or unique_name("update")
         filesystem.write_note(spark, f"{self._journal}/{update}.staged")
         self._publish(spark, update)
@@ -91,10 +97,18 @@ class MergedDataset:
 
     def _publish(self, spark: SparkSession, update: str) -> None:
         staged = read_dataset(spark, self._staging, self.schema)
-        partitions = json.loads(filesystem.read_note(spark, self._partition_list))
-        replace_partitions(staged, self.path, self.partition_by, partitions, clustered=True)
+        if self.partition_by:
+            rewritten = filesystem.read_note(spark, self._rewritten).splitlines()
+            emptied = set(rewritten) - set(self._partitions_in(spark, self._staging))
+            replace_partitions(staged, self.path, self.partition_by, emptied, clustered=True)
+        else:
+            replace_dataset(staged, self.path)
         filesystem.write_note(spark, f"{self._journal}/{update}.published")
 
+    def _partitions_in(self, spark: SparkSession, folder: str) -> list[str]:
+        names = filesystem.names_in(spark, folder, f"{self.partition_by}=*")
+        return [name.partition("=")[2] for name in names]
+
     @property
     def _journal(self) -> str:
         return f"{self.path.rstrip('/')}.merge"
@@ -104,5 +118,5 @@ class MergedDataset:
         return f"{self._journal}/rows"
 
     @property
-    def _partition_list(self) -> str:
-        return f"{self._journal}/partitions.json"
+    def _rewritten(self) -> str:
+        return f"{self._journal}/partitions.txt"

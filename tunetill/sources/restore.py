@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +87,8 @@ def restore_retail_delivery(
 
 def _write_files(lines: DataFrame, root: str) -> None:
     """Write each run of rows with one ``path`` as a file. Spark's writers cannot name files."""
-    uri = filesystem.qualified(lines.sparkSession, root).replace("s3a://", "s3://", 1)
+    location = filesystem.qualified(lines.sparkSession, root).replace("s3a://", "s3://", 1)
+    uri = quote(location, safe=":/@")
 
     # Defined here so that it is shipped by value and executors need not have this package.
     def write_partition(batches):

@@ -6,10 +6,12 @@ Tables are registered by path, so a session with an empty catalog finds their ro
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tunetill.schemas import DATE, schema_of
 from tunetill.sources import filesystem
 from tunetill.sources.scratch import new_folder, unique_name
 
@@ -37,35 +39,40 @@ def scratch_zone(spark: SparkSession, label: str) -> Zone:
 
 def ensure_zone(spark: SparkSession, zone: Zone) -> None:
     """Create a zone if it is absent, dropping nothing."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(zone.name)} LOCATION ?", [zone.location])
+    _create_at(spark, f"DATABASE IF NOT EXISTS {_quoted(zone.name)}", zone.location)
 
 
 def reset_zone(spark: SparkSession, zone: Zone) -> None:
-    """Drop a zone with its tables, if it exists, and create it anew.
+    """Leave a zone at its location and without tables or views, whether or not it existed.
 
-    Dropping a database erases its whole location, which may hold more than this library put
-    there. The database is therefore pointed at an unused folder first. Old files stay until a
-    table of the same name replaces them.
+    ``DROP DATABASE`` is avoided because it erases the whole location, which may hold more than
+    this library put there. A table's files stay until a table of the same name replaces them.
     """
-    name = _quoted(zone.name)
-    if spark.catalog.databaseExists(name):
-        spark.sql(f"ALTER DATABASE {name} SET LOCATION ?", [new_folder(spark, "retired_zone")])
-    spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
     ensure_zone(spark, zone)
+    name = _quoted(zone.name)
+    for table in spark.catalog.listTables(name):
+        if not table.isTemporary:
+            kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} IF EXISTS {zone.table(table.name)}")
+    location = filesystem.qualified(spark, zone.location)
+    if unquote(spark.catalog.getDatabase(name).locationUri) != location:
+        spark.sql(f"ALTER DATABASE {name} SET LOCATION ?", [location])
 
 
 def replace_table(rows: DataFrame, zone: Zone, table: str) -> DataFrame:
     """Store rows as a Parquet table, in place of any earlier one, and return it as read back."""
-    _save(rows, zone, table, "overwrite")
+    path = filesystem.qualified(rows.sparkSession, zone.folder(table))
+    rows.write.saveAsTable(zone.table(table), "parquet", "overwrite", path=path)
     return rows.sparkSession.table(zone.table(table))
 
 
 def create_table_if_absent(rows: DataFrame, zone: Zone, table: str) -> DataFrame:
     """Store rows as a Parquet table unless it exists, even empty, and return it as read back."""
-    _register_finished_files(rows.sparkSession, zone, table)
-    if not rows.sparkSession.catalog.tableExists(zone.table(table)):
-        _save(rows, zone, table, "overwrite")
-    return rows.sparkSession.table(zone.table(table))
+    spark = rows.sparkSession
+    _register_finished_files(spark, zone, table)
+    if spark.catalog.tableExists(zone.table(table)):
+        return spark.table(zone.table(table))
+    return replace_table(rows, zone, table)
 
 
 def append_to_table(rows: DataFrame, zone: Zone, table: str) -> DataFrame:
@@ -77,14 +84,15 @@ def append_to_table(rows: DataFrame, zone: Zone, table: str) -> DataFrame:
     return spark.table(zone.table(table))
 
 
-def declare_table(spark: SparkSession, zone: Zone, table: str, schema: StructType) -> None:
+def declare_table(
+    spark: SparkSession, zone: Zone, table: str, schema: StructType, partition_by: str | None = None
+) -> None:
     """Create a Parquet table with declared types if it is absent."""
     filesystem.make_folder(spark, zone.folder(table))
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {zone.table(table)} ({_columns(schema)}) "
-        "USING parquet LOCATION ?",
-        [zone.folder(table)],
-    )
+    definition = f"TABLE IF NOT EXISTS {zone.table(table)} ({_columns(schema)}) USING parquet"
+    if partition_by:
+        definition += f" PARTITIONED BY ({_quoted(partition_by)})"
+    _create_at(spark, definition, zone.folder(table))
 
 
 def redeclare_table(rows: DataFrame, zone: Zone, table: str, schema: StructType) -> DataFrame:
@@ -109,11 +117,7 @@ def append_run(
     if not _is_committed(spark, partition):
         typed = [rows[index].cast(field.dataType) for index, field in enumerate(schema)]
         rows.select(*typed).toDF(*schema.names).write.mode("overwrite").parquet(partition)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {zone.table(table)} ({_columns(schema)}, run_date DATE) "
-        "USING parquet PARTITIONED BY (run_date) LOCATION ?",
-        [zone.folder(table)],
-    )
+    declare_table(spark, zone, table, schema_of(schema, run_date=DATE), "run_date")
     spark.catalog.recoverPartitions(zone.table(table))
     return spark.table(zone.table(table))
 
@@ -129,24 +133,26 @@ def register_external_table(
 ) -> DataFrame:
     """Expose files as a table without copying them. Dropping the table leaves them in place.
 
-    Registering again only refreshes the file list, so that replaced files show.
+    Registering again points the table at ``path`` and lists it anew, so that replaced files show.
     """
-    name = zone.table(table)
+    name, location = zone.table(table), filesystem.qualified(spark, path)
     if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [location])
         spark.catalog.refreshTable(name)
     else:
-        spark.catalog.createTable(name, path, file_format, schema, **options)
+        spark.catalog.createTable(name, location, file_format, schema, **options)
     return spark.table(name)
 
 
-def _save(rows: DataFrame, zone: Zone, table: str, mode: str) -> None:
-    rows.write.saveAsTable(zone.table(table), "parquet", mode, path=zone.folder(table))
+def _create_at(spark: SparkSession, definition: str, location: str) -> None:
+    # The catalog would resolve a relative location against the warehouse, unlike readers do.
+    spark.sql(f"CREATE {definition} LOCATION ?", [filesystem.qualified(spark, location)])
 
 
 def _register_finished_files(spark: SparkSession, zone: Zone, table: str) -> None:
-    known = spark.catalog.tableExists(zone.table(table))
-    if not known and _is_committed(spark, zone.folder(table)):
-        spark.catalog.createTable(zone.table(table), zone.folder(table), "parquet")
+    folder = zone.folder(table)
+    if _is_committed(spark, folder):
+        _create_at(spark, f"TABLE IF NOT EXISTS {zone.table(table)} USING parquet", folder)
 
 
 def _is_committed(spark: SparkSession, folder: str) -> bool:

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from tunetill.functions.times import utc_date
 
 MAX_DELAY_DAYS = 3
-# The newest on-time event ends its delivery day and the oldest begins three days before that day,
-# so this watermark bounds the state without ever dropping an on-time row.
-WATERMARK = f"{MAX_DELAY_DAYS + 1} days"
 
 
 def is_on_time() -> Column:
@@ -21,11 +18,22 @@ def is_on_time() -> Column:
     return F.coalesce(delay.between(0, MAX_DELAY_DAYS), F.lit(False))
 
 
-def watermarked(events: DataFrame) -> DataFrame:
-    """On-time events with a watermarked ``event_time``, ready for ``dropDuplicates``.
+def watermarked(events: DataFrame, instant: Column, extra_days: int = 0) -> DataFrame:
+    """On-time events with ``instant`` as their watermarked ``event_time``.
 
-    Stateful de-duplication has no map-side step, so a flood of copies would all reach one task.
-    Copies are therefore thinned out first, within each Arrow batch.
+    The newest on-time event ends its delivery day and the oldest begins three days before that
+    day, so a delay of four days bounds the state without dropping a row. A watermark starts at
+    the epoch, so anything earlier is timed just after it: compute results from ``ts`` instead.
+    """
+    timed = events.withColumn("event_time", F.greatest(instant, F.timestamp_millis(F.lit(1))))
+    return timed.withWatermark("event_time", f"{MAX_DELAY_DAYS + 1 + extra_days} days")
+
+
+def thinned(events: DataFrame) -> DataFrame:
+    """The stream without copies inside each Arrow batch.
+
+    Stateful de-duplication and joins have no map-side step, so without this a flood of copies
+    would all reach one task.
     """
 
     def thin_out(batches):
@@ -36,6 +44,9 @@ def watermarked(events: DataFrame) -> DataFrame:
             distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
             yield from distinct.cast(batch.schema).to_batches()
 
-    thinned = events.mapInArrow(thin_out, events.schema)
-    timed = thinned.withColumn("event_time", F.timestamp_millis("ts"))
-    return timed.withWatermark("event_time", WATERMARK)
+    return events.mapInArrow(thin_out, events.schema)
+
+
+def each_once(events: DataFrame) -> DataFrame:
+    """The distinct rows of a stream of on-time events, also across batches."""
+    return watermarked(thinned(events), F.timestamp_millis("ts")).dropDuplicates()

@@ -9,7 +9,7 @@ from tunetill.music.events import TRACK, is_play, listener_plays
 from tunetill.schemas import BIGINT, DATE, STRING, schema_of
 from tunetill.sources.merging import MergedDataset
 from tunetill.sources.scratch import checkpoint
-from tunetill.streaming.events import is_on_time, watermarked
+from tunetill.streaming.events import each_once, is_on_time, thinned, watermarked
 from tunetill.streaming.runtime import replay, run_streams
 
 SESSION_GAP_MS = 30 * MINUTE_MS
@@ -46,13 +46,13 @@ def keep_listening_sessions(log: DataFrame, output: str, every: str | None = Non
             later = [week for week in table.partitions(batch.sparkSession) if week > str(since)]
             table.rewrite(
                 batch.sparkSession,
-                [str(since), *later],
                 lambda stored: _joined_up(stored.drop("week").union(pieces)),
+                [str(since), *later],
                 once_as=f"batch_{batch_id}",
             )
 
     played = listener_plays(log).where(is_on_time()).select("userid", "ts", *TRACK)
-    writer = watermarked(played).dropDuplicates().writeStream.foreachBatch(absorb)
+    writer = each_once(played).writeStream.foreachBatch(absorb)
     run_streams(log.sparkSession, output, every, listening_sessions=writer)
     return table.read(log.sparkSession).drop("week")
 
@@ -65,29 +65,18 @@ def keep_subscription_links(log: DataFrame, output: str, every: str | None = Non
     subscription is stored at once with a null play, and that row goes when a play turns up.
     """
     table = MergedDataset(f"{output}/subscription_links", SUBSCRIPTION_LINK, "week")
-    ts = F.col("ts")
-    rows = log.where(is_on_time() & is_filled(F.col("userid"))).withColumnRenamed("userid", "user_id")
-    played = watermarked(rows.where(is_play()).select("user_id", "ts", *TRACK)).dropDuplicates()
-    subscribed = rows.where(F.col("page") == "Subscribe").select("user_id", "ts")
-
-    slots = F.sequence(floor_div(ts - LOOKBACK_MS, JOIN_SLOT_MS), floor_div(ts, JOIN_SLOT_MS))
-    subscriptions = watermarked(subscribed).dropDuplicates().select(
-        "user_id",
-        F.explode(slots).alias("slot"),
-        ts.alias("subscribe_ts"),
-        F.col("event_time").alias("subscribe_time"),
+    rows = log.where(is_on_time() & is_filled(F.col("userid")))
+    user = F.col("userid").alias("user_id")
+    played = rows.where(is_play()).select(user, F.col("ts").alias("play_ts"), *TRACK)
+    subscribed = rows.where(F.col("page") == "Subscribe").select(user, rows.ts.alias("subscribe_ts"))
+    changes = (
+        _plays_before(subscribed, played)
+        .unionByName(subscribed, allowMissingColumns=True)
+        .withColumn("week", week_start(utc_date(F.col("subscribe_ts"))))
     )
-    lookback = F.expr(f"INTERVAL {LOOKBACK_MS} MILLISECONDS")
-    linked = (
-        subscriptions.join(played.withColumn("slot", floor_div(ts, JOIN_SLOT_MS)), ["user_id", "slot"])
-        .where(F.col("event_time").between(F.col("subscribe_time") - lookback, F.col("subscribe_time")))
-        .select("user_id", "subscribe_ts", ts.alias("play_ts"), *TRACK)
+    writer = changes.writeStream.foreachBatch(
+        lambda batch, _: table.merge(checkpoint(batch), _settled_links)
     )
-    changes = linked.unionByName(
-        subscribed.withColumnRenamed("ts", "subscribe_ts"), allowMissingColumns=True
-    ).withColumn("week", week_start(utc_date(F.col("subscribe_ts"))))
-
-    writer = changes.writeStream.foreachBatch(lambda batch, _: table.merge(batch, _settled_links))
     run_streams(log.sparkSession, output, every, subscription_links=writer)
     return table.read(log.sparkSession).drop("week")
 
@@ -119,6 +108,29 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _plays_before(subscribed: DataFrame, played: DataFrame) -> DataFrame:
+    """The inner join of the two streams. A resent row may repeat a link."""
+    subscribe_ts, play_ts = F.col("subscribe_ts"), F.col("play_ts")
+    earliest = subscribe_ts - LOOKBACK_MS
+    slots = F.sequence(floor_div(earliest, JOIN_SLOT_MS), floor_div(subscribe_ts, JOIN_SLOT_MS))
+    left = (
+        watermarked(thinned(subscribed), F.timestamp_millis(subscribe_ts))
+        .dropDuplicates()
+        .withColumn("slot", F.explode(slots))
+        .withColumnRenamed("event_time", "subscribed_at")
+    )
+    right = watermarked(thinned(played), F.timestamp_millis(play_ts))
+    right = right.withColumn("slot", floor_div(play_ts, JOIN_SLOT_MS))
+    # The same range in event time tells Spark when either side's state can go.
+    until, lookback = F.col("subscribed_at"), F.expr(f"INTERVAL {LOOKBACK_MS} MILLISECONDS")
+    return (
+        left.join(right, ["user_id", "slot"])
+        .where(play_ts.between(earliest, subscribe_ts))
+        .where(F.col("event_time").between(until - lookback, until))
+        .select("user_id", subscribe_ts, play_ts, *TRACK)
+    )
+
+
 def _settled_links(rows: DataFrame) -> DataFrame:
     """Distinct links, plus a null play for each subscription that has none."""
     subscription = ["user_id", "subscribe_ts"]

@@ -11,7 +11,7 @@ from tunetill.functions.money import EXACT, exact, to_cents
 from tunetill.landing.validation import bad_lines, check_csv_lines, good_rows
 from tunetill.retail.loads import current_orders_dataset, latest_versions, order_changes
 from tunetill.retail.tables import read_retail
-from tunetill.schemas import BIGINT, DATE, INT, ORDER, STRING, schema_of
+from tunetill.schemas import BIGINT, DATE, ORDER, STRING, schema_of
 from tunetill.session import run_together
 from tunetill.sources.archive import delivery_periods, read_table
 from tunetill.sources.datasets import partition_values, read_dataset_or_empty, replace_dataset
@@ -23,9 +23,7 @@ from tunetill.sources.scratch import checkpoint, new_folder
 from tunetill.streaming.runtime import REMEMBER_ALL_FILES, replay, run_streams
 
 INGESTED_ORDER = schema_of(ORDER, path=STRING, file_date=DATE)
-
-TOTAL_BUCKETS = 4
-SALES_TOTAL = schema_of(salesman_id=BIGINT, n_orders=BIGINT, amount=EXACT, bucket=INT)
+SALES_TOTAL = schema_of(salesman_id=BIGINT, n_orders=BIGINT, amount=EXACT)
 
 
 @dataclass(frozen=True)
@@ -76,11 +74,11 @@ def keep_sales_totals(
     share the row with a null id.
     """
     current = current_orders_dataset(f"{output}/current_orders")
-    totals = MergedDataset(f"{output}/sales_totals", SALES_TOTAL, "bucket")
+    totals = MergedDataset(f"{output}/sales_totals", SALES_TOTAL)
     known = salesmen.select("salesman_id", F.col("salesman_id").alias("known_id")).distinct()
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        changes = checkpoint(order_changes(batch))
+        changes = order_changes(batch)
         current.recover(batch.sparkSession)
         stored = current.read(batch.sparkSession)
         before = stored.where(F.col("bucket").isin(partition_values(changes, "bucket"))).join(
@@ -88,15 +86,16 @@ def keep_sales_totals(
         )
         after = latest_versions(before.unionByName(changes))
         differences = _net(_contribution(after, 1).union(_contribution(before, -1)))
-        credited = differences.join(known, "salesman_id", "left")
-        credited = credited.withColumn("salesman_id", F.col("known_id"))
+        credited = differences.join(known, "salesman_id", "left").select(
+            F.col("known_id").alias("salesman_id"), "n_orders", "amount"
+        )
         # The totals come first and only once, because they depend on the versions being replaced.
-        totals.merge(_net(credited), _open_totals, once_as=f"batch_{batch_id}")
+        totals.merge(credited, _open_totals, once_as=f"batch_{batch_id}")
         current.merge(changes, latest_versions)
 
     spark = orders.sparkSession
     run_streams(spark, output, every, sales_totals=orders.writeStream.foreachBatch(absorb))
-    return totals.read(spark).drop("bucket").withColumn("amount", to_cents(F.col("amount")))
+    return totals.read(spark).withColumn("amount", to_cents(F.col("amount")))
 
 
 def ingest_on_arrival(spark: SparkSession, archive: str) -> DataFrame:
@@ -126,10 +125,9 @@ def _contribution(versions: DataFrame, sign: int) -> DataFrame:
 
 
 def _net(rows: DataFrame) -> DataFrame:
-    summed = rows.groupBy("salesman_id").agg(
+    return rows.groupBy("salesman_id").agg(
         F.sum("n_orders").alias("n_orders"), F.sum("amount").alias("amount")
     )
-    return summed.withColumn("bucket", F.pmod(F.hash("salesman_id"), F.lit(TOTAL_BUCKETS)))
 
 
 def _open_totals(rows: DataFrame) -> DataFrame:

@@ -4,25 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetill import schemas
-from tunetill.functions.times import HOUR_MS, floor_div, month_start, utc_date
+from tunetill.functions.times import HOUR_MS, floor_div
 from tunetill.music.events import listener_plays, plays, read_log, read_songs
 from tunetill.music.star import BY_MONTH, SONGPLAY, songplay_fact
 from tunetill.operators.ranking import greatest_per_group, top_per_group
-from tunetill.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, schema_of
+from tunetill.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from tunetill.sources.archive import delivery_periods
 from tunetill.sources.datasets import append_new_rows, read_dataset_or_empty
 from tunetill.sources.merging import MergedDataset
 from tunetill.sources.restore import restore_log_folder
 from tunetill.sources.scratch import checkpoint, new_folder
-from tunetill.streaming.events import is_on_time, watermarked
+from tunetill.streaming.events import each_once, is_on_time, thinned, watermarked
 from tunetill.streaming.runtime import REMEMBER_ALL_FILES, replay, run_streams
 
-HOURLY_PLAYS = schema_of(
-    hour_start=TIMESTAMP, level=STRING, n_plays=BIGINT, seconds=DOUBLE, month=DATE
-)
-ARTIST_CHART = schema_of(
-    window_start=TIMESTAMP, rank=INT, artist=STRING, n_listeners=BIGINT, month=DATE
-)
+HOURLY_PLAYS = schema_of(hour_start=TIMESTAMP, level=STRING, n_plays=BIGINT, seconds=DOUBLE)
+ARTIST_CHART = schema_of(window_start=TIMESTAMP, rank=INT, artist=STRING, n_listeners=BIGINT)
 CHART_PLACES = 10
 CHART_HOURS = 24
 CHART_STEP_HOURS = 6
@@ -56,19 +52,19 @@ def keep_hourly_plays(log: DataFrame, output: str, every: str | None = None) ->
 
     Plays that are not on time go to ``<output>/late_plays``.
     """
-    table = MergedDataset(f"{output}/hourly_plays", HOURLY_PLAYS, "month")
+    table = MergedDataset(f"{output}/hourly_plays", HOURLY_PLAYS)
+    hour_start = F.timestamp_millis(floor_div(F.col("ts"), HOUR_MS) * HOUR_MS).alias("hour_start")
     counts = (
-        watermarked(plays(log).where(is_on_time()).select(*schemas.LOG.names))
-        .dropDuplicates()
-        .groupBy(F.window("event_time", "1 hour"), "level")
+        each_once(plays(log).where(is_on_time()).select(*schemas.LOG.names))
+        .groupBy(F.window("event_time", "1 hour"), hour_start, "level")
         .agg(F.count("*").alias("n_plays"), F.sum(F.zeroifnull("length")).alias("seconds"))
     )
 
     def newest(rows: DataFrame) -> DataFrame:
         # An hour's count only grows, so its greatest count is the newest.
-        return greatest_per_group(rows, ["hour_start", "level", "month"], ["n_plays", "seconds"])
+        return greatest_per_group(rows, ["hour_start", "level"], ["n_plays", "seconds"])
 
-    updates = _by_start(counts, "hour_start").writeStream.outputMode("update")
+    updates = counts.drop("window").writeStream.outputMode("update")
     late = plays(log).where(~is_on_time()).writeStream.format("parquet")
     run_streams(
         log.sparkSession,
@@ -77,37 +73,38 @@ def keep_hourly_plays(log: DataFrame, output: str, every: str | None = None) ->
         hourly_plays=updates.foreachBatch(lambda batch, _: table.merge(batch, newest)),
         late_plays=late.option("path", f"{output}/late_plays"),
     )
-    return table.read(log.sparkSession).drop("month")
+    return table.read(log.sparkSession)
 
 
 def keep_trending_artists(log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep ``<output>/trending_artists``: the ten with most listeners in each sliding day."""
-    table = MergedDataset(f"{output}/trending_artists", ARTIST_CHART, "month")
+    table = MergedDataset(f"{output}/trending_artists", ARTIST_CHART)
     # All instants of one step lie in the same windows, so a listener's plays in it are copies.
     step_ms = CHART_STEP_HOURS * HOUR_MS
-    step_end = (floor_div(F.col("ts"), step_ms) + 1) * step_ms - 1
-    heard = listener_plays(log, "artist").where(is_on_time())
-    window = F.window("event_time", f"{CHART_HOURS} hours", f"{CHART_STEP_HOURS} hours")
+    step = F.timestamp_millis(floor_div(F.col("ts"), step_ms) * step_ms).alias("step")
+    heard = listener_plays(log, "artist").where(is_on_time()).select(step, "artist", "userid")
+    window = F.window("step", f"{CHART_HOURS} hours", f"{CHART_STEP_HOURS} hours")
+    in_windows = thinned(heard).select(window.start.alias("window_start"), "artist", "userid")
     counts = (
-        watermarked(heard.select(step_end.alias("ts"), "artist", "userid"))
-        .select(window, "artist", "userid")
+        watermarked(in_windows, F.col("window_start"), extra_days=1)
         .dropDuplicates()
-        .groupBy("window", "artist")
+        .groupBy("event_time", "window_start", "artist")
         .agg(F.count("*").alias("n_listeners"))
+        .drop("event_time")
     )
 
     def chart(rows: DataFrame) -> DataFrame:
         # Counts only grow, so only an artist whose count just changed can enter a stored chart.
-        newest = rows.groupBy("window_start", "month", "artist").agg(
+        newest = rows.groupBy("window_start", "artist").agg(
             F.max("n_listeners").alias("n_listeners")
         )
         order = [F.desc("n_listeners"), "artist"]
         return top_per_group(newest, ["window_start"], order, CHART_PLACES)
 
-    updates = _by_start(counts, "window_start").writeStream.outputMode("update")
+    updates = counts.writeStream.outputMode("update")
     writer = updates.foreachBatch(lambda batch, _: table.merge(batch, chart))
     run_streams(log.sparkSession, output, every, trending_artists=writer)
-    return table.read(log.sparkSession).drop("month")
+    return table.read(log.sparkSession)
 
 
 def stream_songplays(spark: SparkSession, archive: str) -> DataFrame:
@@ -128,9 +125,3 @@ def stream_hourly_plays(spark: SparkSession, archive: str) -> DataFrame:
 def stream_trending_artists(spark: SparkSession, archive: str) -> DataFrame:
     """Replay the archived log through :func:`keep_trending_artists`."""
     return replay(spark, archive, "log_data", keep_trending_artists)
-
-
-def _by_start(counts: DataFrame, name: str) -> DataFrame:
-    start = F.col("window.start")
-    month = month_start(utc_date(F.unix_millis(start)))
-    return counts.withColumns({name: start, "month": month}).drop("window")
