@@ -10,10 +10,14 @@ from pathlib import Path
 
 from tests.support import ms, write_archive
 
-NAMES = [None, "Ada", "ada", " Ada ", 'Bo "B", Jr.', "Cy\\", "two\nlines", "Zoë", "😀", "ｚ", "#x"]
-CITIES = [None, "Oslo", "OSLO ", "Rome, Lazio", " "]
+NAMES = [
+    None, "", "Ada", "ada", " Ada ", 'Bo "B", Jr.', "Cy\\", "two\nlines", "Zoë", "😀", "ｚ", "#x"
+]
+CITIES = [None, "Oslo", "", "OSLO ", "Rome, Lazio", " "]
 AMOUNTS = [None, 0.0, 0.005, 1.005, -2.675, 10.1, 5.25, 99999.99]
-DAYS = [date(2024, 12, 30), date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 9), date(2025, 1, 31)]
+DAYS = [
+    date(2024, 12, 30), date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 9), date(2025, 1, 31)
+]
 TRACKS = [
     ("Kit", "One", 200.5),
     ("Kit", "One", 201.5),
@@ -54,8 +58,12 @@ def write_odd_archive(folder: Path, seed: int = 1) -> str:
     salesman = (salesman_ids, NAMES, CITIES[:3], [None, 0.1, 0.12])
     customers, salesmen = rows(20, *customer), rows(10, *salesman)
     order_ids = [None, -5, 2**62, *range(40)]
-    snapshot = (customer_ids[:7], [None, "", "Ada"], CITIES[:2], [None, 100], [1], ["lo", "ny"], DAYS)
-    markers = ["2025-02-01.csv", "2025-02-03.csv", "2025-02-09.csv", "2025-2-2.csv", "2025-02-30.csv"]
+    snapshot = (
+        customer_ids[:7], [None, "", "Ada"], CITIES[:2], [None, 100], [1], ["lo", "ny"], DAYS
+    )
+    markers = [
+        "2025-02-01.csv", "2025-02-03.csv", "2025-02-09.csv", "2025-2-2.csv", "2025-02-30.csv"
+    ]
     arrived = datetime(2025, 2, 3, 23, 59, tzinfo=timezone.utc)
     return write_archive(
         folder,
@@ -98,7 +106,9 @@ def _songs(rng: random.Random) -> list[dict]:
 
 def _log(rng: random.Random) -> list[dict]:
     starts = [ms("2024-12-31 23:00"), ms("2025-01-05 23:59"), ms("2024-03-10 02:00"), -3_600_500]
-    pages = ["NextSong"] * 12 + [None, "nextsong", "Home", "Plans", "Plans", "Subscribe", "Subscribe"]
+    pages = ["NextSong"] * 12 + [
+        None, "nextsong", "Home", "Plans", "Plans", "Subscribe", "Subscribe"
+    ]
     log = []
     for number in range(70):
         ts, session = rng.choice(starts), rng.choice([None, 0, *[number] * 8])
@@ -160,7 +170,9 @@ def _json_files(rng: random.Random) -> dict[tuple[str, date], list[str]]:
 
     def plays() -> list[str]:
         records = [
-            dict(ts=ms("2025-02-01") - rng.randint(0, 3), page="NextSong", artist=artist, song=title)
+            dict(
+                ts=ms("2025-02-01") - rng.randint(0, 3), page="NextSong", artist=artist, song=title
+            )
             | dict(length=length, userId=rng.choice(["7", 7, "", None, False]))
             for artist, title, length in TRACKS * 4
         ]

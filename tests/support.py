@@ -128,7 +128,9 @@ def _signature(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    floats_last = sorted(range(table.num_columns), key=lambda i: table.field(i).type == pa.float64())
+    floats_last = sorted(
+        range(table.num_columns), key=lambda i: table.field(i).type == pa.float64()
+    )
 
     def key(row: tuple) -> list:
         return [(row[i] is None, row[i] != row[i], row[i]) for i in floats_last]

@@ -19,15 +19,21 @@ RUNS = {
     "rebuild-month": ("--archive {archive} --output {out} --month 2024-12", "songplays_table"),
     "compact-log": ("--archive {archive} --output {out}", "log_by_month"),
     "retail-refresh": ("--landing {clean} --day 2025-02-01 " + ZONES, "retail_summary"),
-    "retail-append": ("--landing {clean} --staging {out}/s --day 2025-02-01 " + ZONES, "result_summary"),
+    "retail-append": (
+        "--landing {clean} --staging {out}/s --day 2025-02-01 " + ZONES, "result_summary"
+    ),
     "retail-backfill": ("--landing {raw} --output {out} --day 2025-02-01", "summary"),
     "merge-orders": ("--archive {archive} --output {out} --day 2024-12-06", "orders"),
     "merge-customers": ("--archive {archive} --output {out} --day 2024-12-01", "customer_history"),
     "promote": ("--landing {raw} --staging {out}", "feed=orders"),
     "ingest-orders": ("--landing {raw} --output {out}", "orders"),
     "stream-log": ("--table hourly-plays --inbox {inbox}/log_data --output {out}", "hourly_plays"),
-    "stream-songplays": ("--source {raw}/source --archive {archive} --output {out}", "songplays_table"),
-    "stream-sales": ("--inbox {inbox}/retail_orders --archive {archive} --output {out}", "sales_totals"),
+    "stream-songplays": (
+        "--source {raw}/source --archive {archive} --output {out}", "songplays_table"
+    ),
+    "stream-sales": (
+        "--inbox {inbox}/retail_orders --archive {archive} --output {out}", "sales_totals"
+    ),
     "query": ("--name sales_rollup --archive {archive} --output {out}/rollup", "rollup"),
 }
 

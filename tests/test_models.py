@@ -1,4 +1,4 @@
-"""Models and estimates, judged on held-out data or against exact answers."""
+"""Models and estimates, scored on held-out data or against exact answers."""
 
 import bisect
 import random
@@ -132,7 +132,9 @@ def test_segments_are_tight_and_members_are_nearest_their_own_centre(spark, requ
     assert set(own) == {0, 1, 2, 3}
     centres = np.array([profiles[own == segment].mean(axis=0) for segment in range(4)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
-    remaining = distances[np.arange(len(own)), own].sum() / ((profiles - profiles.mean(0)) ** 2).sum()
+    remaining = distances[np.arange(len(own)), own].sum() / (
+        (profiles - profiles.mean(0)) ** 2
+    ).sum()
     assert (distances.argmin(axis=1) == own).mean() >= 0.95
     assert remaining <= 0.8
 
@@ -163,7 +165,9 @@ def test_a_customers_own_grade_does_not_reach_their_prediction(spark, small_arch
     tables = read_retail(spark, small_archive)
     before = grades.predict_grades(tables).orderBy("customer_id").first()
     is_changed = F.col("customer_id") == before.customer_id
-    regraded = tables.customers.withColumn("grade", F.when(is_changed, 999).otherwise(F.col("grade")))
+    regraded = tables.customers.withColumn(
+        "grade", F.when(is_changed, 999).otherwise(F.col("grade"))
+    )
     after = grades.predict_grades(RetailTables(regraded, tables.salesmen, tables.orders))
     assert after.where(is_changed).first() == (before.customer_id, 999, before.predicted_grade)
 
@@ -223,10 +227,11 @@ def test_embeddings_tell_later_transitions_from_random_pairs(spark, medium_archi
 
 
 def test_similar_tracks_come_from_the_same_scene(spark):
-    log = frame(spark, [*scene_log(), play(sessionid=999, artist="Alone")], "log_data")
-    vectors = embeddings.embed_tracks(log, dimensions=8)
-    nearest = embeddings.similar_tracks(vectors, "2-0", "One", count=8)
-    assert {row.artist[0] for row in nearest.collect()} == {"2"}
+    lone = [play(sessionid=998, artist="2-0", song="New"), play(sessionid=999, artist="Alone")]
+    vectors = embeddings.embed_tracks(frame(spark, scene_log() + lone, "log_data"), dimensions=8)
+    nearest = embeddings.similar_tracks(vectors, "2-0", "One", count=9).collect()
+    assert {row.artist[0] for row in nearest} == {"2"}
+    assert nearest[0].song == "New"
     with pytest.raises(LookupError):
         embeddings.similar_tracks(vectors, "Alone", "One")
 
@@ -235,21 +240,27 @@ def test_planted_scenes_are_found_despite_a_star_in_every_session(spark):
     log = frame(spark, [*scene_log(), play(sessionid=999, artist="Alone")], "log_data")
     members = as_pandas(affinity.artist_scenes(log)).groupby("community").artist.agg(set)
     planted = [{f"{scene}-{number}" for number in range(12)} for scene in range(4)]
-    assert sorted(sorted(found - {"Star"}) for found in members) == [*map(sorted, planted), ["Alone"]]
+    assert sorted(
+        sorted(found - {"Star"}) for found in members
+    ) == [*map(sorted, planted), ["Alone"]]
 
 
 def test_scenes_of_the_archive_are_modular(spark, large_archive):
     result = as_pandas(affinity.artist_communities(spark, large_archive))
     assert (result.groupby("community").artist.transform("size") == result.community_size).all()
     together = """
-        WITH heard AS (SELECT DISTINCT userid, sessionid, artist FROM log_data WHERE page = 'NextSong')
+        WITH heard AS (
+            SELECT DISTINCT userid, sessionid, artist FROM log_data WHERE page = 'NextSong'
+        )
         SELECT a.artist AS one, b.artist AS other, count(*) AS weight
         FROM heard a JOIN heard b USING (userid, sessionid) WHERE one <> other GROUP BY ALL
     """
     edges = run_sql(large_archive, together).to_pandas()
     community = dict(zip(result.artist, result.community))
     share, one = edges.weight / edges.weight.sum(), edges.one.map(community)
-    modularity = share[one == edges.other.map(community)].sum() - (share.groupby(one).sum() ** 2).sum()
+    modularity = share[
+        one == edges.other.map(community)
+    ].sum() - (share.groupby(one).sum() ** 2).sum()
     assert modularity >= 0.3
 
 
@@ -259,7 +270,8 @@ def test_song_rank_is_within_a_percent_of_the_fixed_point(spark, request, size):
     steps = """
         SELECT [artist, song] AS src,
             lead(src) OVER (PARTITION BY userid, sessionid ORDER BY ts, artist, song) AS dst
-        FROM (SELECT DISTINCT userid, sessionid, ts, artist, song FROM log_data WHERE page = 'NextSong')
+        FROM (SELECT DISTINCT userid, sessionid, ts, artist, song FROM log_data
+            WHERE page = 'NextSong')
         WHERE COLUMNS(*) IS NOT NULL
     """
     moves = [(tuple(src), dst and tuple(dst)) for src, dst in sql_rows(archive, steps)]
@@ -270,7 +282,9 @@ def test_song_rank_is_within_a_percent_of_the_fixed_point(spark, request, size):
         inflow = 0.85 * np.bincount(dst, exact[src] / outflow[src], len(index))
         exact = inflow + (1 - inflow.sum()) / len(index)
 
-    scores = {(row.artist, row.song): row.score for row in sessions.song_rank(spark, archive).collect()}
+    scores = {
+        (row.artist, row.song): row.score for row in sessions.song_rank(spark, archive).collect()
+    }
     assert scores == pytest.approx({track: exact[i] for track, i in index.items()}, rel=0.01)
     assert sum(scores.values()) == pytest.approx(1)
 
@@ -301,8 +315,12 @@ def test_listener_sketches_stay_small_and_ignore_repeats(spark):
 def test_heavy_tracks_keep_their_guarantee_when_the_sketch_overflows(spark):
     total, one_in = 200_000, 100
     title = F.floor(F.pow(1e5, F.col("id") * 7919 % total / total)).cast("string").alias("song")
-    log = spark.range(total).select(F.lit("NextSong").alias("page"), F.lit('K"\\').alias("artist"), title)
-    exact = {(row.artist, row.song): row[2] for row in log.groupBy("artist", "song").count().collect()}
+    log = spark.range(total).select(
+        F.lit("NextSong").alias("page"), F.lit('K"\\').alias("artist"), title
+    )
+    exact = {
+        (row.artist, row.song): row[2] for row in log.groupBy("artist", "song").count().collect()
+    }
     found = {(row.artist, row.song): row[2] for row in sketches.heavy_tracks(log, one_in).collect()}
     assert len(exact) > 30 * 11 * one_in
     assert {track for track, count in exact.items() if count >= total / one_in} <= found.keys()
@@ -333,5 +351,7 @@ def test_order_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, reques
     for row in result:
         amounts, slack = groups[row[:2]], 0.005 * row.n_orders + 1
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:]):
-            first, last = bisect.bisect_left(amounts, estimate) + 1, bisect.bisect(amounts, estimate)
+            first, last = bisect.bisect_left(
+                amounts, estimate
+            ) + 1, bisect.bisect(amounts, estimate)
             assert first <= last and first - slack <= share * row.n_orders <= last + slack

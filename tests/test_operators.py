@@ -39,9 +39,13 @@ def largest_share(rows):
 def test_salted_join_equals_a_plain_join(spark, how):
     keys = [1] * 60 + [None] * 40 + [99] * 40 + list(range(20))
     facts = frame(spark, [(key, n % 7) for n, key in enumerate(keys)], "key long, value int")
-    dimension = frame(spark, [(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, s string")
+    dimension = frame(
+        spark, [(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, s string"
+    )
     assert skew.hot_key_fanout(facts, ["key"]) is not None
-    assert bag(skew.salted_join(facts, dimension, ["key"], how)) == bag(facts.join(dimension, "key", how))
+    assert bag(
+        skew.salted_join(facts, dimension, ["key"], how)
+    ) == bag(facts.join(dimension, "key", how))
 
 
 def test_salted_join_spreads_a_hot_key_even_if_its_rows_are_copies(spark):
@@ -99,22 +103,30 @@ def test_neighbours_equal_lead_and_lag(spark, hours):
     events, order = frame(spark, data, "key string, ts long, tie string"), ["ts", "tie"]
     offsets = {"before": -1, "after": 1, "third": 3}
     window = Window.partitionBy("key").orderBy(*order)
-    expected = events.select("*", *[F.lead(F.struct(*order), by).over(window) for by in offsets.values()])
+    expected = events.select(
+        "*", *[F.lead(F.struct(*order), by).over(window) for by in offsets.values()]
+    )
     assert bag(with_neighbours(events, ["key"], order, offsets)) == bag(expected)
 
 
 @pytest.mark.parametrize(
-    "tile_size, long_baskets", [(256, 3), (6, 5), (6, 70)], ids=["untiled", "masked", "beyond_masks"]
+    "tile_size, long_baskets", [(256, 3), (6, 5), (6, 70)], ids=[
+        "untiled", "masked", "beyond_masks"
+    ]
 )
 def test_frequent_sets_equal_brute_force(spark, tile_size, long_baskets):
     rng, min_support = random.Random(3), 3
     contents = [rng.sample(range(12), rng.randint(1, 5)) for _ in range(50)]
     contents += [rng.sample(range(22), rng.randint(7, 20)) for _ in range(long_baskets)]
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
-    prepared = baskets.prepare_baskets(frame(spark, rows, "basket int, item int"), min_support, tile_size)
+    prepared = baskets.prepare_baskets(
+        frame(spark, rows, "basket int, item int"), min_support, tile_size
+    )
     pairs = baskets.frequent_pairs(prepared).checkpoint()
     for size, sets in ((2, pairs), (3, baskets.frequent_triples(prepared, pairs))):
-        counts = Counter(c for items in contents for c in itertools.combinations(sorted(items), size))
+        counts = Counter(
+            c for items in contents for c in itertools.combinations(sorted(items), size)
+        )
         found = [
             (*sorted(row[f"item_{n + 1}"] for n in range(size)), row.n_baskets)
             for row in baskets.with_items(sets, prepared).collect()
@@ -133,7 +145,9 @@ def test_the_largest_baskets_are_counted_without_being_expanded(spark):
 @pytest.mark.parametrize("threshold", [0.4, 0.75])
 def test_similar_sets_equal_brute_force(spark, threshold):
     rng = random.Random(4)
-    sets = [{0, *rng.choices(range(40), range(40, 0, -1), k=rng.randint(1, 14))} for _ in range(150)]
+    sets = [
+        {0, *rng.choices(range(40), range(40, 0, -1), k=rng.randint(1, 14))} for _ in range(150)
+    ]
     sets += [sets[0], set(range(900)), set(range(100, 1000)), {50, 51, 52, 53}, set(range(50, 60))]
     expected = [
         (a, b, len(one & other), len(one & other) / len(one | other))
@@ -155,7 +169,9 @@ def test_page_rank_with_a_hub_a_trap_and_dead_ends(spark):
     weights[weights.sum(axis=1) == 0] = 1
     step = 0.85 * (weights / weights.sum(axis=1, keepdims=True)).T
     exact = np.linalg.solve(np.eye(size) - step, np.full(size, 0.15 / size))
-    scores = graphs.page_rank(spark.range(size), frame(spark, edges, "src long, dst long, weight long"))
+    scores = graphs.page_rank(
+        spark.range(size), frame(spark, edges, "src long, dst long, weight long")
+    )
     assert dict(scores.collect()) == pytest.approx(dict(enumerate(exact)), rel=0.01)
 
 
@@ -165,7 +181,9 @@ def test_components_of_long_chains_and_a_star(spark):
     edges += [(2100, n) for n in range(2000, 2100)] + [(5000, 5000)]
     expected = [(n, 0) for n in range(1, 100)] + [(n, 1000) for n in range(1001, 1100)]
     expected += [(n, 2000) for n in range(2001, 2101)]
-    assert bag(graphs.connected_components(frame(spark, edges, "src long, dst long"))) == bag(expected)
+    assert bag(
+        graphs.connected_components(frame(spark, edges, "src long, dst long"))
+    ) == bag(expected)
 
 
 def test_labels_settle_on_cliques_and_on_a_pair(spark):

@@ -10,7 +10,7 @@ from tunetill.registry import archive_queries, sql_spec
 
 QUERIES = archive_queries()
 ARCHIVES = ["small_archive", "odd_archive", "empty_archive"]
-# These are judged in test_models.py instead.
+# These are scored in test_models.py instead.
 WITHOUT_SQL = {
     "approx_artist_listeners",
     "approx_heavy_songs",
@@ -34,7 +34,9 @@ def results(spark, request):
         result = QUERIES[name](spark.newSession(), archive)
         return result, result.toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [
+        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["archive"]): pool.submit(

@@ -41,7 +41,9 @@ REFRESHED = [
     ("Tai", "London", Decimal("10.50")),
     ("Uma", "New York", None),
 ]
-APPENDED = [("Sam", "London", 21.5), ("Tai", "London", 10.5), ("Uma", "New York", 0), (None, None, 7)]
+APPENDED = [
+    ("Sam", "London", 21.5), ("Tai", "London", 10.5), ("Uma", "New York", 0), (None, None, 7)
+]
 
 
 @pytest.fixture
@@ -67,11 +69,26 @@ def test_refresh_gives_the_same_six_tables_in_any_session(spark, deliver, new_zo
         assert spark.table(raw.table("orders")).count() == 6
     with pytest.raises(DeliveryNotAnnounced):
         run_refresh(spark, landing, raw, results, TUESDAY)
+    with pytest.raises(DeliveryNotAnnounced):
+        run_refresh(spark, landing, raw, results, MONDAY, marker="json")
     assert bag(spark.table(results.table("retail_summary"))) == bag(REFRESHED)
 
 
+def test_refresh_finds_columns_by_their_header(spark, deliver, new_zone):
+    landing = deliver(
+        orders="SALESMAN_ID,note,customer_id,purch_amt\n10,x,2,1.5\n",
+        salesman_lo="name,salesman_id,city,commission,active\nSam,10,Rome,,y\nSam,10,Rome,,n\n",
+    )
+    raw = new_zone("raw")
+    summary = run_refresh(spark, landing, raw, new_zone("results"), MONDAY)
+    assert bag(summary) == bag([("Sam", "Rome", 1.5)])
+    assert spark.table(raw.table("orders")).first() == (10, "x", 2, 1.5)
+
+
 def test_refresh_fails_on_a_total_beyond_its_precision(spark, deliver, new_zone):
-    job = (spark, deliver(orders=ORDERS + "1,1e8,,1,10\n"), new_zone("raw"), new_zone("out"), MONDAY)
+    job = (
+        spark, deliver(orders=ORDERS + "1,1e8,,1,10\n"), new_zone("raw"), new_zone("out"), MONDAY
+    )
     with pytest.raises(Exception, match="too large"):
         run_refresh(*job)
     assert bag(run_refresh(*job, precision=11)) == bag([("Sam", "London", 10**8)])

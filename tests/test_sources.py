@@ -76,7 +76,7 @@ def test_a_merge_stopped_after_losing_the_old_rows_is_finished_once(
     spark, pairs, tmp_path, monkeypatch, partition_by
 ):
     table = merging.MergedDataset(str(tmp_path / "totals"), PAIR, partition_by)
-    table.merge(pairs(("a", 1), ("b", 2), ("c", 3)), summed, once_as="first")
+    table.merge(pairs(("a", 1), ("b", 2), ("c", 3)), summed, number=1)
 
     def destroy_then_stop(*_):
         folder = f"{table.path}/key=a" if partition_by else table.path
@@ -86,12 +86,22 @@ def test_a_merge_stopped_after_losing_the_old_rows_is_finished_once(
     second = pairs(("a", 10), ("b", -2))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(merging.MergedDataset, "_publish", destroy_then_stop)
-        table.merge(second, summed, once_as="second")
+        table.merge(second, summed, number=2)
     for _ in range(2):
-        table.merge(second, summed, once_as="second")
+        table.merge(second, summed, number=2)
         assert bag(table.read(spark)) == bag([("a", 11), ("c", 3)])
 
 
+@pytest.mark.parametrize("note", ["staged", "published"])
+def test_a_note_that_was_cut_off_neither_loses_nor_repeats_an_update(spark, pairs, tmp_path, note):
+    table = merging.MergedDataset(str(tmp_path / "totals"), PAIR)
+    table.merge(pairs(("a", 1)), summed, number=0)
+    filesystem.write_note(spark, f"{table.path}.merge/{note}.json", '{"num')
+    for number in (0, 1):
+        table.merge(pairs(("a", 1)), summed, number=number)
+    assert bag(table.read(spark)) == bag([("a", 2)])
+
+
 def test_a_merge_that_fails_while_staging_changes_nothing(spark, pairs, tmp_path):
     table = merging.MergedDataset(str(tmp_path / "totals"), PAIR, "key")
     table.merge(pairs(("a", 1)), summed)
@@ -99,14 +109,16 @@ def test_a_merge_that_fails_while_staging_changes_nothing(spark, pairs, tmp_path
         table.merge(
             pairs(("a", 1)),
             lambda rows: rows.withColumn("value", F.raise_error("task failed").cast("long")),
-            once_as="load",
+            number=5,
         )
     assert bag(table.read(spark)) == bag([("a", 1)])
-    table.merge(pairs(("a", 1)), summed, once_as="load")
+    table.merge(pairs(("a", 1)), summed, number=5)
     assert bag(table.read(spark)) == bag([("a", 2)])
 
 
-def test_resetting_a_zone_drops_its_tables_but_spares_foreign_files(spark, pairs, new_zone, tmp_path):
+def test_resetting_a_zone_drops_its_tables_but_spares_foreign_files(
+    spark, pairs, new_zone, tmp_path
+):
     zone = new_zone("raw")
     zones.reset_zone(spark, zone)
     zones.replace_table(pairs(("a", 1)), zone, "old")
@@ -133,10 +145,14 @@ def test_tables_are_found_again_by_an_empty_catalog(spark, pairs, new_zone):
 
 
 def test_csv_values_survive_except_empty_text(spark, pairs, tmp_path):
-    texts = [' x "y", z ', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#", " ", '"', "null", "😀" * 5000]
+    texts = [
+        ' x "y", z ', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#", " ", '"', "null", "😀" * 5000
+    ]
     rows = [(text, n) for n, text in enumerate(texts)] + [(None, None)]
     feeds.write_csv(pairs(*rows, ("", -1)), str(tmp_path))
-    assert bag(feeds.read_csv(spark, str(tmp_path), PAIR, multiline=True)) == bag([*rows, (None, -1)])
+    assert bag(
+        feeds.read_csv(spark, str(tmp_path), PAIR, multiline=True)
+    ) == bag([*rows, (None, -1)])
 
 
 def test_a_pattern_without_files_is_empty_but_a_missing_root_fails(spark, tmp_path):
@@ -147,12 +163,16 @@ def test_a_pattern_without_files_is_empty_but_a_missing_root_fails(spark, tmp_pa
 
 def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
     texts = ["" if n % 7 == 0 else f"line {n}" for n in range(3000)]
-    files = {"source/a b+%20/big.csv": "\r\n".join(texts), "source/small.csv": "x\n", "source/x.txt": "y"}
+    files = {
+        "source/a b+%20/big.csv": "\r\n".join(texts), "source/small.csv": "x\n", "source/x.txt": "y"
+    }
     landing = write_files(tmp_path / "landing area", files)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         numbered = lines.read_lines(spark, landing, "*.csv")
         text = spark.read.text(f"{landing}/source", **lines.text_options("*.csv"))
-        headers = bag(lines.number_first_lines(lines.located_lines(text, landing)).where("line_no = 1"))
+        headers = bag(
+            lines.number_first_lines(lines.located_lines(text, landing)).where("line_no = 1")
+        )
     expected = [("source/a b+%20/big.csv", n, line) for n, line in enumerate(texts, 1)]
     expected.append(("source/small.csv", 1, "x"))
     assert bag(numbered) == bag(expected)

@@ -1,5 +1,7 @@
-"""Streams across batches. Each second batch is killed after writing, and then resumed."""
+"""Streams across batches and restarts, also when a batch is killed right after writing."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 
@@ -12,7 +14,7 @@ from tunetill.functions.times import HOUR_MS, MINUTE_MS
 from tunetill.sources.merging import MergedDataset
 from tunetill.sources.restore import restore_log_folder
 from tunetill.streaming import listeners, orders, plays
-from tunetill.streaming.runtime import read_deliveries
+from tunetill.streaming.runtime import DeliveryOutOfOrder, read_deliveries
 
 MIDNIGHT = ms("2025-01-06")
 LAST_ON_TIME, TOO_LATE = DAY + timedelta(3), DAY + timedelta(4)
@@ -54,7 +56,9 @@ def test_hourly_plays_ignore_resent_rows_and_keep_the_latest_on_time_ones(spark,
 
 def test_an_artist_enters_the_chart_with_listeners_from_earlier_batches(feed):
     newest = play(ts=ms("2025-01-09 23:59:59.999"), file_date=LAST_ON_TIME)
-    feed(plays.keep_trending_artists, [newest, *[play(ts=MIDNIGHT, artist=a) for a in "abcdefghijz"]])
+    feed(
+        plays.keep_trending_artists, [newest, *[play(ts=MIDNIGHT, artist=a) for a in "abcdefghijz"]]
+    )
     feed(plays.keep_trending_artists, [newest | dict(userid="8")], killed=True)
     late = [play(ts=MIDNIGHT, artist="z", userid=user, file_date=LAST_ON_TIME) for user in "78"]
     charts = feed(plays.keep_trending_artists, late).where("artist <> 'Kit'")
@@ -68,7 +72,9 @@ def test_a_late_play_joins_two_sessions_across_weeks(feed):
     job = listeners.keep_listening_sessions
     assert feed(job, [play(ts=ts) for ts in (before, after, apart)]).count() == 3
     late = [play(ts=ts, file_date=LAST_ON_TIME) for ts in (MIDNIGHT, after)]
-    assert bag(feed(job, late, killed=True)) == bag([("7", before, after, 3), ("7", apart, apart, 1)])
+    assert bag(feed(job, late, killed=True)) == bag(
+        [("7", before, after, 3), ("7", apart, apart, 1)]
+    )
 
 
 def test_a_subscription_waits_with_a_null_play_whichever_side_comes_first(feed):
@@ -84,7 +90,9 @@ def test_a_subscription_waits_with_a_null_play_whichever_side_comes_first(feed):
 
 def test_a_reassigned_order_is_taken_back_exactly_once(spark, feed):
     staff = frame(spark, [dict(salesman_id=n) for n in (1, 2, 2, None)], "salesman_lo")
-    deliver = partial(feed, partial(orders.keep_sales_totals, salesmen=staff), table="retail_orders")
+    deliver = partial(
+        feed, partial(orders.keep_sales_totals, salesmen=staff), table="retail_orders"
+    )
     first = [(10, 5.0, DAY, 1, 1, DAY), (11, None, DAY, 1, 2, DAY), (12, 1.5, DAY, 1, 99, DAY)]
     assert bag(deliver(first)) == bag([(1, 1, 5), (2, 1, 0), (None, 1, 1.5)])
     second = [(10, 7.25, DAY, 1, 2, TOO_LATE), (None, 9.0, DAY, 1, 2, TOO_LATE), first[2]]
@@ -94,7 +102,9 @@ def test_a_reassigned_order_is_taken_back_exactly_once(spark, feed):
 
 def test_songplays_are_stored_once_across_batches_and_restarts(spark, tmp_path, monkeypatch):
     def run():
-        stream, songs = plays.read_log_stream(spark, str(tmp_path)), frame(spark, [song()], "song_data")
+        stream, songs = plays.read_log_stream(spark, str(tmp_path)), frame(
+            spark, [song()], "song_data"
+        )
         return plays.keep_songplays(stream, songs, f"{tmp_path}/out")
 
     restore_log_folder(frame(spark, [play(ts=MIDNIGHT)], "log_data"), str(tmp_path))
@@ -112,3 +122,28 @@ def test_streams_leave_the_session_as_they_found_it(spark, feed):
     feed(listeners.keep_listening_sessions, [play()])
     assert spark.conf.getAll == before
     assert not spark.streams.active
+
+
+def test_a_delivery_out_of_order_is_not_lost_silently(feed):
+    for user in "12":
+        feed(listeners.keep_listening_sessions, [play(userid=user)])
+    stale = play(ts=ms("2024-12-06"), file_date=DAY - timedelta(31))
+    with pytest.raises(DeliveryOutOfOrder):
+        feed(listeners.keep_listening_sessions, [stale])
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    log = read_deliveries(spark, f"{tmp_path}/inbox", "log_data")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(listeners.keep_listening_sessions, log, f"{tmp_path}/out", "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for ts in (MIDNIGHT, MIDNIGHT + MINUTE_MS):
+                frame(spark, [play(ts=ts)], "log_data").write.parquet(f"{tmp_path}/inbox", "append")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert bag(job.result()) == bag([("7", MIDNIGHT, MIDNIGHT + MINUTE_MS, 2)])

@@ -41,7 +41,7 @@ def zone(text: str) -> Zone:
     return Zone(name, location)
 
 
-def month(text: str) -> date:
+def year_month(text: str) -> date:
     """The first day of a month written as ``yyyy-MM``."""
     return datetime.strptime(text, "%Y-%m").date()
 
@@ -54,7 +54,8 @@ OPTIONS = {
     "inbox": dict(help="folder in which the stream's files arrive"),
     "inputs": dict(type=zone, help="input zone, as name=location"),
     "landing": dict(help="landing area: the folder that holds source/"),
-    "month": dict(type=month, help="as yyyy-MM"),
+    "marker": dict(choices=["csv", "json"], help="the extension of the day's marker"),
+    "month": dict(type=year_month, help="as yyyy-MM"),
     "multiline": dict(action="store_true", help="allow line breaks inside quoted CSV values"),
     "name": dict(help="one of the names that the 'list' command shows"),
     "output": dict(help="folder to write to"),
@@ -102,10 +103,11 @@ def compact_log(spark, archive, output):
 
 
 def retail_refresh(
-    spark, landing, inputs, results, day, precision=SUMMARY_PRECISION, multiline=False
+    spark, landing, inputs, results, day, precision=SUMMARY_PRECISION, multiline=False, marker="csv"
 ):
     """Rebuild the raw and result zones from five CSV files."""
-    run_refresh(spark, landing, inputs, results, day, precision=precision, multiline=multiline)
+    options = dict(precision=precision, multiline=multiline, marker=marker)
+    run_refresh(spark, landing, inputs, results, day, **options)
 
 
 def retail_append(spark, landing, staging, inputs, results, day, multiline=False):

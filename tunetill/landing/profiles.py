@@ -60,7 +60,9 @@ def detect_csv_columns(lines: DataFrame) -> DataFrame:
         cells.where((F.col("line_no") > 1) & (F.col("text") != ""))
         .withColumn("kind", _first_fitting_type(F.col("text")))
         .groupBy(*column)
-        .agg(F.count("*").alias("n_values"), F.min("kind").alias("low"), F.max("kind").alias("high"))
+        .agg(
+            F.count("*").alias("n_values"), F.min("kind").alias("low"), F.max("kind").alias("high")
+        )
     )
     fits_all = (F.col("high") <= DETECTED_TYPES.index("double")) | (F.col("high") == F.col("low"))
     inferred = F.when(fits_all, F.get(F.lit(list(DETECTED_TYPES)), "high")).otherwise("string")

@@ -79,7 +79,7 @@ def _check(
     convert: Callable[[Column, DataType], Column],
     unreadable_reason: str,
 ) -> DataFrame:
-    """``values`` gives a line's raw values by position, and ``convert`` null for one that misfits."""
+    """``values`` are a line's raw values by position; ``convert`` gives null for a misfit."""
     feed, raw = F.col("feed"), F.col("values")
     is_readable = F.array_size(raw).eqNullSafe(_by_feed(feeds, lambda name: len(feeds[name])))
 

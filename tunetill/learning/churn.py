@@ -46,7 +46,7 @@ def listener_churn_model(
 
 
 def _features(days_ago: Column) -> Column:
-    """Aggregate over a listener's active days: how long they have been silent, and how unusually."""
+    """Aggregate over active days: how long a listener has been silent, and how unusually."""
     silence = F.least(F.min(days_ago), F.lit(365))
     tenure = F.greatest(F.max(F.when(days_ago <= 365, days_ago)), silence)
     active_days = F.count(days_ago)
@@ -60,9 +60,8 @@ def _fit(examples: DataFrame) -> Column:
     total, churned = examples.agg(F.count("*"), F.count_if("churned")).first()
     if churned in (0, total):
         return F.lit((churned + 1) / (total + 2))
-    labelled = examples.select(
-        array_to_vector("features").alias("features"), F.col("churned").cast("double").alias("label")
-    )
+    label = F.col("churned").cast("double").alias("label")
+    labelled = examples.select(array_to_vector("features").alias("features"), label)
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
     # Six decimals hide the order in which tasks were summed, so equal data gives an equal model.
     terms = [F.col("features")[i] * round(float(w), 6) for i, w in enumerate(model.coefficients)]

@@ -45,8 +45,8 @@ def recommend_songs(log: DataFrame, songs: DataFrame, count: int = 10) -> DataFr
         .agg(F.count("*").alias("listeners"), shelves.alias("shelves"))
         .select("song_id", "listeners", F.explode("shelves").alias("shelf"))
     )
-    by_popularity = stock.withColumn("descending", -F.col("listeners"))
-    shelved = with_running(by_popularity, ["shelf"], ["descending", "song_id"], place=running_count())
+    sortable = stock.withColumn("descending", -F.col("listeners"))
+    shelved = with_running(sortable, ["shelf"], ["descending", "song_id"], place=running_count())
 
     # An artist's shelf gives a song its full score. The catalogue gives it the prior's part alone,
     # which is the full score when the user does not know the artist.

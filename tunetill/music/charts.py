@@ -87,11 +87,12 @@ def royalty_statement(log: DataFrame, songs: DataFrame) -> DataFrame:
             F.sum("length").alias("seconds"),
         )
     )
-    # One row per calendar month.
+    # One row per calendar month, so it is safe to broadcast at any size of the log.
     pools = statement.groupBy(F.col("month").alias("pool_month")).agg(
         F.sum("n_paid_plays").alias("pool")
     )
-    return statement.join(F.broadcast(pools), F.col("month").eqNullSafe(F.col("pool_month"))).select(
+    same_month = F.col("month").eqNullSafe(F.col("pool_month"))
+    return statement.join(F.broadcast(pools), same_month).select(
         *statement.columns, F.try_divide("n_paid_plays", "pool").alias("paid_share")
     )
 

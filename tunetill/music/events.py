@@ -49,11 +49,6 @@ def listener_plays(log: DataFrame, *required: str) -> DataFrame:
     return plays(log, *required).where(is_filled(F.col("userid")))
 
 
-def distinct_plays(log: DataFrame, *columns: str) -> DataFrame:
-    """The distinct combinations of ``columns`` among the plays that have them all."""
-    return plays(log, *columns).select(*columns).distinct()
-
-
 def distinct_events(log: DataFrame) -> DataFrame:
     """Each event once, however often and on whichever days it was delivered."""
     return log.select(*schemas.LOG.names).distinct()

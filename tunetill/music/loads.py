@@ -1,6 +1,7 @@
 """Loads that maintain stored music tables instead of rebuilding them."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ from tunetill.music.star import (
 from tunetill.operators.ranking import greatest_per_group
 from tunetill.schemas import BIGINT, DATE, STRING, schema_of
 from tunetill.sources.archive import Period, delivery_periods
-from tunetill.sources.datasets import append_new_rows, read_dataset, replace_dataset
+from tunetill.sources.datasets import append_new_rows, read_dataset, replace_dataset, write_dataset
 from tunetill.sources.merging import MergedDataset
-from tunetill.sources.scratch import new_folder
+from tunetill.sources.scratch import materialize, new_folder
 
 CURRENT_USER = schema_of(
     user_id=STRING,
@@ -57,15 +58,13 @@ def extend_songplays(log: DataFrame, songs: DataFrame, period: Period, path: str
     """
     log = log.withColumnRenamed("file_date", "play_date")
     songs = songs.withColumnRenamed("file_date", "song_date")
-    new_plays, new_songs = period.covers("play_date"), period.covers("song_date")
-    dates = {"from_log": ("play_date",), "from_songs": ("song_date",)}
-    pairs = songplay_candidates(
-        log.where(new_plays), songs.where(F.col("song_date") <= period.last), **dates
-    ).union(
-        songplay_candidates(
-            log.where(F.col("play_date") < period.first), songs.where(new_songs), **dates
-        )
-    )
+    known_songs = songs.where(F.col("song_date") <= period.last)
+    # Once their real size is known, few new songs are broadcast and earlier plays only scanned.
+    new_songs = materialize(songs.where(period.covers("song_date")), "new_songs")
+    match = partial(songplay_candidates, from_log=("play_date",), from_songs=("song_date",))
+    pairs = match(log.where(period.covers("play_date")), known_songs)
+    if not new_songs.isEmpty():
+        pairs = pairs.union(match(log.where(F.col("play_date") < period.first), new_songs))
     available = F.min(F.greatest("play_date", "song_date")).alias("available_date")
     append_new_rows(pairs.groupBy(*SONGPLAY.names).agg(available), path, SONGPLAY.names, BY_MONTH)
     return read_dataset(log.sparkSession, path, DATED_SONGPLAY)
@@ -76,7 +75,7 @@ def rebuild_month(log: DataFrame, songs: DataFrame, path: str, year: int, month:
     start, end = date(year, month, 1), date(year + month // 12, month % 12 + 1, 1)
     in_month = log.where((F.col("ts") >= midnight_ms(start)) & (F.col("ts") < midnight_ms(end)))
     rows = songplay_fact(in_month, songs).drop(*BY_MONTH)
-    replace_dataset(rows, f"{path}/year={year}/month={month}")
+    write_dataset(rows, f"{path}/year={year}/month={month}")
     return read_dataset(log.sparkSession, path, SONGPLAY)
 
 

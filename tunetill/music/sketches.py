@@ -68,7 +68,8 @@ def heavy_tracks(log: DataFrame, one_in: int = 5000) -> DataFrame:
 def approx_artist_listeners(spark: SparkSession, archive: str) -> DataFrame:
     """Store daily listener sketches of the archive, and estimate months and totals from them."""
     sketches = daily_listener_sketches(read_log(spark, archive))
-    return listeners_from_sketches(replace_dataset(sketches, new_folder(spark, "listener_sketches")))
+    stored = replace_dataset(sketches, new_folder(spark, "listener_sketches"))
+    return listeners_from_sketches(stored)
 
 
 def approx_heavy_songs(spark: SparkSession, archive: str) -> DataFrame:

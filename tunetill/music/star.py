@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tunetill.functions.times import clock_fields, year_and_month
 from tunetill.music.events import matched_plays, plays, read_log, read_songs
-from tunetill.schemas import BIGINT, INT, STRING, schema_of
+from tunetill.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 from tunetill.session import shuffle_partitions
-from tunetill.sources.datasets import replace_dataset
+from tunetill.sources.datasets import read_dataset, write_dataset
 from tunetill.sources.scratch import new_folder
 
 FIRST_SHARD = "A/A/A"
@@ -31,6 +31,21 @@ SONGPLAY = schema_of(
     artist_location=STRING,
     user_agent=STRING,
 )
+STAR_SCHEMAS = {
+    "songs_table": schema_of(
+        song_id=STRING, title=STRING, artist_id=STRING, year=BIGINT, duration=DOUBLE
+    ),
+    "artists_table": schema_of(
+        artist_id=STRING, name=STRING, location=STRING, latitude=DOUBLE, longitude=DOUBLE
+    ),
+    "users_table": schema_of(
+        user_id=STRING, first_name=STRING, last_name=STRING, gender=STRING, level=STRING
+    ),
+    "time_table": schema_of(
+        ts=BIGINT, start_time=STRING, year=INT, month=INT, week=INT, weekday=INT, day=INT, hour=INT
+    ),
+    "songplays_table": SONGPLAY,
+}
 
 # The names that columns of the log have in the star schema.
 LOG_RENAMES = {
@@ -70,7 +85,7 @@ def user_dimension(log: DataFrame) -> DataFrame:
 
 
 def time_dimension(log: DataFrame) -> DataFrame:
-    """Each distinct ``ts`` of a play with its calendar fields, which are added after the shuffle."""
+    """Each distinct ``ts`` of a play with its calendar fields, added after the shuffle."""
     return plays(log).select("ts").distinct().withColumns(clock_fields(F.col("ts")))
 
 
@@ -116,57 +131,71 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def store_songs(songs: DataFrame, output: str) -> DataFrame:
-    """Overwrite ``<output>/songs_table``, partitioned by artist and year, and read it back."""
+def read_star_table(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """One stored table of the star schema, with its declared types."""
+    return read_dataset(spark, f"{output}/{name}", STAR_SCHEMAS[name])
+
+
+def store_songs(songs: DataFrame, output: str) -> None:
+    """Overwrite ``<output>/songs_table``, partitioned by artist and year."""
     # The cost here is per folder, not per byte, so all tasks are used even for few rows. Sorted
     # ranges give a small folder one file and still split a huge one.
     folders = ("artist_id", "year")
     tasks = shuffle_partitions(songs.sparkSession)
     rows = song_dimension(songs).repartitionByRange(tasks, *folders, "song_id", "title", "duration")
-    return replace_dataset(rows, f"{output}/songs_table", folders, clustered=True)
+    write_dataset(rows, f"{output}/songs_table", folders, clustered=True)
 
 
-def store_artists(songs: DataFrame, output: str) -> DataFrame:
-    """Overwrite ``<output>/artists_table`` and read it back."""
-    return replace_dataset(artist_dimension(songs), f"{output}/artists_table")
+def store_artists(songs: DataFrame, output: str) -> None:
+    """Overwrite ``<output>/artists_table``."""
+    write_dataset(artist_dimension(songs), f"{output}/artists_table")
 
 
-def store_users(log: DataFrame, output: str) -> DataFrame:
-    """Overwrite ``<output>/users_table`` and read it back."""
-    return replace_dataset(user_dimension(log), f"{output}/users_table")
+def store_users(log: DataFrame, output: str) -> None:
+    """Overwrite ``<output>/users_table``."""
+    write_dataset(user_dimension(log), f"{output}/users_table")
 
 
-def store_time(log: DataFrame, output: str) -> DataFrame:
-    """Overwrite ``<output>/time_table``, partitioned by year and month, and read it back."""
-    return replace_dataset(time_dimension(log), f"{output}/time_table", BY_MONTH)
+def store_time(log: DataFrame, output: str) -> None:
+    """Overwrite ``<output>/time_table``, partitioned by year and month."""
+    write_dataset(time_dimension(log), f"{output}/time_table", BY_MONTH)
 
 
-def store_songplays(log: DataFrame, songs: DataFrame, output: str) -> DataFrame:
-    """Overwrite ``<output>/songplays_table``, partitioned by year and month, and read it back."""
-    return replace_dataset(songplay_fact(log, songs), f"{output}/songplays_table", BY_MONTH)
+def store_songplays(log: DataFrame, songs: DataFrame, output: str) -> None:
+    """Overwrite ``<output>/songplays_table``, partitioned by year and month."""
+    write_dataset(songplay_fact(log, songs), f"{output}/songplays_table", BY_MONTH)
 
 
 def songs_table(spark: SparkSession, archive: str) -> DataFrame:
     """Build and store the song dimension from the archive."""
-    return store_songs(read_songs(spark, archive), new_folder(spark, "star"))
+    output = new_folder(spark, "star")
+    store_songs(read_songs(spark, archive), output)
+    return read_star_table(spark, output, "songs_table")
 
 
 def artists_table(spark: SparkSession, archive: str) -> DataFrame:
     """Build and store the artist dimension from the archive."""
-    return store_artists(read_songs(spark, archive), new_folder(spark, "star"))
+    output = new_folder(spark, "star")
+    store_artists(read_songs(spark, archive), output)
+    return read_star_table(spark, output, "artists_table")
 
 
 def users_table(spark: SparkSession, archive: str) -> DataFrame:
     """Build and store the user dimension from the archive."""
-    return store_users(read_log(spark, archive), new_folder(spark, "star"))
+    output = new_folder(spark, "star")
+    store_users(read_log(spark, archive), output)
+    return read_star_table(spark, output, "users_table")
 
 
 def time_table(spark: SparkSession, archive: str) -> DataFrame:
     """Build and store the time dimension from the archive."""
-    return store_time(read_log(spark, archive), new_folder(spark, "star"))
+    output = new_folder(spark, "star")
+    store_time(read_log(spark, archive), output)
+    return read_star_table(spark, output, "time_table")
 
 
 def songplays_table(spark: SparkSession, archive: str) -> DataFrame:
     """Build and store the fact from the archive, against the whole song catalogue."""
-    log, songs = read_log(spark, archive), read_songs(spark, archive)
-    return store_songplays(log, songs, new_folder(spark, "star"))
+    output = new_folder(spark, "star")
+    store_songplays(read_log(spark, archive), read_songs(spark, archive), output)
+    return read_star_table(spark, output, "songplays_table")

@@ -87,7 +87,8 @@ def frequent_triples(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     occurrences = _combinations(baskets.members, baskets.is_tiled).withColumns(
         {"id_1": F.col("low.item_id"), "id_2": F.col("high.item_id")}
     )
-    projected = salted_join(occurrences, pairs, ["id_1", "id_2"], "left_semi").select(
+    fanout = hot_key_fanout(pairs, ["id_1", "id_2"], counted_in="n_baskets")
+    projected = join_with_fanout(occurrences, pairs, ["id_1", "id_2"], fanout, "left_semi").select(
         "basket", "tiles", "weight", F.col("low").alias("anchor"), F.col("high").alias("member")
     )
     return _count(_combinations(projected, baskets.is_tiled), ["anchor", "low", "high"], baskets)

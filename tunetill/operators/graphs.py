@@ -16,6 +16,7 @@ from tunetill.sources.scratch import checkpoint, materialize
 log = logging.getLogger(__name__)
 
 STEPS_PER_CHECKPOINT = 5
+_RESCALED_CHECKPOINTS = 5
 
 
 def page_rank(
@@ -41,7 +42,7 @@ def page_rank(
     rank, earlier, share = F.col("rank"), F.col("earlier"), F.col("share")
 
     ranks = nodes.select("id", F.lit(1 / (1 - damping)).alias("rank"))
-    while True:
+    for checkpoints in itertools.count(1):
         for _ in range(STEPS_PER_CHECKPOINT):
             ranks = (
                 _along(links, ranks.select("id", "rank"), fanout)
@@ -58,8 +59,10 @@ def page_rank(
         log.info("PageRank over %d nodes: greatest change %s", count, moved)
         if count == 0 or moved <= tolerance / (2 + tolerance):
             return ranks.select("id", (rank / (total or 1)).alias("score"))
-        # The total converges slowest, so jump to the scale at which a step no longer changes it.
-        ranks = ranks.withColumn("rank", 1 + (rank - 1) * (count / (count - gain)))
+        # The total converges slowest, so early on, jump to the scale at which a step keeps it.
+        # The plain steps after that are certain to converge.
+        if checkpoints <= _RESCALED_CHECKPOINTS:
+            ranks = ranks.withColumn("rank", 1 + (rank - 1) * (count / (count - gain)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -106,7 +109,8 @@ def label_propagation(edges: DataFrame, max_steps: int = 60) -> DataFrame:
             F.max(F.when(F.col("is_own"), F.col("label"))).alias("own"),
         )
         may_move = F.hash("id", F.lit(step)) > 0
-        labels = choices.withColumn("label", F.when(may_move, F.col("wanted")).otherwise(F.col("own")))
+        chosen = F.when(may_move, F.col("wanted")).otherwise(F.col("own"))
+        labels = choices.withColumn("label", chosen)
         if step % STEPS_PER_CHECKPOINT == 0:
             labels = checkpoint(labels)
             unsettled = labels.where(F.col("label") != F.col("wanted")).count()

@@ -20,16 +20,24 @@ MIN_SAMPLED_ROWS = 100
 MAX_HOT_KEYS = 1000
 
 
-def hot_key_fanout(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_fanout(
+    rows: DataFrame, keys: Sequence[str], counted_in: str | None = None
+) -> Column | None:
     """An expression for the number of parts to split each key into, or None if no key is hot.
 
     A key is hot if it has more rows than one shuffle partition should get. It is split into
-    parts of at most a quarter of that size.
+    parts of at most a quarter of that size. ``rows`` are sampled, unless they are already counts
+    per key, in the column ``counted_in``.
     """
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    sampled = rows.sample(SAMPLE_FRACTION, seed=1).select(key_hash.alias("key_hash"))
-    frequent = sampled.rollup("key_hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
-    counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    if counted_in:
+        sampled = rows.select(key_hash, F.col(counted_in) * SAMPLE_FRACTION)
+    else:
+        sampled = rows.sample(SAMPLE_FRACTION, seed=1).select(key_hash, F.lit(1))
+    # The rollup adds the grand total, under a null hash.
+    totals = sampled.toDF("key_hash", "n").rollup("key_hash").agg(F.sum("n").alias("total"))
+    frequent = totals.where(F.col("total") >= MIN_SAMPLED_ROWS)
+    counts = dict(frequent.orderBy(F.desc("total")).take(MAX_HOT_KEYS + 1))
     fair_share = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
 
     hashes_by_parts = defaultdict(list)
@@ -47,7 +55,8 @@ def salted_join(
 ) -> DataFrame:
     """``facts.join(dimension, keys, how)``, with the hot keys of ``facts`` split between tasks.
 
-    Finding them runs one pass over the keys of ``facts``, so give it a scan or a checkpoint.
+    Finding them runs one pass over the keys of ``facts``, so give it a scan or a checkpoint. The
+    salt is a hash of the whole row, so first drop the columns that are not needed.
     """
     return join_with_fanout(facts, dimension, keys, hot_key_fanout(facts, keys), how)
 
@@ -65,7 +74,7 @@ def join_with_fanout(
     if fanout is None:
         return facts.join(dimension, list(keys), how)
     # The task's number separates exact copies. Unlike a random salt, it is the same on a retry.
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), fanout)
+    spread = F.pmod(F.hash(*facts.columns).cast("long") + F.spark_partition_id(), fanout)
     salted = facts.withColumn("_salt", F.when(fanout > 1, spread).otherwise(0).cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), fanout - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

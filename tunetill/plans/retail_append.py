@@ -105,4 +105,5 @@ def _widened(detected: StructType) -> StructType:
     """
     types = {field.name.lower(): field.dataType for field in detected}
     types = {name: BIGINT if kind == INT else kind for name, kind in types.items()}
-    return schema_of(**types | {field.name: field.dataType for field in ORDER if field.name in types})
+    types |= {field.name: field.dataType for field in ORDER if field.name in types}
+    return schema_of(**types)

@@ -1,6 +1,7 @@
 """Rebuild the raw and result zones from five CSV files."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
@@ -8,8 +9,8 @@ from pyspark.sql.types import DecimalType
 from tunetill.plans.raw_zone import store_feeds
 from tunetill.retail.summaries import SELLER, SUMMARY_PRECISION, refresh_totals
 from tunetill.retail.tables import RetailTables, read_feeds
-from tunetill.schemas import RETAIL_FEEDS, STRING, schema_of
-from tunetill.sources.feeds import read_csv
+from tunetill.schemas import REGIONAL_FEEDS, RETAIL_FEEDS, STRING, schema_of
+from tunetill.sources.feeds import read_csv_by_header
 from tunetill.sources.lines import SOURCE_FOLDER
 from tunetill.sources.markers import require_marker
 from tunetill.sources.restore import restore_retail_delivery
@@ -26,20 +27,26 @@ def run_refresh(
     *,
     precision: int = SUMMARY_PRECISION,
     multiline: bool = False,
+    marker: str = "csv",
 ) -> DataFrame:
     """Store ``<landing>/source/<feed>.csv`` as five raw tables, and return ``retail_summary``.
 
-    Nothing is reset unless the run date's marker and all five files exist. Every table is
-    replaced whole, so a stopped run is repaired by running again, in any session.
+    Nothing is reset unless all five files exist, and the run date's marker with the extension
+    ``marker``. Every table is replaced whole, so a stopped run is repaired by running again, in
+    any session.
     """
-    require_marker(spark, landing, run_date)
+    require_marker(spark, landing, run_date, marker)
+    read = partial(read_csv_by_header, spark, multiline=multiline)
     files = {
-        feed: read_csv(spark, f"{landing}/{SOURCE_FOLDER}/{feed}.csv", schema, multiline=multiline)
+        feed: read(f"{landing}/{SOURCE_FOLDER}/{feed}.csv", schema)
         for feed, schema in RETAIL_FEEDS.items()
     }
     reset_zone(spark, raw)
     reset_zone(spark, results)
-    tables = RetailTables.from_feeds(store_feeds(spark, files, raw))
+    stored = store_feeds(spark, files, raw)
+    # A column that a sender added is stored, but plays no part in telling repeats apart.
+    regional = {feed: stored[feed].select(*schema.names) for feed, schema in REGIONAL_FEEDS.items()}
+    tables = RetailTables.from_feeds(stored | regional)
     totals = refresh_totals(tables, precision).orderBy(*SELLER)
     declared = schema_of(name=STRING, city=STRING, total_purch_amt=DecimalType(precision, 2))
     return redeclare_table(totals, results, "retail_summary", declared)

@@ -19,7 +19,7 @@ from tunetill.retail.tables import (
     read_retail,
 )
 from tunetill.schemas import CUSTOMER_FEEDS, SALESMAN_FEEDS
-from tunetill.sources.datasets import replace_dataset
+from tunetill.sources.datasets import write_dataset
 from tunetill.sources.scratch import checkpoint, new_folder
 
 ORPHANED = ("missing", "unknown")
@@ -48,18 +48,18 @@ def with_key_statuses(tables: RetailTables) -> DataFrame:
 
 
 def audit_orders(tables: RetailTables, quarantine: str) -> DataFrame:
-    """Count orders and money per delivery month and pair of statuses, and quarantine the orphans."""
+    """Count orders and money per delivery month and statuses, and quarantine the orphans."""
     statuses = ("customer_status", "salesman_status")
     orders = checkpoint(with_key_statuses(tables))
     is_orphan = F.col("customer_status").isin(*ORPHANED) | F.col("salesman_status").isin(*ORPHANED)
-    replace_dataset(orders.where(is_orphan).hint("rebalance"), quarantine)
+    write_dataset(orders.where(is_orphan).hint("rebalance"), quarantine)
     return orders.groupBy(month_start(F.col("file_date")).alias("month"), *statuses).agg(
         F.count("*").alias("n_orders"), total_cents("purch_amt").alias("amount")
     )
 
 
 def key_conflicts(regions: Mapping[str, DataFrame], entity: str) -> DataFrame:
-    """The ids of a ``customer`` or ``salesman`` whose rows differ, and the columns they differ in."""
+    """The ids of a ``customer`` or ``salesman`` whose rows differ, and in which columns."""
     key = f"{entity}_id"
     labelled = [rows.withColumn("region", F.lit(name)) for name, rows in regions.items()]
     rows = reduce(DataFrame.union, labelled).where(F.col(key).isNotNull())

@@ -65,8 +65,9 @@ def value_scores(tables: RetailTables, levels: int = 5) -> DataFrame:
     }
 
     scored = customers.dropna(subset="n_orders").withColumns(measures)
-    histogram = scored.unpivot([], list(measures), "measure", "value").groupBy("measure", "value")
-    placed = with_running(histogram.count(), ["measure"], ["value"], upto=running_sum(F.col("count")))
+    values = scored.unpivot([], list(measures), "measure", "value")
+    histogram = values.groupBy("measure", "value").count()
+    placed = with_running(histogram, ["measure"], ["value"], upto=running_sum(F.col("count")))
     score = F.ceil(F.try_divide(F.col("upto") * levels, F.lit(scored.count())))
     floors = placed.groupBy("measure", score.alias("score")).agg(F.min("value")).collect()
 

@@ -1,4 +1,4 @@
-"""Flat extracts of the retail archive: the stages on the way to the summaries, and simple totals."""
+"""Flat extracts of the retail archive: the stages on the way to the summaries, and totals."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -11,7 +11,7 @@ from tunetill.retail.tables import read_orders
 from tunetill.schemas import BIGINT, DATE, INT, ORDER, STRING, schema_of
 from tunetill.session import run_together
 from tunetill.sources.archive import delivery_days, delivery_periods, read_table
-from tunetill.sources.datasets import replace_dataset
+from tunetill.sources.datasets import write_dataset
 from tunetill.sources.merging import MergedDataset
 from tunetill.sources.scratch import checkpoint, new_folder
 from tunetill.sources.zones import create_table_if_absent, ensure_zone, replace_table, scratch_zone
@@ -66,7 +66,7 @@ def merge_orders(deliveries: DataFrame, path: str, quarantine: str) -> DataFrame
     spark, table = deliveries.sparkSession, current_orders_dataset(path)
     run_together(
         spark,
-        lambda: replace_dataset(deliveries.where("order_id IS NULL").hint("rebalance"), quarantine),
+        lambda: write_dataset(deliveries.where("order_id IS NULL").hint("rebalance"), quarantine),
         lambda: table.merge(order_changes(deliveries), latest_versions),
     )
     return table.read(spark).drop("bucket")
@@ -78,7 +78,7 @@ def customer_history_dataset(path: str) -> MergedDataset:
 
 
 def merge_customer_delivery(delivery: DataFrame, day: date, path: str) -> None:
-    """Merge one full customer delivery into the history. Merge deliveries in date order.
+    """Merge one full customer delivery into the history, unless it has reached that day already.
 
     Changed and absent customers have their version closed; new, changed and returning ones get a
     new version. Only open versions are read, so the cost does not grow with the history.
@@ -103,7 +103,7 @@ def merge_customer_delivery(delivery: DataFrame, day: date, path: str) -> None:
         )
 
     history = customer_history_dataset(path)
-    history.rewrite(delivery.sparkSession, apply, [STILL_OPEN], once_as=f"delivery_{day}")
+    history.rewrite(delivery.sparkSession, apply, [STILL_OPEN], number=int(f"{day:%Y%m%d}"))
 
 
 def orders_upsert(spark: SparkSession, archive: str) -> DataFrame:

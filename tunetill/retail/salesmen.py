@@ -19,7 +19,8 @@ def monthly_commissions(tables: RetailTables) -> DataFrame:
 
     A salesman with several rates gets the greatest.
     """
-    current = greatest_per_group(tables.orders.dropna(subset="order_id"), ["order_id"], ORDER_VERSION)
+    identified = tables.orders.dropna(subset="order_id")
+    current = greatest_per_group(identified, ["order_id"], ORDER_VERSION)
     rates = tables.salesmen.groupBy("salesman_id").agg(F.max("commission").alias("rate"))
     return (
         current.dropna(subset="order_date")
@@ -61,9 +62,10 @@ def credit_split(tables: RetailTables) -> DataFrame:
     )
     foreign = sales.where(F.col("is_own").isNull())
     foreign_totals = foreign.groupBy("customer_id").agg(F.sum("amount").alias("amount"))
+    owned = owners.select("customer_id").distinct()
     credits = {
         "own_amount": sales.where("is_own"),
-        "won_amount": salted_join(foreign, owners.select("customer_id").distinct(), ["customer_id"]),
+        "won_amount": salted_join(foreign, owned, ["customer_id"]),
         "lost_amount": salted_join(owners, foreign_totals, ["customer_id"]),
     }
     own, won, lost = (

@@ -54,8 +54,9 @@ def append_totals(tables: RetailTables) -> DataFrame:
     )
     credited = _with_sellers(sales, tables).withColumn("amount", F.col("amount") * F.col("n_rows"))
     known = tables.salesmen.select("salesman_id").distinct()
+    unmatched = sales.join(known, "salesman_id", "left_anti")
     return (
-        credited.unionByName(sales.join(known, "salesman_id", "left_anti"), allowMissingColumns=True)
+        credited.unionByName(unmatched, allowMissingColumns=True)
         .groupBy(*SELLER)
         .agg(F.sum("amount").alias("tot_purch_amt"))
     )
@@ -86,7 +87,7 @@ def leaderboard(tables: RetailTables) -> DataFrame:
     """The refresh totals with each row's place by name and its rank by sales; ties share a rank."""
     total = "total_purch_amt"
     listed = with_position(refresh_totals(tables, precision=18), SELLER, "name_position")
-    ties = listed.dropna(subset=total).groupBy(total).count().withColumn("descending", -F.col(total))
+    ties = listed.dropna(subset=total).groupBy(total, (-F.col(total)).alias("descending")).count()
     ranks = with_running(ties, [], ["descending"], at_least=running_sum(F.col("count"))).select(
         total, (F.col("at_least") - F.col("count") + 1).alias("sales_rank")
     )

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tunetill.session import empty_frame
 from tunetill.sources import filesystem
-from tunetill.sources.scratch import checkpoint
+from tunetill.sources.scratch import materialize
 
 MAX_ROWS_PER_FILE = 5_000_000
 LANES_PER_FOLDER = 8
@@ -30,15 +30,20 @@ def read_dataset_or_empty(spark: SparkSession, path: str, schema: StructType) ->
     return empty_frame(spark, schema)
 
 
-def replace_dataset(
+def write_dataset(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, clustered: bool = False
-) -> DataFrame:
-    """Overwrite a dataset, leaving no earlier partition, and return it as read back.
+) -> None:
+    """Overwrite a dataset, leaving no earlier partition.
 
     Pass ``clustered`` if the rows of each partition already lie together.
     """
     writer = _writer(rows, partition_by, clustered).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").parquet(path)
+
+
+def replace_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """:func:`write_dataset`, returning the dataset as read back."""
+    write_dataset(rows, path, partition_by)
     return read_dataset(rows.sparkSession, path, rows.schema)
 
 
@@ -52,12 +57,15 @@ def append_new_rows(
     """
     spark = rows.sparkSession
     if filesystem.exists(spark, path):
-        rows = checkpoint(rows)
+        rows = materialize(rows, "offered_rows")
         folder = F.concat_ws("/", *partition_by)
         touched = partition_values(rows, folder)
-        stored = read_dataset(spark, path, rows.schema).where(folder.isin(touched))
-        same = [rows[column].eqNullSafe(stored[column]) for column in identity]
-        rows = rows.join(stored, same, "left_anti")
+        stored = read_dataset(spark, path, rows.schema).where(folder.isin(touched)).alias("stored")
+        offered = rows.alias("offered")
+        same = [F.col(f"offered.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in identity]
+        # Spark can broadcast a small load into the first join, and then no stored row is shuffled.
+        # For a large load, both joins share one partitioning.
+        rows = offered.join(stored.join(offered, same, "left_semi"), same, "left_anti")
     _writer(rows, partition_by, clustered=False).mode("append").parquet(path)
 
 

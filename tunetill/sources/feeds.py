@@ -4,6 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tunetill.schemas import STRING, schema_of
 from tunetill.session import empty_frame
 from tunetill.sources import filesystem
 
@@ -42,6 +43,16 @@ def read_csv(
     return reader.csv(path, schema=schema, inferSchema=detect_types)
 
 
+def read_csv_by_header(
+    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False
+) -> DataFrame:
+    """Read the columns that the header names, in any order: declared types, or else text."""
+    declared = {field.name: field.dataType for field in schema}
+    header = read_csv(spark, path, multiline=multiline, detect_types=False).columns
+    types = {name.lower(): declared.get(name.lower(), STRING) for name in header}
+    return read_csv(spark, path, schema_of(**(types or declared)), multiline=multiline)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder with CSV files that each have a header. Empty text is written as null."""
     rows.write.mode("overwrite").options(**csv_options()).csv(path)

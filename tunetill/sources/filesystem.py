@@ -41,8 +41,10 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> str:
-    """Read a file that :func:`write_note` wrote."""
+    """Read a file that :func:`write_note` wrote. An absent one reads as empty."""
     system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return ""
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -23,20 +23,16 @@ class DeliveryNotAnnounced(RuntimeError):
     """The marker of the run date does not exist, so the delivery may be incomplete."""
 
 
-def marker_path(landing: str, day: date) -> str:
-    """Where the marker of a day lies."""
-    return f"{landing}/{SOURCE_FOLDER}/{_marker_name(day)}"
-
-
-def announce(spark: SparkSession, landing: str, day: date) -> None:
+def announce(spark: SparkSession, landing: str, day: date, extension: str = "csv") -> None:
     """Write the marker of a day."""
-    filesystem.write_note(spark, marker_path(landing, day))
+    filesystem.write_note(spark, f"{landing}/{SOURCE_FOLDER}/{_marker_name(day, extension)}")
 
 
-def require_marker(spark: SparkSession, landing: str, day: date) -> None:
+def require_marker(spark: SparkSession, landing: str, day: date, extension: str = "csv") -> None:
     """Raise :class:`DeliveryNotAnnounced` unless the marker of a day exists."""
-    if not filesystem.exists(spark, marker_path(landing, day)):
-        raise DeliveryNotAnnounced(f"No marker for {day}: {marker_path(landing, day)} is missing")
+    path = f"{landing}/{SOURCE_FOLDER}/{_marker_name(day, extension)}"
+    if not filesystem.exists(spark, path):
+        raise DeliveryNotAnnounced(f"No marker for {day}: {path} is missing")
 
 
 def announced_and_held_days(spark: SparkSession, landing: str) -> tuple[list[date], list[date]]:
@@ -60,8 +56,8 @@ def folder_day(path: Column) -> Column:
     return strict_cast(F.regexp_extract(path, rf"\A{SOURCE_FOLDER}/([^/]*)/", 1), DATE)
 
 
-def _marker_name(day: date) -> str:
-    return f"{MARKER_PREFIX}{day.isoformat()}.csv"
+def _marker_name(day: date, extension: str = "csv") -> str:
+    return f"{MARKER_PREFIX}{day.isoformat()}.{extension}"
 
 
 def _as_day(name: str) -> date | None:

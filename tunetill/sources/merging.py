@@ -1,13 +1,15 @@
-"""Updates of a plain Parquet dataset that a stop at any point cannot corrupt.
+"""Updates of a plain Parquet dataset that can be stopped midway and run again.
 
 An overwrite is not atomic, and the new rows of a merge depend on the rows it overwrites. So the
-new rows are first staged beside the dataset. Two empty markers record that an update was staged
-and that it was published; an update that has only the first is published again before anything
-else happens. One writer at a time is assumed.
+new rows are first staged in the folder ``<path>.merge``. Two notes there name the update that was
+staged last and the one that was published last. If they differ, the staged rows are published again
+before anything else happens. One writer at a time is assumed.
 """
 
+import json
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,17 @@ from tunetill.sources.datasets import (
     partition_values,
     read_dataset,
     read_dataset_or_empty,
-    replace_dataset,
     replace_partitions,
+    write_dataset,
 )
-from tunetill.sources.scratch import unique_name
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class _Update:
+    number: int = -1
+    partitions: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -49,7 +58,7 @@ class MergedDataset:
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
-        once_as: str | None = None,
+        number: int | None = None,
     ) -> None:
         """Replace the stored rows that ``changes`` can affect with ``combine`` of both.
 
@@ -59,7 +68,7 @@ class MergedDataset:
             changes.sparkSession,
             lambda stored: combine(stored.unionByName(changes, allowMissingColumns=True)),
             partition_values(changes, self.partition_by) if self.partition_by else (),
-            once_as,
+            number,
         )
 
     def rewrite(
@@ -67,56 +76,56 @@ class MergedDataset:
         spark: SparkSession,
         transform: Callable[[DataFrame], DataFrame],
         partitions: Sequence = (),
-        once_as: str | None = None,
+        number: int | None = None,
     ) -> None:
         """Replace the rows of ``partitions``, or all if unpartitioned, with ``transform`` of them.
 
-        An update that must not be applied twice, such as adding to totals, names itself in
-        ``once_as``. It is skipped if an update of that name was staged before.
+        Updates that must not be applied twice, such as additions to totals, carry a rising
+        ``number``. An update is skipped if the dataset has already reached its number.
         """
-        if once_as in self.recover(spark) or (self.partition_by and not partitions):
+        latest = self.recover(spark)
+        number = latest + 1 if number is None else number
+        if number <= latest:
+            log.warning("Skipping update %d of %s, which is at %d", number, self.path, latest)
             return
         stored, folders = self.read(spark), []
         if self.partition_by:
-            stored = stored.where(F.col(self.partition_by).isin(*partitions))
+            stored = stored.where(F.col(self.partition_by).isin(list(partitions)))
             folders = [self.partition_by]
-            filesystem.write_note(spark, self._rewritten, "\n".join(map(str, partitions)))
-        replace_dataset(transform(stored).to(self.schema), self._staging, folders)
-        update = once_as or unique_name("update")
-        filesystem.write_note(spark, f"{self._journal}/{update}.staged")
+        write_dataset(transform(stored).to(self.schema), self._beside("rows"), folders)
+        update = _Update(number, [str(value) for value in partitions])
+        self._write_note(spark, "staged", update)
         self._publish(spark, update)
 
-    def recover(self, spark: SparkSession) -> set[str]:
-        """Finish an update that was stopped while publishing; return the names of all updates."""
-        markers = set(filesystem.names_in(spark, self._journal))
-        updates = {name.removesuffix(".staged") for name in markers if name.endswith(".staged")}
-        for update in updates:
-            if f"{update}.published" not in markers:
-                self._publish(spark, update)
-        return updates
-
-    def _publish(self, spark: SparkSession, update: str) -> None:
-        staged = read_dataset(spark, self._staging, self.schema)
+    def recover(self, spark: SparkSession) -> int:
+        """Finish an update that was stopped while publishing, and return the latest number."""
+        staged, published = self._read_note(spark, "staged"), self._read_note(spark, "published")
+        if staged.number > published.number:
+            self._publish(spark, staged)
+        return max(staged.number, published.number)
+
+    def _publish(self, spark: SparkSession, update: _Update) -> None:
+        staged = read_dataset(spark, self._beside("rows"), self.schema)
         if self.partition_by:
-            rewritten = filesystem.read_note(spark, self._rewritten).splitlines()
-            emptied = set(rewritten) - set(self._partitions_in(spark, self._staging))
+            emptied = set(update.partitions) - set(self._partitions_in(spark, self._beside("rows")))
             replace_partitions(staged, self.path, self.partition_by, emptied, clustered=True)
         else:
-            replace_dataset(staged, self.path)
-        filesystem.write_note(spark, f"{self._journal}/{update}.published")
+            write_dataset(staged, self.path)
+        self._write_note(spark, "published", update)
 
     def _partitions_in(self, spark: SparkSession, folder: str) -> list[str]:
         names = filesystem.names_in(spark, folder, f"{self.partition_by}=*")
         return [name.partition("=")[2] for name in names]
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.path.rstrip('/')}.merge"
+    def _write_note(self, spark: SparkSession, name: str, update: _Update) -> None:
+        filesystem.write_note(spark, self._beside(f"{name}.json"), json.dumps(asdict(update)))
 
-    @property
-    def _staging(self) -> str:
-        return f"{self._journal}/rows"
+    def _read_note(self, spark: SparkSession, name: str) -> _Update:
+        """A note that was cut off counts as absent: the step it records is simply done again."""
+        try:
+            return _Update(**json.loads(filesystem.read_note(spark, self._beside(f"{name}.json"))))
+        except json.JSONDecodeError:
+            return _Update()
 
-    @property
-    def _rewritten(self) -> str:
-        return f"{self._journal}/partitions.txt"
+    def _beside(self, name: str) -> str:
+        return f"{self.path.rstrip('/')}.merge/{name}"

@@ -55,8 +55,9 @@ def archived_path(path: Column) -> Column:
 def restore_song_tree(songs: DataFrame, root: str) -> None:
     """Write song records as ``<root>/song-data/<shard>/*.json``, one file per shard and task."""
     filesystem.make_folder(songs.sparkSession, f"{root}/song-data")
+    path = F.format_string("song-data/%s/part-%05d.json", "shard", F.spark_partition_id())
     lines = songs.sortWithinPartitions("shard").select(
-        F.format_string("song-data/%s/part-%05d.json", "shard", F.spark_partition_id()).alias("path"),
+        path.alias("path"),
         F.lit(None).cast("long").alias("line_no"),
         F.to_json(F.struct(*schemas.SONG.names)).alias("line"),
     )
@@ -112,7 +113,8 @@ def _write_files(lines: DataFrame, root: str) -> None:
                 for _, line_no, line in file_rows:
                     if line is not None:
                         gap = max((line_no or 0) - written - 1, 0)
-                        stream.write(("\n" * gap + line + "\n").encode())
+                        line_end = "\r\n" if line.endswith("\r") else "\n"
+                        stream.write(("\n" * gap + line + line_end).encode())
                         written += gap + 1
             system.move(unfinished, f"{base}/{path}")
         return iter(())

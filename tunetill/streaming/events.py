@@ -1,7 +1,7 @@
 """Event time for the log stream: which rows are on time, and how repeats are removed.
 
-Deliveries must arrive in ``file_date`` order. Lateness is judged against the delivery day and not
-against the watermark, so results do not depend on where batches begin and end.
+Deliveries must arrive in ``file_date`` order. Lateness is measured from the delivery day and not
+from the watermark, so results do not depend on where batches begin and end.
 """
 
 from pyspark.sql import Column, DataFrame

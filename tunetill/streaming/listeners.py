@@ -48,7 +48,7 @@ def keep_listening_sessions(log: DataFrame, output: str, every: str | None = Non
                 batch.sparkSession,
                 lambda stored: _joined_up(stored.drop("week").union(pieces)),
                 [str(since), *later],
-                once_as=f"batch_{batch_id}",
+                number=batch_id,
             )
 
     played = listener_plays(log).where(is_on_time()).select("userid", "ts", *TRACK)
@@ -66,9 +66,9 @@ def keep_subscription_links(log: DataFrame, output: str, every: str | None = Non
     """
     table = MergedDataset(f"{output}/subscription_links", SUBSCRIPTION_LINK, "week")
     rows = log.where(is_on_time() & is_filled(F.col("userid")))
-    user = F.col("userid").alias("user_id")
-    played = rows.where(is_play()).select(user, F.col("ts").alias("play_ts"), *TRACK)
-    subscribed = rows.where(F.col("page") == "Subscribe").select(user, rows.ts.alias("subscribe_ts"))
+    user, ts = F.col("userid").alias("user_id"), F.col("ts")
+    played = rows.where(is_play()).select(user, ts.alias("play_ts"), *TRACK)
+    subscribed = rows.where(F.col("page") == "Subscribe").select(user, ts.alias("subscribe_ts"))
     changes = (
         _plays_before(subscribed, played)
         .unionByName(subscribed, allowMissingColumns=True)

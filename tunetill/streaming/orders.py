@@ -14,7 +14,7 @@ from tunetill.retail.tables import read_retail
 from tunetill.schemas import BIGINT, DATE, ORDER, STRING, schema_of
 from tunetill.session import run_together
 from tunetill.sources.archive import delivery_periods, read_table
-from tunetill.sources.datasets import partition_values, read_dataset_or_empty, replace_dataset
+from tunetill.sources.datasets import partition_values, read_dataset_or_empty, write_dataset
 from tunetill.sources.lines import SOURCE_FOLDER, located_lines, number_lines, text_options
 from tunetill.sources.markers import announced_and_held_days, folder_day
 from tunetill.sources.merging import MergedDataset
@@ -50,7 +50,7 @@ def ingest_announced_orders(spark: SparkSession, landing: str, output: str) -> I
         }
         # A batch that is repeated after a stop overwrites its own folders.
         writes = [
-            partial(replace_dataset, rows, f"{output}/{name}/batch={batch_id}")
+            partial(write_dataset, rows, f"{output}/{name}/batch={batch_id}")
             for name, rows in parts.items()
         ]
         run_together(batch.sparkSession, *writes)
@@ -90,7 +90,7 @@ def keep_sales_totals(
             F.col("known_id").alias("salesman_id"), "n_orders", "amount"
         )
         # The totals come first and only once, because they depend on the versions being replaced.
-        totals.merge(credited, _open_totals, once_as=f"batch_{batch_id}")
+        totals.merge(credited, _open_totals, number=batch_id)
         current.merge(changes, latest_versions)
 
     spark = orders.sparkSession

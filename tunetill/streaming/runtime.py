@@ -8,7 +8,7 @@ default it processes what has arrived and returns its table; given ``every``, su
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tunetill.schemas import ARCHIVE_TABLES
 from tunetill.session import settings, shuffle_partitions
@@ -17,6 +17,7 @@ from tunetill.sources.scratch import new_folder
 
 STATE_PARTITIONS = "spark.tunetill.streaming.statePartitions"
 
+_POLL_SECONDS = 5
 _STREAM_SETTINGS = {
     # State grows with the traffic of several days, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,6 +36,10 @@ _STREAM_SETTINGS = {
 REMEMBER_ALL_FILES = {"maxFileAge": "36500d"}
 
 
+class DeliveryOutOfOrder(RuntimeError):
+    """Rows arrived behind the watermark and are missing from the table: rebuild it."""
+
+
 def read_deliveries(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream the Parquet files that arrive in ``inbox`` with the schema of an archive table."""
     reader = spark.readStream.schema(ARCHIVE_TABLES[table]).options(**REMEMBER_ALL_FILES)
@@ -62,8 +67,11 @@ def run_streams(
             for name, writer in writers.items():
                 location = f"{output}/checkpoints/{name}"
                 running.append(writer.trigger(**trigger).start(checkpointLocation=location))
-        while not all([query.awaitTermination(1) for query in running]):
-            pass
+        finished = False
+        while not finished:
+            finished = all([query.awaitTermination(_POLL_SECONDS) for query in running])
+            for query in running:
+                _require_nothing_dropped(query)
     finally:
         for query in running:
             query.stop()
@@ -79,3 +87,11 @@ def replay(
         rows.where(period.covers()).write.mode("append").parquet(inbox)
         result = job(read_deliveries(spark, inbox, table), output)
     return result
+
+
+def _require_nothing_dropped(query: StreamingQuery) -> None:
+    for progress in query.recentProgress:
+        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            raise DeliveryOutOfOrder(
+                f"Batch {progress.batchId} holds a delivery older than those processed before it"
+            )
