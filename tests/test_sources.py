@@ -71,6 +71,17 @@ def test_appending_adds_only_missing_rows(spark, pairs, tmp_path):
     assert bag(datasets.read_dataset(spark, path, PAIR)) == bag(rows)
 
 
+def test_appends_do_not_publish_what_a_killed_append_left_behind(spark, pairs, new_zone):
+    zone, left_behind = new_zone("raw"), "_temporary/0/task_202501060000_0001_m_000000"
+    zones.ensure_zone(spark, zone)
+    rows, dataset = pairs(("a", 1)), zone.folder("dataset")
+    rows.write.partitionBy("key").parquet(f"{dataset}/{left_behind}")
+    rows.write.parquet(f"{zone.folder('table')}/{left_behind}")
+    datasets.append_new_rows(rows, dataset, PAIR.names, ["key"])
+    stored = datasets.read_dataset(spark, dataset, PAIR), zones.append_to_table(rows, zone, "table")
+    assert [bag(found) for found in stored] == [bag(rows)] * 2
+
+
 @pytest.mark.parametrize("partition_by", ["key", None])
 def test_a_merge_stopped_after_losing_the_old_rows_is_finished_once(
     spark, pairs, tmp_path, monkeypatch, partition_by

@@ -1,19 +1,36 @@
 """Money arithmetic.
 
-Amounts arrive as doubles and are summed as decimals, so a total does not depend on how the rows
-were partitioned. Only the final total is cut to cents, with halves going away from zero.
+Amounts arrive as doubles and are summed exactly, so a total does not depend on how the rows were
+partitioned. Only the final total is cut to cents, with halves going away from zero.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-EXACT = DecimalType(38, 10)
+EXACT = DecimalType(30, 8)
+
+# Beyond the first, a double no longer tells cents apart. Beyond the second, no total holds it.
+_CENTS_LIMIT = 1e13
+_UNITS_LIMIT = 1e16
+
 
+def exact_sum(amount: Column | str, weight: Column | int = 1) -> Column:
+    """Aggregate: the decimal sum of doubles, each counted ``weight`` times; null if there are none.
 
-def exact(amount: Column | str) -> Column:
-    """An amount as a decimal that can be summed without error."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(EXACT)
+    Whole cents and what is left of each amount are summed apart, both as whole numbers. That is
+    several times faster than converting every row to a decimal. NaN and infinities are skipped.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    size, cents, units = F.abs(amount), F.rint(amount * 100), F.rint(amount)
+    in_cents, in_units = size < _CENTS_LIMIT, size < _UNITS_LIMIT
+    whole = F.when(in_cents, cents.cast("long")).when(in_units, units.cast("long") * 100)
+    counted = F.when(in_cents, cents / 100).when(in_units, units).when(size < float("inf"), 0)
+    rest = F.rint((amount - counted) * 10**EXACT.scale)
+    total_of_cents = F.sum(whole.otherwise(0) * weight) * Decimal("0.01")
+    return (total_of_cents + (F.sum(rest * weight) / 10**EXACT.scale).cast(EXACT)).cast(EXACT)
 
 
 def to_cents(total: Column, precision: int = 18) -> Column:
@@ -24,5 +41,10 @@ def to_cents(total: Column, precision: int = 18) -> Column:
 
 
 def total_cents(amount: Column | str) -> Column:
-    """Aggregate: the sum in cents, with null amounts as 0."""
-    return to_cents(F.coalesce(F.sum(exact(amount)), F.lit(0)))
+    """Aggregate: the sum of doubles in cents, with nulls as 0."""
+    return to_cents(F.coalesce(exact_sum(amount), F.lit(0)))
+
+
+def subtotals_in_cents(subtotal: Column | str) -> Column:
+    """Aggregate: the sum of decimal subtotals in cents, with nulls as 0."""
+    return to_cents(F.coalesce(F.sum(subtotal), F.lit(0)))

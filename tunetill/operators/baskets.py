@@ -5,9 +5,9 @@ Three things keep one huge basket from becoming a quadratic task:
 * Items in fewer than ``min_support`` baskets are removed first, and triples are only grown from
   frequent pairs. Neither can lose a frequent set.
 * The largest baskets are not counted by expansion. Each item carries a bit mask of those it is
-  in, and a set's count in them is the number of bits its items share. An item stays in such a
-  basket only if it is in ``min_support - 1`` larger ones: a frequent set is still discovered in
-  the smallest basket that holds it.
+  in, and a set's count in them is the number of bits its items share. Such a basket is needed only
+  to discover sets that no ordinary basket holds. So it keeps just the items, and gives just the
+  pairs, that ``min_support - 1`` larger baskets hold too; all those pairs are frequent.
 * What remains of a long basket is cut into tiles of about ``tile_size`` items, and each pair of
   tiles is a separate unit of work.
 
@@ -17,7 +17,7 @@ Combinations are formed within tiles and counted map-side.
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetill.operators.ranking import with_position
@@ -31,10 +31,13 @@ _MASK_BITS = 63
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets prepared for counting. Sets are reported by ``item_id``."""
+    """Baskets prepared for counting.
+
+    ``items`` has (item_id, item, support) of the frequent items, with smaller ids for rarer ones.
+    Sets are reported by these ids. ``is_tiled`` tells whether any basket is longer than a tile.
+    """
 
     items: DataFrame
-    """(item_id, item, support) of the frequent items. Rarer items have smaller ids."""
     members: DataFrame
     min_support: int
     is_tiled: bool
@@ -59,23 +62,17 @@ def prepare_baskets(
         .where(F.col("support") >= min_support)
     )
     items = with_position(frequent, ["support", "item"], "item_id")
-    bit, mask = F.col("bit"), F.col("mask")
     members = (
         join_with_fanout(placed, items, ["item"], hot_key_fanout(memberships, ["item"]))
-        .where((bit == 0) | (F.bit_count(mask.bitwiseAND(bit - 1)) >= min_support - 1))
-        .select(
-            "basket",
-            "tiles",
-            (bit == 0).cast("int").alias("weight"),
-            F.struct("item_id", "mask").alias("member"),
-        )
+        .where(_worth_keeping(F.col("mask"), min_support))
+        .select("basket", "tiles", "bit", F.struct("item_id", "mask").alias("member"))
     )
     return Baskets(items.select("item_id", "item", "support"), members, min_support, is_tiled)
 
 
 def frequent_pairs(baskets: Baskets) -> DataFrame:
     """(id_1, id_2, n_baskets) of every frequent pair, with ``id_1 < id_2``."""
-    return _count(_combinations(baskets.members, baskets.is_tiled), ["low", "high"], baskets)
+    return _count(_combinations(baskets.members, baskets), ["low", "high"], baskets)
 
 
 def frequent_triples(baskets: Baskets, pairs: DataFrame) -> DataFrame:
@@ -84,14 +81,14 @@ def frequent_triples(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     Each basket is projected on each of its items, keeping that item's frequent partners. A triple
     is then the rarest of its items plus a pair within such a projection.
     """
-    occurrences = _combinations(baskets.members, baskets.is_tiled).withColumns(
+    occurrences = _combinations(baskets.members, baskets).withColumns(
         {"id_1": F.col("low.item_id"), "id_2": F.col("high.item_id")}
     )
     fanout = hot_key_fanout(pairs, ["id_1", "id_2"], counted_in="n_baskets")
     projected = join_with_fanout(occurrences, pairs, ["id_1", "id_2"], fanout, "left_semi").select(
-        "basket", "tiles", "weight", F.col("low").alias("anchor"), F.col("high").alias("member")
+        "basket", "tiles", "bit", F.col("low").alias("anchor"), F.col("high").alias("member")
     )
-    return _count(_combinations(projected, baskets.is_tiled), ["anchor", "low", "high"], baskets)
+    return _count(_combinations(projected, baskets), ["anchor", "low", "high"], baskets)
 
 
 def with_items(sets: DataFrame, baskets: Baskets) -> DataFrame:
@@ -114,7 +111,7 @@ def _layout(long_baskets: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _combinations(members: DataFrame, is_tiled: bool) -> DataFrame:
+def _combinations(members: DataFrame, baskets: Baskets) -> DataFrame:
     """Two members at a time, as ``low`` and ``high``, that agree in all other columns."""
     scope = [name for name in members.columns if name != "member"]
     tile = F.pmod(F.hash("member.item_id"), F.col("tiles")).alias("tile")
@@ -123,7 +120,7 @@ def _combinations(members: DataFrame, is_tiled: bool) -> DataFrame:
     within = tiles.select(*scope, "held", F.posexplode("held").alias("index", "low")).select(
         *scope, "low", F.explode(later).alias("high")
     )
-    if not is_tiled:
+    if not baskets.is_tiled:
         return within
 
     partner = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("partner")
@@ -140,12 +137,22 @@ def _combinations(members: DataFrame, is_tiled: bool) -> DataFrame:
         .select(*scope, "one", F.explode(F.get("both", 1)).alias("other"))
         .select(*scope, F.least("one", "other"), F.greatest("one", "other"))
     )
-    return within.union(across)
+    shared = _shared_mask(["low", "high"])
+    return within.union(across).where(_worth_keeping(shared, baskets.min_support))
 
 
 def _count(occurrences: DataFrame, columns: list[str], baskets: Baskets) -> DataFrame:
     ids = [F.col(f"{name}.item_id").alias(f"id_{n}") for n, name in enumerate(columns, 1)]
-    shared_bits = reduce(lambda a, b: a.bitwiseAND(b), [F.col(f"{name}.mask") for name in columns])
-    n_baskets = F.sum("weight") + F.max(F.bit_count(shared_bits))
+    n_baskets = F.count_if(F.col("bit") == 0) + F.max(F.bit_count(_shared_mask(columns)))
     counted = occurrences.groupBy(*ids).agg(n_baskets.alias("n_baskets"))
     return counted.where(F.col("n_baskets") >= baskets.min_support)
+
+
+def _shared_mask(members: list[str]) -> Column:
+    return reduce(lambda a, b: a.bitwiseAND(b), [F.col(f"{name}.mask") for name in members])
+
+
+def _worth_keeping(mask: Column, min_support: int) -> Column:
+    """True in an ordinary basket, and in a masked one if ``mask`` has enough larger baskets."""
+    bit = F.col("bit")
+    return (bit == 0) | (F.bit_count(mask.bitwiseAND(bit - 1)) >= min_support - 1)

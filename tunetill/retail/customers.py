@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunetill.functions.money import exact, to_cents, total_cents
+from tunetill.functions.money import exact_sum, subtotals_in_cents, to_cents, total_cents
 from tunetill.functions.times import month_start
 from tunetill.operators.ranking import running_sum, with_running
 from tunetill.retail.tables import RetailTables, read_orders, read_retail
@@ -26,7 +26,7 @@ def sales_by_past_grade(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
     sales = (
         orders.dropna(subset="order_date")
         .groupBy("customer_id", F.col("order_date").alias("day"))
-        .agg(F.count("*").alias("n_orders"), F.sum(exact("purch_amt")).alias("amount"))
+        .agg(F.count("*").alias("n_orders"), exact_sum("purch_amt").alias("amount"))
     )
     # A snapshot has no n_orders, and so comes before the orders of its day.
     timeline = Window.partitionBy("customer_id").orderBy("day", "n_orders")
@@ -41,7 +41,7 @@ def sales_by_past_grade(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
             state.grade.alias("grade"),
             state.city.alias("city"),
         )
-        .agg(F.sum("n_orders").alias("n_orders"), total_cents("amount").alias("amount"))
+        .agg(F.sum("n_orders").alias("n_orders"), subtotals_in_cents("amount").alias("amount"))
     )
 
 
@@ -86,10 +86,10 @@ def cohort_sales(orders: DataFrame) -> DataFrame:
     return (
         orders.dropna(subset=["customer_id", "order_date"])
         .groupBy("customer_id", month_start(F.col("order_date")).alias("month"))
-        .agg(F.sum(exact("purch_amt")).alias("amount"))
+        .agg(exact_sum("purch_amt").alias("amount"))
         .withColumn("cohort_month", first_month)
         .groupBy("cohort_month", age)
-        .agg(F.count("*").alias("n_customers"), total_cents("amount").alias("amount"))
+        .agg(F.count("*").alias("n_customers"), subtotals_in_cents("amount").alias("amount"))
         .withColumn("amount_to_date", to_cents(F.sum("amount").over(so_far)))
     )
 

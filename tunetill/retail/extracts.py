@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetill.functions.money import exact, to_cents
+from tunetill.functions.money import exact_sum, to_cents
 from tunetill.retail.summaries import order_details, refresh_totals
 from tunetill.retail.tables import read_orders, read_retail
 from tunetill.sources.scratch import checkpoint
@@ -42,7 +42,7 @@ def orders_with_zero_amounts(spark: SparkSession, archive: str) -> DataFrame:
 
 def orders_in_cents(spark: SparkSession, archive: str) -> DataFrame:
     """The orders with their amounts as decimals, for systems that take no floating point."""
-    return read_orders(spark, archive).withColumn("purch_amt", to_cents(exact("purch_amt")))
+    return read_orders(spark, archive).withColumn("purch_amt", to_cents(F.col("purch_amt")))
 
 
 def salesman_daily_sales(spark: SparkSession, archive: str) -> DataFrame:
@@ -57,7 +57,7 @@ def salesman_daily_sales_or_zero(spark: SparkSession, archive: str) -> DataFrame
 
 def customer_spend(spark: SparkSession, archive: str) -> DataFrame:
     """The total of each customer id's orders, to two decimals."""
-    total = F.round(F.sum(exact("purch_amt")), 2).cast("double")
+    total = F.round(exact_sum("purch_amt"), 2).cast("double")
     return read_orders(spark, archive).groupBy("customer_id").agg(total.alias("amount"))
 
 
@@ -78,5 +78,5 @@ def city_sales_shares(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _daily_sales(orders: DataFrame) -> DataFrame:
-    total = to_cents(F.sum(exact("purch_amt")))
+    total = to_cents(exact_sum("purch_amt"))
     return orders.groupBy("salesman_id", "order_date").agg(total.alias("amount"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunetill.functions.money import exact, to_cents, total_cents
+from tunetill.functions.money import exact_sum, subtotals_in_cents, to_cents, total_cents
 from tunetill.functions.times import month_start
 from tunetill.operators.ranking import greatest_per_group, top_per_group
 from tunetill.operators.skew import hot_key_fanout, join_with_fanout, salted_join
@@ -57,7 +57,7 @@ def credit_split(tables: RetailTables) -> DataFrame:
     sales = checkpoint(
         tables.orders.dropna(subset=pair)
         .groupBy(*pair)
-        .agg(F.sum(exact("purch_amt")).alias("amount"))
+        .agg(exact_sum("purch_amt").alias("amount"))
         .join(owners.withColumn("is_own", F.lit(True)), pair, "left")
     )
     foreign = sales.where(F.col("is_own").isNull())
@@ -72,8 +72,8 @@ def credit_split(tables: RetailTables) -> DataFrame:
         rows.select("salesman_id", F.lit(kind).alias("kind"), "amount")
         for kind, rows in credits.items()
     )
-    totals = [total_cents(F.when(F.col("kind") == kind, F.col("amount"))) for kind in credits]
-    split = own.union(won).union(lost).groupBy("salesman_id").agg(*totals)
+    amounts = [F.when(F.col("kind") == kind, F.col("amount")) for kind in credits]
+    split = own.union(won).union(lost).groupBy("salesman_id").agg(*map(subtotals_in_cents, amounts))
     return split.toDF("salesman_id", *credits)
 
 

@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetill.functions.money import exact, to_cents, total_cents
+from tunetill.functions.money import exact_sum, subtotals_in_cents, to_cents
 from tunetill.functions.times import month_start
 from tunetill.operators.ranking import running_sum, with_position, with_running
 from tunetill.operators.skew import hot_key_fanout, join_with_fanout, salted_join
@@ -64,20 +64,20 @@ def append_totals(tables: RetailTables) -> DataFrame:
 
 def reconcile_totals(tables: RetailTables) -> DataFrame:
     """Per salesman, matched sales under both sets of rules and with each order counted once."""
-    amount, n_rows, n_versions = exact("purch_amt"), F.col("n_rows"), F.col("n_versions")
+    n_rows, n_versions = F.col("n_rows"), F.col("n_versions")
     sales = _with_customer_counts(tables).groupBy("salesman_id").agg(
-        F.sum(amount * n_rows).alias("append"),
-        F.sum(amount * n_versions).alias("refresh"),
-        F.sum(amount).alias("once"),
+        exact_sum("purch_amt", n_rows).alias("append"),
+        exact_sum("purch_amt", n_versions).alias("refresh"),
+        exact_sum("purch_amt").alias("once"),
     )
     once = F.col("once_total")
     return (
         _with_sellers(sales, tables)
         .groupBy(*SELLER)
         .agg(
-            total_cents(F.col("append") * n_rows).alias("append_total"),
-            total_cents(F.col("refresh") * n_versions).alias("refresh_total"),
-            total_cents("once").alias("once_total"),
+            subtotals_in_cents(F.col("append") * n_rows).alias("append_total"),
+            subtotals_in_cents(F.col("refresh") * n_versions).alias("refresh_total"),
+            subtotals_in_cents("once").alias("once_total"),
         )
         .withColumn("agree", (F.col("append_total") == once) & (F.col("refresh_total") == once))
     )
@@ -109,7 +109,7 @@ def monthly_rollup(tables: RetailTables) -> DataFrame:
         .agg(
             depth.alias("depth"),
             F.sum("n_orders").alias("n_orders"),
-            total_cents("amount").alias("amount"),
+            subtotals_in_cents("amount").alias("amount"),
         )
         .select("depth", *levels, "n_orders", "amount")
     )
@@ -181,7 +181,7 @@ def _credited_sales(
     sales = (
         _with_customer_counts(tables, per, by)
         .groupBy(*per, "salesman_id", *by)
-        .agg(F.sum(weight).alias("n_orders"), F.sum(exact("purch_amt") * weight).alias("amount"))
+        .agg(F.sum(weight).alias("n_orders"), exact_sum("purch_amt", weight).alias("amount"))
     )
     weighted = {name: F.col(name) * weight for name in ("n_orders", "amount")}
     return _with_sellers(sales, tables, per).withColumns(weighted)

@@ -1,5 +1,6 @@
 """Parquet datasets that are addressed by path and have no catalog entry."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -66,7 +67,17 @@ def append_new_rows(
         # Spark can broadcast a small load into the first join, and then no stored row is shuffled.
         # For a large load, both joins share one partitioning.
         rows = offered.join(stored.join(offered, same, "left_semi"), same, "left_anti")
-    _writer(rows, partition_by, clustered=False).mode("append").parquet(path)
+    writer = _writer(rows, partition_by, clustered=False).options(**fresh_attempt())
+    writer.mode("append").parquet(path)
+
+
+def fresh_attempt() -> dict[str, str]:
+    """The setting that gives an append a working folder of its own.
+
+    By default all appends to a path share one, and a commit also publishes whatever finished task
+    files a killed append left in it.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
 
 
 def replace_partitions(

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tunetill.schemas import DATE, schema_of
+from tunetill.session import settings
 from tunetill.sources import filesystem
+from tunetill.sources.datasets import fresh_attempt
 from tunetill.sources.scratch import new_folder, unique_name
 
 
@@ -80,7 +82,8 @@ def append_to_table(rows: DataFrame, zone: Zone, table: str) -> DataFrame:
     spark = rows.sparkSession
     _register_finished_files(spark, zone, table)
     declare_table(spark, zone, table, rows.schema)
-    rows.write.insertInto(zone.table(table))
+    with settings(spark, fresh_attempt()):
+        rows.write.insertInto(zone.table(table))
     return spark.table(zone.table(table))
 
 

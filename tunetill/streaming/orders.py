@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetill.functions.money import EXACT, exact, to_cents
+from tunetill.functions.money import EXACT, exact_sum, to_cents
 from tunetill.landing.validation import bad_lines, check_csv_lines, good_rows
 from tunetill.retail.loads import current_orders_dataset, latest_versions, order_changes
 from tunetill.retail.tables import read_retail
@@ -80,12 +80,11 @@ def keep_sales_totals(
     def absorb(batch: DataFrame, batch_id: int) -> None:
         changes = order_changes(batch)
         current.recover(batch.sparkSession)
-        stored = current.read(batch.sparkSession)
-        before = stored.where(F.col("bucket").isin(partition_values(changes, "bucket"))).join(
-            changes, "order_id", "left_semi"
-        )
+        is_touched = F.col("bucket").isin(partition_values(changes, "bucket"))
+        stored = current.read(batch.sparkSession).where(is_touched)
+        before = stored.join(changes, "order_id", "left_semi")
         after = latest_versions(before.unionByName(changes))
-        differences = _net(_contribution(after, 1).union(_contribution(before, -1)))
+        differences = _contribution(after, 1).union(_contribution(before, -1))
         credited = differences.join(known, "salesman_id", "left").select(
             F.col("known_id").alias("salesman_id"), "n_orders", "amount"
         )
@@ -120,15 +119,15 @@ def stream_sales_totals(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _contribution(versions: DataFrame, sign: int) -> DataFrame:
-    amount = exact(F.zeroifnull("purch_amt") * sign)
-    return versions.select("salesman_id", F.lit(sign).alias("n_orders"), amount.alias("amount"))
-
-
-def _net(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("salesman_id").agg(
-        F.sum("n_orders").alias("n_orders"), F.sum("amount").alias("amount")
+    return versions.groupBy("salesman_id").agg(
+        (F.count("*") * sign).alias("n_orders"),
+        exact_sum(F.zeroifnull("purch_amt"), sign).alias("amount"),
     )
 
 
 def _open_totals(rows: DataFrame) -> DataFrame:
-    return _net(rows).where(F.col("n_orders") > 0)
+    return (
+        rows.groupBy("salesman_id")
+        .agg(F.sum("n_orders").alias("n_orders"), F.sum("amount").alias("amount"))
+        .where(F.col("n_orders") > 0)
+    )

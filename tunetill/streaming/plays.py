@@ -38,11 +38,11 @@ def keep_songplays(
     A play may be resent or late without limit, which no watermark could bound. The stored fact is
     therefore the state: a batch appends only the rows that its months do not hold yet.
     """
+    spark, path = log.sparkSession, f"{output}/songplays_table"
 
     def append(batch: DataFrame, _: int) -> None:
         append_new_rows(songplay_fact(checkpoint(batch), songs), path, SONGPLAY.names, BY_MONTH)
 
-    spark, path = log.sparkSession, f"{output}/songplays_table"
     run_streams(spark, output, every, songplays=plays(log, "ts").writeStream.foreachBatch(append))
     return read_dataset_or_empty(spark, path, SONGPLAY)
 
@@ -85,6 +85,7 @@ def keep_trending_artists(log: DataFrame, output: str, every: str | None = None)
     heard = listener_plays(log, "artist").where(is_on_time()).select(step, "artist", "userid")
     window = F.window("step", f"{CHART_HOURS} hours", f"{CHART_STEP_HOURS} hours")
     in_windows = thinned(heard).select(window.start.alias("window_start"), "artist", "userid")
+    # A window opens up to a day before its plays, so its state must be kept a day longer.
     counts = (
         watermarked(in_windows, F.col("window_start"), extra_days=1)
         .dropDuplicates()
