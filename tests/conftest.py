@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_archive import write_odd_archive
+from tests.skewed_archive import write_skewed_archive
 from tests.support import write_archive
 from tunetill.sources.scratch import unique_name
 from tunetill.sources.zones import Zone
@@ -50,6 +51,11 @@ def odd_archive(tmp_path_factory):
     return write_odd_archive(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def skewed_archive(medium_archive, tmp_path_factory):
+    return write_skewed_archive(medium_archive, tmp_path_factory.mktemp("skewed"))
+
+
 @pytest.fixture(scope="session")
 def empty_archive(tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("empty"))

@@ -1,15 +1,37 @@
-"""Every archive query against its plain SQL statement, on ordinary, odd and empty tables."""
+"""The archive queries against their plain SQL, on ordinary, odd, empty and skewed tables."""
 
+import itertools
 import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_same_table, physical_plan, run_sql
+from tunetill.operators.skew import hot_key_fanout
 from tunetill.registry import archive_queries, sql_spec
+from tunetill.sources.archive import read_table
 
 QUERIES = archive_queries()
-ARCHIVES = ["small_archive", "odd_archive", "empty_archive"]
+# The queries whose plans change when a key is hot.
+ADAPTING_TO_SKEW = [
+    "artist_colistening",
+    "autoplay_playlists",
+    "city_sales_trend",
+    "frequent_song_sets",
+    "order_detail_table",
+    "order_integrity_audit",
+    "result_summary",
+    "retail_summary_reconciliation",
+    "song_skip_rate",
+    "songplays_incremental_load",
+    "top_customers_per_salesman",
+    "user_level_history",
+    "weekly_song_chart",
+]
+CASES = [
+    *itertools.product(QUERIES, ["small_archive", "odd_archive", "empty_archive"]),
+    *itertools.product(ADAPTING_TO_SKEW, ["skewed_archive"]),
+]
 # These are scored in test_models.py instead.
 WITHOUT_SQL = {
     "approx_artist_listeners",
@@ -47,16 +69,25 @@ def results(spark, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("archive", ARCHIVES)
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name, archive", CASES)
 def test_query_matches_its_sql(results, request, name, archive):
     result, rows = results[name, archive].result()
     assert not re.search("Cartesian|NestedLoopJoin|BatchEvalPython", physical_plan(result))
     if name in WITHOUT_SQL:
         assert (rows.num_rows == 0) == (archive == "empty_archive")
     else:
+        assert rows.num_rows > 0 or archive != "odd_archive"
         assert_same_table(rows, run_sql(request.getfixturevalue(archive), sql_spec(QUERIES[name])))
 
 
 def test_only_models_and_estimates_lack_sql():
     assert {name for name, query in QUERIES.items() if sql_spec(query) is None} == WITHOUT_SQL
+
+
+@pytest.mark.parametrize(
+    "table, key", [
+        ("log_data", "sessionid"), ("log_data", "song"), ("retail_orders", "customer_id")
+    ]
+)
+def test_the_skewed_archive_has_hot_keys(spark, skewed_archive, table, key):
+    assert hot_key_fanout(read_table(spark, skewed_archive, table), [key]) is not None
