@@ -1,5 +1,7 @@
 """Segments of listeners by the hours of the day at which they listen."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tunetill.functions.times import utc_hour
 from tunetill.music.events import listener_plays, read_log
+from tunetill.session import run_together
 from tunetill.sources.scratch import checkpoint
 
+SEEDS = (1, 2, 3)
+
 
 def segment_listeners(log: DataFrame, segments: int = 4, min_plays: int = 10) -> DataFrame:
     """(user_id, n_plays, segment): k-means over each listener's shares of plays by UTC hour."""
@@ -27,7 +32,10 @@ def segment_listeners(log: DataFrame, segments: int = 4, min_plays: int = 10) ->
         return listeners.select("user_id", "n_plays", F.lit(0).alias("segment"))
 
     listeners = listeners.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=1, maxIter=100, predictionCol="segment").fit(listeners)
+    # One start can settle on a poor split, so the tightest of a few is kept.
+    starts = [KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment") for seed in SEEDS]
+    models = run_together(log.sparkSession, *[partial(start.fit, listeners) for start in starts])
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     assigned = model.transform(listeners)
     used = {segment for segment, size in enumerate(model.summary.clusterSizes) if size}
     for segment in sorted(set(range(segments)) - used):
