@@ -34,6 +34,7 @@ _CATALOGUE = "catalogue"
 def recommend_songs(log: DataFrame, songs: DataFrame, count: int = 10) -> DataFrame:
     """(user_id, rank, song_id, score): each listener's best songs among those others have heard."""
     identified = songs.where(F.col("song_id").isNotNull())
+    # The square root keeps one song on repeat from outweighing several songs heard once.
     heard = checkpoint(
         matched_plays(listener_plays(log, "ts"), identified, ["userid", "ts"], ["song_id"])
         .groupBy(F.col("userid").alias("user_id"), "song_id")
@@ -49,7 +50,8 @@ def recommend_songs(log: DataFrame, songs: DataFrame, count: int = 10) -> DataFr
     shelved = with_running(sortable, ["shelf"], ["descending", "song_id"], place=running_count())
 
     # An artist's shelf gives a song its full score. The catalogue gives it the prior's part alone,
-    # which is the full score when the user does not know the artist.
+    # which is the full score when the user does not know the artist. Heard songs enter with an
+    # infinite score, so the aggregation that merges the two shelves also rules them out.
     candidates = (
         salted_join(_places_to_look_at(_tastes(heard, stock), count), shelved, ["shelf", "place"])
         .select("user_id", "song_id", (F.col("weight") * F.col("listeners")).alias("score"))
@@ -90,15 +92,9 @@ def _tastes(heard: DataFrame, stock: DataFrame) -> DataFrame:
 def _places_to_look_at(tastes: DataFrame, count: int) -> DataFrame:
     """One row per place from 1 to ``n_heard + count``; a long run is shared between tasks."""
     last = F.col("n_heard") + count
+    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, last))
     return (
         tastes.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
         .repartition(shuffle_partitions(tastes.sparkSession), "user_id", "first")
-        .select(
-            "user_id",
-            "shelf",
-            "weight",
-            F.explode(
-                F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, last))
-            ).alias("place"),
-        )
+        .select("user_id", "shelf", "weight", F.explode(places).alias("place"))
     )

@@ -46,6 +46,7 @@ def append_totals(tables: RetailTables) -> DataFrame:
     sold = salted_join(orders, customers, ["customer_id"]).select(
         "salesman_id", (F.zeroifnull("purch_amt") * F.col("count")).alias("amount")
     )
+    # A customer without orders adds nothing, but makes the row (null, null) exist.
     idle = customers.join(_buyers(orders), "customer_id", "left_anti")
     sales = checkpoint(
         sold.union(idle.select(F.lit(None), F.lit(0.0)))
@@ -124,7 +125,8 @@ def order_details(tables: RetailTables, *, keep_unmatched: bool = True) -> DataF
     customers = tables.customers.select(
         "customer_id", "cust_name", F.col("city").alias("customer_city"), "grade"
     )
-    salesmen = tables.salesmen.toDF("salesman_id", "salesman_name", "salesman_city", "commission")
+    seller = [F.col(name).alias(f"salesman_{name}") for name in SELLER]
+    salesmen = tables.salesmen.select("salesman_id", *seller, "commission")
     order_columns = ("order_id", "order_date", "purch_amt", "salesman_id")
     orders = tables.orders.select("customer_id", *order_columns)
     details = join_with_fanout(
