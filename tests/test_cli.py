@@ -25,6 +25,7 @@ RUNS = {
     "retail-backfill": ("--landing {raw} --output {out} --day 2025-02-01", "summary"),
     "merge-orders": ("--archive {archive} --output {out} --day 2024-12-06", "orders"),
     "merge-customers": ("--archive {archive} --output {out} --day 2024-12-01", "customer_history"),
+    "archive-delivery": ("--landing {raw} --archive {out} --day 2025-02-01", "log_data.parquet"),
     "promote": ("--landing {raw} --staging {out}", "feed=orders"),
     "ingest-orders": ("--landing {raw} --output {out}", "orders"),
     "stream-log": ("--table hourly-plays --inbox {inbox}/log_data --output {out}", "hourly_plays"),

@@ -1,35 +1,19 @@
 """The music jobs, from files to the star schema. All deliveries are made up for the tests."""
 
-import json
 import re
 from pathlib import Path
 
 import pytest
 
+from tests.deliveries import LOG, NEW_YEARS_EVE, ONE, PLAY, TWO, json_lines
 from tests.support import bag, ms, physical_plan, write_files
 from tunetill.music import star
 from tunetill.music.events import read_log, read_songs
 from tunetill.plans import music_star
 
-NEW_YEARS_EVE = ms("2018-12-31")
-ONE = dict(song_id="S1", title="One", artist_id="007", year=2001, duration=200.5, artist_name="Kit")
-TWO = ONE | dict(song_id="S2", title="Two", year=0, artist_location="Oslo")
-PLAY = dict(page="NextSong", userId="7", level="free", artist="Kit", song="One", length=200.5)
-LOG = [
-    PLAY | dict(ts=NEW_YEARS_EVE + 999),
-    PLAY | dict(ts=NEW_YEARS_EVE + 999),
-    PLAY | dict(ts=NEW_YEARS_EVE + 1, level="paid", song="Two"),
-    PLAY | dict(ts=ms("2021-01-03"), userId="8", length=200.501),
-    PLAY | dict(userId="8"),
-    dict(ts=1, page="Home", userId="9"),
-]
 SIZES = dict(songs_table=2, artists_table=2, users_table=3, time_table=4)
 
 
-def json_lines(*records):
-    return "".join(json.dumps(record) + "\n" for record in records)
-
-
 def sizes(spark, output):
     return {path.name: spark.read.parquet(str(path)).count() for path in Path(output).iterdir()}
 

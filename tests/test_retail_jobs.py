@@ -1,11 +1,10 @@
 """The retail jobs, from files to tables. All deliveries are made up for the tests."""
 
-from datetime import date
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from tests.deliveries import APPENDED, DELIVERY, MONDAY, ORDERS, REFRESHED, SALESMEN, TUESDAY
 from tests.support import Stopped, bag, data_files, forget_tables, stop, table_names, write_files
 from tunetill.landing import external, promotion
 from tunetill.landing.loads import append_order_files, store_checked
@@ -22,29 +21,6 @@ from tunetill.sources.lines import read_lines
 from tunetill.sources.markers import DeliveryNotAnnounced, announce
 from tunetill.streaming.orders import ingest_announced_orders
 
-MONDAY, TUESDAY = date(2025, 2, 3), date(2025, 2, 4)
-CUSTOMERS = "customer_id,cust_name,city,grade,salesman_id\n"
-SALESMEN = "salesman_id,name,city,commission\n"
-ORDERS = "order_id,purch_amt,order_date,customer_id,salesman_id\n"
-# Customer 1 is repeated exactly and customer 3 differs by region. Salesmen 10 and 14 are namesakes.
-# Order 103 has an unknown salesman, order 104 an unknown customer.
-DELIVERY = {
-    "customer_lo": CUSTOMERS + "1,Ada,London,100,10\n2,Bo,London,,10\n3,Cy,London,200,11\n",
-    "customer_ny": CUSTOMERS + "1,Ada,London,100,10\n3,Cy,New York,200,11\n4,Di,New York,300,12\n",
-    "salesman_lo": SALESMEN + "10,Sam,London,0.15\n11,Tai,London,0.12\n",
-    "salesman_ny": SALESMEN + "12,Uma,New York,0.13\n13,Val,New York,0.11\n14,Sam,London,0.10\n",
-    "orders": ORDERS
-    + "100,10.25,,1,10\n101,5.25,,3,11\n102,,,2,12\n103,7,,2,99\n104,9,,77,10\n105,1,,2,14\n",
-}
-REFRESHED = [
-    ("Sam", "London", Decimal("11.25")),
-    ("Tai", "London", Decimal("10.50")),
-    ("Uma", "New York", None),
-]
-APPENDED = [
-    ("Sam", "London", 21.5), ("Tai", "London", 10.5), ("Uma", "New York", 0), (None, None, 7)
-]
-
 
 @pytest.fixture
 def deliver(spark, tmp_path):

@@ -13,7 +13,7 @@ from tunetill.landing.promotion import promote_lines
 from tunetill.music import loads as music_loads
 from tunetill.music.events import read_log, read_songs
 from tunetill.music.star import FIRST_SHARD
-from tunetill.plans import music_star
+from tunetill.plans import archiving, music_star
 from tunetill.plans.retail_append import run_append
 from tunetill.plans.retail_landing import run_backfill
 from tunetill.plans.retail_refresh import run_refresh
@@ -134,6 +134,11 @@ def merge_customers(spark, archive, output, day):
     retail_loads.merge_customer_delivery(delivered, day, f"{output}/customer_history")
 
 
+def archive_delivery(spark, landing, archive, day):
+    """Add one announced day's files to the archive that the queries read."""
+    archiving.archive_day(spark, landing, archive, day)
+
+
 def promote(spark, landing, staging):
     """Stage the lines of all delivered CSV and JSON files."""
     promote_lines(spark, landing, staging)
@@ -184,6 +189,7 @@ COMMANDS: Sequence[Callable] = (
     retail_backfill,
     merge_orders,
     merge_customers,
+    archive_delivery,
     promote,
     ingest_orders,
     stream_log,

@@ -1,5 +1,7 @@
 """Small metadata operations on any file system that the session's Hadoop settings can reach."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,13 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location, matches))
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written."""
+    system, location = _resolve(spark, path)
+    seconds = system.getFileStatus(location).getModificationTime() / 1000
+    return datetime.fromtimestamp(seconds, timezone.utc)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)

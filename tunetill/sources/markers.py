@@ -6,11 +6,11 @@ A sender writes a day's files below ``source/<day>/`` and then ``source/dummy_<d
 import logging
 from datetime import date
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetill.functions.text import strict_cast
-from tunetill.schemas import DATE
+from tunetill.schemas import ARCHIVE_TABLES, DATE
 from tunetill.sources import filesystem
 from tunetill.sources.lines import SOURCE_FOLDER
 
@@ -45,6 +45,14 @@ def announced_and_held_days(spark: SparkSession, landing: str) -> tuple[list[dat
     return [day for day in days if day not in held], held
 
 
+def read_markers(spark: SparkSession, landing: str) -> DataFrame:
+    """(path, arrived_at) of the markers, a few per day. File sources skip empty files."""
+    names = filesystem.names_in(spark, f"{landing}/{SOURCE_FOLDER}", f"{MARKER_PREFIX}*")
+    paths = [f"{SOURCE_FOLDER}/{name}" for name in names]
+    rows = [(path, filesystem.modified_at(spark, f"{landing}/{path}")) for path in paths]
+    return spark.createDataFrame(rows, ARCHIVE_TABLES["arrival_markers"])
+
+
 def marker_day(path: Column) -> Column:
     """The day that a path announces, or null if it is not exactly a marker's path."""
     day = F.regexp_extract(path, rf"\A{SOURCE_FOLDER}/{MARKER_PREFIX}(.*)\.csv\z", 1)
