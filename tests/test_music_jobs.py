@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.deliveries import LOG, NEW_YEARS_EVE, ONE, PLAY, TWO, json_lines
-from tests.support import bag, ms, physical_plan, write_files
+from tests.support import bag, physical_plan, write_files
 from tunetill.music import star
 from tunetill.music.events import read_log, read_songs
 from tunetill.plans import music_star
