@@ -182,6 +182,27 @@ def test_grades_are_predicted_from_twenty_examples_on(spark, graded, expected):
     assert bag(grades.predict_grades(tables).select("predicted_grade")) == {(expected,): 25}
 
 
+def test_the_rarest_of_many_grades_can_be_predicted(spark):
+    known = [n % 55 for n in range(1650)] + [999] * 15
+    customers = [dict(customer_id=n, grade=grade) for n, grade in enumerate(known)]
+    orders = [row | dict(purch_amt=1e6 if row["grade"] == 999 else 5.0) for row in customers]
+    tables = RetailTables(
+        frame(spark, customers, "customer_lo"), None, frame(spark, orders, "retail_orders")
+    )
+    rare = grades.predict_grades(tables).where("known_grade = 999")
+    assert bag(rare.select("predicted_grade")) == {(999,): 15}
+
+
+def test_forecast_learns_from_orders_older_than_a_year(spark):
+    orders = [
+        dict(salesman_id=1, order_date=DAY - timedelta(weeks=n), purch_amt=1.0 if n < 53 else 8.0)
+        for n in range(1, 120)
+    ]
+    staff = frame(spark, [(1, "Sam", "Rome", None)], "salesman_lo")
+    tables = RetailTables(None, staff, frame(spark, orders, "retail_orders"))
+    assert forecast.forecast_city_sales(tables, DAY, days=1).first().forecast == 8
+
+
 def test_forecast_beats_each_citys_mean(spark, large_archive):
     start = date(2025, 1, 4)
     daily = as_pandas(salesmen.daily_city_sales(read_retail(spark, large_archive)))
@@ -245,6 +266,11 @@ def test_planted_scenes_are_found_despite_a_star_in_every_session(spark):
     ) == [*map(sorted, planted), ["Alone"]]
 
 
+def test_a_single_shared_session_links_artists_into_a_scene(spark):
+    log = frame(spark, [play(artist=f"A{number}") for number in range(15)], "log_data")
+    assert bag(affinity.artist_scenes(log).drop("artist")) == {("A0", 15): 15}
+
+
 def test_scenes_of_the_archive_are_modular(spark, large_archive):
     result = as_pandas(affinity.artist_communities(spark, large_archive))
     assert (result.groupby("community").artist.transform("size") == result.community_size).all()

@@ -70,6 +70,16 @@ def test_refresh_fails_on_a_total_beyond_its_precision(spark, deliver, new_zone)
     assert bag(run_refresh(*job, precision=11)) == bag([("Sam", "London", 10**8)])
 
 
+def test_an_overflowing_amount_fails_both_daily_summaries(spark, deliver, new_zone, tmp_path):
+    orders = ORDERS + "1,1e999,,1,10\n2,5.00,,1,10\n"
+    deliver(f"source/{MONDAY}/b0", orders=orders)
+    landing = deliver(orders=orders)
+    with pytest.raises(Exception, match="too large"):
+        run_refresh(spark, landing, new_zone("raw"), new_zone("out"), MONDAY)
+    with pytest.raises(Exception, match="too large"):
+        run_backfill(spark, landing, str(tmp_path / "output"))
+
+
 def test_the_summary_is_sorted_by_name_with_nulls_first(spark, odd_archive):
     names = [row.name for row in retail_summary(spark, odd_archive).collect()]
     assert len(names) > 3

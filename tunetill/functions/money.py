@@ -12,22 +12,29 @@ from pyspark.sql.types import DecimalType
 
 EXACT = DecimalType(30, 8)
 
-# Beyond the first, a double no longer tells cents apart. Beyond the second, no total holds it.
+# Beyond the first, a double no longer tells cents apart. Beyond the second, cents overflow a long.
 _CENTS_LIMIT = 1e13
 _UNITS_LIMIT = 1e16
+_EXACT_LIMIT = 10.0 ** (EXACT.precision - EXACT.scale)
 
 
 def exact_sum(amount: Column | str, weight: Column | int = 1) -> Column:
     """Aggregate: the decimal sum of doubles, each counted ``weight`` times; null if there are none.
 
     Whole cents and what is left of each amount are summed apart, both as whole numbers. That is
-    several times faster than converting every row to a decimal. NaN and infinities are skipped.
+    several times faster than converting every row to a decimal. Only nulls are skipped: an amount
+    that is infinite, NaN or beyond every total fails the job, in ANSI mode or not.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
     size, cents, units = F.abs(amount), F.rint(amount * 100), F.rint(amount)
     in_cents, in_units = size < _CENTS_LIMIT, size < _UNITS_LIMIT
     whole = F.when(in_cents, cents.cast("long")).when(in_units, units.cast("long") * 100)
-    counted = F.when(in_cents, cents / 100).when(in_units, units).when(size < float("inf"), 0)
+    counted = (
+        F.when(in_cents, cents / 100)
+        .when(in_units, units)
+        .when(size < _EXACT_LIMIT, 0)
+        .when(amount.isNotNull(), F.raise_error(F.concat(F.lit("Amount too large: "), amount)))
+    )
     rest = F.rint((amount - counted) * 10**EXACT.scale)
     total_of_cents = F.sum(whole.otherwise(0) * weight) * Decimal("0.01")
     return (total_of_cents + (F.sum(rest * weight) / 10**EXACT.scale).cast(EXACT)).cast(EXACT)

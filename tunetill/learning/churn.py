@@ -47,9 +47,9 @@ def listener_churn_model(
 
 def _features(days_ago: Column) -> Column:
     """Aggregate over active days: how long a listener has been silent, and how unusually."""
-    silence = F.least(F.min(days_ago), F.lit(365))
-    tenure = F.greatest(F.max(F.when(days_ago <= 365, days_ago)), silence)
-    active_days = F.count(days_ago)
+    silence, active_days = F.min(days_ago), F.count(days_ago)
+    # The span of activity is measured from its median, which one play stamped 1970 does not move.
+    tenure = 2 * F.median(days_ago) - silence
     missed_visits = silence * active_days / (tenure - silence + 7)
     recent = [F.count_if(days_ago <= span) for span in (7, 28)]
     return F.array(*[F.log1p(x) for x in (silence, tenure, active_days, missed_visits, *recent)])

@@ -9,20 +9,17 @@ from tunetill.retail.salesmen import daily_city_sales, without_gaps
 from tunetill.retail.tables import RetailTables, read_retail
 
 
-def forecast_city_sales(
-    tables: RetailTables, start: date, days: int = 28, history_weeks: int = 52
-) -> DataFrame:
-    """(city, day, actual, forecast) for ``days`` days, learned from the orders before ``start``.
+def forecast_city_sales(tables: RetailTables, start: date, days: int = 28) -> DataFrame:
+    """(city, day, actual, forecast) for ``days`` days, learned from all orders before ``start``.
 
     Sales follow the weekday far more than anything else, and a few large orders or a holiday peak
-    pull a mean off. The forecast is therefore the city's median for that weekday over the last
-    ``history_weeks``, which minimises absolute error. A city too new to have seen a weekday gets
-    its mean. A city has one row per day, so all cities are fitted side by side in windows.
+    pull a mean off. The forecast is therefore the city's median for that weekday, which minimises
+    absolute error. A city too new to have seen a weekday gets its mean. A city has one row per
+    day, so all cities are fitted side by side in windows.
     """
     day, last = F.col("day"), start + timedelta(days=days - 1)
     series = without_gaps(daily_city_sales(tables).where(day <= last), through=last)
-    is_history = (day < start) & (day >= start - timedelta(weeks=history_weeks))
-    seen = F.when(is_history, F.col("amount").cast("double"))
+    seen = F.when(day < start, F.col("amount").cast("double"))
     forecast = F.coalesce(
         F.median(seen).over(Window.partitionBy("city", F.dayofweek(day))),
         F.avg(seen).over(Window.partitionBy("city")),

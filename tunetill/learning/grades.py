@@ -12,8 +12,6 @@ from tunetill.session import run_together
 from tunetill.sources.scratch import checkpoint
 
 MIN_GRADED_CUSTOMERS = 20
-# The model chooses among this many of the most common grades; stray values beyond are not classes.
-MAX_GRADES = 50
 
 
 def predict_grades(tables: RetailTables, folds: int = 3) -> DataFrame:
@@ -21,6 +19,7 @@ def predict_grades(tables: RetailTables, folds: int = 3) -> DataFrame:
 
     Customers are dealt into folds by a hash of their id. Each fold is predicted by a multinomial
     logistic regression trained on the others, so nobody's own grade influences their prediction.
+    Every grade that occurs is a class.
     """
     grades = tables.customers.groupBy("customer_id").agg(F.max("grade").alias("known_grade"))
     customers = checkpoint(
@@ -55,13 +54,12 @@ def _features(amount: Column) -> Column:
 def _predict_fold(customers: DataFrame, fold: int) -> DataFrame:
     held_out = customers.where(F.col("fold") == fold)
     training = customers.where(F.col("fold") != fold).dropna(subset="known_grade")
-    counts = training.groupBy("known_grade").count().orderBy(F.desc("count"), "known_grade")
-    classes = [row.known_grade for row in counts.take(MAX_GRADES)]
+    classes = sorted(grade for (grade,) in training.select("known_grade").distinct().collect())
     grades = F.lit(classes).cast("array<long>")
     if len(classes) < 2:
         return held_out.withColumn("predicted_grade", F.get(grades, 0))
     labelled = training.withColumn("label", F.array_position(grades, F.col("known_grade")) - 1)
     estimator = LogisticRegression(family="multinomial", regParam=0.001, tol=1e-3)
-    scored = estimator.fit(labelled.where(F.col("label") >= 0)).transform(held_out)
+    scored = estimator.fit(labelled).transform(held_out)
     predicted = F.get(grades, F.col("prediction").cast("int")).alias("predicted_grade")
     return scored.select(*held_out.columns, predicted)

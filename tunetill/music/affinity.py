@@ -20,37 +20,38 @@ from tunetill.operators.skew import salted_join
 from tunetill.sources.scratch import checkpoint
 
 
-def related_artists(log: DataFrame, count: int = 10, min_shared: int = 3) -> DataFrame:
-    """Each artist's closest partners, by the Jaccard index of the sessions they were heard in."""
+def artist_graph(log: DataFrame, min_shared: int = 1) -> DataFrame:
+    """(artist, related_artist, n_shared, jaccard) of the artists' sessions, in both directions."""
     baskets = prepare_baskets(_sessions_with(plays(log, *SESSION, "artist"), "artist"), min_shared)
     n_shared = F.col("n_baskets")
     jaccard = n_shared / (F.col("support_1") + F.col("support_2") - n_shared)
     one, other = F.col("item_1"), F.col("item_2")
-    partners = with_items(frequent_pairs(baskets), baskets).select(
+    return with_items(frequent_pairs(baskets), baskets).select(
         F.stack(F.lit(2), one, other, other, one).alias("artist", "related_artist"),
         n_shared.alias("n_shared"),
         jaccard.alias("jaccard"),
     )
+
+
+def related_artists(log: DataFrame, count: int = 10, min_shared: int = 3) -> DataFrame:
+    """Each artist's closest partners, by the Jaccard index of the sessions they were heard in."""
+    partners = artist_graph(log, min_shared)
     closest = top_per_group(partners, ["artist"], [F.desc("jaccard"), "related_artist"], count)
     return closest.select("artist", "rank", "related_artist", "n_shared", "jaccard")
 
 
-def artist_scenes(log: DataFrame, neighbours: int = 10, min_shared: int = 3) -> DataFrame:
+def artist_scenes(log: DataFrame) -> DataFrame:
     """(artist, community, community_size): scenes of artists that share an audience.
 
-    Each artist is linked to its closest partners. The Jaccard weights keep a star whom everyone
+    Any two artists heard in one session are linked. The Jaccard weights keep a star whom everyone
     plays from pulling all scenes together. Names that differ only in case or outer spaces share a
     scene. A scene is named after its most played artist; one without partners is a scene alone.
     """
     name = folded(F.col("artist"))
-    links = checkpoint(related_artists(log.withColumn("artist", name), neighbours, min_shared))
-    one, other = F.col("artist"), F.col("related_artist")
-    edges = links.select(
-        F.stack(F.lit(2), one, other, other, one).alias("src", "dst"),
-        F.col("jaccard").alias("weight"),
-    )
+    links = artist_graph(log.withColumn("artist", name)).drop("n_shared")
+    edges = checkpoint(links.toDF("src", "dst", "weight"))
     artists = plays(log, *SESSION, "artist").groupBy("artist").count().withColumn("id", name)
-    labelled = artists.join(label_propagation(edges.distinct()), "id", "left")
+    labelled = artists.join(label_propagation(edges), "id", "left")
     members = checkpoint(labelled.withColumn("label", F.coalesce("label", "id")))
     scenes = members.groupBy("label").agg(
         F.min(F.struct(-F.col("count"), "artist"))["artist"].alias("community"),

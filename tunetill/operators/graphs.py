@@ -84,11 +84,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _small_star(_large_star(edges, fanout), fanout)
 
 
-def label_propagation(edges: DataFrame, max_steps: int = 60) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """(id, label): communities in which each node has the label that weighs most around it.
 
     ``edges`` has (src, dst, weight), once in each direction. In each step a different half of the
     nodes, chosen by hash, may move: neighbours that all moved at once could swap labels forever.
+    The steps go on until no node wants to move.
     """
     edges = edges.select(F.col("src").alias("id"), "dst", "weight")
     nodes = edges.select("id").distinct()
@@ -115,7 +116,7 @@ def label_propagation(edges: DataFrame, max_steps: int = 60) -> DataFrame:
             labels = checkpoint(labels)
             unsettled = labels.where(F.col("label") != F.col("wanted")).count()
             log.info("Label propagation, step %d: %d nodes would still move", step, unsettled)
-            if unsettled == 0 or step >= max_steps:
+            if unsettled == 0:
                 return labels.select("id", "label")
 
 

@@ -142,9 +142,11 @@ def order_details(tables: RetailTables, *, keep_unmatched: bool = True) -> DataF
     return details.unionByName(idle, allowMissingColumns=True)
 
 
-def retail_summary(spark: SparkSession, archive: str) -> DataFrame:
+def retail_summary(
+    spark: SparkSession, archive: str, precision: int = SUMMARY_PRECISION
+) -> DataFrame:
     """The archive's sales per salesman by the refresh rules, sorted by name."""
-    return refresh_totals(read_retail(spark, archive)).orderBy(*SELLER)
+    return refresh_totals(read_retail(spark, archive), precision).orderBy(*SELLER)
 
 
 def result_summary(spark: SparkSession, archive: str) -> DataFrame:
