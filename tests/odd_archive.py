@@ -139,6 +139,7 @@ def _log(rng: random.Random) -> list[dict]:
 
 def _csv_files(rng: random.Random) -> dict[tuple[str, date], list[str]]:
     folders = {"2025-02-01/b 0+%41": 1, "2025-02-02/b0": 2, "2025-02-03": 3, "undated": 3}
+    folders |= {"2025-02-01/_retry": 1, "2025-02-03/.late/~shown~b": 3}
     files = {}
     for folder, day in folders.items():
         for feed, kinds in CSV_COLUMNS.items():
@@ -150,6 +151,7 @@ def _csv_files(rng: random.Random) -> dict[tuple[str, date], list[str]]:
     order = ["order_id,flag", "1,1.5,2025-02-01,1,1", "3000000000,TRUE"]
     for stray in ["archive/orders.csv", "source/a/orders.csv.tmp", "source/a/ORDERS.csv"]:
         files[stray, date(2025, 2, 1)] = order
+    files["source/.x.csv", date(2025, 2, 1)] = ["\ufeffa,b", "\ufeff1,2"]
     return files | {("source/2025-02-03/b1/orders.csv", date(2025, 2, 3)): order[:1]}
 
 
@@ -184,6 +186,7 @@ def _json_files(rng: random.Random) -> dict[tuple[str, date], list[str]]:
         "song-data/A/shallow.json": songs,
         "log-data/a.json": plays,
         "log-data/b.json": plays,
+        "log-data/_x.json": plays,
         "log-data/held/c.json": plays,
         "log-data/d.json.tmp": plays,
         "orders/e.json": plays,

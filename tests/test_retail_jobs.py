@@ -5,7 +5,16 @@ from pathlib import Path
 import pytest
 
 from tests.deliveries import APPENDED, DELIVERY, MONDAY, ORDERS, REFRESHED, SALESMEN, TUESDAY
-from tests.support import Stopped, bag, data_files, forget_tables, stop, table_names, write_files
+from tests.support import (
+    Stopped,
+    bag,
+    data_files,
+    forget_tables,
+    physical_plan,
+    stop,
+    table_names,
+    write_files,
+)
 from tunetill.landing import external, promotion
 from tunetill.landing.loads import append_order_files, store_checked
 from tunetill.landing.validation import check_csv_lines
@@ -157,6 +166,7 @@ def test_external_tables_show_replaced_files_and_do_not_own_them(spark, deliver,
     landing, zone = deliver(), new_zone("input")
     external.regional_views(spark, landing, zone)
     assert spark.sql("SELECT * FROM salesman_lo").count() == 2
+    assert "Exchange" not in physical_plan(spark.table("salesman_lo"))
     deliver(salesman_lo=SALESMEN + '007," A ""B"" ",,.5\n8,"open,Rome,0.1\n' * 9)
     external.regional_views(spark, landing, zone)
     assert bag(spark.table("salesman_lo")) == {(7, ' A "B" ', None, 0.5): 9}

@@ -199,6 +199,25 @@ def test_restored_files_keep_line_numbers_and_stay_inside_the_landing_area(spark
         restore_landing(frame(spark, [("../x.csv", 1, "x")], LINE), str(tmp_path / "landing"))
 
 
+def test_any_path_and_line_come_back_as_they_were_archived(spark, tmp_path):
+    paths = ["_retry/a.csv", ".x.csv", f"{lines.ESCAPE}_y.csv", "a//../b.csv", "c/_/.d.csv"]
+    texts = {1: "\ufeffa,b", 2: "\ufeff", 4: "cr\r", 9: "last"}
+    rows = [(f"source/{path}", *line) for path in paths for line in texts.items()]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        restore_landing(frame(spark, rows, LINE), str(tmp_path))
+    assert bag(lines.read_lines(spark, str(tmp_path), "*.csv").where("line <> ''")) == bag(rows)
+
+
+@pytest.mark.parametrize("hidden", ["_x.csv", "a/b/.x.csv", "a/_retry/b/orders.csv"])
+def test_a_delivered_file_that_spark_would_skip_stops_the_job(spark, tmp_path, hidden):
+    files = {"source/a/ok.csv": "1", "source/a/_SUCCESS": "", "source/.cache/x.tmp": "2"}
+    landing = write_files(tmp_path, files)
+    assert lines.read_blocks(spark, landing, "*.csv").count() == 1
+    write_files(tmp_path / "source", {hidden: "3"})
+    with pytest.raises(lines.HiddenDelivery, match=hidden):
+        lines.read_blocks(spark, landing, "*.csv")
+
+
 def test_a_run_is_appended_once(spark, pairs, new_zone):
     zone, first, second = new_zone("results"), date(2025, 1, 1), date(2025, 1, 2)
     zones.ensure_zone(spark, zone)

@@ -20,6 +20,11 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+def csv_values(line: Column) -> Column:
+    """:func:`csv_fields`, with null for each empty field."""
+    return F.transform(csv_fields(line), lambda text: F.when(text != "", text))
+
+
 def _unquoted(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

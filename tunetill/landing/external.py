@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunetill.landing.validation import check_csv_lines, good_rows
 from tunetill.schemas import CUSTOMER_FEEDS, REGIONAL_FEEDS, SALESMAN_FEEDS, STRING, schema_of
 from tunetill.sources.archive import read_table
-from tunetill.sources.lines import SOURCE_FOLDER, located_lines, number_first_lines, text_options
+from tunetill.sources.lines import located_lines, number_first_lines, source_folder, text_options
 from tunetill.sources.restore import restore_landing
 from tunetill.sources.scratch import new_folder
 from tunetill.sources.zones import Zone, ensure_zone, register_external_table, scratch_zone
@@ -22,15 +22,10 @@ def register_regional_feeds(spark: SparkSession, landing: str, zone: Zone) -> Da
     malformed lines pass as rows. Call this again after files were added or replaced.
     """
     ensure_zone(spark, zone)
+    source = source_folder(spark, landing, f"{{{','.join(REGIONAL_FEEDS)}}}.csv")
     tables = [
         register_external_table(
-            spark,
-            zone,
-            feed,
-            f"{landing}/{SOURCE_FOLDER}",
-            "text",
-            schema_of(value=STRING),
-            text_options(f"{feed}.csv"),
+            spark, zone, feed, source, "text", schema_of(value=STRING), text_options(f"{feed}.csv")
         )
         for feed in REGIONAL_FEEDS
     ]

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tunetill.functions.csv_text import csv_fields
+from tunetill.functions.csv_text import csv_values
 from tunetill.functions.json_text import json_tokens, token_value
 from tunetill.functions.text import strict_cast
 from tunetill.schemas import MUSIC_FEEDS, RETAIL_FEEDS, STRING
-from tunetill.sources.lines import SOURCE_FOLDER
+from tunetill.sources.lines import SOURCE_FOLDER, block_shifts, with_serial
+from tunetill.sources.scratch import materialize
+
+Feeds = Mapping[str, StructType]
 
 
 def is_delivered(extension: str) -> Column:
@@ -38,25 +41,32 @@ def is_csv_data() -> Column:
     return ~F.col("line_no").eqNullSafe(1) & (F.col("line") != "")
 
 
-def check_csv_lines(lines: DataFrame, feeds: Mapping[str, StructType] = RETAIL_FEEDS) -> DataFrame:
+def check_csv_lines(lines: DataFrame, feeds: Feeds = RETAIL_FEEDS) -> DataFrame:
     """Check the data lines of the feeds' files. Fields bind by position; empty ones are null.
 
     The reason is ``shape`` unless the line is one RFC 4180 record with the declared number of
     fields, and otherwise ``type`` if a value does not fit its column.
     """
-    values = F.transform(csv_fields(F.col("line")), lambda text: F.when(text != "", text))
-    return _check(lines.where(is_csv_data()), "csv", feeds, values, strict_cast, "shape")
+    return _check_csv(lines.where(is_csv_data()), feeds)
 
 
-def check_json_lines(lines: DataFrame, feeds: Mapping[str, StructType] = MUSIC_FEEDS) -> DataFrame:
+def check_json_lines(lines: DataFrame, feeds: Feeds = MUSIC_FEEDS) -> DataFrame:
     """Check the non-empty lines of the feeds' files. Absent and extra fields are fine.
 
     The reason is ``malformed`` unless the line is exactly one standard JSON object, and otherwise
     ``type`` if a number field holds something else.
     """
-    line = F.col("line")
-    values = _by_feed(feeds, lambda feed: json_tokens(line, feeds[feed].names))
-    return _check(lines.where(line != ""), "json", feeds, values, token_value, "malformed")
+    return _check_json(lines.where(F.col("line") != ""), feeds)
+
+
+def check_csv_blocks(blocks: DataFrame, feeds: Feeds = RETAIL_FEEDS) -> DataFrame:
+    """:func:`check_csv_lines` for unnumbered lines. They are stored once, after the check."""
+    return _stored(_check_csv(with_serial(blocks), feeds), has_header=True)
+
+
+def check_json_blocks(blocks: DataFrame) -> DataFrame:
+    """:func:`check_json_lines` for unnumbered lines. They are stored once, after the check."""
+    return _stored(_check_json(with_serial(blocks), MUSIC_FEEDS), has_header=False)
 
 
 def good_rows(checked: DataFrame, feed: str, *keep: str) -> DataFrame:
@@ -71,10 +81,31 @@ def bad_lines(checked: DataFrame, *keep: str) -> DataFrame:
     return bad.select("path", "line_no", "line", "reason", "culprit", *keep)
 
 
+def _check_csv(lines: DataFrame, feeds: Feeds) -> DataFrame:
+    return _check(lines, "csv", feeds, csv_values(F.col("line")), strict_cast, "shape")
+
+
+def _check_json(lines: DataFrame, feeds: Feeds) -> DataFrame:
+    values = _by_feed(feeds, lambda feed: json_tokens(F.col("line"), feeds[feed].names))
+    return _check(lines, "json", feeds, values, token_value, "malformed")
+
+
+def _stored(checked: DataFrame, has_header: bool) -> DataFrame:
+    """Store checked blocks, and return their data lines. Only the bad ones get a ``line_no``."""
+    checked = materialize(checked, "checked_lines")
+    shifts = block_shifts(checked)
+    good, bad = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL AND line <> ''")
+    bad = bad.join(shifts, ["path", "block"]).withColumn("line_no", F.expr("serial + shift"))
+    if has_header:
+        headers = shifts.where("block = 0").selectExpr("1 - shift AS serial")
+        good, bad = good.join(headers, "serial", "left_anti"), bad.where("line_no > 1")
+    return bad.unionByName(good, allowMissingColumns=True).drop("block", "serial", "shift")
+
+
 def _check(
     lines: DataFrame,
     extension: str,
-    feeds: Mapping[str, StructType],
+    feeds: Feeds,
     values: Column,
     convert: Callable[[Column, DataType], Column],
     unreadable_reason: str,

@@ -8,17 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetill.landing.validation import bad_lines, check_csv_lines, good_rows
+from tunetill.landing.validation import bad_lines, check_csv_blocks, good_rows
 from tunetill.retail.summaries import SUMMARY_PRECISION, refresh_totals
 from tunetill.retail.tables import RetailTables
 from tunetill.schemas import RETAIL_FEEDS
 from tunetill.session import run_together
 from tunetill.sources.archive import read_table
 from tunetill.sources.datasets import read_dataset_or_empty, replace_partitions
-from tunetill.sources.lines import read_lines
+from tunetill.sources.lines import read_blocks
 from tunetill.sources.markers import announced_and_held_days, folder_day
 from tunetill.sources.restore import in_day_folders, restore_landing
-from tunetill.sources.scratch import materialize, new_folder
+from tunetill.sources.scratch import new_folder
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,8 @@ def run_backfill(
     announced, held = announced_and_held_days(spark, landing)
     days = [day for day in announced if only is None or day in only]
     run_date = folder_day(F.col("path"))
-    lines = read_lines(spark, landing, "*.csv", run_date.isin(days))
-    checked = materialize(check_csv_lines(lines.withColumn("run_date", run_date)), "checked_lines")
+    blocks = read_blocks(spark, landing, f"{{{','.join(RETAIL_FEEDS)}}}.csv", run_date.isin(days))
+    checked = check_csv_blocks(blocks.withColumn("run_date", run_date))
 
     feeds = {feed: good_rows(checked, feed, "run_date") for feed in RETAIL_FEEDS}
     summary = refresh_totals(RetailTables.from_feeds(feeds), precision, per=["run_date"])

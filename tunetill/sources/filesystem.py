@@ -1,5 +1,8 @@
 """Small metadata operations on any file system that the session's Hadoop settings can reach."""
 
+import itertools
+import re
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -26,6 +29,26 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location, matches))
 
 
+def hidden_files(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The files below ``folder`` that match a glob and have ``_`` or ``.`` after a slash.
+
+    Each level is listed inside the JVM, and only hidden entries come back to Python.
+    """
+    system, _ = _resolve(spark, folder)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    wanted, root = hadoop.GlobFilter(pattern), re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+
+    def entries(depth: int, names: str):
+        return system.globStatus(hadoop.Path(f"{root}{'/*' * depth}/{names}")) or ()
+
+    for depth in itertools.takewhile(lambda depth: len(entries(depth, "*")), itertools.count()):
+        for hidden in entries(depth, "{_,.}*"):
+            files = system.listFiles(hidden.getPath(), True)
+            while files.hasNext():
+                if wanted.accept(path := files.next().getPath()):
+                    yield path.toString()
+
+
 def modified_at(spark: SparkSession, path: str) -> datetime:
     """When a file was last written."""
     system, location = _resolve(spark, path)

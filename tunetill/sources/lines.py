@@ -1,5 +1,14 @@
-"""The files of a landing area as numbered lines: (path, line_no, line)."""
+"""The files of a landing area as numbered lines: (path, line_no, line).
 
+Spark passes over files and folders whose names begin with ``_`` or ``.``. Such a name is therefore
+laid out with ``ESCAPE`` in front and reported without it, and one that a sender wrote bare stops
+the job instead of being lost.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +16,11 @@ from tunetill.sources import filesystem
 from tunetill.sources.scratch import materialize
 
 SOURCE_FOLDER = "source"
+ESCAPE = "~shown~"
+
+
+class HiddenDelivery(RuntimeError):
+    """A delivered file has a name, or lies in a folder, that Spark does not read."""
 
 
 def text_options(file_names: str) -> dict[str, str]:
@@ -14,17 +28,37 @@ def text_options(file_names: str) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": file_names, "lineSep": "\n"}
 
 
-def read_lines(
+def escaped_path(path: Column) -> Column:
+    """A relative path under which Spark reads the file, and reports it as ``path`` again."""
+    return F.regexp_replace(path, f"/(?=[_./]|{ESCAPE})", f"/{ESCAPE}")
+
+
+def source_folder(spark: SparkSession, landing: str, file_names: str) -> str:
+    """``<landing>/source``, once it is certain that no file with a matching name hides in it."""
+    folder = f"{landing}/{SOURCE_FOLDER}"
+    if hidden := next(filesystem.hidden_files(spark, folder, file_names), None):
+        raise HiddenDelivery(f"Spark would skip {hidden}; put {ESCAPE} before the leading _ or .")
+    return folder
+
+
+def read_blocks(
     spark: SparkSession, landing: str, file_names: str, where: Column | None = None
 ) -> DataFrame:
-    """Numbered lines of the files below ``<landing>/source`` whose names match a glob.
+    """:func:`located_lines` of the files below ``<landing>/source`` whose names match a glob.
 
     ``path`` is relative to ``landing``. ``where`` is a condition on it; files that fail it are
     not opened.
     """
-    text = spark.read.text(f"{landing}/{SOURCE_FOLDER}", **text_options(file_names))
+    text = spark.read.text(source_folder(spark, landing, file_names), **text_options(file_names))
     blocks = located_lines(text, landing)
-    return number_lines(blocks if where is None else blocks.where(where))
+    return blocks if where is None else blocks.where(where)
+
+
+def read_lines(
+    spark: SparkSession, landing: str, file_names: str, where: Column | None = None
+) -> DataFrame:
+    """:func:`read_blocks`, with every line numbered."""
+    return number_lines(read_blocks(spark, landing, file_names, where))
 
 
 def located_lines(text: DataFrame, landing: str) -> DataFrame:
@@ -34,9 +68,10 @@ def located_lines(text: DataFrame, landing: str) -> DataFrame:
     """
     root = _without_scheme(F.lit(filesystem.qualified(text.sparkSession, landing).rstrip("/")))
     file_uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    path = F.substr(_without_scheme(F.url_decode(file_uri)), F.length(root) + 2)
     value = F.col("value")
     return text.select(
-        F.substr(_without_scheme(F.url_decode(file_uri)), F.length(root) + 2).alias("path"),
+        F.replace(path, F.lit(f"/{ESCAPE}"), F.lit("/")).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
         .otherwise(value)
@@ -45,33 +80,54 @@ def located_lines(text: DataFrame, landing: str) -> DataFrame:
 
 
 def number_lines(blocks: DataFrame) -> DataFrame:
-    """Number the output of :func:`located_lines` from 1 in each file.
+    """Number the output of :func:`located_lines` from 1 in each file."""
+    counted = materialize(with_serial(blocks), "lines")
+    return counted.join(block_shifts(counted), ["path", "block"], "left").select(
+        "path", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
+    )
+
+
+def with_serial(blocks: DataFrame) -> DataFrame:
+    """Add ``serial``, which counts up within each block. Store the rows before relying on it.
+
+    How files are split depends on the executors at hand, so a second scan might cut other blocks.
+    """
+    return blocks.withColumn("serial", F.monotonically_increasing_id())
+
+
+def block_shifts(counted: DataFrame) -> DataFrame:
+    """(path, block, shift): what turns the stored ``serial`` of a line into its number.
 
     Counting the lines of every block tells each block where it starts, so large files stay split
-    between tasks and no line is sorted. The lines are stored first: how files are split depends
-    on the executors at hand, and a second scan might cut other blocks than were counted.
+    between tasks and no line is sorted.
     """
-    counted = materialize(blocks.withColumn("serial", F.monotonically_increasing_id()), "lines")
     sizes = counted.groupBy("path", "block").agg(
         F.min("serial").alias("first_serial"), F.count("*").alias("n_lines")
     )
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("path").orderBy("block"))
     shift = lines_so_far - F.col("n_lines") - F.col("first_serial") + 1
-    shifts = materialize(sizes.select("path", "block", shift.alias("shift")), "line_blocks")
-    return counted.join(shifts, ["path", "block"], "left").select(
-        "path", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
-    )
+    return materialize(sizes.select("path", "block", shift.alias("shift")), "line_blocks")
 
 
 def number_first_lines(blocks: DataFrame) -> DataFrame:
-    """Like :func:`number_lines`, but ``line_no`` is null beyond the first block of a file.
+    """Like :func:`number_lines`, but ``line_no`` is null beyond the first line of a file.
 
-    That is enough to skip headers, and it stores nothing.
+    That is enough to skip headers, and it neither stores nor shuffles anything. A task reads a
+    block in order, so a line is the first if the row before it is from another block.
     """
-    place = F.row_number().over(Window.partitionBy("path", "block").orderBy("serial"))
-    return blocks.withColumn("serial", F.monotonically_increasing_id()).select(
-        "path", F.when(F.col("block") == 0, place).cast("long").alias("line_no"), "line"
-    )
+
+    # Defined here so that it is shipped by value and executors need not have this package.
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            keys = batch.to_numpy()
+            yield pa.array(np.append(keys[0] != previous, keys[1:] != keys[:-1]))
+            previous = keys[-1]
+
+    opens_block = differs_from_previous.asNondeterministic()(F.xxhash64("path", "block"))
+    line_no = F.when(opens_block & (F.col("block") == 0), 1).cast("long")
+    return blocks.select("path", line_no.alias("line_no"), "line")
 
 
 def _without_scheme(uri: Column) -> Column:

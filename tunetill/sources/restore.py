@@ -1,10 +1,17 @@
 """Write archived deliveries out as files again, so that a job can be replayed over them."""
 
+import itertools
+import posixpath
+import uuid
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
 from urllib.parse import quote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +19,11 @@ from tunetill import schemas
 from tunetill.session import run_together
 from tunetill.sources import filesystem
 from tunetill.sources.feeds import write_csv
-from tunetill.sources.lines import SOURCE_FOLDER
+from tunetill.sources.lines import SOURCE_FOLDER, escaped_path
 from tunetill.sources.markers import announce
 
 _REFILED = "refiled"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def restore_landing(lines: DataFrame, landing: str, markers: DataFrame | None = None) -> None:
@@ -91,32 +99,45 @@ def _write_files(lines: DataFrame, root: str) -> None:
     location = filesystem.qualified(lines.sparkSession, root).replace("s3a://", "s3://", 1)
     uri = quote(location, safe=":/@")
 
-    # Defined here so that it is shipped by value and executors need not have this package.
-    def write_partition(batches):
-        import itertools
-        import posixpath
-        import uuid
-
-        from pyarrow.fs import FileSystem
+    # Defined here so that they are shipped by value and executors need not have this package.
+    def pieces(batches):
+        """(path, bytes) for each file in each batch, with empty lines for missing numbers."""
+        last_path, last_number = None, 0
+        for batch in batches:
+            runs = pc.run_end_encode(batch["path"])
+            paths, starts = runs.values.to_pylist(), np.append(0, runs.run_ends.to_numpy())
+            numbers = batch["line_no"].fill_null(0).to_numpy()
+            before = np.roll(numbers, 1)
+            before[starts[:-1]] = 0
+            before[0] = last_number if paths[0] == last_path else 0
+            gaps = pc.binary_repeat(b"\n", np.maximum(numbers - before - 1, 0))
+            texts = pc.binary_join_element_wise(gaps, batch["text"].cast(pa.binary()), b"")
+            joined = pc.binary_join(pa.ListArray.from_arrays(starts, texts), b"")
+            yield from zip(paths, (piece.as_buffer() for piece in joined))
+            last_path, last_number = paths[-1], numbers[-1]
 
+    def write_partition(batches):
         system, base = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, file_rows in itertools.groupby(rows, key=lambda row: row[0]):
+        for path, file_pieces in itertools.groupby(pieces(batches), key=lambda piece: piece[0]):
             if path.startswith("/") or ".." in path.split("/"):
                 raise ValueError(f"Path leaves the landing area: {path}")
             folder = posixpath.dirname(f"{base}/{path}")
             # Readers skip hidden files, so a lost attempt leaves no partial file in sight.
             unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
             system.create_dir(folder)
-            with system.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
-                written = 0
-                for _, line_no, line in file_rows:
-                    if line is not None:
-                        gap = max((line_no or 0) - written - 1, 0)
-                        line_end = "\r\n" if line.endswith("\r") else "\n"
-                        stream.write(("\n" * gap + line + line_end).encode())
-                        written += gap + 1
+            with system.open_output_stream(unfinished) as stream:
+                for _, content in file_pieces:
+                    stream.write(content)
             system.move(unfinished, f"{base}/{path}")
         return iter(())
 
-    lines.mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()
+    encoded = lines.select(escaped_path(F.col("path")).alias("path"), "line_no", _line_bytes())
+    encoded.mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()
+
+
+def _line_bytes() -> Column:
+    """A line and its end. A byte order mark or carriage return that readers drop is doubled."""
+    line = F.col("line")
+    mark = F.when((F.col("line_no") == 1) & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    end = F.when(line.endswith("\r"), "\r\n").when(line.isNotNull(), "\n")
+    return F.concat_ws("", mark, line, end).cast("binary").alias("text")

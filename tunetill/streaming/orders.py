@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetill.functions.money import EXACT, exact_sum, to_cents
-from tunetill.landing.validation import bad_lines, check_csv_lines, good_rows
+from tunetill.landing.validation import bad_lines, check_csv_blocks, good_rows
 from tunetill.retail.loads import current_orders_dataset, latest_versions, order_changes
 from tunetill.retail.tables import read_retail
 from tunetill.schemas import BIGINT, DATE, ORDER, STRING, schema_of
 from tunetill.session import run_together
 from tunetill.sources.archive import delivery_periods, read_table
 from tunetill.sources.datasets import partition_values, read_dataset_or_empty, write_dataset
-from tunetill.sources.lines import SOURCE_FOLDER, located_lines, number_lines, text_options
+from tunetill.sources.lines import located_lines, source_folder, text_options
 from tunetill.sources.markers import announced_and_held_days, folder_day
 from tunetill.sources.merging import MergedDataset
 from tunetill.sources.restore import archived_path, in_day_folders, restore_landing
-from tunetill.sources.scratch import checkpoint, new_folder
+from tunetill.sources.scratch import new_folder
 from tunetill.streaming.runtime import REMEMBER_ALL_FILES, replay, run_streams
 
 INGESTED_ORDER = schema_of(ORDER, path=STRING, file_date=DATE)
@@ -42,8 +42,8 @@ def ingest_announced_orders(spark: SparkSession, landing: str, output: str) -> I
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch).withColumn("file_date", folder_day(F.col("path")))
-        checked = checkpoint(check_csv_lines(lines, {"orders": ORDER}))
+        dated = batch.withColumn("file_date", folder_day(F.col("path")))
+        checked = check_csv_blocks(dated, {"orders": ORDER})
         parts = {
             "orders": good_rows(checked, "orders", "path", "file_date"),
             "quarantine": bad_lines(checked, "file_date").hint("rebalance"),
@@ -57,9 +57,9 @@ def ingest_announced_orders(spark: SparkSession, landing: str, output: str) -> I
 
     announced, held = announced_and_held_days(spark, landing)
     if announced:
-        days = ",".join(map(str, announced))
+        source, days = source_folder(spark, landing, "orders.csv"), ",".join(map(str, announced))
         reader = spark.readStream.options(**text_options("orders.csv"), **REMEMBER_ALL_FILES)
-        blocks = located_lines(reader.text(f"{landing}/{SOURCE_FOLDER}/{{{days}}}"), landing)
+        blocks = located_lines(reader.text(f"{source}/{{{days}}}"), landing)
         run_streams(spark, output, None, orders=blocks.writeStream.foreachBatch(store))
     return Ingest(read_dataset_or_empty(spark, f"{output}/orders", INGESTED_ORDER), held)
 
