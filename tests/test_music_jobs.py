@@ -72,6 +72,14 @@ def test_the_landing_job_quarantines_bad_lines_and_can_be_rerun(spark, source, t
     )
 
 
+def test_the_landing_job_keeps_numbers_in_text_fields_as_written(spark, source, tmp_path):
+    spellings = ["12345678.5", "1.50", "1.5"]
+    log = "".join(json_lines(PLAY | dict(ts=0)).replace('"7"', number) for number in spellings)
+    write_files(Path(source), {"log-data/1.json": log})
+    fact = music_star.run_landing_job(spark, str(tmp_path), str(tmp_path / "star"))
+    assert bag(fact.select("user_id")) == bag(zip(spellings))
+
+
 def test_the_fact_reads_only_plays_and_only_the_columns_it_needs(spark, small_archive):
     plan = physical_plan(
         star.songplay_fact(read_log(spark, small_archive), read_songs(spark, small_archive))

@@ -1,11 +1,12 @@
 """The top-level members of a JSON object, with the JSON type of each value.
 
-Read as a string, ``from_json`` gives the same for ``"12"`` and ``12``, and it ignores whatever
-follows the first object. So every string literal of a line gets a one-letter tag before parsing,
-and the line is parsed as the first element of an array that ends with an untagged object.
+Read as a string, ``from_json`` gives the same for ``"12"`` and ``12``, respells ``1.50`` as ``1.5``
+and ignores whatever follows the first object. So every string and number of a line becomes a tagged
+string before parsing, and the line is parsed as the first element of an array that ends with an
+untagged object.
 
-A *token* is a value as it comes out of that parse: tagged text for a string, null for null, and
-JSON text for anything else.
+A *token* is a value as it comes out of that parse: tagged text for a string or a number, null for
+null, and JSON text for anything else.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,8 +18,12 @@ from pyspark.sql.types import ArrayType, DataType, MapType
 from tunetill.schemas import STRING, schema_of
 
 _TAG = "s"
+_NUMBER_TAG = "#"
 _END = "end"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# From the previous number on, past all strings, to the next number that ends a value.
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -46,7 +51,7 @@ def token_type(token: Column) -> Column:
         .when(token.startswith("{"), "object")
         .when(token.startswith("["), "array")
         .when(token.isin("true", "false"), "boolean")
-        .when(token.rlike(r"\A-?[0-9]++\z"), "integer")
+        .when(token.rlike(rf"\A{_NUMBER_TAG}-?[0-9]++\z"), "integer")
         .otherwise("float")
     )
 
@@ -54,14 +59,16 @@ def token_type(token: Column) -> Column:
 def token_value(token: Column, data_type: DataType) -> Column:
     """A token as ``data_type``, or null if it does not fit.
 
-    Anything fits a string, as its JSON text. Only numbers fit a double, and only numbers written
-    as 64-bit integers fit a bigint.
+    Anything fits a string, as its JSON text with numbers spelled as they were. Only numbers fit a
+    double, and only numbers written as 64-bit integers fit a bigint.
     """
-    if data_type == STRING:
-        plain_json = F.regexp_replace(token, f'"{_TAG}{_STRING_BODY}"', '"$1"')
-        return F.when(token.startswith(_TAG), F.substr(token, F.lit(2))).otherwise(plain_json)
-    # The parser hands over a number beyond the range of a double as a quoted "Infinity".
-    return F.btrim(token, F.lit('"')).try_cast(data_type)
+    is_number, untagged = token.startswith(_NUMBER_TAG), F.substr(token, F.lit(2))
+    if data_type != STRING:
+        return F.when(is_number, untagged.try_cast(data_type))
+    # Inside an object or array, a number loses its quotes again and a string keeps them.
+    literal = f'"(?:{_NUMBER_TAG}([^"]*+)"|{_TAG}{_STRING_BODY}("))'
+    plain_json = F.regexp_replace(token, literal, "$1$3$2$3")
+    return F.when(is_number | token.startswith(_TAG), untagged).otherwise(plain_json)
 
 
 def _read_object(line: Column, members: DataType, read: Callable[[Column], Column]) -> Column:
@@ -71,6 +78,7 @@ def _read_object(line: Column, members: DataType, read: Callable[[Column], Colum
         return F.when(found.isNotNull() & end.isNotNull() & parsed["damage"].isNull(), read(found))
 
     tagged = F.regexp_replace(line, f'"{_STRING_BODY}"', f'"{_TAG}$1"')
+    tagged = F.regexp_replace(tagged, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END}":0}}]}}'))
     parse = F.from_json(wrapped, schema_of(items=ArrayType(members), damage=STRING), _STANDARD_JSON)
     # As the element of an array, the result can be both tested and read after a single parse.
