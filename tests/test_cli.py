@@ -22,6 +22,8 @@ RUNS = {
     "retail-append": (
         "--landing {clean} --staging {out}/s --day 2025-02-01 " + ZONES, "result_summary"
     ),
+    "store-csv": ("--path {clean}/source/orders.csv --inputs {name}={out} --into any", "any"),
+    "append-csv": ("--path {clean}/source/orders.csv --inputs {name}={out} --into any", "any"),
     "retail-backfill": ("--landing {raw} --output {out} --day 2025-02-01", "summary"),
     "merge-orders": ("--archive {archive} --output {out} --day 2024-12-06", "orders"),
     "merge-customers": ("--archive {archive} --output {out} --day 2024-12-01", "customer_history"),

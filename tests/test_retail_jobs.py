@@ -103,7 +103,7 @@ def test_append_accumulates_and_a_resumed_run_repeats_nothing(
     landing = deliver(orders=ORDERS + "1,3,,2,13\n", stray="")
     job = (spark, landing, str(tmp_path / "staging"), inputs, results)
     first = [("Val", "New York", 3, MONDAY), (None, None, 0, MONDAY)]
-    assert bag(retail_append.run_append(*job, MONDAY)) == bag(first)
+    assert bag(retail_append.run_append(*job, MONDAY).drop("delivery")) == bag(first)
     first_files = data_files(results.location)
     with pytest.raises(DeliveryNotAnnounced):
         retail_append.run_append(*job, TUESDAY)
@@ -115,12 +115,43 @@ def test_append_accumulates_and_a_resumed_run_repeats_nothing(
     forget_tables(spark, inputs, results)
     second = [(*row, TUESDAY) for row in [*APPENDED, ("Valery", "New York", 3)]]
     for _ in range(2):
-        assert bag(retail_append.run_append(*job, TUESDAY)) == bag(first + second)
+        assert bag(retail_append.run_append(*job, TUESDAY).drop("delivery")) == bag(first + second)
     assert spark.table(inputs.table("orders")).count() == 7
     assert first_files < data_files(results.location)
     assert Path(landing, "source/orders.csv").read_text() == DELIVERY["orders"]
 
 
+def test_append_loads_each_file_once_and_never_a_stale_one(spark, deliver, new_zone, tmp_path):
+    inputs, results = new_zone("input"), new_zone("results")
+
+    def totals(day, orders, **options):
+        landing = deliver(marker=day, orders=orders or "")
+        if orders is None:
+            Path(landing, "source/orders.csv").unlink()
+        job = (spark, landing, str(tmp_path / "staging"), inputs, results, day)
+        summary = retail_append.run_append(*job, **options).where("name = 'Val'")
+        return sorted(row.tot_purch_amt for row in summary.collect())
+
+    assert totals(MONDAY, ORDERS + "1,5.5,,2,13\n") == [5.5]
+    with pytest.raises(retail_append.DeliveryRejected, match="lacks orders"):
+        totals(TUESDAY, None)
+    assert totals(TUESDAY, "") == [5.5, 5.5]
+    assert totals(TUESDAY, ORDERS + "2,1,,2,13\n") == [5.5, 5.5, 6.5]
+    assert totals(TUESDAY, ORDERS + "3,2,,2,13\n", overwrite=True) == [2]
+
+
+def test_append_stores_detected_types_and_refuses_misfits(spark, deliver, new_zone, tmp_path):
+    header = ORDERS.replace("\n", ",items,weight,paid\n")
+    landing = deliver(orders=header + "A-1,3,2025-02-03,2,13,4,0.5,true\n")
+    job = (spark, landing, str(tmp_path / "staging"), new_zone("input"), new_zone("results"))
+    retail_append.run_append(*job, MONDAY)
+    types = [kind for _, kind in spark.table(job[3].table("orders")).dtypes]
+    assert types[:8] == "string double date bigint bigint bigint double boolean".split()
+    deliver(marker=TUESDAY, orders=header + "A-2,3,2025-02-04,2,13,many,0.5,true\n")
+    with pytest.raises(retail_append.DeliveryRejected, match="do not fit"):
+        retail_append.run_append(*job, TUESDAY)
+
+
 def test_backfill_holds_unannounced_days_and_replaces_single_days(spark, deliver, tmp_path):
     output = tmp_path / "output"
     deliver(f"source/{MONDAY}/b0", orders=DELIVERY["orders"] + "\n106,n/a,,1,10\n")

@@ -1,6 +1,7 @@
 """Datasets, merges, zones and landing files."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -142,6 +143,30 @@ def test_resetting_a_zone_drops_its_tables_but_spares_foreign_files(
     assert Path(zone.location, "notes.txt").exists()
 
 
+@pytest.mark.parametrize(
+    "store",
+    [
+        zones.create_table_if_absent,
+        zones.append_to_table,
+        partial(zones.append_run, run_date=date(2025, 1, 1), delivery="x"),
+    ],
+)
+def test_no_row_survives_a_reset_at_the_same_location(spark, pairs, new_zone, store):
+    zone = new_zone("raw")
+    zones.ensure_zone(spark, zone)
+    store(pairs(("old", 1)), zone, "kept")
+    write_files(Path(zone.location), {"foreign/notes.txt": "not ours"})
+    for in_new_session in (False, True):
+        if in_new_session:
+            forget_tables(spark, zone)
+        zones.reset_zone(spark, zone)
+        offered = pairs(("new", int(in_new_session)))
+        assert bag(store(offered, zone, "kept").select(*PAIR.names)) == bag(offered)
+    forget_tables(spark, zone)
+    assert bag(store(pairs(), zone, "kept").select(*PAIR.names)) == bag(offered)
+    assert [file.name for file in Path(zone.location, "foreign").iterdir()] == ["notes.txt"]
+
+
 def test_tables_are_found_again_by_an_empty_catalog(spark, pairs, new_zone):
     zone = new_zone("raw")
     zones.ensure_zone(spark, zone)
@@ -221,6 +246,6 @@ def test_a_delivered_file_that_spark_would_skip_stops_the_job(spark, tmp_path, h
 def test_a_run_is_appended_once(spark, pairs, new_zone):
     zone, first, second = new_zone("results"), date(2025, 1, 1), date(2025, 1, 2)
     zones.ensure_zone(spark, zone)
-    for value, day in enumerate([first, first, second]):
-        stored = zones.append_run(pairs(("a", value)), zone, "totals", PAIR, day)
-    assert bag(stored) == bag([("a", 0, first), ("a", 2, second)])
+    for value, run in enumerate([(first, "x"), (first, "x"), (second, "x"), (second, "y")]):
+        stored = zones.append_run(pairs(("a", value)), zone, "totals", *run)
+    assert bag(stored) == bag([("a", 0, first, "x"), ("a", 2, second, "x"), ("a", 3, second, "y")])

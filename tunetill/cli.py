@@ -9,12 +9,14 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tunetill.landing.autodetect import load_csv
 from tunetill.landing.promotion import promote_lines
 from tunetill.music import loads as music_loads
 from tunetill.music.events import read_log, read_songs
 from tunetill.music.star import FIRST_SHARD
 from tunetill.plans import archiving, music_star
-from tunetill.plans.retail_append import run_append
+from tunetill.plans.raw_zone import store_csv_detected
+from tunetill.plans.retail_append import DeliveryRejected, run_append
 from tunetill.plans.retail_landing import run_backfill
 from tunetill.plans.retail_refresh import run_refresh
 from tunetill.registry import archive_queries
@@ -22,6 +24,7 @@ from tunetill.retail import loads as retail_loads
 from tunetill.retail.summaries import SUMMARY_PRECISION
 from tunetill.retail.tables import read_orders, read_retail
 from tunetill.sources.archive import Period, read_table
+from tunetill.sources.lines import HiddenDelivery
 from tunetill.sources.markers import DeliveryNotAnnounced
 from tunetill.sources.zones import Zone
 from tunetill.streaming import listeners, orders, plays
@@ -53,12 +56,15 @@ OPTIONS = {
     "every": dict(help="keep running with this trigger interval, such as '1 minute'"),
     "inbox": dict(help="folder in which the stream's files arrive"),
     "inputs": dict(type=zone, help="input zone, as name=location"),
+    "into": dict(help="name of the table in the input zone"),
     "landing": dict(help="landing area: the folder that holds source/"),
     "marker": dict(choices=["csv", "json"], help="the extension of the day's marker"),
     "month": dict(type=year_month, help="as yyyy-MM"),
     "multiline": dict(action="store_true", help="allow line breaks inside quoted CSV values"),
     "name": dict(help="one of the names that the 'list' command shows"),
     "output": dict(help="folder to write to"),
+    "overwrite": dict(action="store_true", help="replace the stored orders and totals"),
+    "path": dict(help="a file, or a folder of files"),
     "precision": dict(type=int, help="digits of a salesman's total, cents included"),
     "results": dict(type=zone, help="result zone, as name=location"),
     "shard": dict(help="the song shard that plays are matched with; '*/*/*' for all"),
@@ -110,9 +116,20 @@ def retail_refresh(
     run_refresh(spark, landing, inputs, results, day, **options)
 
 
-def retail_append(spark, landing, staging, inputs, results, day, multiline=False):
+def retail_append(spark, landing, staging, inputs, results, day, multiline=False, overwrite=False):
     """Append a delivery's orders, and a batch of totals over all orders so far."""
-    run_append(spark, landing, staging, inputs, results, day, multiline=multiline)
+    options = dict(multiline=multiline, overwrite=overwrite)
+    run_append(spark, landing, staging, inputs, results, day, **options)
+
+
+def store_csv(spark, path, inputs, into, multiline=False):
+    """Replace a table with a CSV file, under detected names and types."""
+    store_csv_detected(spark, path, f"{into}_csv", inputs, into, multiline=multiline)
+
+
+def append_csv(spark, path, inputs, into):
+    """Append CSV files to a table, which is created with detected types if it is absent."""
+    load_csv(spark, path, inputs, into).groupBy("outcome").count().show()
 
 
 def retail_backfill(spark, landing, output, day=None, precision=SUMMARY_PRECISION):
@@ -230,5 +247,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tunetill {command.__name__}").getOrCreate()
     try:
         command(spark, **options)
-    except DeliveryNotAnnounced as error:
+    except (DeliveryNotAnnounced, DeliveryRejected, HiddenDelivery) as error:
         raise SystemExit(str(error)) from error

@@ -1,20 +1,16 @@
 """What the landing area holds, before anything is loaded."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from tunetill.functions.csv_text import csv_fields
+from tunetill.functions.detection import first_type_name, fitting_types
 from tunetill.functions.json_text import json_members, token_type, token_value
-from tunetill.functions.text import strict_cast
 from tunetill.landing.validation import feed_name, is_csv_data, is_delivered
-from tunetill.schemas import BIGINT, DATE, DOUBLE, RETAIL_FEEDS, STRING
+from tunetill.schemas import RETAIL_FEEDS, STRING
 from tunetill.sources.archive import read_table
 from tunetill.sources.markers import marker_day
 
-# The types that detection tries, in order. Each of the first three also fits the values before it.
-DETECTED_TYPES = ("int", "bigint", "double", "date", "boolean", "string")
-
 
 def readiness(lines: DataFrame, markers: DataFrame) -> DataFrame:
     """Per day, whether the retail delivery is announced and every folder has all five feeds."""
@@ -58,14 +54,9 @@ def detect_csv_columns(lines: DataFrame) -> DataFrame:
     )
     evidence = (
         cells.where((F.col("line_no") > 1) & (F.col("text") != ""))
-        .withColumn("kind", _first_fitting_type(F.col("text")))
         .groupBy(*column)
-        .agg(
-            F.count("*").alias("n_values"), F.min("kind").alias("low"), F.max("kind").alias("high")
-        )
+        .agg(F.count("*").alias("n_values"), F.bit_and(fitting_types(F.col("text"))).alias("fits"))
     )
-    fits_all = (F.col("high") <= DETECTED_TYPES.index("double")) | (F.col("high") == F.col("low"))
-    inferred = F.when(fits_all, F.get(F.lit(list(DETECTED_TYPES)), "high")).otherwise("string")
     return (
         cells.where(F.col("line_no") == 1)
         .join(evidence, column, "left")
@@ -74,7 +65,7 @@ def detect_csv_columns(lines: DataFrame) -> DataFrame:
             (F.col("index") + 1).alias("position"),
             F.col("text").alias("column_name"),
             F.zeroifnull("n_values").alias("n_values"),
-            inferred.alias("inferred_type"),
+            first_type_name(F.col("fits")).alias("inferred_type"),
         )
     )
 
@@ -125,13 +116,3 @@ def detected_csv_schemas(spark: SparkSession, archive: str) -> DataFrame:
 def json_schema_drift(spark: SparkSession, archive: str) -> DataFrame:
     """The fields and value types that the archived JSON feeds really contain, and since when."""
     return json_field_history(read_table(spark, archive, "json_lines"))
-
-
-def _first_fitting_type(text: Column) -> Column:
-    """The index in ``DETECTED_TYPES`` of the first type that a value fits."""
-    beyond_32_bits = ~strict_cast(text, BIGINT).between(-(2**31), 2**31 - 1)
-    others = [
-        F.when(strict_cast(text, kind).isNotNull(), DETECTED_TYPES.index(kind.simpleString()))
-        for kind in (DOUBLE, DATE, BooleanType(), STRING)
-    ]
-    return F.coalesce(beyond_32_bits.cast("int"), *others)

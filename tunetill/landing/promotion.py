@@ -36,14 +36,16 @@ def promote_csv_files(
 ) -> None:
     """Replace ``<staging>/source/<name>.csv`` with the rows of each ``source/<name>.csv``.
 
-    All values are read as text, so none is altered.
+    All values are read as text, so none is altered. An empty file leaves its staged copy empty.
     """
 
     def promote(name: str) -> None:
-        source = f"{landing}/{SOURCE_FOLDER}/{name}"
-        rows = read_csv(spark, source, multiline=multiline, detect_types=False)
+        source, staged = (f"{area}/{SOURCE_FOLDER}/{name}" for area in (landing, staging))
+        rows = read_csv(spark, source, multiline=multiline)
         if rows.columns:
-            write_csv(rows, f"{staging}/{SOURCE_FOLDER}/{name}")
+            write_csv(rows, staged)
+        else:
+            rows.select(F.lit("")).write.mode("overwrite").text(staged)
 
     names = filesystem.names_in(spark, f"{landing}/{SOURCE_FOLDER}", "*.csv")
     steps = [partial(promote, name) for name in names if not name.startswith(MARKER_PREFIX)]

@@ -6,19 +6,21 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
-from tunetill.plans.retail_append import load_orders_file
 from tunetill.retail.tables import read_feeds, read_orders, read_retail
-from tunetill.schemas import BIGINT, DATE, ORDER, REGIONAL_FEEDS, schema_of
+from tunetill.schemas import BIGINT, DATE, ORDER, REGIONAL_FEEDS, RETAIL_FEEDS, schema_of
 from tunetill.session import run_together
 from tunetill.sources import zones
 from tunetill.sources.archive import delivery_periods, read_table
 from tunetill.sources.datasets import replace_dataset
-from tunetill.sources.feeds import write_csv
+from tunetill.sources.feeds import has_line_breaks, read_csv_detected, write_csv
+from tunetill.sources.lines import SOURCE_FOLDER
+from tunetill.sources.restore import restore_retail_delivery
 from tunetill.sources.scratch import new_folder
 
 ORDER_LEDGER = schema_of(order_id=BIGINT, booked_on=DATE, amount=DecimalType(18, 2))
+ALL_FEED_COLUMNS = schema_of(**{f.name: f.dataType for feed in RETAIL_FEEDS.values() for f in feed})
 
 
 def store_feeds(
@@ -30,6 +32,25 @@ def store_feeds(
     return dict(zip(feeds, run_together(spark, *loads)))
 
 
+def store_csv_detected(
+    spark: SparkSession,
+    path: str,
+    view: str,
+    zone: zones.Zone,
+    table: str,
+    *,
+    multiline: bool = False,
+) -> DataFrame:
+    """Expose CSV in place as a session view, store the view as a table, and return the table.
+
+    Names come from the header and types from all values. Running again over a changed file
+    replaces the view, the rows and the types.
+    """
+    read_csv_detected(spark, path, multiline=multiline).createOrReplaceTempView(view)
+    zones.ensure_zone(spark, zone)
+    return zones.replace_table(spark.table(view), zone, table)
+
+
 def inventory(spark: SparkSession, zone: zones.Zone) -> DataFrame:
     """(table_name, n_rows) for the tables of a zone that has at least one."""
     names = [table.name for table in spark.catalog.listTables(zone.name) if not table.isTemporary]
@@ -46,11 +67,12 @@ def extended_raw_zone(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def rebuilt_raw_zone(spark: SparkSession, archive: str) -> DataFrame:
-    """Reset a zone of old customer snapshots, store the current feeds, and list its tables."""
-    raw = zones.scratch_zone(spark, "raw")
-    store_feeds(spark, {"snapshots": read_table(spark, archive, "customer_snapshots")}, raw)
+    """Reset a zone of old customer snapshots, create the current feeds, and list its tables."""
+    raw, old = zones.scratch_zone(spark, "raw"), read_table(spark, archive, "customer_snapshots")
+    store_feeds(spark, {"snapshots": old, "customer_lo": old.where("shard = 'lo'")}, raw)
     zones.reset_zone(spark, raw)
-    store_feeds(spark, read_feeds(spark, archive), raw)
+    for feed, rows in read_feeds(spark, archive).items():
+        zones.create_table_if_absent(rows, raw, feed)
     return inventory(spark, raw)
 
 
@@ -84,12 +106,28 @@ def accumulated_orders_table(spark: SparkSession, archive: str) -> DataFrame:
     return stored
 
 
+def raw_tables_inferred_job(spark: SparkSession, archive: str) -> DataFrame:
+    """Export the five feeds as CSV, store each with detected types, and return all their rows."""
+    feeds, landing = read_feeds(spark, archive), new_folder(spark, "landing")
+    restore_retail_delivery(spark, feeds, landing, date.today())
+    raw, multiline = zones.scratch_zone(spark, "raw"), has_line_breaks(*feeds.values())
+    zones.ensure_zone(spark, raw)
+
+    def load(feed: str) -> DataFrame:
+        path, view = f"{landing}/{SOURCE_FOLDER}/{feed}.csv", f"{feed}_csv"
+        stored = store_csv_detected(spark, path, view, raw, feed, multiline=multiline)
+        return _with_types(stored, ALL_FEED_COLUMNS).select(F.lit(feed).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, run_together(spark, *[partial(load, feed) for feed in feeds]))
+
+
 def detected_orders_table(spark: SparkSession, archive: str) -> DataFrame:
     """Export the orders as CSV, and load that into a table with detected names and types."""
-    raw, path = zones.scratch_zone(spark, "raw"), new_folder(spark, "orders_csv")
+    raw, orders = zones.scratch_zone(spark, "raw"), read_orders(spark, archive)
     zones.ensure_zone(spark, raw)
-    write_csv(read_orders(spark, archive).select(*ORDER.names), path)
-    return load_orders_file(spark, path, raw, date.today()).drop("run_date")
+    path = new_folder(spark, "orders_csv")
+    write_csv(orders.select(*ORDER.names), path)
+    return _with_types(zones.append_to_table(read_csv_detected(spark, path), raw, "orders"), ORDER)
 
 
 def salesmen_dataset(spark: SparkSession, archive: str) -> DataFrame:
@@ -101,3 +139,13 @@ def snapshots_dataset(spark: SparkSession, archive: str) -> DataFrame:
     """Store the customer snapshots partitioned by delivery day and region, outside the catalog."""
     snapshots = read_table(spark, archive, "customer_snapshots")
     return replace_dataset(snapshots, new_folder(spark, "snapshots"), ["file_date", "shard"])
+
+
+def _with_types(stored: DataFrame, schema: StructType) -> DataFrame:
+    """A table's ``column_types``, and its rows in ``schema``, with null for what it lacks."""
+    values = [
+        (F.col(field.name) if field.name in stored.columns else F.lit(None)).cast(field.dataType)
+        for field in schema
+    ]
+    types = F.lit(",".join(kind for _, kind in stored.dtypes))
+    return stored.select(types, *values).toDF("column_types", *schema.names)

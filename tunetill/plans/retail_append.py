@@ -2,76 +2,85 @@
 
 from collections.abc import Mapping
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from tunetill.functions.detection import ROOMY_TYPES, first_type, type_mask
 from tunetill.landing.promotion import promote_csv_files
 from tunetill.retail.summaries import append_totals
 from tunetill.retail.tables import RetailTables, read_feeds, read_orders
-from tunetill.schemas import BIGINT, DOUBLE, INT, ORDER, REGIONAL_FEEDS, STRING, schema_of
-from tunetill.sources.feeds import csv_options, read_csv
+from tunetill.schemas import BIGINT, DOUBLE, ORDER, REGIONAL_FEEDS, RETAIL_FEEDS, STRING, schema_of
+from tunetill.session import empty_frame, run_together
+from tunetill.sources import filesystem, zones
+from tunetill.sources.feeds import column_masks, csv_options, has_line_breaks, read_csv, typed
 from tunetill.sources.lines import SOURCE_FOLDER
 from tunetill.sources.markers import require_marker
 from tunetill.sources.restore import restore_retail_delivery
 from tunetill.sources.scratch import new_folder
-from tunetill.sources.zones import (
-    Zone,
-    append_run,
-    ensure_zone,
-    register_external_table,
-    scratch_zone,
-)
 
 RESULT_SUMMARY = schema_of(name=STRING, city=STRING, tot_purch_amt=DOUBLE)
+SUMMED_COLUMNS = ("purch_amt", "customer_id", "salesman_id")
+
+
+class DeliveryRejected(RuntimeError):
+    """A delivery lacks one of its five files, or its orders do not fit the stored ones."""
 
 
 def run_append(
     spark: SparkSession,
     landing: str,
     staging: str,
-    inputs: Zone,
-    results: Zone,
+    inputs: zones.Zone,
+    results: zones.Zone,
     run_date: date,
     *,
     multiline: bool = False,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Promote a delivery, append its orders and the totals so far, and return ``result_summary``.
 
     Customers and salesmen are external tables over the staged files, which each delivery
-    replaces. Both appends happen once per run date, so a stopped run can be resumed in any
-    session. The returned table tells its batches apart by ``run_date``.
+    replaces. Both appends happen once per ``run_date`` and ``delivery``, which is a digest of the
+    orders. So a stopped run can be resumed in any session, while other orders on the same date
+    are loaded too. With ``overwrite``, both tables hold just this run afterwards.
     """
     require_marker(spark, landing, run_date)
+    delivered = filesystem.names_in(spark, f"{landing}/{SOURCE_FOLDER}", "*.csv")
+    if missing := [feed for feed in RETAIL_FEEDS if f"{feed}.csv" not in delivered]:
+        raise DeliveryRejected(f"The delivery of {run_date} lacks {', '.join(missing)}")
     promote_csv_files(spark, landing, staging, multiline=multiline)
-    ensure_zone(spark, inputs)
-    ensure_zone(spark, results)
+    for zone, table in ((inputs, "orders"), (results, "result_summary")):
+        zones.ensure_zone(spark, zone)
+        if overwrite:
+            zones.discard_table(spark, zone, table)
 
     staged, options = f"{staging}/{SOURCE_FOLDER}", csv_options(multiline)
     feeds = {
-        feed: register_external_table(
+        feed: zones.register_external_table(
             spark, inputs, feed, f"{staged}/{feed}.csv", "csv", schema, options
         )
         for feed, schema in REGIONAL_FEEDS.items()
     }
-    orders = load_orders_file(spark, f"{staged}/orders.csv", inputs, run_date, multiline=multiline)
-    feeds["orders"] = orders.where(F.col("run_date") <= run_date)
-    totals = append_totals(RetailTables.from_feeds(feeds))
-    return append_run(totals, results, "result_summary", RESULT_SUMMARY, run_date)
-
-
-def load_orders_file(
-    spark: SparkSession, path: str, zone: Zone, run_date: date, *, multiline: bool = False
-) -> DataFrame:
-    """Append a CSV file, with detected names and types, to the zone's ``orders`` table."""
-    orders = read_csv(spark, path, multiline=multiline)
-    return append_run(orders, zone, "orders", _widened(orders.schema), run_date)
+    text = read_csv(spark, f"{staged}/orders.csv", multiline=multiline)
+    orders, delivery = run_together(
+        spark,
+        partial(_typed_orders, text, zones.run_schema(spark, inputs, "orders")),
+        partial(_digest, text),
+    )
+    stored = zones.append_run(orders, inputs, "orders", run_date, delivery)
+    summed = [F.col(name).cast(ORDER[name].dataType) for name in SUMMED_COLUMNS]
+    feeds["orders"] = stored.where(F.col("run_date") <= run_date).select(*summed)
+    totals = append_totals(RetailTables.from_feeds(feeds)).to(RESULT_SUMMARY)
+    return zones.append_run(totals, results, "result_summary", run_date, delivery)
 
 
 def retail_append_job(spark: SparkSession, archive: str) -> DataFrame:
     """Replay the archived retail feeds, as today's CSV delivery, through :func:`run_append`."""
-    return _replay(spark, archive, {date.today(): read_orders(spark, archive)}).drop("run_date")
+    summary = _replay(spark, archive, {date.today(): read_orders(spark, archive)})
+    return summary.select(*RESULT_SUMMARY.names)
 
 
 def retail_append_next_run(
@@ -90,20 +99,38 @@ def retail_append_next_run(
 
 def _replay(spark: SparkSession, archive: str, deliveries: Mapping[date, DataFrame]) -> DataFrame:
     landing, staging = new_folder(spark, "landing"), new_folder(spark, "staging")
-    inputs, results = scratch_zone(spark, "input"), scratch_zone(spark, "results")
+    inputs, results = zones.scratch_zone(spark, "input"), zones.scratch_zone(spark, "results")
     feeds = read_feeds(spark, archive)
+    multiline = has_line_breaks(*feeds.values())
     for day, orders in deliveries.items():
         restore_retail_delivery(spark, feeds | {"orders": orders}, landing, day)
-        summary = run_append(spark, landing, staging, inputs, results, day, multiline=True)
+        summary = run_append(spark, landing, staging, inputs, results, day, multiline=multiline)
     return summary
 
 
-def _widened(detected: StructType) -> StructType:
-    """Types that later deliveries fit too.
+def _typed_orders(text: DataFrame, stored: StructType | None) -> DataFrame:
+    """Orders with the columns of the ``stored`` ones, or else with detected ones.
 
-    Detection sees one file, whose amounts may all be whole or whose ids may all be missing.
+    Detection sees one file, so it leaves room for later ones: whole numbers are bigints, whole
+    amounts doubles, and a known column without any value has its usual type.
     """
-    types = {field.name.lower(): field.dataType for field in detected}
-    types = {name: BIGINT if kind == INT else kind for name, kind in types.items()}
-    types |= {field.name: field.dataType for field in ORDER if field.name in types}
-    return schema_of(**types)
+    if not text.columns:
+        return empty_frame(text.sparkSession, stored or ORDER)
+    masks, usual = column_masks(text), {field.name: field.dataType for field in ORDER}
+
+    def detected(name: str, mask: int | None) -> StructField:
+        kind = first_type(mask, ROOMY_TYPES) if mask else usual.get(name, STRING)
+        return StructField(name, DOUBLE if (kind, usual.get(name)) == (BIGINT, DOUBLE) else kind)
+
+    schema = stored or StructType(list(map(detected, map(str.lower, text.columns), masks)))
+    fits = [not mask or mask & type_mask(field.dataType) for mask, field in zip(masks, schema)]
+    if len(masks) != len(schema) or not all(fits):
+        raise DeliveryRejected(f"The orders do not fit the stored {schema.simpleString()}")
+    return typed(text, schema)
+
+
+def _digest(text: DataFrame) -> str:
+    """A name for a set of rows, whatever their order."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+    count, total = text.select(hashes.alias("own")).agg(F.count("*"), F.sum("own")).first()
+    return f"{count}x{int(total or 0) % 2**64:016x}"

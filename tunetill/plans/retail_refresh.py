@@ -10,7 +10,7 @@ from tunetill.plans.raw_zone import store_feeds
 from tunetill.retail.summaries import SELLER, SUMMARY_PRECISION, refresh_totals
 from tunetill.retail.tables import RetailTables, read_feeds
 from tunetill.schemas import REGIONAL_FEEDS, RETAIL_FEEDS, STRING, schema_of
-from tunetill.sources.feeds import read_csv_by_header
+from tunetill.sources.feeds import has_line_breaks, read_csv_by_header
 from tunetill.sources.lines import SOURCE_FOLDER
 from tunetill.sources.markers import require_marker
 from tunetill.sources.restore import restore_retail_delivery
@@ -54,7 +54,8 @@ def run_refresh(
 
 def retail_refresh_job(spark: SparkSession, archive: str) -> DataFrame:
     """Replay the archived retail feeds, as today's CSV delivery, through :func:`run_refresh`."""
-    landing, today = new_folder(spark, "landing"), date.today()
-    restore_retail_delivery(spark, read_feeds(spark, archive), landing, today)
+    landing, today, feeds = new_folder(spark, "landing"), date.today(), read_feeds(spark, archive)
+    restore_retail_delivery(spark, feeds, landing, today)
+    multiline = has_line_breaks(*feeds.values())
     raw, results = scratch_zone(spark, "raw"), scratch_zone(spark, "results")
-    return run_refresh(spark, landing, raw, results, today, multiline=True)
+    return run_refresh(spark, landing, raw, results, today, multiline=multiline)

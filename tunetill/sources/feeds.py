@@ -1,9 +1,13 @@
 """Readers for well-formed CSV and JSON Lines feeds."""
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from tunetill.functions.detection import first_type, fitting_types
 from tunetill.schemas import STRING, schema_of
 from tunetill.session import empty_frame
 from tunetill.sources import filesystem
@@ -26,21 +30,45 @@ def csv_options(multiline: bool = False) -> dict[str, str]:
     }
 
 
+def has_line_breaks(*tables: DataFrame) -> bool:
+    """Whether some text has a line break, so that CSV files of the tables need ``multiline``."""
+    texts = [
+        rows.select(F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"]))
+        for rows in tables
+    ]
+    return not reduce(DataFrame.union, texts).toDF("text").where(r"text RLIKE '[\r\n]'").isEmpty()
+
+
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    *,
-    multiline: bool = False,
-    detect_types: bool = True,
+    spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = False
 ) -> DataFrame:
     """Read a CSV file, or a folder of them.
 
-    A declared schema binds by position. Without one, names come from the header, and types are
-    either detected in an additional pass over the files or left as text.
+    A declared schema binds by position. Without one, names come from the header and all values
+    are text.
     """
-    reader = spark.read.options(**csv_options(multiline))
-    return reader.csv(path, schema=schema, inferSchema=detect_types)
+    return spark.read.options(**csv_options(multiline)).csv(path, schema=schema)
+
+
+def read_csv_detected(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
+    """Read CSV with names from its header, and types from an additional pass over all values."""
+    text = read_csv(spark, path, multiline=multiline)
+    fields = map(StructField, text.columns, map(first_type, column_masks(text)))
+    return typed(text, StructType(list(fields)))
+
+
+def column_masks(text: DataFrame) -> list[int | None]:
+    """For each column of text, the mask of the types that fit all its values; None without any."""
+    cells = _as_array(text).select(F.posexplode("values").alias("index", "text"))
+    masks = dict(cells.groupBy("index").agg(F.bit_and(fitting_types(F.col("text")))).collect())
+    return [masks.get(index) for index in range(len(text.columns))]
+
+
+def typed(text: DataFrame, schema: StructType) -> DataFrame:
+    """Columns of text that fit a schema, with its names and types by position."""
+    values = F.col("values")
+    columns = [values[i].cast(field.dataType).alias(field.name) for i, field in enumerate(schema)]
+    return _as_array(text).select(*columns)
 
 
 def read_csv_by_header(
@@ -48,7 +76,7 @@ def read_csv_by_header(
 ) -> DataFrame:
     """Read the columns that the header names, in any order: declared types, or else text."""
     declared = {field.name: field.dataType for field in schema}
-    header = read_csv(spark, path, multiline=multiline, detect_types=False).columns
+    header = read_csv(spark, path, multiline=multiline).columns
     types = {name.lower(): declared.get(name.lower(), STRING) for name in header}
     return read_csv(spark, path, schema_of(**(types or declared)), multiline=multiline)
 
@@ -72,3 +100,8 @@ def read_json(
         if error.getCondition() == "PATH_NOT_FOUND" and filesystem.exists(spark, root):
             return empty_frame(spark, schema or StructType())
         raise
+
+
+def _as_array(text: DataFrame) -> DataFrame:
+    # By position, since names from a header may hold dots or backticks.
+    return text.select(F.array("*").cast("array<string>").alias("values"))

@@ -1,8 +1,10 @@
 """Zones: databases at a location, whose tables each own the folder ``<location>/<table>``.
 
-Tables are registered by path, so a session with an empty catalog finds their rows again.
+Tables are registered by path, so a session with an empty catalog finds their rows again. A reset
+gives the zone a new generation, and folders that were filled in an earlier one count as empty.
 """
 
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -11,12 +13,16 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tunetill.schemas import DATE, schema_of
-from tunetill.session import settings
+from tunetill.schemas import DATE, STRING, schema_of
+from tunetill.session import empty_frame, settings
 from tunetill.sources import filesystem
-from tunetill.sources.datasets import fresh_attempt
+from tunetill.sources.datasets import fresh_attempt, write_dataset
 from tunetill.sources.scratch import new_folder, unique_name
 
+_GENERATION = "_generation"
+# An append changes a setting of its session while it runs.
+_APPEND_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Zone:
@@ -48,9 +54,11 @@ def reset_zone(spark: SparkSession, zone: Zone) -> None:
     """Leave a zone at its location and without tables or views, whether or not it existed.
 
     ``DROP DATABASE`` is avoided because it erases the whole location, which may hold more than
-    this library put there. A table's files stay until a table of the same name replaces them.
+    this library put there. A table's files stay until a table of the same name replaces them, but
+    no session adopts them again.
     """
     ensure_zone(spark, zone)
+    filesystem.write_note(spark, f"{zone.location}/{_GENERATION}", unique_name("reset"))
     name = _quoted(zone.name)
     for table in spark.catalog.listTables(name):
         if not table.isTemporary:
@@ -61,41 +69,59 @@ def reset_zone(spark: SparkSession, zone: Zone) -> None:
         spark.sql(f"ALTER DATABASE {name} SET LOCATION ?", [location])
 
 
+def find_table(spark: SparkSession, zone: Zone, table: str) -> DataFrame | None:
+    """A table that this or an earlier session stored, or None."""
+    folder = zone.folder(table)
+    if _is_committed(spark, folder) and _is_current(spark, zone, table):
+        _create_at(spark, f"TABLE IF NOT EXISTS {zone.table(table)} USING parquet", folder)
+    return spark.table(zone.table(table)) if spark.catalog.tableExists(zone.table(table)) else None
+
+
 def replace_table(rows: DataFrame, zone: Zone, table: str) -> DataFrame:
     """Store rows as a Parquet table, in place of any earlier one, and return it as read back."""
-    path = filesystem.qualified(rows.sparkSession, zone.folder(table))
+    spark = rows.sparkSession
+    path = filesystem.qualified(spark, zone.folder(table))
     rows.write.saveAsTable(zone.table(table), "parquet", "overwrite", path=path)
-    return rows.sparkSession.table(zone.table(table))
+    _mark_current(spark, zone, table)
+    return spark.table(zone.table(table))
 
 
 def create_table_if_absent(rows: DataFrame, zone: Zone, table: str) -> DataFrame:
     """Store rows as a Parquet table unless it exists, even empty, and return it as read back."""
-    spark = rows.sparkSession
-    _register_finished_files(spark, zone, table)
-    if spark.catalog.tableExists(zone.table(table)):
-        return spark.table(zone.table(table))
-    return replace_table(rows, zone, table)
+    stored = find_table(rows.sparkSession, zone, table)
+    return replace_table(rows, zone, table) if stored is None else stored
 
 
 def append_to_table(rows: DataFrame, zone: Zone, table: str) -> DataFrame:
     """Append rows by position, creating the table if absent, and return it as read back."""
     spark = rows.sparkSession
-    _register_finished_files(spark, zone, table)
-    declare_table(spark, zone, table, rows.schema)
-    with settings(spark, fresh_attempt()):
+    if find_table(spark, zone, table) is None:
+        declare_table(spark, zone, table, rows.schema)
+    with _APPEND_LOCK, settings(spark, fresh_attempt()):
         rows.write.insertInto(zone.table(table))
     return spark.table(zone.table(table))
 
 
 def declare_table(
-    spark: SparkSession, zone: Zone, table: str, schema: StructType, partition_by: str | None = None
+    spark: SparkSession, zone: Zone, table: str, schema: StructType, *partition_by: str
 ) -> None:
     """Create a Parquet table with declared types if it is absent."""
-    filesystem.make_folder(spark, zone.folder(table))
+    folder = zone.folder(table)
+    if spark.catalog.tableExists(zone.table(table)):
+        return
+    if filesystem.exists(spark, folder) and not _is_current(spark, zone, table):
+        write_dataset(empty_frame(spark, schema), folder, partition_by)
+    _mark_current(spark, zone, table)
     definition = f"TABLE IF NOT EXISTS {zone.table(table)} ({_columns(schema)}) USING parquet"
     if partition_by:
-        definition += f" PARTITIONED BY ({_quoted(partition_by)})"
-    _create_at(spark, definition, zone.folder(table))
+        definition += f" PARTITIONED BY ({', '.join(map(_quoted, partition_by))})"
+    _create_at(spark, definition, folder)
+
+
+def discard_table(spark: SparkSession, zone: Zone, table: str) -> None:
+    """Drop one table as a reset would: its files stay, but no session adopts them again."""
+    filesystem.write_note(spark, f"{zone.folder(table)}/{_GENERATION}", "discarded")
+    spark.sql(f"DROP TABLE IF EXISTS {zone.table(table)}")
 
 
 def redeclare_table(rows: DataFrame, zone: Zone, table: str, schema: StructType) -> DataFrame:
@@ -107,24 +133,32 @@ def redeclare_table(rows: DataFrame, zone: Zone, table: str, schema: StructType)
     return spark.table(zone.table(table))
 
 
-def append_run(
-    rows: DataFrame, zone: Zone, table: str, schema: StructType, run_date: date
-) -> DataFrame:
-    """Append the rows of one daily run exactly once, and return the table as read back.
+def append_run(rows: DataFrame, zone: Zone, table: str, run_date: date, delivery: str) -> DataFrame:
+    """Append the rows of one delivery and date exactly once, and return the table as read back.
 
-    The table has the columns of ``schema`` and is partitioned by ``run_date``. A run whose
-    partition was committed is skipped; one that was stopped midway writes its partition again.
+    The table is partitioned by ``run_date`` and ``delivery``. A run whose partition was committed
+    is skipped; one that was stopped midway writes its partition again.
     """
-    spark = rows.sparkSession
-    partition = f"{zone.folder(table)}/run_date={run_date}"
+    spark, run = rows.sparkSession, {"run_date": DATE, "delivery": STRING}
+    declare_table(spark, zone, table, schema_of(rows.schema, **run), *run)
+    partition = f"{zone.folder(table)}/run_date={run_date}/delivery={delivery}"
     if not _is_committed(spark, partition):
-        typed = [rows[index].cast(field.dataType) for index, field in enumerate(schema)]
-        rows.select(*typed).toDF(*schema.names).write.mode("overwrite").parquet(partition)
-    declare_table(spark, zone, table, schema_of(schema, run_date=DATE), "run_date")
+        rows.write.mode("overwrite").parquet(partition)
     spark.catalog.recoverPartitions(zone.table(table))
     return spark.table(zone.table(table))
 
 
+def run_schema(spark: SparkSession, zone: Zone, table: str) -> StructType | None:
+    """The columns that :func:`append_run` was first given for a table, or None before that."""
+    folder = zone.folder(table)
+    if _is_current(spark, zone, table):
+        for day in filesystem.names_in(spark, folder, "run_date=*"):
+            for delivery in filesystem.names_in(spark, f"{folder}/{day}", "delivery=*"):
+                if _is_committed(spark, partition := f"{folder}/{day}/{delivery}"):
+                    return spark.read.parquet(partition).schema
+    return None
+
+
 def register_external_table(
     spark: SparkSession,
     zone: Zone,
@@ -152,10 +186,17 @@ def _create_at(spark: SparkSession, definition: str, location: str) -> None:
     spark.sql(f"CREATE {definition} LOCATION ?", [filesystem.qualified(spark, location)])
 
 
-def _register_finished_files(spark: SparkSession, zone: Zone, table: str) -> None:
-    folder = zone.folder(table)
-    if _is_committed(spark, folder):
-        _create_at(spark, f"TABLE IF NOT EXISTS {zone.table(table)} USING parquet", folder)
+def _generation(spark: SparkSession, folder: str) -> str:
+    return filesystem.read_note(spark, f"{folder}/{_GENERATION}")
+
+
+def _is_current(spark: SparkSession, zone: Zone, table: str) -> bool:
+    return _generation(spark, zone.folder(table)) == _generation(spark, zone.location)
+
+
+def _mark_current(spark: SparkSession, zone: Zone, table: str) -> None:
+    note = f"{zone.folder(table)}/{_GENERATION}"
+    filesystem.write_note(spark, note, _generation(spark, zone.location))
 
 
 def _is_committed(spark: SparkSession, folder: str) -> bool:
