@@ -2,12 +2,15 @@
 
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
+import pytest
+
 from tests.support import DAY, bag, data_files, frame, ms, play, song
 from tunetill.music import loads as music
 from tunetill.music.star import store_songplays
 from tunetill.retail import loads as retail
 from tunetill.sources import datasets
-from tunetill.sources.archive import Period
+from tunetill.sources.archive import Period, read_table
 
 DAYS = [DAY + timedelta(days) for days in range(5)]
 NOVEMBER, DECEMBER, JANUARY = ms("2024-11-30 23:59:59.999"), ms("2024-12-01"), ms("2025-01-01")
@@ -55,20 +58,45 @@ def test_compacted_months_have_few_files_of_bounded_size(spark, tmp_path, monkey
     assert len(data_files(tmp_path)) == 3
 
 
-def test_an_order_load_rewrites_only_the_buckets_of_its_ids(spark, tmp_path):
-    old, recent, path = 1, 5 << retail.ORDER_RUN_BITS, tmp_path / "orders"
-    first = [(old, 1.0, DAY, 1, 1, DAY), (recent, 2.0, DAY, 1, 1, DAY)]
-    second = [(recent, None, DAY, 1, 2, DAYS[1]), (None, 3.0, DAY, 1, 1, DAYS[1])]
-    retail.merge_orders(frame(spark, first, "retail_orders"), str(path), f"{tmp_path}/bad/1")
-    untouched = data_files(path / "bucket=0")
-    for _ in range(2):
-        load = frame(spark, second, "retail_orders")
-        stored = retail.merge_orders(load, str(path), f"{tmp_path}/bad/2")
-        assert bag(stored) == bag([(*first[0], DAY), (*second[0], DAY)])
-    assert untouched and data_files(path / "bucket=0") == untouched
+def test_an_order_load_replaces_corrected_orders_and_sets_aside_nameless_ones(spark, tmp_path):
+    first = [(1, 1.0, DAY, 1, 1, DAY), (2**62, 2.0, DAY, 1, 1, DAY)]
+    second = [(2**62, None, DAY, 1, 2, DAYS[1]), (None, 3.0, DAY, 1, 1, DAYS[1])]
+    for number, load in enumerate([first, second, second]):
+        records = frame(spark, load, "retail_orders")
+        stored = retail.merge_orders(records, f"{tmp_path}/orders", f"{tmp_path}/bad/{number}")
+    assert bag(stored) == bag([(*first[0], DAY), (*second[0], DAY)])
     assert bag(spark.read.parquet(f"{tmp_path}/bad/2")) == bag(second[1:])
 
 
+@pytest.mark.parametrize("table, share", [("retail_orders", 0.01), ("log_data", 0.25)])
+def test_a_daily_load_writes_only_its_own_rows(spark, large_archive, tmp_path, table, share):
+    def load(rows):
+        if table == "log_data":
+            music.merge_users(rows, f"{tmp_path}/table")
+        else:
+            retail.merge_orders(rows, f"{tmp_path}/table", f"{tmp_path}/bad")
+        return {file: pq.read_metadata(file).num_rows for file in data_files(tmp_path / "table")}
+
+    delivered = read_table(spark, large_archive, table)
+    history = load(delivered.where("file_date < '2025-01-30'"))
+    afterwards = load(delivered.where("file_date = '2025-01-30'"))
+    assert history.keys() < afterwards.keys()
+    assert sum(afterwards.values()) < (1 + share) * sum(history.values())
+
+
+def test_a_late_song_has_only_the_days_of_its_plays_read_again(spark, tmp_path):
+    log = [play(ts=n, song=title, file_date=DAYS[n]) for n, title in enumerate(["One", "Two"])]
+    songs = [song(), song(file_date=DAYS[2]), song(title="Two", file_date=DAYS[2])]
+    frame(spark, log, "log_data").write.partitionBy("file_date").parquet(f"{tmp_path}/log")
+    tables = spark.read.parquet(f"{tmp_path}/log"), frame(spark, songs, "song_data")
+    music.extend_songplays(*tables, Period(DAYS[0], DAYS[1]), f"{tmp_path}/fact")
+    # Damaged on purpose: reading the first day again would fail.
+    for file in data_files(tmp_path / f"log/file_date={DAYS[0]}"):
+        file.write_bytes(b"unreadable")
+    fact = music.extend_songplays(*tables, Period(DAYS[2], DAYS[2]), f"{tmp_path}/fact")
+    assert bag(fact.select("ts", "available_date")) == bag([(0, DAY), (1, DAYS[2])])
+
+
 def test_customer_history_closes_on_absence_and_reopens_on_return(spark, tmp_path):
     ada, moved = (1, "Ada", None, None, None), (1, "Ada", "Rome", None, None)
     nobody, path = (None, "No id", None, None, None), str(tmp_path / "history")

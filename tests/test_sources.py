@@ -68,7 +68,7 @@ def test_replacing_partitions_empties_those_without_rows(spark, pairs, tmp_path)
 def test_appending_adds_only_missing_rows(spark, pairs, tmp_path):
     path, rows = str(tmp_path / "data"), [("a", None), (None, 1), ("a", 1), ("b", 2)]
     for offered in (rows[:2], rows, rows):
-        datasets.append_new_rows(pairs(*offered), path, PAIR.names, ["key"])
+        datasets.append_new_rows(pairs(*offered), path, PAIR.names, ["key"], "value")
     assert bag(datasets.read_dataset(spark, path, PAIR)) == bag(rows)
 
 
@@ -78,43 +78,46 @@ def test_appends_do_not_publish_what_a_killed_append_left_behind(spark, pairs, n
     rows, dataset = pairs(("a", 1)), zone.folder("dataset")
     rows.write.partitionBy("key").parquet(f"{dataset}/{left_behind}")
     rows.write.parquet(f"{zone.folder('table')}/{left_behind}")
-    datasets.append_new_rows(rows, dataset, PAIR.names, ["key"])
+    datasets.append_new_rows(rows, dataset, PAIR.names, ["key"], "value")
     stored = datasets.read_dataset(spark, dataset, PAIR), zones.append_to_table(rows, zone, "table")
     assert [bag(found) for found in stored] == [bag(rows)] * 2
 
 
+def test_ranges_hold_every_value_and_little_else(spark):
+    values = [-(2**63), *range(10**17, 10**17 + 500, 7), 2**63 - 1, None]
+    near = datasets.within_ranges_of(frame(spark, zip(values), "id long"), "id")
+    others = [0, 10**17 - 1, 10**17 + 500, 2**62]
+    assert bag(frame(spark, zip(values + others), "id long").where(near)) == bag(zip(values))
+
+
 @pytest.mark.parametrize("partition_by", ["key", None])
-def test_a_merge_stopped_after_losing_the_old_rows_is_finished_once(
+def test_a_stopped_merge_is_invisible_and_is_then_applied_once(
     spark, pairs, tmp_path, monkeypatch, partition_by
 ):
     table = merging.MergedDataset(str(tmp_path / "totals"), PAIR, partition_by)
-    table.merge(pairs(("a", 1), ("b", 2), ("c", 3)), summed, number=1)
-
-    def destroy_then_stop(*_):
-        folder = f"{table.path}/key=a" if partition_by else table.path
-        datasets.replace_dataset(pairs().drop("key"), folder)
-        stop()
-
-    second = pairs(("a", 10), ("b", -2))
+    first, second = pairs(("a", 1), ("b", 2), ("c", 3)), pairs(("a", 10), ("b", -2))
+    table.merge(first, summed, number=1)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(merging.MergedDataset, "_publish", destroy_then_stop)
-        table.merge(second, summed, number=2)
+        patch.setattr(merging.MergedDataset, "_publish", stop)
+        table.merge(first, summed, number=2)
+    assert bag(table.read(spark)) == bag(first)
     for _ in range(2):
         table.merge(second, summed, number=2)
-        assert bag(table.read(spark)) == bag([("a", 11), ("c", 3)])
+        reopened = merging.MergedDataset.at(spark, table.path)
+        assert bag(reopened.read(spark)) == bag([("a", 11), ("c", 3)])
 
 
-@pytest.mark.parametrize("note", ["staged", "published"])
-def test_a_note_that_was_cut_off_neither_loses_nor_repeats_an_update(spark, pairs, tmp_path, note):
+def test_a_manifest_that_was_cut_off_neither_loses_nor_repeats_an_update(spark, pairs, tmp_path):
     table = merging.MergedDataset(str(tmp_path / "totals"), PAIR)
-    table.merge(pairs(("a", 1)), summed, number=0)
-    filesystem.write_note(spark, f"{table.path}.merge/{note}.json", '{"num')
     for number in (0, 1):
         table.merge(pairs(("a", 1)), summed, number=number)
-    assert bag(table.read(spark)) == bag([("a", 2)])
+    filesystem.write_note(spark, f"{table.path}/manifest-1.json", '{"seq')
+    for number in (0, 1, 2):
+        table.merge(pairs(("a", 1)), summed, number=number)
+    assert bag(table.read(spark)) == bag([("a", 3)])
 
 
-def test_a_merge_that_fails_while_staging_changes_nothing(spark, pairs, tmp_path):
+def test_a_merge_that_fails_while_writing_changes_nothing(spark, pairs, tmp_path):
     table = merging.MergedDataset(str(tmp_path / "totals"), PAIR, "key")
     table.merge(pairs(("a", 1)), summed)
     with pytest.raises(Exception, match="task failed"):

@@ -128,8 +128,16 @@ def test_a_delivery_out_of_order_is_not_lost_silently(feed):
     for user in "12":
         feed(listeners.keep_listening_sessions, [play(userid=user)])
     stale = play(ts=ms("2024-12-06"), file_date=DAY - timedelta(31))
-    with pytest.raises(DeliveryOutOfOrder):
-        feed(listeners.keep_listening_sessions, [stale])
+    for delivery in (stale, play(userid="3")):
+        with pytest.raises(DeliveryOutOfOrder):
+            feed(listeners.keep_listening_sessions, [delivery])
+
+
+def test_one_busy_account_spreads_over_the_state_partitions(spark, feed, tmp_path):
+    feed(listeners.keep_subscription_links, [play(ts=MIDNIGHT + n) for n in range(4000)])
+    operators = tmp_path / "out/checkpoints/subscription_links/state"
+    sizes = [file.stat().st_size for file in operators.rglob("1.changelog")]
+    assert max(sizes) < 0.5 * sum(sizes)
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):

@@ -1,14 +1,15 @@
 """Loads that maintain stored music tables instead of rebuilding them."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetill import schemas
 from tunetill.functions.times import midnight_ms, year_and_month
-from tunetill.music.events import listener_plays, read_log, read_songs
+from tunetill.music.events import SONG_MATCH, listener_plays, plays, read_log, read_songs
 from tunetill.music.star import (
     BY_MONTH,
     FIRST_SHARD,
@@ -20,10 +21,18 @@ from tunetill.music.star import (
 )
 from tunetill.operators.ranking import greatest_per_group
 from tunetill.schemas import BIGINT, DATE, STRING, schema_of
+from tunetill.session import cached
 from tunetill.sources.archive import Period, delivery_periods
-from tunetill.sources.datasets import append_new_rows, read_dataset, replace_dataset, write_dataset
-from tunetill.sources.merging import MergedDataset
-from tunetill.sources.scratch import materialize, new_folder
+from tunetill.sources.datasets import (
+    append_new_rows,
+    partition_values,
+    read_dataset,
+    read_dataset_or_empty,
+    replace_dataset,
+    write_dataset,
+)
+from tunetill.sources.merging import LayeredDataset
+from tunetill.sources.scratch import new_folder
 
 CURRENT_USER = schema_of(
     user_id=STRING,
@@ -35,6 +44,12 @@ CURRENT_USER = schema_of(
     last_ts=BIGINT,
 )
 DATED_SONGPLAY = schema_of(SONGPLAY, available_date=DATE)
+TRACK_DAY = schema_of(track=BIGINT, play_date=DATE)
+
+
+def current_users_dataset(path: str) -> LayeredDataset:
+    """The stored table with one row per user."""
+    return LayeredDataset(path, CURRENT_USER, "user_id", _current_users)
 
 
 def merge_users(deliveries: DataFrame, path: str) -> DataFrame:
@@ -43,10 +58,10 @@ def merge_users(deliveries: DataFrame, path: str) -> DataFrame:
     The user's latest play decides, whenever it was delivered, so late rows and repeated loads do
     no harm.
     """
-    table = MergedDataset(path, CURRENT_USER)
+    table = current_users_dataset(path)
     seen = listener_plays(deliveries, "ts").withColumnsRenamed(LOG_RENAMES)
     changes = seen.withColumns({"first_ts": seen.ts, "last_ts": seen.ts})
-    table.merge(_current_users(changes), _current_users)
+    table.add(changes)
     return table.read(deliveries.sparkSession)
 
 
@@ -54,20 +69,32 @@ def extend_songplays(log: DataFrame, songs: DataFrame, period: Period, path: str
     """Add the fact rows that became available in ``period``, and return the stored fact.
 
     ``log`` and ``songs`` hold all deliveries so far. New plays are matched with every song known
-    by then, and earlier plays with the new songs only. Load the periods in order.
+    by then. An index of the days on which each track was played tells which earlier deliveries to
+    read for the song records that are new. Load the periods in order.
     """
+    spark, index = log.sparkSession, f"{path}/_index/track_days"
     log = log.withColumnRenamed("file_date", "play_date")
-    songs = songs.withColumnRenamed("file_date", "song_date")
-    known_songs = songs.where(F.col("song_date") <= period.last)
-    # Once their real size is known, few new songs are broadcast and earlier plays only scanned.
-    new_songs = materialize(songs.where(period.covers("song_date")), "new_songs")
+    known_songs = (
+        songs.where(F.col("file_date") <= period.last)
+        .groupBy(*SONG_MATCH, "song_id", "artist_id", "artist_location")
+        .agg(F.min("file_date").alias("song_date"))
+    )
+    new_plays = plays(log, "ts").where(period.covers("play_date"))
+    track_days = new_plays.select(_track(SONG_MATCH.values()), "play_date").distinct()
+    indexed = read_dataset_or_empty(spark, index, TRACK_DAY)
+    earlier = indexed.where(F.col("play_date") < period.first)
     match = partial(songplay_candidates, from_log=("play_date",), from_songs=("song_date",))
-    pairs = match(log.where(period.covers("play_date")), known_songs)
-    if not new_songs.isEmpty():
-        pairs = pairs.union(match(log.where(F.col("play_date") < period.first), new_songs))
     available = F.min(F.greatest("play_date", "song_date")).alias("available_date")
-    append_new_rows(pairs.groupBy(*SONGPLAY.names).agg(available), path, SONGPLAY.names, BY_MONTH)
-    return read_dataset(log.sparkSession, path, DATED_SONGPLAY)
+
+    with cached(known_songs.where(period.covers("song_date"))) as new_songs:
+        awaited = earlier.join(new_songs.select(_track(SONG_MATCH)), "track", "left_semi")
+        pairs = match(new_plays, known_songs)
+        if days := partition_values(awaited, "play_date"):
+            pairs = pairs.union(match(log.where(F.col("play_date").isin(days)), new_songs))
+        fact = pairs.groupBy(*SONGPLAY.names).agg(available)
+        append_new_rows(fact, path, SONGPLAY.names, BY_MONTH, "ts")
+    write_dataset(track_days, f"{index}/load={period.first}_{period.last}")
+    return read_dataset(spark, path, DATED_SONGPLAY)
 
 
 def rebuild_month(log: DataFrame, songs: DataFrame, path: str, year: int, month: int) -> DataFrame:
@@ -122,6 +149,10 @@ def log_archive_compaction(spark: SparkSession, archive: str) -> DataFrame:
     return compact_log(read_log(spark, archive), new_folder(spark, "log_by_month"))
 
 
+def _track(names: Iterable[str]) -> Column:
+    return F.xxhash64(*names).alias("track")
+
+
 def _current_users(rows: DataFrame) -> DataFrame:
     return greatest_per_group(
         rows,

@@ -8,21 +8,17 @@ from pyspark.sql import functions as F
 from tunetill.functions.money import total_cents
 from tunetill.operators.ranking import greatest_per_group
 from tunetill.retail.tables import read_orders
-from tunetill.schemas import BIGINT, DATE, INT, ORDER, STRING, schema_of
+from tunetill.schemas import BIGINT, DATE, ORDER, STRING, schema_of
 from tunetill.session import run_together
 from tunetill.sources.archive import delivery_days, delivery_periods, read_table
 from tunetill.sources.datasets import write_dataset
-from tunetill.sources.merging import MergedDataset
-from tunetill.sources.scratch import checkpoint, new_folder
+from tunetill.sources.merging import LayeredDataset, MergedDataset
+from tunetill.sources.scratch import new_folder
 from tunetill.sources.zones import create_table_if_absent, ensure_zone, replace_table, scratch_zone
 
 # The greatest combination of these columns is an order's current version.
 ORDER_VERSION = ("file_date", "purch_amt", "order_date", "customer_id", "salesman_id")
-CURRENT_ORDER = schema_of(ORDER, file_date=DATE, first_file_date=DATE, bucket=INT)
-# Runs of 2**24 consecutive ids share a bucket. Ids grow over time, so a load rewrites only the
-# buckets of recent orders, while the number of folders stays bounded whatever the ids are.
-ORDER_RUN_BITS = 24
-ORDER_BUCKETS = 256
+CURRENT_ORDER = schema_of(ORDER, file_date=DATE, first_file_date=DATE)
 
 CUSTOMER_VALUES = ("cust_name", "city", "grade", "salesman_id")
 CUSTOMER_VERSION = schema_of(
@@ -38,23 +34,20 @@ CUSTOMER_VERSION = schema_of(
 STILL_OPEN = "never"
 
 
-def current_orders_dataset(path: str) -> MergedDataset:
+def current_orders_dataset(path: str) -> LayeredDataset:
     """The stored table with one row per order id."""
-    return MergedDataset(path, CURRENT_ORDER, "bucket")
+    return LayeredDataset(path, CURRENT_ORDER, "order_id", latest_versions)
 
 
 def order_changes(deliveries: DataFrame) -> DataFrame:
-    """The latest delivered version of each order, checkpointed, in the stored table's layout."""
-    bucket = F.pmod(F.shiftright("order_id", ORDER_RUN_BITS), F.lit(ORDER_BUCKETS)).cast("int")
-    identified = deliveries.where(F.col("order_id").isNotNull())
-    laid_out = identified.withColumns({"first_file_date": F.col("file_date"), "bucket": bucket})
-    return checkpoint(latest_versions(laid_out))
+    """The delivered records that have an id, in the layout of the stored table."""
+    return deliveries.dropna(subset="order_id").withColumn("first_file_date", F.col("file_date"))
 
 
 def latest_versions(orders: DataFrame) -> DataFrame:
     """Reduce rows in the layout of the stored table to one per order."""
     first_seen = F.min("first_file_date").alias("first_file_date")
-    return greatest_per_group(orders, ["order_id", "bucket"], ORDER_VERSION, first_seen)
+    return greatest_per_group(orders, ["order_id"], ORDER_VERSION, first_seen)
 
 
 def merge_orders(deliveries: DataFrame, path: str, quarantine: str) -> DataFrame:
@@ -67,9 +60,9 @@ def merge_orders(deliveries: DataFrame, path: str, quarantine: str) -> DataFrame
     run_together(
         spark,
         lambda: write_dataset(deliveries.where("order_id IS NULL").hint("rebalance"), quarantine),
-        lambda: table.merge(order_changes(deliveries), latest_versions),
+        lambda: table.add(order_changes(deliveries)),
     )
-    return table.read(spark).drop("bucket")
+    return table.read(spark)
 
 
 def customer_history_dataset(path: str) -> MergedDataset:
@@ -103,7 +96,7 @@ def merge_customer_delivery(delivery: DataFrame, day: date, path: str) -> None:
         )
 
     history = customer_history_dataset(path)
-    history.rewrite(delivery.sparkSession, apply, [STILL_OPEN], number=int(f"{day:%Y%m%d}"))
+    history.rewrite(delivery.sparkSession, apply, [STILL_OPEN, day], number=int(f"{day:%Y%m%d}"))
 
 
 def orders_upsert(spark: SparkSession, archive: str) -> DataFrame:

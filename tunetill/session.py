@@ -42,6 +42,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that are computed once inside the block, and leave nothing behind after it."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -1,18 +1,22 @@
 """Parquet datasets that are addressed by path and have no catalog entry."""
 
+import itertools
+import operator
 import secrets
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunetill.session import empty_frame
+from tunetill.session import cached, empty_frame
 from tunetill.sources import filesystem
-from tunetill.sources.scratch import materialize
 
 MAX_ROWS_PER_FILE = 5_000_000
 LANES_PER_FOLDER = 8
+MAX_RANGES = 32
+_RANGE_CELLS = 16_384
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -49,26 +53,51 @@ def replace_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
 
 
 def append_new_rows(
-    rows: DataFrame, path: str, identity: Sequence[str], partition_by: Sequence[str]
+    rows: DataFrame, path: str, identity: Sequence[str], partition_by: Sequence[str], order: str
 ) -> None:
     """Append the rows whose ``identity`` columns are not stored yet, nulls counting as equal.
 
-    Only the partitions that ``rows`` fall in are read, and no stored file is touched. Appending
-    the same rows again, or after a stop in the middle of the commit, adds just what is missing.
+    Files are sorted by the whole number ``order``, such as a time, and only those that overlap
+    the new rows in it are read. No stored file is touched. Appending the same rows again, or after
+    a stop in the middle of the commit, adds just what is missing.
     """
     spark = rows.sparkSession
-    if filesystem.exists(spark, path):
-        rows = materialize(rows, "offered_rows")
+
+    def append(missing: DataFrame) -> None:
+        ordered = _in_lanes(missing, partition_by).sortWithinPartitions(*partition_by, order)
+        writer = _writer(ordered, partition_by, clustered=True).options(**fresh_attempt())
+        writer.mode("append").parquet(path)
+
+    if not filesystem.exists(spark, path):
+        append(rows)
+        return
+    with cached(rows):
         folder = F.concat_ws("/", *partition_by)
-        touched = partition_values(rows, folder)
-        stored = read_dataset(spark, path, rows.schema).where(folder.isin(touched)).alias("stored")
+        nearby = folder.isin(partition_values(rows, folder)) & within_ranges_of(rows, order)
+        stored = read_dataset(spark, path, rows.schema).where(nearby).alias("stored")
         offered = rows.alias("offered")
         same = [F.col(f"offered.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in identity]
         # Spark can broadcast a small load into the first join, and then no stored row is shuffled.
         # For a large load, both joins share one partitioning.
-        rows = offered.join(stored.join(offered, same, "left_semi"), same, "left_anti")
-    writer = _writer(rows, partition_by, clustered=False).options(**fresh_attempt())
-    writer.mode("append").parquet(path)
+        append(offered.join(stored.join(offered, same, "left_semi"), same, "left_anti"))
+
+
+def within_ranges_of(rows: DataFrame, column: str) -> Column:
+    """A condition that Parquet can push down, and that all values of a whole-number column meet.
+
+    The values are cut at their widest gaps into at most ``MAX_RANGES`` ranges, so that one stray
+    value does not draw in everything between it and the rest.
+    """
+    value = F.col(column)
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    if low is None:
+        return value.isNull()
+    cell = F.call_function("div", value, F.lit((high - low) // _RANGE_CELLS + 1))
+    cells = rows.dropna(subset=column).groupBy(cell).agg(F.min(value), F.max(value)).collect()
+    _, firsts, lasts = zip(*sorted(cells))
+    gaps = sorted(zip(lasts, firsts[1:]), key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    ends = sorted([low, high, *itertools.chain(*gaps)])
+    return reduce(operator.or_, map(value.between, ends[::2], ends[1::2]), value.isNull())
 
 
 def fresh_attempt() -> dict[str, str]:
@@ -90,14 +119,21 @@ def replace_partitions(
     """
     spark = rows.sparkSession
     rebuilt = {f"{column}={value}" for value in values} & set(filesystem.names_in(spark, path))
-    writer = _writer(rows, [column], clustered).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    overwrite_partitions(rows, path, [column], clustered)
     if rebuilt:
         written = {f"{column}={value}" for value in partition_values(rows, column)}
         for folder in rebuilt - written:
             rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
+def overwrite_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], clustered: bool = False
+) -> None:
+    """Overwrite just the partitions that ``rows`` fall in."""
+    writer = _writer(rows, partition_by, clustered).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+
+
 def partition_values(rows: DataFrame, column: Column | str) -> list:
     """The distinct values of a partition column: as many as the dataset has folders."""
     return [row[0] for row in rows.select(column).distinct().collect()]
@@ -105,8 +141,12 @@ def partition_values(rows: DataFrame, column: Column | str) -> list:
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], clustered: bool) -> DataFrameWriter:
     if partition_by and not clustered:
-        # A folder's rows gather in a few lanes. Adaptive execution merges small lanes into one
-        # file and splits large ones further.
-        laned = rows.withColumn("_lane", F.spark_partition_id() % LANES_PER_FOLDER)
-        rows = laned.hint("rebalance", *partition_by, "_lane").drop("_lane")
+        rows = _in_lanes(rows, partition_by)
     return rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+
+
+def _in_lanes(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    # A folder's rows gather in a few lanes. Adaptive execution merges small lanes into one file
+    # and splits large ones further.
+    laned = rows.withColumn("_lane", F.spark_partition_id() % LANES_PER_FOLDER)
+    return laned.hint("rebalance", *partition_by, "_lane").drop("_lane")

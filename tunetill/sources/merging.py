@@ -1,58 +1,75 @@
-"""Updates of a plain Parquet dataset that can be stopped midway and run again.
+"""Parquet datasets that loads update, and that a stopped load leaves as they were.
 
-An overwrite is not atomic, and the new rows of a merge depend on the rows it overwrites. So the
-new rows are first staged in the folder ``<path>.merge``. Two notes there name the update that was
-staged last and the one that was published last. If they differ, the staged rows are published again
-before anything else happens. One writer at a time is assumed.
+An overwrite is not atomic, and the new rows of a merge depend on the rows it replaces. So every
+partition has two slots. An update writes its rows once, into the slots that are not in use, and
+then switches a small manifest that names the current ones. One writer at a time is assumed.
 """
 
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tunetill.schemas import INT, schema_of
+from tunetill.session import cached, empty_frame
 from tunetill.sources import filesystem
-from tunetill.sources.datasets import (
-    partition_values,
-    read_dataset,
-    read_dataset_or_empty,
-    replace_partitions,
-    write_dataset,
-)
+from tunetill.sources.datasets import overwrite_partitions, partition_values
 
 log = logging.getLogger(__name__)
 
+_SLOTS = (0, 1)
+_WHOLE = ""
+
 
 @dataclass(frozen=True)
-class _Update:
+class _Manifest:
+    """The latest update's ``number``, the current slot of each partition, and the layout."""
+
+    sequence: int = -1
     number: int = -1
-    partitions: Sequence[str] = ()
+    slots: dict[str, int] = field(default_factory=dict)
+    schema: dict | None = None
+    partition_by: str | None = None
 
 
 @dataclass(frozen=True)
 class MergedDataset:
-    """A dataset that is rewritten from its own rows and new ones.
+    """A dataset that is rewritten from its own rows and new ones. Read it with :meth:`read`.
 
-    With ``partition_by``, an update reads and rewrites only the partitions that it names. That
-    pays off when changes gather in a few partitions, as recent ids and recent weeks do.
+    With ``partition_by``, an update reads and rewrites only the partitions that it names. Their
+    values must be numbers, dates or plain words.
     """
 
     path: str
     schema: StructType
     partition_by: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows; none before the first update."""
-        return read_dataset_or_empty(spark, self.path, self.schema)
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "MergedDataset":
+        """The dataset that some job keeps at ``path``."""
+        manifest = cls(path, StructType())._manifest(spark)
+        if manifest.schema is None:
+            raise FileNotFoundError(f"No merged dataset is stored at {path}")
+        return cls(path, StructType.fromJson(manifest.schema), manifest.partition_by)
+
+    def read(self, spark: SparkSession, partitions: Sequence | None = None) -> DataFrame:
+        """The stored rows, or those of some partitions; none before the first update."""
+        slots = self._manifest(spark).slots
+        names = slots if partitions is None else slots.keys() & map(str, partitions)
+        if not names:
+            return empty_frame(spark, self.schema)
+        folders = [self._folder(name, slots[name]) for name in names]
+        reader = spark.read.schema(self.schema).option("basePath", self._rows)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def partitions(self, spark: SparkSession) -> list[str]:
         """The values of the stored partitions, as text."""
-        self.recover(spark)
-        return self._partitions_in(spark, self.path)
+        return sorted(self._manifest(spark).slots)
 
     def merge(
         self,
@@ -62,12 +79,12 @@ class MergedDataset:
     ) -> None:
         """Replace the stored rows that ``changes`` can affect with ``combine`` of both.
 
-        A partitioned dataset reads ``changes`` twice, so checkpoint them first.
+        A partitioned dataset reads ``changes`` twice, so cache them first.
         """
         self.rewrite(
             changes.sparkSession,
             lambda stored: combine(stored.unionByName(changes, allowMissingColumns=True)),
-            partition_values(changes, self.partition_by) if self.partition_by else (),
+            partition_values(changes, self.partition_by) if self.partition_by else [_WHOLE],
             number,
         )
 
@@ -75,57 +92,108 @@ class MergedDataset:
         self,
         spark: SparkSession,
         transform: Callable[[DataFrame], DataFrame],
-        partitions: Sequence = (),
+        partitions: Sequence,
         number: int | None = None,
+        *,
+        clustered: bool = False,
     ) -> None:
-        """Replace the rows of ``partitions``, or all if unpartitioned, with ``transform`` of them.
+        """Replace the rows of ``partitions`` with ``transform`` of them, which must stay in them.
 
         Updates that must not be applied twice, such as additions to totals, carry a rising
         ``number``. An update is skipped if the dataset has already reached its number.
         """
-        latest = self.recover(spark)
-        number = latest + 1 if number is None else number
-        if number <= latest:
-            log.warning("Skipping update %d of %s, which is at %d", number, self.path, latest)
+        current = self._manifest(spark)
+        number = current.number + 1 if number is None else number
+        if number <= current.number:
+            log.warning("Skipping update %d of %s, which has been applied", number, self.path)
             return
-        stored, folders = self.read(spark), []
-        if self.partition_by:
-            stored = stored.where(F.col(self.partition_by).isin(list(partitions)))
-            folders = [self.partition_by]
-        write_dataset(transform(stored).to(self.schema), self._beside("rows"), folders)
-        update = _Update(number, [str(value) for value in partitions])
-        self._write_note(spark, "staged", update)
-        self._publish(spark, update)
-
-    def recover(self, spark: SparkSession) -> int:
-        """Finish an update that was stopped while publishing, and return the latest number."""
-        staged, published = self._read_note(spark, "staged"), self._read_note(spark, "published")
-        if staged.number > published.number:
-            self._publish(spark, staged)
-        return max(staged.number, published.number)
-
-    def _publish(self, spark: SparkSession, update: _Update) -> None:
-        staged = read_dataset(spark, self._beside("rows"), self.schema)
-        if self.partition_by:
-            emptied = set(update.partitions) - set(self._partitions_in(spark, self._beside("rows")))
-            replace_partitions(staged, self.path, self.partition_by, emptied, clustered=True)
-        else:
-            write_dataset(staged, self.path)
-        self._write_note(spark, "published", update)
-
-    def _partitions_in(self, spark: SparkSession, folder: str) -> list[str]:
-        names = filesystem.names_in(spark, folder, f"{self.partition_by}=*")
-        return [name.partition("=")[2] for name in names]
-
-    def _write_note(self, spark: SparkSession, name: str, update: _Update) -> None:
-        filesystem.write_note(spark, self._beside(f"{name}.json"), json.dumps(asdict(update)))
-
-    def _read_note(self, spark: SparkSession, name: str) -> _Update:
-        """A note that was cut off counts as absent: the step it records is simply done again."""
-        try:
-            return _Update(**json.loads(filesystem.read_note(spark, self._beside(f"{name}.json"))))
-        except json.JSONDecodeError:
-            return _Update()
-
-    def _beside(self, name: str) -> str:
-        return f"{self.path.rstrip('/')}.merge/{name}"
+        spare = {name: 1 - current.slots.get(name, 1) for name in map(str, partitions)}
+
+        def files(name: str) -> list[str]:
+            return filesystem.names_in(spark, self._folder(name, spare[name]))
+
+        stale = {name: files(name) for name in spare}
+        self._write(transform(self.read(spark, partitions)).to(self.schema), spare, clustered)
+        # Every write names its files anew, so a slot that looks as before got no row.
+        filled = {name: spare[name] for name in spare if files(name) != stale[name]}
+        kept = {name: slot for name, slot in current.slots.items() if name not in spare}
+        layout = self.schema.jsonValue(), self.partition_by
+        self._publish(spark, _Manifest(current.sequence + 1, number, kept | filled, *layout))
+
+    def _write(self, rows: DataFrame, spare: dict[str, int], clustered: bool) -> None:
+        folders = [self.partition_by] if self.partition_by else []
+        name = F.concat_ws("", *folders)
+        slots = [F.when(name.isin([n for n in spare if spare[n] == slot]), slot) for slot in _SLOTS]
+        stray = F.raise_error(F.concat(F.lit("The update does not name the partition "), name))
+        slotted = rows.withColumn("slot", F.coalesce(*slots, stray))
+        overwrite_partitions(slotted, self._rows, [*folders, "slot"], clustered or not folders)
+
+    def _publish(self, spark: SparkSession, manifest: _Manifest) -> None:
+        path = self._manifest_path(manifest.sequence % len(_SLOTS))
+        filesystem.write_note(spark, path, json.dumps(asdict(manifest)))
+
+    def _manifest(self, spark: SparkSession) -> _Manifest:
+        """The newer of two copies. If it was cut off, the other still names intact slots."""
+        copies = [_Manifest()]
+        for slot in _SLOTS:
+            with suppress(json.JSONDecodeError):
+                fields = json.loads(filesystem.read_note(spark, self._manifest_path(slot)))
+                copies.append(_Manifest(**fields))
+        return max(copies, key=lambda copy: copy.sequence)
+
+    def _manifest_path(self, slot: int) -> str:
+        return f"{self.path}/manifest-{slot}.json"
+
+    def _folder(self, partition: str, slot: int) -> str:
+        parent = f"/{self.partition_by}={partition}" if self.partition_by else ""
+        return f"{self._rows}{parent}/slot={slot}"
+
+    @property
+    def _rows(self) -> str:
+        # Hidden, so that a reader who ignores the manifest fails instead of seeing both slots.
+        return f"{self.path}/_slots/rows"
+
+
+@dataclass(frozen=True)
+class LayeredDataset:
+    """One row per ``key``, kept as layers that are combined when they are read.
+
+    A load adds its own rows as a layer, and absorbs only the layers of about its size or less. So
+    a daily load costs what it brings, wherever its keys fall, and a row is rewritten only when its
+    layer doubles. ``combine`` reduces any rows to one per key, whatever their order and repeats.
+    """
+
+    path: str
+    schema: StructType
+    key: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of every key."""
+        rows, layers = self.versions(spark), self._layers.partitions(spark)
+        return self.combine(rows).to(self.schema) if len(layers) > 1 else rows
+
+    def versions(self, spark: SparkSession) -> DataFrame:
+        """The rows of all layers. Each is sorted by key, so a filter on it skips whole files."""
+        return self._layers.read(spark).drop("layer")
+
+    def add(self, changes: DataFrame) -> None:
+        """Merge rows into the dataset. Adding them again changes nothing that is read."""
+        spark, absorbed = changes.sparkSession, []
+        with cached(self.combine(changes)) as own:
+            size = own.count()
+            # A layer is named after the number of binary digits of its size.
+            for layer in sorted(map(int, self._layers.partitions(spark))):
+                if layer <= size.bit_length():
+                    size += self._layers.read(spark, [layer]).count()
+                    absorbed.append(layer)
+
+            def new_layer(stored: DataFrame) -> DataFrame:
+                rows = self.combine(stored.drop("layer").unionByName(own)) if absorbed else own
+                return rows.orderBy(self.key).withColumn("layer", F.lit(size.bit_length()))
+
+            self._layers.rewrite(spark, new_layer, [*absorbed, size.bit_length()], clustered=True)
+
+    @property
+    def _layers(self) -> MergedDataset:
+        return MergedDataset(self.path, schema_of(self.schema, layer=INT), "layer")

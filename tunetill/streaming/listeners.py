@@ -7,8 +7,8 @@ from tunetill.functions.text import is_filled
 from tunetill.functions.times import HOUR_MS, MINUTE_MS, floor_div, utc_date, week_start
 from tunetill.music.events import TRACK, is_play, listener_plays
 from tunetill.schemas import BIGINT, DATE, STRING, schema_of
+from tunetill.session import cached
 from tunetill.sources.merging import MergedDataset
-from tunetill.sources.scratch import checkpoint
 from tunetill.streaming.events import each_once, is_on_time, thinned, watermarked
 from tunetill.streaming.runtime import replay, run_streams
 
@@ -19,6 +19,8 @@ LISTENING_SESSION = schema_of(
 
 LOOKBACK_MS = HOUR_MS
 JOIN_SLOT_MS = 10 * MINUTE_MS
+# The plays of one account and slot are dealt over this many keys, and subscriptions go to all.
+JOIN_SALTS = 16
 SUBSCRIPTION_LINK = schema_of(
     user_id=STRING, subscribe_ts=BIGINT, play_ts=BIGINT, artist=STRING, song=STRING, week=DATE
 )
@@ -35,21 +37,19 @@ def keep_listening_sessions(log: DataFrame, output: str, every: str | None = Non
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         slot = floor_div(F.col("ts"), SESSION_GAP_MS).alias("slot")
-        pieces = checkpoint(
-            batch.groupBy(F.col("userid").alias("user_id"), slot)
-            .agg(F.min("ts"), F.max("ts"), F.count("*"))
-            .drop("slot")
-            .toDF("user_id", "start_ts", "end_ts", "n_plays")
-        )
-        (since,) = pieces.agg(week_start(utc_date(F.min("start_ts") - SESSION_GAP_MS))).first()
-        if since is not None:
-            later = [week for week in table.partitions(batch.sparkSession) if week > str(since)]
-            table.rewrite(
-                batch.sparkSession,
-                lambda stored: _joined_up(stored.drop("week").union(pieces)),
-                [str(since), *later],
-                number=batch_id,
-            )
+        slots = batch.groupBy("userid", slot).agg(F.min("ts"), F.max("ts"), F.count("*"))
+        with cached(slots.drop("slot").toDF(*LISTENING_SESSION.names[:-1])) as pieces:
+            week = week_start(utc_date(F.col("end_ts")))
+            earliest = week_start(utc_date(F.min("start_ts") - SESSION_GAP_MS))
+            since, weeks = pieces.agg(earliest, F.collect_set(week)).first()
+            if since is not None:
+                reached = [own for own in table.partitions(batch.sparkSession) if own >= str(since)]
+                table.rewrite(
+                    batch.sparkSession,
+                    lambda stored: _joined_up(stored.drop("week").union(pieces)),
+                    [*weeks, *reached],
+                    number=batch_id,
+                )
 
     played = listener_plays(log).where(is_on_time()).select("userid", "ts", *TRACK)
     writer = each_once(played).writeStream.foreachBatch(absorb)
@@ -60,8 +60,8 @@ def keep_listening_sessions(log: DataFrame, output: str, every: str | None = Non
 def keep_subscription_links(log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep ``<output>/subscription_links``: each subscription with the plays of the hour before.
 
-    The two streams are joined by user and ten-minute slot, which splits a busy account. An outer
-    join would withhold a subscription without plays until the watermark passes. So every
+    The two streams are joined by user, ten-minute slot and salt, which splits a busy account. An
+    outer join would withhold a subscription without plays until the watermark passes. So every
     subscription is stored at once with a null play, and that row goes when a play turns up.
     """
     table = MergedDataset(f"{output}/subscription_links", SUBSCRIPTION_LINK, "week")
@@ -74,9 +74,12 @@ def keep_subscription_links(log: DataFrame, output: str, every: str | None = Non
         .unionByName(subscribed, allowMissingColumns=True)
         .withColumn("week", week_start(utc_date(F.col("subscribe_ts"))))
     )
-    writer = changes.writeStream.foreachBatch(
-        lambda batch, _: table.merge(checkpoint(batch), _settled_links)
-    )
+
+    def absorb(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            table.merge(batch, _settled_links)
+
+    writer = changes.writeStream.foreachBatch(absorb)
     run_streams(log.sparkSession, output, every, subscription_links=writer)
     return table.read(log.sparkSession).drop("week")
 
@@ -117,14 +120,16 @@ def _plays_before(subscribed: DataFrame, played: DataFrame) -> DataFrame:
         watermarked(thinned(subscribed), F.timestamp_millis(subscribe_ts))
         .dropDuplicates()
         .withColumn("slot", F.explode(slots))
+        .withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
         .withColumnRenamed("event_time", "subscribed_at")
     )
     right = watermarked(thinned(played), F.timestamp_millis(play_ts))
-    right = right.withColumn("slot", floor_div(play_ts, JOIN_SLOT_MS))
+    salt = F.pmod(F.hash(play_ts, *TRACK), F.lit(JOIN_SALTS))
+    right = right.withColumns({"slot": floor_div(play_ts, JOIN_SLOT_MS), "salt": salt})
     # The same range in event time tells Spark when either side's state can go.
     until, lookback = F.col("subscribed_at"), F.expr(f"INTERVAL {LOOKBACK_MS} MILLISECONDS")
     return (
-        left.join(right, ["user_id", "slot"])
+        left.join(right, ["user_id", "slot", "salt"])
         .where(play_ts.between(earliest, subscribe_ts))
         .where(F.col("event_time").between(until - lookback, until))
         .select("user_id", subscribe_ts, play_ts, *TRACK)

@@ -14,7 +14,7 @@ from tunetill.retail.tables import read_retail
 from tunetill.schemas import BIGINT, DATE, ORDER, STRING, schema_of
 from tunetill.session import run_together
 from tunetill.sources.archive import delivery_periods, read_table
-from tunetill.sources.datasets import partition_values, read_dataset_or_empty, write_dataset
+from tunetill.sources.datasets import read_dataset_or_empty, within_ranges_of, write_dataset
 from tunetill.sources.lines import located_lines, source_folder, text_options
 from tunetill.sources.markers import announced_and_held_days, folder_day
 from tunetill.sources.merging import MergedDataset
@@ -70,8 +70,8 @@ def keep_sales_totals(
     """Keep ``<output>/sales_totals``: each salesman's orders and sales, by current versions.
 
     A correction may come at any time, so the current versions are stored in a table of their own.
-    Each batch takes back what the versions it replaces had added. Orders without a known salesman
-    share the row with a null id.
+    Each batch reads it only around its own ids, and takes back what the versions it replaces had
+    added. Orders without a known salesman share the row with a null id.
     """
     current = current_orders_dataset(f"{output}/current_orders")
     totals = MergedDataset(f"{output}/sales_totals", SALES_TOTAL)
@@ -79,10 +79,9 @@ def keep_sales_totals(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         changes = order_changes(batch)
-        current.recover(batch.sparkSession)
-        is_touched = F.col("bucket").isin(partition_values(changes, "bucket"))
-        stored = current.read(batch.sparkSession).where(is_touched)
-        before = stored.join(changes, "order_id", "left_semi")
+        nearby = current.versions(batch.sparkSession).where(within_ranges_of(changes, "order_id"))
+        changed_ids = changes.select("order_id").distinct()
+        before = latest_versions(nearby.join(changed_ids, "order_id", "left_semi"))
         after = latest_versions(before.unionByName(changes))
         differences = _contribution(after, 1).union(_contribution(before, -1))
         credited = differences.join(known, "salesman_id", "left").select(
@@ -90,7 +89,7 @@ def keep_sales_totals(
         )
         # The totals come first and only once, because they depend on the versions being replaced.
         totals.merge(credited, _open_totals, number=batch_id)
-        current.merge(changes, latest_versions)
+        current.add(changes)
 
     spark = orders.sparkSession
     run_streams(spark, output, every, sales_totals=orders.writeStream.foreachBatch(absorb))

@@ -13,11 +13,12 @@ from tunetill.sources.archive import delivery_periods
 from tunetill.sources.datasets import append_new_rows, read_dataset_or_empty
 from tunetill.sources.merging import MergedDataset
 from tunetill.sources.restore import restore_log_folder
-from tunetill.sources.scratch import checkpoint, new_folder
+from tunetill.sources.scratch import new_folder
 from tunetill.streaming.events import each_once, is_on_time, thinned, watermarked
 from tunetill.streaming.runtime import REMEMBER_ALL_FILES, replay, run_streams
 
 HOURLY_PLAYS = schema_of(hour_start=TIMESTAMP, level=STRING, n_plays=BIGINT, seconds=DOUBLE)
+COUNTED_COLUMNS = ("ts", "level", "length")
 ARTIST_CHART = schema_of(window_start=TIMESTAMP, rank=INT, artist=STRING, n_listeners=BIGINT)
 CHART_PLACES = 10
 CHART_HOURS = 24
@@ -36,12 +37,13 @@ def keep_songplays(
     """Add the stream's plays to the fact ``<output>/songplays_table``.
 
     A play may be resent or late without limit, which no watermark could bound. The stored fact is
-    therefore the state: a batch appends only the rows that its months do not hold yet.
+    therefore the state: a batch appends only the rows that its days do not hold yet.
     """
     spark, path = log.sparkSession, f"{output}/songplays_table"
 
     def append(batch: DataFrame, _: int) -> None:
-        append_new_rows(songplay_fact(checkpoint(batch), songs), path, SONGPLAY.names, BY_MONTH)
+        with cached(batch):
+            append_new_rows(songplay_fact(batch, songs), path, SONGPLAY.names, BY_MONTH, "ts")
 
     run_streams(spark, output, every, songplays=plays(log, "ts").writeStream.foreachBatch(append))
     return read_dataset_or_empty(spark, path, SONGPLAY)
@@ -54,8 +56,11 @@ def keep_hourly_plays(log: DataFrame, output: str, every: str | None = None) ->
     """
     table = MergedDataset(f"{output}/hourly_plays", HOURLY_PLAYS)
     hour_start = F.timestamp_millis(floor_div(F.col("ts"), HOUR_MS) * HOUR_MS).alias("hour_start")
+    # A digest stands for the other columns, so the state holds a few dozen bytes per play.
+    others = [name for name in schemas.LOG.names if name not in COUNTED_COLUMNS]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*others)), 256)).alias("digest")
     counts = (
-        each_once(plays(log).where(is_on_time()).select(*schemas.LOG.names))
+        each_once(plays(log).where(is_on_time()).select(*COUNTED_COLUMNS, digest))
         .groupBy(F.window("event_time", "1 hour"), hour_start, "level")
         .agg(F.count("*").alias("n_plays"), F.sum(F.zeroifnull("length")).alias("seconds"))
     )

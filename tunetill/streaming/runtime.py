@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tunetill.schemas import ARCHIVE_TABLES
 from tunetill.session import settings, shuffle_partitions
+from tunetill.sources import filesystem
 from tunetill.sources.archive import delivery_periods, read_table
 from tunetill.sources.scratch import new_folder
 
@@ -37,7 +38,10 @@ REMEMBER_ALL_FILES = {"maxFileAge": "36500d"}
 
 
 class DeliveryOutOfOrder(RuntimeError):
-    """Rows arrived behind the watermark and are missing from the table: rebuild it."""
+    """Rows arrived behind the watermark and are missing from the table.
+
+    Every later run on the same output fails too. Rebuild the table in a new folder.
+    """
 
 
 def read_deliveries(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -55,6 +59,9 @@ def run_streams(
     It is the setting ``spark.tunetill.streaming.statePartitions``; by default the session's
     shuffle partitions, and on a single machine no more than its cores.
     """
+    failure_note = f"{output}/checkpoints/dropped_rows"
+    if complaint := filesystem.read_note(spark, failure_note):
+        raise DeliveryOutOfOrder(complaint)
     partitions = shuffle_partitions(spark)
     if spark.sparkContext.master.startswith("local"):
         partitions = min(partitions, spark.sparkContext.defaultParallelism)
@@ -68,13 +75,15 @@ def run_streams(
                 location = f"{output}/checkpoints/{name}"
                 running.append(writer.trigger(**trigger).start(checkpointLocation=location))
         finished = False
-        while not finished:
+        while not (finished or _dropped_rows(running)):
             finished = all([query.awaitTermination(_POLL_SECONDS) for query in running])
-            for query in running:
-                _require_nothing_dropped(query)
     finally:
         for query in running:
             query.stop()
+        if complaint := _dropped_rows(running):
+            filesystem.write_note(spark, failure_note, complaint)
+    if complaint:
+        raise DeliveryOutOfOrder(complaint)
 
 
 def replay(
@@ -89,9 +98,8 @@ def replay(
     return result
 
 
-def _require_nothing_dropped(query: StreamingQuery) -> None:
-    for progress in query.recentProgress:
+def _dropped_rows(queries: list[StreamingQuery]) -> str | None:
+    for progress in (progress for query in queries for progress in query.recentProgress):
         if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise DeliveryOutOfOrder(
-                f"Batch {progress.batchId} holds a delivery older than those processed before it"
-            )
+            return f"Batch {progress.batchId} holds a delivery older than those processed before it"
+    return None
