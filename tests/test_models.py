@@ -15,6 +15,7 @@ from tunetill.functions.times import DAY_MS, HOUR_MS
 from tunetill.learning import churn, embeddings, forecast, grades, recommendations, segments
 from tunetill.music import affinity, sessions, sketches
 from tunetill.music.events import read_log
+from tunetill.registry import sql_spec
 from tunetill.retail import salesmen
 from tunetill.retail.tables import RetailTables, read_retail
 
@@ -290,6 +291,14 @@ def test_scenes_of_the_archive_are_modular(spark, large_archive):
     assert modularity >= 0.3
 
 
+@pytest.mark.parametrize("size", ["odd_archive", "medium_archive", "large_archive"])
+def test_similar_listeners_are_true_and_nearly_all_found(spark, request, size):
+    archive = request.getfixturevalue(size)
+    every_pair = bag(sql_rows(archive, sql_spec(affinity.like_minded_listeners)))
+    found = bag(affinity.similar_listeners(spark, archive))
+    assert found <= every_pair and len(found) >= 0.95 * len(every_pair)
+
+
 @pytest.mark.parametrize("size", ["odd_archive", "large_archive"])
 def test_song_rank_is_within_a_percent_of_the_fixed_point(spark, request, size):
     archive = request.getfixturevalue(size)

@@ -13,7 +13,7 @@ from tests.support import bag, frame, physical_plan
 from tunetill.functions.times import HOUR_MS
 from tunetill.operators import baskets, graphs, ranking, skew
 from tunetill.operators.sequences import with_neighbours
-from tunetill.operators.similarity import similar_sets
+from tunetill.operators.similarity import likely_similar_sets, similar_sets
 from tunetill.session import settings
 
 
@@ -55,6 +55,17 @@ def test_salted_join_spreads_a_hot_key_even_if_its_rows_are_copies(spark):
     assert largest_share(skew.salted_join(facts, dimension, ["id"])) < 0.25
 
 
+def test_the_number_of_salted_keys_follows_the_number_of_partitions(spark):
+    counts = spark.range(1500, numPartitions=1).withColumn("n", F.lit(100))
+    many = {
+        "spark.sql.shuffle.partitions": "2000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    with settings(spark, many):
+        fanout = skew.hot_key_fanout(counts, ["id"], counted_in="n")
+    assert counts.where(fanout > 1).count() == 1500
+
+
 def test_even_keys_are_not_salted_and_right_joins_are_refused(spark):
     rows = spark.range(1000)
     assert skew.hot_key_fanout(rows, ["id"]) is None
@@ -155,8 +166,10 @@ def test_similar_sets_equal_brute_force(spark, threshold):
         if min(len(one), len(other)) >= 3 and len(one & other) / len(one | other) >= threshold
     ]
     rows = [(owner, element) for owner, elements in enumerate(sets) for element in elements]
-    found = similar_sets(frame(spark, rows, "owner int, element int"), threshold, min_size=3)
-    assert bag(found) == bag(expected)
+    memberships = frame(spark, rows, "owner int, element int")
+    assert bag(similar_sets(memberships, threshold, min_size=3)) == bag(expected)
+    likely = bag(likely_similar_sets(memberships, threshold, min_size=3))
+    assert likely <= bag(expected) and len(likely) >= 0.95 * len(expected)
 
 
 def test_page_rank_with_a_hub_a_trap_and_dead_ends(spark):

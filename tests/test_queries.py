@@ -12,6 +12,8 @@ from tunetill.registry import archive_queries, sql_spec
 from tunetill.sources.archive import read_table
 
 QUERIES = archive_queries()
+COSTLY_STEPS = "Cartesian|NestedLoopJoin|BatchEvalPython"
+CHECK_EVERY_STAGE = "spark.tunetill.test.checkEveryStage"
 # The queries whose plans change when a key is hot.
 ADAPTING_TO_SKEW = [
     "artist_colistening",
@@ -42,6 +44,7 @@ WITHOUT_SQL = {
     "customer_grade_model",
     "listener_churn_model",
     "listener_segments",
+    "similar_listeners",
     "song_embeddings",
     "song_rank",
     "song_recommendations",
@@ -52,27 +55,45 @@ WITHOUT_SQL = {
 def results(spark, request):
     """The result of each selected case. Small queries mostly wait, so several run at once."""
 
-    def run(name, archive):
-        result = QUERIES[name](spark.newSession(), archive)
+    def run(name, kind, archive):
+        session = spark.newSession()
+        if kind == "skewed_archive":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set(CHECK_EVERY_STAGE, kind == "odd_archive")
+        result = QUERIES[name](session, archive)
         return result, result.toArrow()
 
+    def checked(step):
+        def check_then_run(rows, *args):
+            if rows.sparkSession.conf.get(CHECK_EVERY_STAGE, "false") == "true":
+                assert not re.search(COSTLY_STEPS, physical_plan(rows))
+            return step(rows, *args)
+
+        return check_then_run
+
+    # A result's own plan shows nothing of what was written or checkpointed on the way to it.
+    patch, frames = pytest.MonkeyPatch(), type(spark.range(0))
+    patch.setattr(frames, "checkpoint", checked(frames.checkpoint))
+    patch.setattr(frames, "write", property(checked(frames.write.fget)))
+
     cases = [
         item.callspec.params for item in request.session.items if "results" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["archive"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["archive"])
+            run, case["name"], case["archive"], request.getfixturevalue(case["archive"])
         )
         for case in cases
     }
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 @pytest.mark.parametrize("name, archive", CASES)
 def test_query_matches_its_sql(results, request, name, archive):
     result, rows = results[name, archive].result()
-    assert not re.search("Cartesian|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert not re.search(COSTLY_STEPS, physical_plan(result))
     if name in WITHOUT_SQL:
         assert (rows.num_rows == 0) == (archive == "empty_archive")
     else:

@@ -15,7 +15,7 @@ from tunetill.music.events import (
 from tunetill.operators.baskets import frequent_pairs, frequent_triples, prepare_baskets, with_items
 from tunetill.operators.graphs import label_propagation
 from tunetill.operators.ranking import top_per_group
-from tunetill.operators.similarity import similar_sets
+from tunetill.operators.similarity import likely_similar_sets, similar_sets
 from tunetill.operators.skew import salted_join
 from tunetill.sources.scratch import checkpoint
 
@@ -80,11 +80,15 @@ def song_sets(log: DataFrame, songs: DataFrame, min_sessions: int = 10) -> DataF
 
 
 def like_minded_listeners(
-    log: DataFrame, min_jaccard: float = 0.4, min_artists: int = 5
+    log: DataFrame, min_jaccard: float = 0.4, min_artists: int = 5, *, exhaustive: bool = False
 ) -> DataFrame:
-    """Every pair of listeners whose sets of artists overlap by ``min_jaccard`` or more."""
+    """Pairs of listeners whose sets of artists overlap by ``min_jaccard`` or more.
+
+    About 99 in 100 are found. ``exhaustive`` finds all, at a cost quadratic in a star's audience.
+    """
+    join = similar_sets if exhaustive else likely_similar_sets
     tastes = listener_plays(log, "artist").select("userid", "artist").distinct()
-    pairs = similar_sets(tastes.toDF("owner", "element"), min_jaccard, min_artists)
+    pairs = join(tastes.toDF("owner", "element"), min_jaccard, min_artists)
     return pairs.withColumnsRenamed({"owner_a": "user_a", "owner_b": "user_b"})
 
 

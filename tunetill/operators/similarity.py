@@ -1,11 +1,15 @@
-"""An exact Jaccard self-join of sets.
+"""Jaccard self-joins of sets. Every reported pair is verified, so its figures are exact.
 
-Candidates come from prefix and position filtering (Xiao, Wang, Lin and Yu, 2008): with elements
-ordered from rare to common, two similar sets must meet early in both. An element that nearly
-everyone has comes last and joins nobody. A bit signature (Sandes, Teodoro and Melo, 2020) then
-rejects most meetings inside the join, so little more than the true pairs is shuffled.
+:func:`similar_sets` finds all pairs, by prefix and position filtering (Xiao, Wang, Lin and Yu,
+2008): with elements ordered from rare to common, two similar sets must meet early in both. At a low
+threshold that is most of each set. :func:`likely_similar_sets` lets sets meet only if several
+MinHash values agree, and misses a few pairs for it. In both, a bit signature (Sandes, Teodoro and
+Melo, 2020) rejects most meetings inside the join, so little more than the true pairs is shuffled.
 """
 
+import math
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from tunetill.session import shuffle_partitions
 from tunetill.sources.scratch import checkpoint
 
 _SIGNATURE_WORDS = 4
+_MIN_HASHES = 90
+_BAND_WIDTH = 4
 # The filters use a slightly lower threshold, so that floating point cannot lose a pair.
 _SLACK = 1 - 1e-9
 
@@ -26,8 +32,39 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     ``min_size`` elements take no part, and ``owner_a < owner_b``.
     """
     ordered = _order_by_rarity(checkpoint(memberships), min_size)
-    candidates = _candidates(ordered, threshold * _SLACK)
-    elements = ordered.select("owner", "element")
+    return _verified(_candidates(ordered, threshold * _SLACK), ordered, threshold)
+
+
+def likely_similar_sets(
+    memberships: DataFrame, threshold: float, min_size: int = 1, expected_meetings: float = 8.0
+) -> DataFrame:
+    """:func:`similar_sets`, without the few pairs that agree in no band of MinHash values.
+
+    There are so many bands that a pair right at the threshold agrees in ``expected_meetings`` of
+    them. At the default about 1 in 100 such pairs is missed, and hardly any closer one.
+    """
+    memberships = checkpoint(memberships)
+    element = F.xxhash64("element")
+    minima = F.array(*[F.min(F.xxhash64(element, F.lit(seed))) for seed in range(_MIN_HASHES)])
+    sets = memberships.groupBy("owner").agg(
+        F.count("*").alias("size"), _signature(element).alias("signature"), minima.alias("minima")
+    )
+    # Bands draw from one pool of values, so each set is summarised in a single aggregation.
+    generator, count = random.Random(0), math.ceil(expected_meetings / threshold**_BAND_WIDTH)
+    bands = [tuple(generator.sample(range(_MIN_HASHES), _BAND_WIDTH)) for _ in range(count)]
+    band = F.explode(F.expr(f"array({', '.join(f'array{own}' for own in bands)})"))
+    bucket = F.xxhash64(*[F.col("minima")[F.col("band")[i]] for i in range(_BAND_WIDTH)])
+    banded = checkpoint(sets.where(F.col("size") >= min_size)).withColumn("band", band)
+    one = banded.select(bucket.alias("bucket"), "owner", "size", "signature")
+    other = one.toDF("bucket", "other", "other_size", "other_signature")
+    fanout = hot_key_fanout(one, ["bucket"])
+    # The optimizer overlooks that every set has become hundreds of rows, and might broadcast them.
+    meetings = join_with_fanout(other, one.hint("merge"), ["bucket"], fanout)
+    return _verified(_plausible_pairs(meetings, threshold * _SLACK), memberships, threshold)
+
+
+def _verified(candidates: DataFrame, memberships: DataFrame, threshold: float) -> DataFrame:
+    elements = memberships.select("owner", "element")
     n_shared = F.col("n_shared")
     return (
         salted_join(elements, candidates, ["owner"])
@@ -68,15 +105,22 @@ def _candidates(ordered: DataFrame, threshold: float) -> DataFrame:
     larger = ordered.where(F.col("left") >= threshold * F.col("size")).toDF(
         "element", "other", "other_size", "other_left", "other_signature"
     )
+    spread = larger.repartition(shuffle_partitions(ordered.sparkSession), "other", "element")
+    meetings = join_with_fanout(spread, smaller, ["element"], hot_key_fanout(larger, ["element"]))
+    early = F.least("left", "other_left") >= overlap_share * (F.col("size") + F.col("other_size"))
+    return _plausible_pairs(meetings.where(early), threshold)
+
+
+def _plausible_pairs(meetings: DataFrame, threshold: float) -> DataFrame:
+    """The distinct (owner, other, sizes) whose sizes and signatures allow the threshold."""
+    overlap_share = threshold / (1 + threshold)
     sizes = F.col("size") + F.col("other_size")
     differing_bits = sum(
         F.bit_count(F.col("signature")[word].bitwiseXOR(F.col("other_signature")[word]))
         for word in range(_SIGNATURE_WORDS)
     )
-    spread = larger.repartition(shuffle_partitions(ordered.sparkSession), "other", "element")
     return (
-        join_with_fanout(spread, smaller, ["element"], hot_key_fanout(larger, ["element"]))
-        .where(F.least("left", "other_left") >= overlap_share * sizes)
+        meetings.where(F.col("size") >= threshold * F.col("other_size"))
         .where(sizes - differing_bits >= 2 * overlap_share * sizes)
         .where(F.struct("size", "owner") < F.struct("other_size", "other"))
         .select("owner", "other", sizes.alias("sizes"))

@@ -17,7 +17,6 @@ from tunetill.session import shuffle_partitions
 # The sample only chooses how to partition; every row takes part in the join.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 100
-MAX_HOT_KEYS = 1000
 
 
 def hot_key_fanout(
@@ -37,8 +36,10 @@ def hot_key_fanout(
     # The rollup adds the grand total, under a null hash.
     totals = sampled.toDF("key_hash", "n").rollup("key_hash").agg(F.sum("n").alias("total"))
     frequent = totals.where(F.col("total") >= MIN_SAMPLED_ROWS)
-    counts = dict(frequent.orderBy(F.desc("total")).take(MAX_HOT_KEYS + 1))
-    fair_share = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    # Fewer keys than there are partitions can each have more than a partition's share.
+    partitions = shuffle_partitions(rows.sparkSession)
+    counts = dict(frequent.orderBy(F.desc("total")).take(partitions + 1))
+    fair_share = counts.pop(None, 0) / partitions
 
     hashes_by_parts = defaultdict(list)
     for value, count in counts.items():
@@ -56,9 +57,17 @@ def salted_join(
     """``facts.join(dimension, keys, how)``, with the hot keys of ``facts`` split between tasks.
 
     Finding them runs one pass over the keys of ``facts``, so give it a scan or a checkpoint. The
-    salt is a hash of the whole row, so first drop the columns that are not needed.
+    pass is saved if Spark is going to broadcast the dimension anyway. The salt is a hash of the
+    whole row, so first drop the columns that are not needed.
     """
-    return join_with_fanout(facts, dimension, keys, hot_key_fanout(facts, keys), how)
+    fanout = None if will_be_broadcast(dimension) else hot_key_fanout(facts, keys)
+    return join_with_fanout(facts, dimension, keys, fanout, how)
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the rows' size is within its broadcast threshold."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def join_with_fanout(

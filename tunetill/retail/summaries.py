@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tunetill.functions.money import exact_sum, subtotals_in_cents, to_cents
 from tunetill.functions.times import month_start
 from tunetill.operators.ranking import running_sum, with_position, with_running
-from tunetill.operators.skew import hot_key_fanout, join_with_fanout, salted_join
+from tunetill.operators.skew import hot_key_fanout, join_with_fanout, salted_join, will_be_broadcast
 from tunetill.retail.tables import RetailTables, multiplicities, read_retail
 from tunetill.sources.scratch import checkpoint
 from tunetill.sources.zones import ensure_zone, replace_table, scratch_zone
@@ -203,7 +203,8 @@ def _with_sellers(sales: DataFrame, tables: RetailTables, per: Sequence[str] = (
     """Sales are already summed by salesman id, so only the salesmen can have a hot one."""
     key = [*per, "salesman_id"]
     sellers = multiplicities(tables.salesmen, [*key, *SELLER])
-    return join_with_fanout(sellers, sales, key, hot_key_fanout(tables.salesmen, key))
+    fanout = None if will_be_broadcast(sellers) else hot_key_fanout(tables.salesmen, key)
+    return join_with_fanout(sellers, sales, key, fanout)
 
 
 def _buyers(orders: DataFrame) -> DataFrame:
