@@ -17,6 +17,7 @@ RUNS = {
     "music-landing": ("--landing {raw} --output {out}", "quarantine"),
     "music-daily": ("--archive {archive} --output {out} --day 2024-12-01", "current_users"),
     "rebuild-month": ("--archive {archive} --output {out} --month 2024-12", "songplays_table"),
+    "erase-listeners": ("--path {out}/ids.txt --output {out}", "songplays_table/_erasure"),
     "compact-log": ("--archive {archive} --output {out}", "log_by_month"),
     "retail-refresh": ("--landing {clean} --day 2025-02-01 " + ZONES, "retail_summary"),
     "retail-append": (
@@ -58,6 +59,10 @@ def test_command_writes_its_output(inputs, tmp_path, command):
     name = command.__name__.replace("_", "-")
     arguments, dataset = RUNS[name]
     values = inputs | dict(out=tmp_path, name=command.__name__)
+    if command is cli.erase_listeners:
+        (tmp_path / "ids.txt").write_text("7\n")
+        source = f"{inputs['raw']}/source"
+        cli.main(["music-star-schema", "--stage=log", f"--source={source}", f"--output={tmp_path}"])
     cli.main([name, *[word.format(**values) for word in arguments.split()]])
     assert data_files(tmp_path / dataset)
 

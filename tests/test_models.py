@@ -7,17 +7,20 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAY, bag, frame, ms, play, run_sql, song
 from tunetill.functions.times import DAY_MS, HOUR_MS
+from tunetill.landing.profiles import feed_column_profile
 from tunetill.learning import churn, embeddings, forecast, grades, recommendations, segments
 from tunetill.music import affinity, sessions, sketches
 from tunetill.music.events import read_log
 from tunetill.registry import sql_spec
 from tunetill.retail import salesmen
 from tunetill.retail.tables import RetailTables, read_retail
+from tunetill.schemas import ARCHIVE_TABLES, STRING
 
 LISTENS = """
     SELECT DISTINCT userid, song_id, artist, ts FROM log_data
@@ -335,6 +338,29 @@ def test_listener_sketches_are_exact_for_small_audiences(spark, request, size):
     assert bag(sketches.approx_artist_listeners(spark, archive)) == bag(sql_rows(archive, exact))
 
 
+@pytest.mark.parametrize("size", ["empty_archive", "odd_archive", "large_archive"])
+def test_column_profiles_are_exact_but_for_nearly_right_distinct_counts(spark, request, size):
+    archive = request.getfixturevalue(size)
+    found = {row[:2]: row[2:] for row in feed_column_profile(spark, archive).collect()}
+    for table in {name for name, _ in found}:
+        columns = pq.read_table(f"{archive}/{table}.parquet")
+        for field in ARCHIVE_TABLES[table]:
+            values = columns[field.name].to_pylist()
+            present = [value for value in values if value is not None]
+            numbers = [value for value in present if isinstance(value, int | float)]
+            days = [value for value in present if isinstance(value, date)]
+            lengths = [len(value) for value in present if isinstance(value, str)]
+            assert found[table, field.name] == (
+                len(values),
+                len(values) - len(present),
+                pytest.approx(len(set(present)), rel=0.05, abs=2),
+                *[end(own, default=None) for own in (numbers, days) for end in (min, max)],
+                lengths.count(0) if field.dataType == STRING else None,
+                max(lengths, default=None),
+            )
+    assert len(found) == 48
+
+
 def test_listener_sketches_stay_small_and_ignore_repeats(spark):
     log = spark.range(300_000).selectExpr(
         "'NextSong' AS page", "'Kit' AS artist", "string(id % 100000) AS userid", "id * 500 AS ts"

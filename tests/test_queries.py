@@ -42,6 +42,7 @@ WITHOUT_SQL = {
     "artist_communities",
     "city_sales_forecast",
     "customer_grade_model",
+    "feed_column_profile",
     "listener_churn_model",
     "listener_segments",
     "similar_listeners",
@@ -95,7 +96,7 @@ def test_query_matches_its_sql(results, request, name, archive):
     result, rows = results[name, archive].result()
     assert not re.search(COSTLY_STEPS, physical_plan(result))
     if name in WITHOUT_SQL:
-        assert (rows.num_rows == 0) == (archive == "empty_archive")
+        assert (rows.num_rows == 0) == (archive == "empty_archive" and "profile" not in name)
     else:
         assert rows.num_rows > 0 or archive != "odd_archive"
         assert_same_table(rows, run_sql(request.getfixturevalue(archive), sql_spec(QUERIES[name])))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tunetill.landing.autodetect import load_csv
 from tunetill.landing.promotion import promote_lines
+from tunetill.music import erasure
 from tunetill.music import loads as music_loads
 from tunetill.music.events import read_log, read_songs
 from tunetill.music.star import FIRST_SHARD
@@ -103,6 +104,11 @@ def rebuild_month(spark, archive, output, month):
     music_loads.rebuild_month(log, songs, f"{output}/songplays_table", month.year, month.month)
 
 
+def erase_listeners(spark, path, output):
+    """Erase the user ids in a text file, one per line, from a stored star schema."""
+    erasure.erase_listeners(spark.read.text(path).toDF("user_id"), output)
+
+
 def compact_log(spark, archive, output):
     """Rewrite the log by month, without resent rows."""
     music_loads.compact_log(read_log(spark, archive), f"{output}/log_by_month")
@@ -200,9 +206,12 @@ COMMANDS: Sequence[Callable] = (
     music_landing,
     music_daily,
     rebuild_month,
+    erase_listeners,
     compact_log,
     retail_refresh,
     retail_append,
+    store_csv,
+    append_csv,
     retail_backfill,
     merge_orders,
     merge_customers,

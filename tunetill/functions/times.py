@@ -52,6 +52,12 @@ def year_and_month(ts: Column) -> dict[str, Column]:
     return {"year": F.year(day), "month": F.month(day)}
 
 
+def clock_year_and_month(ts: Column) -> dict[str, Column]:
+    """:func:`year_and_month` as :func:`clock_fields` has them; they differ only before 1970."""
+    fields = clock_fields(ts)
+    return {name: fields[name] for name in ("year", "month")}
+
+
 def clock_fields(ts: Column) -> dict[str, Column]:
     """``start_time`` and its calendar fields, for an instant cut toward zero to whole seconds.
 

@@ -1,16 +1,21 @@
-"""What the landing area holds, before anything is loaded."""
+"""What the landing area and the feeds hold, before anything is modelled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, StructField
 
 from tunetill.functions.csv_text import csv_fields
 from tunetill.functions.detection import first_type_name, fitting_types
 from tunetill.functions.json_text import json_members, token_type, token_value
 from tunetill.landing.validation import feed_name, is_csv_data, is_delivered
-from tunetill.schemas import RETAIL_FEEDS, STRING
+from tunetill.schemas import DATE, DOUBLE, REGIONAL_FEEDS, RETAIL_FEEDS, STRING
 from tunetill.sources.archive import read_table
 from tunetill.sources.markers import marker_day
 
+SKETCH_BITS = 14
+
 
 def readiness(lines: DataFrame, markers: DataFrame) -> DataFrame:
     """Per day, whether the retail delivery is announced and every folder has all five feeds."""
@@ -102,6 +107,52 @@ def json_field_history(lines: DataFrame) -> DataFrame:
     )
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """One row per column, from a single pass: nulls, distinct values, extremes and text lengths.
+
+    ``n_distinct`` is estimated to about 1%; all else is exact. Numbers count only if finite, and
+    figures that do not apply to a column's type are null.
+    """
+
+    def profile(field: StructField) -> Column:
+        value = rows[field.name]
+
+        def if_it_is(kind: type[DataType], result: DataType) -> Column:
+            return (value if isinstance(field.dataType, kind) else F.lit(None)).cast(result)
+
+        number, day = if_it_is(NumericType, DOUBLE), if_it_is(DateType, DATE)
+        finite = F.when(F.abs(number) < float("inf"), number)
+        length = F.length(if_it_is(StringType, STRING))
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        figures = {
+            "column_name": F.lit(field.name),
+            "n_rows": F.count("*"),
+            "n_null": F.count_if(value.isNull()),
+            "n_distinct": F.hll_sketch_estimate(sketch),
+            "min_number": F.min(finite),
+            "max_number": F.max(finite),
+            "min_date": F.min(day),
+            "max_date": F.max(day),
+            "n_empty": F.when(F.lit(field.dataType == STRING), F.count_if(length == 0)),
+            "max_length": F.max(length),
+        }
+        return F.struct(*[figure.alias(name) for name, figure in figures.items()])
+
+    profiles = rows.agg(F.array(*map(profile, rows.schema)).alias("profiles"))
+    return profiles.select(F.inline("profiles"))
+
+
+def feed_column_profile(spark: SparkSession, archive: str) -> DataFrame:
+    """A profile of every column of the seven archived feeds, for choosing types and keys."""
+
+    def profiled(name: str) -> DataFrame:
+        profile = column_profile(read_table(spark, archive, name))
+        return profile.select(F.lit(name).alias("table_name"), "*")
+
+    feeds = ("log_data", "song_data", *REGIONAL_FEEDS, "retail_orders")
+    return reduce(DataFrame.union, map(profiled, feeds))
+
+
 def delivery_readiness(spark: SparkSession, archive: str) -> DataFrame:
     """Which archived retail deliveries were announced and complete."""
     markers = read_table(spark, archive, "arrival_markers")

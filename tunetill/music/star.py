@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetill.functions.times import clock_fields, year_and_month
+from tunetill.functions.times import clock_fields, clock_year_and_month, year_and_month
 from tunetill.music.events import matched_plays, plays, read_log, read_songs
 from tunetill.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 from tunetill.session import shuffle_partitions
@@ -161,9 +161,17 @@ def store_time(log: DataFrame, output: str) -> None:
     write_dataset(time_dimension(log), f"{output}/time_table", BY_MONTH)
 
 
-def store_songplays(log: DataFrame, songs: DataFrame, output: str) -> None:
-    """Overwrite ``<output>/songplays_table``, partitioned by year and month."""
-    write_dataset(songplay_fact(log, songs), f"{output}/songplays_table", BY_MONTH)
+def store_songplays(
+    log: DataFrame, songs: DataFrame, output: str, *, like_time_table: bool = False
+) -> None:
+    """Overwrite ``<output>/songplays_table``, partitioned by year and month.
+
+    These are those of ``ts`` itself, or with ``like_time_table`` of its whole seconds.
+    """
+    fact = songplay_fact(log, songs)
+    if like_time_table:
+        fact = fact.withColumns(clock_year_and_month(F.col("ts")))
+    write_dataset(fact, f"{output}/songplays_table", BY_MONTH)
 
 
 def songs_table(spark: SparkSession, archive: str) -> DataFrame:
@@ -197,5 +205,6 @@ def time_table(spark: SparkSession, archive: str) -> DataFrame:
 def songplays_table(spark: SparkSession, archive: str) -> DataFrame:
     """Build and store the fact from the archive, against the whole song catalogue."""
     output = new_folder(spark, "star")
-    store_songplays(read_log(spark, archive), read_songs(spark, archive), output)
+    log, songs = read_log(spark, archive), read_songs(spark, archive)
+    store_songplays(log, songs, output, like_time_table=True)
     return read_star_table(spark, output, "songplays_table")
