@@ -3,9 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
 from datetime import date, datetime, timezone
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -100,9 +98,9 @@ def stop(*args, **kwargs):
 
 def physical_plan(rows: DataFrame) -> str:
     """The text of ``explain("formatted")``."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    # Not through standard output, which all threads share.
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def run_sql(archive: str, sql: str) -> pa.Table:

@@ -6,6 +6,7 @@ WITH held AS (
 ), pairs AS (
     SELECT basket, a.song_id AS song_1, b.song_id AS song_2
     FROM held a JOIN held b USING (basket) WHERE a.song_id < b.song_id
+    QUALIFY count(*) OVER (PARTITION BY song_1, song_2) >= 10
 ), combinations AS (
     SELECT song_1, song_2, song_id AS song_3 FROM pairs JOIN held USING (basket)
     WHERE song_2 < song_id
