@@ -16,7 +16,7 @@ from tunetill.session import shuffle_partitions
 
 # The sample only chooses how to partition; every row takes part in the join.
 SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 100
+MIN_SAMPLED_ROWS = 10
 
 
 def hot_key_fanout(
