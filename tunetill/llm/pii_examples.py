@@ -16,7 +16,15 @@ _ALPHABETS = {
     "?": "abcdefghijklmnopqrstuvwxyz",
     "*": "0123456789abcdef",
 }
-_PLAIN = ("{}", "and then {} was all", "It is {}.", "see {}, or not", "one\n{}\ntwo", "a | {} | b")
+_PLAIN = (
+    "{}",
+    "and then {} was all",
+    "It is {}.",
+    "see {}, or not",
+    "one\n{}\ntwo",
+    "a | {} | b",
+    "next to {} 120 345 678 901",
+)
 _HARMLESS = (
     "Order {} has shipped",
     "invoice no. {}",
