@@ -1,28 +1,26 @@
 import itertools
-import os
 import random
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents, with_clashing_columns
+from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import bag, frame
-from tunetill.llm.packing import optimal_boundaries, pack_into_buckets
-from tunetill.llm.tokens import DEFAULT_VOCABULARY, load_encoding, token_count
+from tunetill.llm.packing import Batching, optimal_boundaries, pack_into_buckets, padded_batches
+from tunetill.llm.tokens import load_encoding, read_ranks, token_count, token_ids
 
 
 def padded_tokens(histogram, limits):
     return sum(n * min(own for own in limits if own >= length) for length, n in histogram.items())
 
 
-def pack(spark, rows, partitions=3, **options):
+def pack(spark, rows, partitions=3, seed=0):
     docs = with_clashing_columns(frame(spark, rows, "doc_id long, n long")).repartition(partitions)
-    limits = dict(max_length=100, token_budget=400, buckets=4)
-    return pack_into_buckets(docs, F.col("n"), **limits, **options)
+    batching = Batching(max_length=100, token_budget=400, buckets=4, seed=seed)
+    return pack_into_buckets(docs, F.col("n"), batching)
 
 
 @given(
@@ -70,13 +68,28 @@ def test_odd_rows_are_all_listed(spark):
     )
 
 
-def test_a_budget_below_the_longest_sequence_is_refused(spark):
+def test_a_budget_below_the_longest_sequence_is_refused():
     with pytest.raises(ValueError):
-        pack_into_buckets(documents(spark, []), F.length("text"), max_length=10, token_budget=9)
+        Batching(max_length=10, token_budget=9)
+
+
+def test_padded_batches_follow_the_plan_and_decode_to_the_texts(spark):
+    generator, encoding = random.Random(24), load_encoding(read_ranks())
+    texts = {key: prose(generator, generator.randint(1, 60)) + " é🙂" for key in range(50)}
+    docs, batching = documents(spark, [*texts.items(), (50, None)]), Batching(40, 160, 3)
+    plan = sorted(pack_into_buckets(docs, token_count("text"), batching).dropna().collect())
+    batches = sorted(padded_batches(docs, token_ids("text"), -1, batching).collect())
+    assert sum(len(batch.input_ids) for batch in batches) == len(plan)
+    recovered = defaultdict(list)
+    for row in plan:
+        doc_id, length, ids = (column[row.slot] for column in batches[row.batch_id][1:])
+        assert ids[length:] == [-1] * (row.padded_length - row.n_tokens)
+        recovered[doc_id] += ids[:length]
+    assert {key: encoding.decode(ids) for key, ids in recovered.items()} == texts
 
 
 def test_counting_word_by_word_equals_tokenizing_whole_texts(spark):
-    encoding = load_encoding(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_bytes())
+    encoding = load_encoding(read_ranks())
     generator = random.Random(18)
     pieces = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "the", "it's", "'", "é🙂", "42"]
     pieces.append("<|endoftext|>")

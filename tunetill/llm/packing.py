@@ -3,6 +3,7 @@
 import itertools
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,13 +13,22 @@ from tunetill.operators.ranking import with_position
 from tunetill.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class Batching:
+    """The longest sequence, the most padded tokens of a batch, and the most length buckets."""
+
+    max_length: int = 4096
+    token_budget: int = 65_536
+    buckets: int = 16
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if not (1 <= self.max_length <= self.token_budget and self.buckets >= 1):
+            raise ValueError("There must be a bucket, and the longest sequence must fit the budget")
+
+
 def pack_into_buckets(
-    docs: DataFrame,
-    length: Column,
-    max_length: int = 4096,
-    token_budget: int = 65_536,
-    buckets: int = 16,
-    seed: int = 0,
+    docs: DataFrame, length: Column, batching: Batching = Batching()
 ) -> DataFrame:
     """Give every sequence of ``docs`` a place in a batch. ``length`` counts a row's tokens.
 
@@ -32,39 +42,32 @@ def pack_into_buckets(
     and length are all packed, and numbered in ``copy``; a null id is an id like any other. Other
     columns are ignored.
     """
-    if not (1 <= max_length <= token_budget and buckets >= 1):
-        raise ValueError("There must be a bucket, and the longest sequence must fit the budget")
-    sequences = materialize(_sequences(docs, length, max_length), "sequences")
-    filled = sequences.where("n_tokens > 0")
-    # The histogram has at most max_length rows, whatever the size of the corpus.
-    histogram = dict(filled.groupBy("n_tokens").count().collect())
-    limits = optimal_boundaries(histogram, buckets)
-
-    sizes = [
-        sum(count for own, count in histogram.items() if low < own <= high)
-        for low, high in zip([0, *limits], limits)
-    ]
-    capacities = [token_budget // limit for limit in limits]
-    batches = [math.ceil(size / capacity) for size, capacity in zip(sizes, capacities)]
+    measured = docs.select("doc_id", F.greatest(length.cast("long"), F.lit(0)).alias("total"))
+    return _placed(_sequences(measured, batching.max_length), batching)
 
-    def of_bucket(values: list[int]) -> Column:
-        return F.lit(values).cast("array<long>")[F.col("bucket")]
 
-    def before_bucket(values: list[int]) -> Column:
-        return of_bucket([0, *itertools.accumulate(values)])
+def padded_batches(
+    docs: DataFrame, tokens: Column, pad_id: int, batching: Batching = Batching()
+) -> DataFrame:
+    """(batch_id, doc_ids, lengths, input_ids): :func:`pack_into_buckets` with the tokens filled in.
 
-    bucket = sum(((F.col("n_tokens") > limit).cast("int") for limit in limits), F.lit(0))
-    order = ["bucket", F.xxhash64(F.lit(seed), *sequences.columns), *sequences.columns]
-    numbered = with_position(filled.withColumn("bucket", bucket), order, "position")
-    place, capacity = F.col("position") - 1 - before_bucket(sizes), of_bucket(capacities)
-    packed = numbered.select(
-        *sequences.columns,
-        "bucket",
-        of_bucket(limits).alias("padded_length"),
-        (before_bucket(batches) + F.call_function("div", place, capacity)).alias("batch_id"),
-        (place % capacity).alias("slot"),
+    ``tokens`` is an array of ids, where null is empty. ``input_ids`` has one row per slot, padded
+    to the length of the bucket. Unlike the plan alone, this shuffles every token.
+    """
+    measured = docs.select("doc_id", tokens.alias("tokens")).withColumn(
+        "total", F.zeroifnull(F.array_size("tokens")).cast("long")
+    )
+    own = F.slice("tokens", (F.col("start") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    placed = _placed(_sequences(measured, batching.max_length).withColumn("tokens", own), batching)
+    padding = F.array_repeat(F.lit(pad_id), F.expr("padded_length - n_tokens").cast("int"))
+    slot = F.struct("slot", "doc_id", "n_tokens", F.concat("tokens", padding).alias("ids"))
+    return (
+        placed.where("batch_id IS NOT NULL")
+        .groupBy("batch_id")
+        .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+        .select("batch_id", "slots.doc_id", "slots.n_tokens", "slots.ids")
+        .toDF("batch_id", "doc_ids", "lengths", "input_ids")
     )
-    return packed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
 
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -91,13 +94,50 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return limits[::-1]
 
 
-def _sequences(docs: DataFrame, length: Column, max_length: int) -> DataFrame:
-    """(doc_id, copy, start, n_tokens) for each stretch of up to ``max_length`` tokens."""
+def _sequences(measured: DataFrame, max_length: int) -> DataFrame:
+    """Each row once per stretch of its ``total`` tokens, with (copy, start, n_tokens) instead."""
     total, start = F.col("total"), F.col("start")
-    measured = docs.select("doc_id", F.greatest(length.cast("long"), F.lit(0)).alias("total"))
-    counted = measured.groupBy("doc_id", "total").count()
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
     starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length))
-    return copies.withColumn("start", F.explode(starts)).select(
-        "doc_id", "copy", "start", F.least(total - start, F.lit(max_length)).alias("n_tokens")
+    return (
+        measured.groupBy(*measured.columns)
+        .count()
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        .withColumn("start", F.explode(starts))
+        .withColumn("n_tokens", F.least(total - start, F.lit(max_length)))
+        .drop("total", "count")
+    )
+
+
+def _placed(sequences: DataFrame, batching: Batching) -> DataFrame:
+    """Add (bucket, padded_length, batch_id, slot), from each sequence's rank in a global sort."""
+    sequences = materialize(sequences, "sequences")
+    filled = sequences.where("n_tokens > 0")
+    # The histogram has at most max_length rows, whatever the size of the corpus.
+    histogram = dict(filled.groupBy("n_tokens").count().collect())
+    limits = optimal_boundaries(histogram, batching.buckets)
+    sizes = [
+        sum(count for own, count in histogram.items() if low < own <= high)
+        for low, high in zip([0, *limits], limits)
+    ]
+    capacities = [batching.token_budget // limit for limit in limits]
+    batches = [math.ceil(size / capacity) for size, capacity in zip(sizes, capacities)]
+
+    def of_bucket(values: list[int]) -> Column:
+        return F.lit(values).cast("array<long>")[F.col("bucket")]
+
+    def before_bucket(values: list[int]) -> Column:
+        return of_bucket([0, *itertools.accumulate(values)])
+
+    bucket = sum(((F.col("n_tokens") > limit).cast("int") for limit in limits), F.lit(0))
+    lot = F.xxhash64(F.lit(batching.seed), "doc_id", "copy", "start", "n_tokens")
+    order = ["bucket", lot, *sequences.columns]
+    numbered = with_position(filled.withColumn("bucket", bucket), order, "position")
+    place, capacity = F.col("position") - 1 - before_bucket(sizes), of_bucket(capacities)
+    packed = numbered.select(
+        *sequences.columns,
+        "bucket",
+        of_bucket(limits).alias("padded_length"),
+        (before_bucket(batches) + F.call_function("div", place, capacity)).alias("batch_id"),
+        (place % capacity).alias("slot"),
     )
+    return packed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""Token counts under a byte-level BPE vocabulary."""
+"""Tokens under a byte-level BPE vocabulary."""
 
 import base64
 import os
@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
@@ -28,7 +29,7 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     ``vocabulary`` is the path of a tiktoken rank file, by default ``DEFAULT_VOCABULARY`` in the
     folder ``TOKENIZER_DIR``. It is read here and travels with the tasks.
     """
-    ranks = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+    ranks = read_ranks(vocabulary)
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -39,6 +40,25 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     return count_tokens(F.make_valid_utf8(or_empty(text)))
 
 
+def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The tokens that :func:`token_count` counts, as an array of ids."""
+    ranks = read_ranks(vocabulary)
+
+    @F.arrow_udf("array<int>")
+    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = load_encoding(ranks).encode_ordinary
+        for texts in batches:
+            ids = [np.array(encode(text.as_py()), np.int32) for text in texts]
+            yield pa.array(ids, pa.list_(pa.int32()))
+
+    return tokenize(F.make_valid_utf8(or_empty(text)))
+
+
+def read_ranks(vocabulary: str | None = None) -> bytes:
+    """The content of a rank file, or of the default one."""
+    return Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+
+
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     """The tokenizer for the content of a rank file."""
     pairs = map(bytes.split, ranks.splitlines())
