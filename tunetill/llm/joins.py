@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from tunetill.operators.skew import salted_join
 from tunetill.sources.scratch import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join ``rows`` to a ``table`` of a few fixed-width columns.
+    """Join wide ``rows`` to a narrow ``table``, without shuffling them if it is small.
 
-    The table is stored and counted. Up to ``MAX_BROADCAST_ROWS`` it is broadcast, and the texts
-    stay where they are. Beyond that both sides are shuffled, with hot keys salted.
+    The table is stored and measured, as JSON. Up to ``MAX_BROADCAST_BYTES`` it is broadcast, and
+    the texts stay where they are. Beyond that both sides are shuffled, with hot keys salted.
     """
     table = materialize(table, "lookup")
-    if table.count() <= MAX_BROADCAST_ROWS:
+    (size,) = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
