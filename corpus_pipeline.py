@@ -5,6 +5,8 @@ that the stage before it kept. Nulls, empty and long texts, repeated rows and em
 results that the operators define, and all stages but the last pass further columns through.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tunetill.llm.quality_classifier import drop_low_quality
 from tunetill.llm.queries import SOURCE_WEIGHTS, training_labels
 from tunetill.llm.tokens import token_count
 from tunetill.llm.words import word_count
-from tunetill.sources.scratch import materialize
+from tunetill.sources.scratch import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +56,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is stored as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents, and return the last result.
+
+    Each is written as Parquet to ``<output>/<stage>`` and read again for the next stage. Without
+    ``output``, that is a new folder on the cluster's shared storage.
+    """
+    output = output or new_folder(spark, "corpus_pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the stages in the session that ``spark-submit`` configured, and keep all results."""
+    parser = argparse.ArgumentParser(description="From raw documents to training batches.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder, which gets one dataset per stage")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, options.corpus, options.output)
+
+
+if __name__ == "__main__":
+    main()
