@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetill.operators.ranking import with_position
-from tunetill.operators.skew import hot_key_fanout, join_with_fanout, salted_join
+from tunetill.operators.skew import hot_key_fanout, join_with_fanout, salted_join, will_be_broadcast
 from tunetill.session import shuffle_partitions
 from tunetill.sources.scratch import checkpoint
 
@@ -96,7 +96,9 @@ def with_items(sets: DataFrame, baskets: Baskets) -> DataFrame:
     for column in [name for name in sets.columns if name.startswith("id_")]:
         place = column.removeprefix("id_")
         items = baskets.items.toDF(column, f"item_{place}", f"support_{place}")
-        sets = sets.join(items, column).drop(column)
+        support = f"support_{place}"
+        fanout = None if will_be_broadcast(items) else hot_key_fanout(items, [column], support)
+        sets = join_with_fanout(sets, items, [column], fanout).drop(column)
     return sets
 
 

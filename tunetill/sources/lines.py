@@ -33,14 +33,18 @@ def escaped_path(path: Column) -> Column:
     return F.regexp_replace(path, f"/(?=[_./]|{ESCAPE})", f"/{ESCAPE}")
 
 
-def source_folder(spark: SparkSession, landing: str, file_names: str) -> str:
-    """``<landing>/source``, once it is certain that no file with a matching name hides in it."""
-    folder = f"{landing}/{SOURCE_FOLDER}"
+def fully_visible(spark: SparkSession, folder: str, file_names: str) -> str:
+    """``folder``, once it is certain that no file whose name matches a glob hides below it."""
     if hidden := next(filesystem.hidden_files(spark, folder, file_names), None):
         raise HiddenDelivery(f"Spark would skip {hidden}; put {ESCAPE} before the leading _ or .")
     return folder
 
 
+def source_folder(spark: SparkSession, landing: str, file_names: str) -> str:
+    """``<landing>/source``, if it is :func:`fully_visible`."""
+    return fully_visible(spark, f"{landing}/{SOURCE_FOLDER}", file_names)
+
+
 def read_blocks(
     spark: SparkSession, landing: str, file_names: str, where: Column | None = None
 ) -> DataFrame:
