@@ -21,11 +21,15 @@ DEFAULT_REACH = 200
 
 @dataclass(frozen=True)
 class Detector:
-    """A pattern for one part of a credential. Matches without ``must_contain`` are dropped."""
+    """A pattern for one part of a credential. Matches without ``must_contain`` are dropped.
+
+    Unless the part is ``bare``, it has a colon or an equals sign, and only such texts are searched.
+    """
 
     role: str
     pattern: str
     must_contain: str = ""
+    bare: bool = False
 
 
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
@@ -43,8 +47,8 @@ STRONG = {
         rf"(?i:password|passwd|secret|token|api_?key){_IS}[A-Za-z0-9+/_.=-]+",
         must_contain=rf"^[A-Za-z_]+{_IS}[A-Za-z0-9+/_.=-]{{6}}",
     ),
-    "access": Detector(IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
-    "hex": Detector(SECRET, "[0-9a-f]{24,}"),
+    "access": Detector(IDENTIFIER, "AKIA[A-Z0-9]{16,}", bare=True),
+    "hex": Detector(SECRET, "[0-9a-f]{24,}", bare=True),
 }
 WEAK = {
     "account": Detector(
@@ -57,7 +61,10 @@ WEAK = {
         SECRET, _setting("pass(?:word|wd|phrase)?|pwd|secret|token|auth|(?:account|access)?key")
     ),
     "opaque": Detector(
-        SECRET, "[A-Za-z0-9+/_-]{20,}+={0,2}", must_contain="^(?!/)(?=.*[a-z])(?=.*[A-Z]).*[0-9]"
+        SECRET,
+        "[A-Za-z0-9+/_-]{20,}+={0,2}",
+        must_contain="^(?!/)(?=.*[a-z])(?=.*[A-Z]).*[0-9]",
+        bare=True,
     ),
     "userinfo": Detector(SECRET, r"(?<=://)[^\s:/@]*+:[^\s/@]++(?=@)"),
     "url": Detector(ENDPOINT, rf"(?<![a-z0-9+])[a-z][a-z0-9+]++://(?:[^\s/@]++@)?{_HOST}"),
@@ -112,15 +119,16 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
 
 def _parts(text: Column) -> Column:
     """All candidates of a text, and its scope breaks if a weak candidate needs them."""
+    if_signed = F.when(text.contains(":") | text.contains("="), text).otherwise("")
 
     def detect(kind: str, detector: Detector) -> Column:
-        found = matches(text, kind, detector.pattern)
+        found = matches(text if detector.bare else if_signed, kind, detector.pattern)
         valid = F.filter(found, lambda match: match["value"].rlike(detector.must_contain))
         role = F.lit(detector.role).alias("role")
         return F.transform(valid, lambda m: F.struct(m["start"], m["end"], m["kind"], role))
 
     def with_breaks(parts: Column) -> Column:
-        breaks = detect(_BREAK, Detector(_BREAK, SCOPE_BREAK))
+        breaks = detect(_BREAK, Detector(_BREAK, SCOPE_BREAK, bare=True))
         return F.when(_has_weak(parts), F.concat(parts, breaks)).otherwise(parts)
 
     return let(F.concat(*[detect(*entry) for entry in DETECTORS.items()]), with_breaks)
