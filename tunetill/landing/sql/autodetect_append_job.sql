@@ -14,9 +14,9 @@ WITH split AS (
     FROM split GROUP BY path, feed
 ), cells AS (
     SELECT *, [
-        CASE WHEN text ~ '[+-]?\d+' AND try_cast(text AS BIGINT) NOTNULL THEN 'bigint' END,
-        CASE WHEN text ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' THEN 'double' END,
-        CASE WHEN text ~ '\d{4}-\d\d-\d\d' AND try_cast(text AS DATE) NOTNULL THEN 'date' END,
+        CASE WHEN regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS BIGINT) NOTNULL THEN 'bigint' END,
+        CASE WHEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 'double' END,
+        CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d') AND try_cast(text AS DATE) NOTNULL THEN 'date' END,
         CASE WHEN lower(text) IN ('true', 'false') THEN 'boolean' END, 'string'] AS fits
     FROM (SELECT path, generate_subscripts(f, 1) AS place, unnest(f) AS text FROM split WHERE line_no > 1)
     WHERE text NOTNULL

@@ -5,11 +5,11 @@ WITH cells AS (
 ), detected AS (
     SELECT table_name, place,
         CASE WHEN count(text) = 0 THEN 'string'
-            WHEN count_if(text ~ '[+-]?\d+' AND try_cast(text AS INT) NOTNULL) = count(text) THEN 'int'
-            WHEN count_if(text ~ '[+-]?\d+' AND try_cast(text AS BIGINT) NOTNULL) = count(text)
+            WHEN count_if(regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS INT) NOTNULL) = count(text) THEN 'int'
+            WHEN count_if(regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS BIGINT) NOTNULL) = count(text)
                 THEN 'bigint'
-            WHEN bool_and(text ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 'double'
-            WHEN count_if(text ~ '\d{4}-\d\d-\d\d' AND try_cast(text AS DATE) NOTNULL) = count(text)
+            WHEN bool_and(regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
+            WHEN count_if(regexp_full_match(text, '\d{4}-\d\d-\d\d') AND try_cast(text AS DATE) NOTNULL) = count(text)
                 THEN 'date'
             WHEN bool_and(lower(text) IN ('true', 'false')) THEN 'boolean'
             ELSE 'string' END AS kind

@@ -22,8 +22,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows, which the optimizer can prune from joins and unions."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    # Not null literals, which would be folded into join conditions and leave them without keys.
+    text = F.col("id").cast("string")
+    columns = [F.when(text != "", text).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*columns).limit(0)
 
 
 @contextmanager
