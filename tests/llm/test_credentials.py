@@ -10,6 +10,7 @@ from tests.llm.support import assert_runs_in_the_jvm, documents, write_corpus
 from tests.support import bag
 from tunetill.llm.credentials import find_secrets, redact_secrets
 from tunetill.llm.queries import secret_report
+from tunetill.session import settings
 
 ACCESS = "AKIA" + "MADEUP00" * 2
 OPAQUE = "MadeUp0Value/MadeUp1Value+MadeUp2Value99"
@@ -96,6 +97,11 @@ def test_a_very_long_scope_is_linked_to_its_end(spark):
     assert row.findings[-1].end == len(text)
 
 
+def test_a_text_without_findings_passes_with_ansi_mode_off(spark):
+    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        assert redact_secrets(documents(spark, [(1, "plain")])).first().text == "plain"
+
+
 def test_redaction_keeps_odd_rows_apart_and_leaves_nothing_to_find(spark):
     rows = [(1, "user=kim"), (1, "pwd=abc"), (2, None), (3, "")]
     rows += [(None, f'a token = "{HEX}" b')] * 2

@@ -38,7 +38,7 @@ def preceding(values: Column, combine: Callable[[Column, Column], Column] = oper
         return F.flatten(F.zip_with(blocks, scan(totals, F.lit(0)), scan))
 
     def cut(items: Column) -> Column:
-        offsets = F.sequence(F.lit(0), F.size(items), F.lit(_SCAN_BLOCK))
+        offsets = F.sequence(F.lit(0), F.array_size(items), F.lit(_SCAN_BLOCK))
         return F.transform(offsets, lambda offset: F.slice(items, offset + 1, _SCAN_BLOCK))
 
     return let(let(values, cut), scan_blocks)
