@@ -254,7 +254,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     if urlsplit(path).scheme in ("", "file"):
         return fs.LocalFileSystem(), posixpath.abspath(path.removeprefix("file:"))
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
 def _is_testable(condition: datasource.Filter) -> bool:
