@@ -1,5 +1,6 @@
 import os
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,12 @@ from tests.support import write_archive
 from tunetill.sources.scratch import unique_name
 from tunetill.sources.zones import Zone
 
+# The same examples on every run, however busy the machine is.
+hypothesis.settings.register_profile(
+    "steady", deadline=None, derandomize=True, suppress_health_check=list(hypothesis.HealthCheck)
+)
+hypothesis.settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, bag, data_files, frame, ms, play, song
+from tests.support import DAY, bag, data_files, frame, ms, physical_plan, play, song
 from tunetill.music import loads as music
 from tunetill.music.star import store_songplays
 from tunetill.retail import loads as retail
@@ -84,6 +84,15 @@ def test_a_daily_load_writes_only_its_own_rows(spark, large_archive, tmp_path, t
     assert sum(afterwards.values()) < (1 + share) * sum(history.values())
 
 
+@pytest.mark.parametrize("table, key", [("retail_orders", "order_id"), ("log_data", "ts")])
+def test_a_daily_batch_looks_up_a_small_part_of_the_history(spark, large_archive, table, key):
+    delivered = read_table(spark, large_archive, table)
+    day = delivered.where("file_date = '2025-01-30'")
+    nearby = delivered.where(datasets.within_ranges_of(day, key))
+    assert f"GreaterThanOrEqual({key}," in physical_plan(nearby).partition("PushedFilters")[2]
+    assert day.count() <= nearby.count() < 0.2 * delivered.count()
+
+
 def test_a_late_song_has_only_the_days_of_its_plays_read_again(spark, tmp_path):
     log = [play(ts=n, song=title, file_date=DAYS[n]) for n, title in enumerate(["One", "Two"])]
     songs = [song(), song(file_date=DAYS[2]), song(title="Two", file_date=DAYS[2])]

@@ -19,7 +19,7 @@ from tunetill.schemas import DOUBLE, RETAIL_FEEDS, STRING, schema_of
 from tunetill.session import empty_frame, run_together
 from tunetill.sources import filesystem, zones
 from tunetill.sources.archive import read_table
-from tunetill.sources.lines import located_lines, number_lines
+from tunetill.sources.lines import fully_visible, located_lines, number_lines
 from tunetill.sources.scratch import materialize
 
 SOURCE_COLUMN = "source_path"
@@ -28,7 +28,7 @@ LOADED = ("created", "appended")
 
 def load_csv(spark: SparkSession, path: str, zone: zones.Zone, table: str) -> DataFrame:
     """:func:`append_csv_lines` for a file, or for the files in a folder, by their full paths."""
-    text = spark.read.text(path, lineSep="\n")
+    text = spark.read.text(fully_visible(spark, path, "*.csv"), lineSep="\n")
     folder = posixpath.dirname(filesystem.qualified(spark, path))
     lines = number_lines(located_lines(text, folder))
     lines = lines.withColumn("path", F.concat_ws("/", F.lit(folder), "path"))
@@ -58,6 +58,8 @@ def append_csv_lines(lines: DataFrame, zone: zones.Zone, table: str) -> DataFram
             return files.select("path", F.lit("malformed").alias("outcome"))
         schema = _detected_schema(founder.header, founder.masks)
         stored = zones.replace_table(empty_frame(spark, schema), zone, table)
+    elif stored.columns[-1] != SOURCE_COLUMN:
+        raise ValueError(f"The last column of {table} must be {SOURCE_COLUMN}")
 
     types = [field.dataType for field in stored.schema[:-1]]
     outcome = (
