@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tunetill.llm.canopies import isolated_ids
 from tunetill.llm.joins import lookup_join
+from tunetill.llm.memory import use_small_batches
 from tunetill.llm.metric_join import MetricJoin
 from tunetill.llm.shingles import shingle_profile
 from tunetill.operators.graphs import connected_components
@@ -120,6 +121,7 @@ def _classes(
     Shingles take more room than their text, so they are computed again where they are needed, and
     stored only for the last of these.
     """
+    use_small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = docs.select("doc_id", shingle_profile("text", width, False).alias("own"))
     profiles = materialize(profiles.select("doc_id", "own.size", "own.fingerprint"), "profiles")

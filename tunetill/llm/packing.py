@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunetill.llm.memory import use_small_batches
 from tunetill.operators.ranking import with_position
 from tunetill.sources.scratch import materialize
 
@@ -110,6 +111,7 @@ def _sequences(measured: DataFrame, max_length: int) -> DataFrame:
 
 def _placed(sequences: DataFrame, batching: Batching) -> DataFrame:
     """Add (bucket, padded_length, batch_id, slot), from each sequence's rank in a global sort."""
+    use_small_batches(sequences.sparkSession)
     sequences = materialize(sequences, "sequences")
     filled = sequences.where("n_tokens > 0")
     # The histogram has at most max_length rows, whatever the size of the corpus.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetill.llm.boosting import sigmoid
+from tunetill.llm.memory import use_small_batches
 from tunetill.llm.words import or_empty
 from tunetill.sources.scratch import materialize
 
@@ -161,6 +162,7 @@ def statistics(text: bytes) -> np.ndarray:
 
 
 def _described(docs: DataFrame) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     return docs.select("doc_id", text_features("text").alias("features"))
 
 
