@@ -104,6 +104,30 @@ def test_pivots_alone_split_a_large_region_recursively(spark, monkeypatch):
     assert len(levels) > 1
 
 
+def test_a_clique_with_a_rim_equals_brute_force(spark):
+    generator = random.Random(25)
+    base = [f"w{number}" for number in range(200)]
+
+    def variant(edits):
+        changed = generator.sample(range(200), edits)
+        return " ".join("edit" if place in changed else word for place, word in enumerate(base))
+
+    texts = [variant(generator.choice([1, 1, 1, 2, 3, 4])) for _ in range(250)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), 3, 0.9, task_shingles=20_000)
+    assert sorted(map(tuple, groups.collect())) == plain_groups(texts, 3, 0.9)
+
+
+def test_a_huge_tight_group_is_counted_without_comparisons(spark, monkeypatch):
+    def refuse(*arguments):
+        raise AssertionError("Two members of the clique were compared")
+
+    monkeypatch.setattr(metric_join, "join_region", refuse)
+    base = " ".join(f"w{number}" for number in range(60))
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{base} ', id) AS text")
+    groups = near_duplicate_groups(docs, 3, 0.9)
+    assert bag(groups.drop("doc_id")) == {(59, 0, 19_999): 20_000}
+
+
 def test_one_row_of_each_group_stays(spark):
     generator = random.Random(14)
     first, second, third = (" ".join(random_words(generator, 80)) for _ in range(3))

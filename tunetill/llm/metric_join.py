@@ -2,8 +2,11 @@
 
 Pivots cut a region into Voronoi cells, and sets near a boundary are copied into the window of the
 cell beyond it (after Jacox and Samet, 2008). Spark does this for as long as a region is too large
-for a task, and the task goes on in the same way. A dense cluster that no pivot can split is cut
-into tiles, so a huge group of near copies is still spread over the whole cluster.
+for a task, and the task goes on in the same way.
+
+A group of near copies is a dense region that no pivot can split. Its core is a clique by the
+triangle inequality, and is counted without comparisons. The rest is compared in tiles of bounded
+size, spread over all executors.
 """
 
 import itertools
@@ -19,9 +22,9 @@ from pyspark.sql import functions as F
 
 from tunetill.llm.canopies import canopies
 from tunetill.llm.shingles import unpacked
-from tunetill.llm.voronoi import MAX_WORK_LEFT, PIVOTS, assign_cells, join_region
+from tunetill.llm.voronoi import MAX_WORK_LEFT, PIVOTS, assign_cells, in_core, join_region
 from tunetill.operators.ranking import top_per_group
-from tunetill.operators.skew import hot_key_fanout, join_with_fanout
+from tunetill.operators.skew import hot_key_fanout, join_with_fanout, salted_join
 from tunetill.session import shuffle_partitions
 from tunetill.sources.scratch import materialize
 
@@ -41,39 +44,74 @@ class MetricJoin:
 
     def pairs(self, sets: DataFrame) -> DataFrame:
         """(id, other_id, similarity): every link once, from the lesser id."""
-        threshold = self.threshold
-        return self._tiles(sets).applyInArrow(
+        threshold, (small, dense) = self.threshold, self._regions(sets)
+        without_cliques = sets.withColumn("clique", F.lit(None).cast("string"))
+        return self._tiles(small, dense, without_cliques).applyInArrow(
             lambda tile: _list_links(tile, threshold), "id long, other_id long, similarity double"
         )
 
     def stars(self, sets: DataFrame) -> DataFrame:
         """(id, hub, links): the same graph as :meth:`pairs`, in a few rows per set.
 
-        Each tile joins its linked sets to the least id that they reach in it, and adds up in
-        ``links`` the ``copies`` of their partners there.
+        Each tile and each clique joins its linked sets to the least id that they reach in it, and
+        adds up in ``links`` the ``copies`` of their partners there.
         """
-        threshold = self.threshold
-        return self._tiles(sets).applyInArrow(
+        threshold, (small, dense) = self.threshold, self._regions(sets)
+        cliques = dense.where("in_core").groupBy("id").agg(F.min("region").alias("clique"))
+        compared = self._tiles(small, dense, sets.join(cliques, "id", "left")).applyInArrow(
             lambda tile: _summarise_links(tile, threshold), "id long, hub long, links long"
         )
+        return compared.union(_clique_stars(cliques.join(sets.select("id", "copies"), "id")))
 
-    def _tiles(self, sets: DataFrame) -> GroupedData:
-        """The sets of each tile: two blocks of a region, or one that meets itself."""
-        members, finished = self._starting_regions(sets), []
+    def _regions(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members of the regions that fit a task, and of those that are too dense to split."""
+        members, small, dense = self._starting_regions(sets), [], []
         for level in itertools.count():
             members = self._with_blocks(materialize(members, "region_members"))
-            finished.append(members.where("blocks = 1"))
+            small.append(members.where("blocks = 1"))
             large = members.where("blocks > 1")
             if large.isEmpty():
                 break
-            members, dense = self._split(large, sets, level)
-            finished.append(dense)
-
-        tiled = reduce(DataFrame.unionByName, finished).join(sets.drop("size"), "id")
-        tiled = tiled.withColumn("tile", F.explode(_tiles_of_member()))
-        keys = ["region", "tile"]
+            members, unsplit = self._split(large, sets, level)
+            dense.append(unsplit)
+        small = reduce(DataFrame.unionByName, small)
+        if not dense:
+            return small, small.withColumn("in_core", F.lit(False)).limit(0)
+        return small, materialize(reduce(DataFrame.unionByName, dense), "dense_members")
+
+    def _tiles(self, small: DataFrame, dense: DataFrame, sets: DataFrame) -> GroupedData:
+        """The sets of each tile: two blocks of a region, or one that meets itself."""
+        dense = self._around_clique(dense.join(sets.select("id", "clique"), "id"))
+        members = small.unionByName(dense.select(small.columns)).join(sets.drop("size"), "id")
+        tiles = F.transform(_block_numbers(), lambda other: F.sort_array(F.array("block", other)))
+        tiled, keys = members.withColumn("tile", F.explode(tiles)), ["region", "tile"]
         return tiled.repartition(shuffle_partitions(sets.sparkSession), *keys).groupBy(*keys)
 
+    def _around_clique(self, dense: DataFrame) -> DataFrame:
+        """Deal blocks anew, so that those of a region's largest clique meet only the others.
+
+        The clique's blocks are numbered last, and a member meets the first ``blocks``.
+        """
+        weight, clique = F.col("weight"), F.col("clique")
+        layouts = (
+            dense.groupBy("region", "blocks", "clique")
+            .agg(F.sum(weight).alias("weight"))
+            .groupBy("region", "blocks")
+            .agg(
+                F.max(F.when(clique.isNotNull(), F.struct(weight, clique))).alias("core"),
+                F.sum(weight).alias("total"),
+            )
+        )
+        inside, core_weight = clique == F.col("core.clique"), F.zeroifnull("core.weight")
+        core_blocks = F.ceil(core_weight / self.task_shingles)
+        rim_blocks = F.ceil((F.col("total") - core_weight) / self.task_shingles)
+        dealt = {
+            "block": F.when(inside, rim_blocks + _block(core_blocks)).otherwise(_block(rim_blocks)),
+            "blocks": F.when(inside, rim_blocks).otherwise(rim_blocks + core_blocks),
+        }
+        laid_out = dense.join(_for_each_block(layouts), ["region", "block"])
+        return laid_out.withColumns(dealt).where("blocks > 0")
+
     def _starting_regions(self, sets: DataFrame) -> DataFrame:
         members = canopies(sets, self.threshold).join(sets.select("id", "size"), "id")
         return members.select("*", F.posexplode("canopies").alias("place", "canopy")).select(
@@ -91,7 +129,7 @@ class MetricJoin:
         sizes = materialize(sizes.where("blocks > 1"), "large_regions")
         fanout = hot_key_fanout(sizes, ["region"], counted_in="members")
         sized = join_with_fanout(members, sizes.drop("members"), ["region"], fanout, "left")
-        return sized.fillna({"blocks": 1}).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        return sized.fillna({"blocks": 1}).withColumn("block", _block(F.col("blocks")))
 
     def _split(self, large: DataFrame, sets: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
         """The members of the cells of the regions that split well, and those of the others."""
@@ -109,10 +147,8 @@ class MetricJoin:
         verdicts = materialize(_for_each_block(verdicts.where("splits")), "split_regions")
         moved = placed.join(verdicts, ["region", "block"]).where("array_contains(inhabited, cell)")
         moved = moved.withColumn("region", F.concat_ws("/", "region", "cell"))
-        return (
-            moved.select(large.drop("blocks", "block").columns),
-            large.join(verdicts, ["region", "block"], "left_anti"),
-        )
+        unsplit = placed.where("is_own").join(verdicts, ["region", "block"], "left_anti")
+        return moved.select(large.drop("blocks", "block").columns), unsplit.drop("cell", "is_own")
 
     def _placed(self, large: DataFrame, sets: DataFrame, level: int) -> DataFrame:
         """Each member once per ``cell`` whose window holds it, and at home only in its own."""
@@ -121,7 +157,7 @@ class MetricJoin:
         draw = [F.xxhash64("id", F.lit(level)), "id"]
         pivots = top_per_group(large.where("home"), ["region"], draw, PIVOTS).join(shingles, "id")
         pivots = materialize(pivots.select("region", "blocks", "rank", "shingles"), "pivots")
-        schema = large.schema.toNullable().add("cell", "long").add("is_own", "boolean")
+        schema = f"{large.schema.toNullable().toDDL()}, cell long, is_own boolean, in_core boolean"
         return (
             large.join(shingles, "id")
             .groupBy("region", "block")
@@ -130,6 +166,17 @@ class MetricJoin:
         )
 
 
+def _clique_stars(members: DataFrame) -> DataFrame:
+    """(id, hub, links) from (id, clique, copies): everyone is linked to all the others."""
+    cliques = members.groupBy("clique").agg(F.min("id").alias("hub"), F.sum("copies").alias("all"))
+    stars = salted_join(members, cliques, ["clique"])
+    return stars.select("id", "hub", (F.col("all") - F.col("copies")).alias("links"))
+
+
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks)
+
+
 def _block_numbers() -> Column:
     return F.sequence(F.lit(0), F.col("blocks") - 1)
 
@@ -138,20 +185,19 @@ def _for_each_block(regions: DataFrame) -> DataFrame:
     return regions.withColumn("block", F.explode(_block_numbers())).drop("blocks")
 
 
-def _tiles_of_member() -> Column:
-    """The pairs of blocks that include a member's own."""
-    return F.transform(_block_numbers(), lambda other: F.sort_array(F.array("block", other)))
-
-
 def _place(block: pa.Table, chosen: pa.Table, threshold: Fraction) -> pa.Table:
     """One block of a region, with a row per member and cell of the ``chosen`` pivots."""
-    rows = cells = own = np.zeros(0, dtype=np.int64)
-    if len(block):
-        pivots = [unpacked(pivot) for pivot in chosen.sort_by("rank")["shingles"]]
-        own, windows = assign_cells(list(map(unpacked, block["shingles"])), pivots, threshold)
-        rows, cells = np.nonzero(windows)
+    members = list(map(unpacked, block["shingles"]))
+    pivots = list(map(unpacked, chosen.sort_by("rank")["shingles"]))
+    own, windows = assign_cells(members, pivots, threshold)
+    rows, cells = np.nonzero(windows)
     copies, is_own = block.drop_columns("shingles").take(rows), own[rows] == cells
-    added = {"home": copies["home"].to_numpy() & is_own, "cell": cells, "is_own": is_own}
+    added = {
+        "home": copies["home"].to_numpy() & is_own,
+        "cell": cells,
+        "is_own": is_own,
+        "in_core": in_core(members, pivots, threshold)[rows],
+    }
     return pa.table(dict(zip(copies.column_names, copies.columns)) | added)
 
 
@@ -180,14 +226,15 @@ def _summarise_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def _links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The links between the two blocks of a tile, less those that an earlier canopy reports."""
+    """The links between the two blocks of a tile that no clique or earlier canopy reports."""
     sets = list(map(unpacked, tile["shingles"]))
     earlier = list(map(set, tile["earlier_canopies"].to_pylist()))
+    cliques = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     home, blocks = tile["home"].to_numpy(), tile["block"].to_numpy()
     for own, facing in set(itertools.permutations(tile["tile"][0].as_py())):
         residents, members = map(np.flatnonzero, [home & (blocks == own), blocks == facing])
         for row, others, similarities in join_region(sets, residents, members, threshold):
+            is_new = (cliques[others] != cliques[row]) | (cliques[row] < 0)
             if earlier[row]:
-                is_new = [earlier[row].isdisjoint(earlier[other]) for other in others]
-                others, similarities = others[is_new], similarities[is_new]
-            yield row, others, similarities
+                is_new &= [earlier[row].isdisjoint(earlier[other]) for other in others]
+            yield row, others[is_new], similarities[is_new]

@@ -56,6 +56,19 @@ def assign_cells(
     return cells, np.column_stack([windows, nearest > radius - reach])
 
 
+def in_core(
+    sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray], threshold: Fraction
+) -> np.ndarray:
+    """Which sets lie within half the linking distance of what most of the pivots hold.
+
+    By the triangle inequality any two of them are linked, so they need not be compared.
+    """
+    least, whole = threshold.as_integer_ratio()
+    elements, holders = np.unique(np.concatenate(pivots), return_counts=True)
+    common, union = SetBlock([elements[2 * holders > len(pivots)], *sets]).overlaps(0, 1)
+    return 2 * whole * (union - common) <= (whole - least) * union
+
+
 def join_region(
     sets: Sequence[np.ndarray], residents: np.ndarray, members: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
