@@ -62,6 +62,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use yet."""
+    (system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"Cannot move {path} to {new_path}")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file, by default an empty marker."""
     system, location = _resolve(spark, path)

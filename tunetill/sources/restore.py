@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from tunetill.sources import filesystem
 from tunetill.sources.feeds import write_csv
 from tunetill.sources.lines import SOURCE_FOLDER, escaped_path
 from tunetill.sources.markers import announce
+from tunetill.sources.scratch import unique_name
 
 _REFILED = "refiled"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -61,15 +62,14 @@ def archived_path(path: Column) -> Column:
 
 
 def restore_song_tree(songs: DataFrame, root: str) -> None:
-    """Write song records as ``<root>/song-data/<shard>/*.json``, one file per shard and task."""
-    filesystem.make_folder(songs.sparkSession, f"{root}/song-data")
-    path = F.format_string("song-data/%s/part-%05d.json", "shard", F.spark_partition_id())
-    lines = songs.sortWithinPartitions("shard").select(
-        path.alias("path"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.to_json(F.struct(*schemas.SONG.names)).alias("line"),
-    )
-    _write_files(lines, root)
+    """Write song records as a new tree ``<root>/song-data/<shard>/*.json``."""
+    spark, written = songs.sparkSession, f"{root}/_{unique_name('shards')}"
+    folder = escaped_path(F.concat(F.lit("song-data/"), "shard")).alias("folder")
+    songs.select(*schemas.SONG.names, folder).write.partitionBy("folder").json(written)
+    filesystem.make_folder(spark, f"{root}/song-data")
+    for name in filesystem.names_in(spark, written, "folder=*"):
+        shard = unquote(name.removeprefix("folder="))
+        filesystem.move(spark, f"{written}/{name}", f"{root}/{shard}")
 
 
 def restore_log_folder(log: DataFrame, root: str) -> None:
