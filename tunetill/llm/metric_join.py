@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tunetill.llm.canopies import canopies
+from tunetill.llm.joins import lookup_join
 from tunetill.llm.shingles import unpacked
 from tunetill.llm.voronoi import MAX_WORK_LEFT, PIVOTS, assign_cells, in_core, join_region
 from tunetill.operators.ranking import top_per_group
@@ -153,14 +154,13 @@ class MetricJoin:
     def _placed(self, large: DataFrame, sets: DataFrame, level: int) -> DataFrame:
         """Each member once per ``cell`` whose window holds it, and at home only in its own."""
         threshold = self.threshold
-        shingles = sets.select("id", "shingles")
+        loaded = lookup_join(sets.select("id", "shingles"), large, ["id"], "inner")
         draw = [F.xxhash64("id", F.lit(level)), "id"]
-        pivots = top_per_group(large.where("home"), ["region"], draw, PIVOTS).join(shingles, "id")
+        pivots = top_per_group(loaded.where("home"), ["region"], draw, PIVOTS)
         pivots = materialize(pivots.select("region", "blocks", "rank", "shingles"), "pivots")
         schema = f"{large.schema.toNullable().toDDL()}, cell long, is_own boolean, in_core boolean"
         return (
-            large.join(shingles, "id")
-            .groupBy("region", "block")
+            loaded.groupBy("region", "block")
             .cogroup(_for_each_block(pivots).groupBy("region", "block"))
             .applyInArrow(lambda block, chosen: _place(block, chosen, threshold), schema)
         )
