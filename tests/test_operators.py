@@ -15,6 +15,7 @@ from tunetill.operators import baskets, graphs, ranking, skew
 from tunetill.operators.sequences import with_neighbours
 from tunetill.operators.similarity import likely_similar_sets, similar_sets
 from tunetill.session import settings
+from tunetill.sources.scratch import checkpoint
 
 
 @pytest.fixture(autouse=True)
@@ -55,6 +56,21 @@ def test_salted_join_spreads_a_hot_key_even_if_its_rows_are_copies(spark):
     assert largest_share(skew.salted_join(facts, dimension, ["id"])) < 0.25
 
 
+def test_salted_join_carries_columns_that_cannot_be_hashed(spark):
+    facts = spark.range(0, 400, 1, 16).selectExpr(
+        "0L AS key", "struct(array(map('n', id)) AS tags) AS nested", "parse_json('1') AS loose"
+    )
+    joined = skew.salted_join(checkpoint(facts), spark.range(3).toDF("key"), ["key"])
+    assert sorted(row.nested.tags[0]["n"] for row in joined.collect()) == list(range(400))
+    assert largest_share(joined) < 0.5
+
+
+def test_a_struct_key_may_be_nullable_on_one_side_only(spark):
+    facts = spark.range(100).selectExpr("struct(0L AS part) AS key")
+    dimension = frame(spark, [((0,),), ((None,),)], "key struct<part: long>")
+    assert skew.salted_join(facts, dimension, ["key"]).count() == 100
+
+
 def test_the_number_of_salted_keys_follows_the_number_of_partitions(spark):
     counts = spark.range(1500, numPartitions=1).withColumn("n", F.lit(100))
     many = {

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tunetill.session import shuffle_partitions
 
@@ -28,7 +29,8 @@ def hot_key_fanout(
     parts of at most a quarter of that size. ``rows`` are sampled, unless they are already counts
     per key, in the column ``counted_in``.
     """
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    types = rows.schema.toNullable()
+    key_hash = F.xxhash64(*[F.col(key).cast(types[key].dataType) for key in keys])
     if counted_in:
         sampled = rows.select(key_hash, F.col(counted_in) * SAMPLE_FRACTION)
     else:
@@ -58,7 +60,7 @@ def salted_join(
 
     Finding them runs one pass over the keys of ``facts``, so give it a scan or a checkpoint. The
     pass is saved if Spark is going to broadcast the dimension anyway. The salt is a hash of the
-    whole row, so first drop the columns that are not needed.
+    columns that hold no map or variant, so first drop those that are not needed.
     """
     fanout = None if will_be_broadcast(dimension) else hot_key_fanout(facts, keys)
     return join_with_fanout(facts, dimension, keys, fanout, how)
@@ -82,8 +84,17 @@ def join_with_fanout(
         raise ValueError(f"A {how} join would repeat the unmatched dimension rows of hot keys")
     if fanout is None:
         return facts.join(dimension, list(keys), how)
+    content = F.hash(*[field.name for field in facts.schema if _is_hashable(field.dataType)])
     # The task's number separates exact copies. Unlike a random salt, it is the same on a retry.
-    spread = F.pmod(F.hash(*facts.columns).cast("long") + F.spark_partition_id(), fanout)
+    spread = F.pmod(content.cast("long") + F.spark_partition_id(), fanout)
     salted = facts.withColumn("_salt", F.when(fanout > 1, spread).otherwise(0).cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), fanout - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, (MapType, VariantType))
