@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import DAY, bag, frame, ms, play, song, stop
+from tests.support import DAY, bag, frame, ms, play, song, stop, write_files
 from tunetill.functions.times import HOUR_MS, MINUTE_MS
+from tunetill.sources.lines import HiddenDelivery
 from tunetill.sources.merging import MergedDataset
 from tunetill.sources.restore import restore_log_folder
 from tunetill.streaming import listeners, orders, plays
@@ -117,6 +118,12 @@ def test_songplays_are_stored_once_across_batches_and_restarts(spark, tmp_path,
     assert bag(run().select("ts", "year")) == bag([(MIDNIGHT, 2025), (1, 1970)])
 
 
+def test_the_log_stream_does_not_pass_over_a_hidden_file(spark, tmp_path):
+    root = write_files(tmp_path, {"log-data/1.json": "{}\n", "log-data/_retry.json": "{}\n"})
+    with pytest.raises(HiddenDelivery, match="_retry.json"):
+        plays.read_log_stream(spark, root)
+
+
 def test_streams_leave_the_session_as_they_found_it(spark, feed):
     before = spark.conf.getAll
     feed(listeners.keep_listening_sessions, [play()])

@@ -12,6 +12,7 @@ from tunetill.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from tunetill.session import cached
 from tunetill.sources.archive import delivery_periods
 from tunetill.sources.datasets import append_new_rows, read_dataset_or_empty
+from tunetill.sources.lines import fully_visible
 from tunetill.sources.merging import MergedDataset
 from tunetill.sources.restore import restore_log_folder
 from tunetill.sources.scratch import new_folder
@@ -27,9 +28,13 @@ CHART_STEP_HOURS = 6
 
 
 def read_log_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the JSON files that arrive in ``<root>/log-data``."""
+    """Stream the JSON files that arrive in ``<root>/log-data``.
+
+    No stream starts while a file there has a name that Spark skips. Once renamed, it is loaded.
+    """
+    folder = fully_visible(spark, f"{root}/log-data", "*.json")
     reader = spark.readStream.schema(schemas.LOG_JSON).options(**REMEMBER_ALL_FILES)
-    return reader.json(f"{root}/log-data", pathGlobFilter="*.json").toDF(*schemas.LOG.names)
+    return reader.json(folder, pathGlobFilter="*.json").toDF(*schemas.LOG.names)
 
 
 def keep_songplays(
