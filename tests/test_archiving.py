@@ -1,5 +1,7 @@
 """From a landing area to an archive that the queries can read. The deliveries are made up."""
 
+import os
+
 import pytest
 
 from tests.deliveries import DELIVERY, LOG, MONDAY, ONE, ORDERS, REFRESHED, TUESDAY, TWO, json_lines
@@ -43,3 +45,22 @@ def test_two_days_are_archived_once_each_and_can_be_queried(spark, tmp_path):
     assert bag(snapshots) == {("lo",): 6, ("ny",): 6}
     fact = songplays_incremental_load(spark, archive).select("song_id", "available_date")
     assert bag(fact) == bag([("S1", MONDAY), ("S2", TUESDAY)])
+
+
+def test_json_files_of_earlier_days_are_not_opened_again(spark, tmp_path):
+    landing, archive, log = str(tmp_path), str(tmp_path / "archive"), tmp_path / "source/log-data"
+    write_files(log, {"1.json": json_lines(LOG[0])})
+    os.utime(log / "1.json", (1, 1))
+    announce(spark, landing, MONDAY)
+    archive_day(spark, landing, archive, MONDAY)
+
+    # A made-up checksum, under which Hadoop fails any read of the first file.
+    (log / ".1.json.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + bytes(4))
+    write_files(log, {"2.json": json_lines(LOG[0])})
+    announce(spark, landing, TUESDAY)
+    archive_day(spark, landing, archive, TUESDAY)
+    assert bag(read_table(spark, archive, "json_lines").select("path", "file_date")) == bag(
+        [("source/log-data/1.json", MONDAY), ("source/log-data/2.json", TUESDAY)]
+    )
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        spark.read.text(str(log)).collect()

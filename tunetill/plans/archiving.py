@@ -12,7 +12,7 @@ from tunetill.plans.music_star import is_feed_file
 from tunetill.schemas import ARCHIVE_TABLES, CUSTOMER_FEEDS, REGIONAL_FEEDS
 from tunetill.session import run_together
 from tunetill.sources.datasets import read_dataset_or_empty, write_dataset
-from tunetill.sources.lines import read_lines
+from tunetill.sources.lines import list_files, read_lines, written_at
 from tunetill.sources.markers import folder_day, read_markers, require_marker
 from tunetill.sources.scratch import materialize
 
@@ -50,8 +50,12 @@ def archive_day(spark: SparkSession, landing: str, archive: str, day: date) -> N
 
 
 def _new_json_lines(spark: SparkSession, landing: str, archive: str, day: date) -> DataFrame:
+    """The lines of the files that no other day has. Files older than all of these stay closed."""
     path = f"{archive}/json_lines.parquet"
     archived = read_dataset_or_empty(spark, path, ARCHIVE_TABLES["json_lines"])
     taken = archived.where(F.col("file_date") != day).select("path").distinct()
-    lines = read_lines(spark, landing, "*.json")
-    return salted_join(lines, materialize(taken, "archived_paths"), ["path"], "left_anti")
+    taken = materialize(taken, "archived_paths")
+    new_files = list_files(spark, landing, "*.json").join(taken, "path", "left_anti")
+    (oldest,) = new_files.select(F.min("written_at")).first()
+    lines = read_lines(spark, landing, "*.json", written_at() >= F.lit(oldest))
+    return salted_join(lines, taken, ["path"], "left_anti")

@@ -45,13 +45,25 @@ def source_folder(spark: SparkSession, landing: str, file_names: str) -> str:
     return fully_visible(spark, f"{landing}/{SOURCE_FOLDER}", file_names)
 
 
+def written_at() -> Column:
+    """When the file of a row was last written, in epoch milliseconds."""
+    return F.unix_millis("_metadata.file_modification_time")
+
+
+def list_files(spark: SparkSession, landing: str, file_names: str) -> DataFrame:
+    """(path, written_at) of the files that :func:`read_blocks` would read, without opening any."""
+    reader = spark.read.format("binaryFile").options(**text_options(file_names))
+    files = reader.load(source_folder(spark, landing, file_names))
+    return files.select(_relative_path(spark, landing), written_at().alias("written_at"))
+
+
 def read_blocks(
     spark: SparkSession, landing: str, file_names: str, where: Column | None = None
 ) -> DataFrame:
     """:func:`located_lines` of the files below ``<landing>/source`` whose names match a glob.
 
-    ``path`` is relative to ``landing``. ``where`` is a condition on it; files that fail it are
-    not opened.
+    ``path`` is relative to ``landing``. ``where`` is a condition on it or on :func:`written_at`;
+    files that fail it are not opened.
     """
     text = spark.read.text(source_folder(spark, landing, file_names), **text_options(file_names))
     blocks = located_lines(text, landing)
@@ -70,12 +82,9 @@ def located_lines(text: DataFrame, landing: str) -> DataFrame:
 
     ``block`` is the offset of the piece of the file that a task reads.
     """
-    root = _without_scheme(F.lit(filesystem.qualified(text.sparkSession, landing).rstrip("/")))
-    file_uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    path = F.substr(_without_scheme(F.url_decode(file_uri)), F.length(root) + 2)
     value = F.col("value")
     return text.select(
-        F.replace(path, F.lit(f"/{ESCAPE}"), F.lit("/")).alias("path"),
+        _relative_path(text.sparkSession, landing),
         F.col("_metadata.file_block_start").alias("block"),
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
         .otherwise(value)
@@ -134,5 +143,12 @@ def number_first_lines(blocks: DataFrame) -> DataFrame:
     return blocks.select("path", line_no.alias("line_no"), "line")
 
 
+def _relative_path(spark: SparkSession, landing: str) -> Column:
+    root = _without_scheme(F.lit(filesystem.qualified(spark, landing).rstrip("/")))
+    file_uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    path = F.substr(_without_scheme(F.url_decode(file_uri)), F.length(root) + 2)
+    return F.replace(path, F.lit(f"/{ESCAPE}"), F.lit("/")).alias("path")
+
+
 def _without_scheme(uri: Column) -> Column:
     return F.regexp_replace(uri, r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
