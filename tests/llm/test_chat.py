@@ -107,3 +107,10 @@ def test_an_empty_table_and_an_unusable_template(spark):
     assert transcript_digests(format_conversations(turns(spark, []))).collect() == []
     with pytest.raises(ValueError):
         ChatTemplate(opening="&start")
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    rows = turns(spark, [(1, 0, "assistant", "61ff62")])
+    damaged = rows.withColumn("text", F.unhex("text").cast("string"))
+    (row,) = transcript_digests(format_conversations(damaged)).collect()
+    assert (row.loss_chars, row.loss_sha256) == (3, sha256("a\ufffdb"))

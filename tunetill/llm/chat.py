@@ -98,10 +98,10 @@ def format_conversations(
 
     Turns are ordered by number with null last, then by escaped role and text. Repeated rows all
     stay. A null role or text is empty, and rows without a ``conv_id`` form one conversation. Texts
-    are never shortened. Other columns are ignored.
+    are never shortened, and bytes that are not UTF-8 become U+FFFD. Other columns are ignored.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    source = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
+    source = F.struct(*[F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text")])
     checked = turns.select(
         "conv_id",
         part.alias("part"),
