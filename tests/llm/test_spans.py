@@ -52,3 +52,14 @@ def test_nested_equal_and_overlapping_spans(spark):
     assert masked == "0AB8Ax"
     assert covered == ["4567", "🙂234", "2", "🙂234", "9"]
     assert listed == "c:1:5,a:1:5,c:2:3,b:4:8,a:9:10"
+
+
+def test_every_stretch_of_unusual_characters_is_cut_out_unchanged(spark):
+    text = "\ufeffa\ufeff\ufeff\x00\ufffe🙂\U0010ffffé"
+    ranges = list(itertools.combinations(range(len(text) + 1), 2))
+    rows = frame(spark, [(text, [(*own, "a")]) for own in ranges], f"text string, {SPANS}")
+    column, spans = F.col("text"), F.col("spans")
+    hidden = redacted(column, spans, lambda _: F.lit("#"))
+    cut = rows.select(spans, texts_under(column, spans), hidden)
+    for [(start, end, _)], [covered], masked in cut.collect():
+        assert (covered, masked) == (text[start:end], f"{text[:start]}#{text[end:]}")

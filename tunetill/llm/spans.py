@@ -4,6 +4,7 @@ A span is a struct with ``start`` and ``end`` in code points, from 0 and with th
 Everything works inside one row, in time close to linear in the length of its text.
 """
 
+import codecs
 import operator
 from collections.abc import Callable, Sequence
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 32
 _SCAN_BLOCK = 64
+_FIXED_WIDTH, _BYTES_PER_CHAR = "UTF-32", 4
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -90,25 +92,26 @@ def outermost(spans: Column) -> Column:
 def texts_under(text: Column, spans: Column) -> Column:
     """The text that each span covers."""
 
-    def cut(characters: Column) -> Column:
-        return F.transform(spans, lambda span: _between(characters, span["start"], span["end"]))
+    def cut(encoded: Column) -> Column:
+        return F.transform(spans, lambda span: _between(encoded, span["start"], span["end"]))
 
-    return let(F.split(text, ""), cut)
+    return let(F.encode(text, _FIXED_WIDTH), cut)
 
 
 def redacted(text: Column, spans: Column, mask: Callable[[Column], Column]) -> Column:
     """The text with ``mask(span)`` in place of each outermost span; unchanged without spans."""
 
-    def rewrite(characters: Column, ordered: Column) -> Column:
+    def rewrite(encoded: Column, ordered: Column) -> Column:
         def piece(span: Column, index: Column) -> Column:
             resumed = F.coalesce(F.get(ordered, index - 1)["end"], F.lit(0))
-            return F.concat(_between(characters, resumed, span["start"]), mask(span))
+            return F.concat(_between(encoded, resumed, span["start"]), mask(span))
 
-        rest = _between(characters, F.element_at(ordered, -1)["end"], F.size(characters))
+        length = (F.length(encoded) / _BYTES_PER_CHAR).cast("int")
+        rest = _between(encoded, F.element_at(ordered, -1)["end"], length)
         return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)
 
     def apply(ordered: Column) -> Column:
-        rewritten = let(F.split(text, ""), lambda characters: rewrite(characters, ordered))
+        rewritten = let(F.encode(text, _FIXED_WIDTH), lambda encoded: rewrite(encoded, ordered))
         return F.when(F.size(ordered) > 0, rewritten).otherwise(text)
 
     return let(outermost(spans), apply)
@@ -134,6 +137,9 @@ def listing(spans: Column, kinds: Sequence[str], order: Sequence[str]) -> Column
     return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")
 
 
-def _between(characters: Column, start: Column, end: Column) -> Column:
-    # A substring walks the text from its beginning, once per span; an array slice does not.
-    return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+def _between(encoded: Column, start: Column, end: Column) -> Column:
+    """A stretch of a text in ``_FIXED_WIDTH``. In UTF-8, finding it would walk all before it."""
+    size = _BYTES_PER_CHAR * F.greatest(end - start, F.lit(0))
+    stretch = F.substring(encoded, _BYTES_PER_CHAR * start + 1, size)
+    # The decoder swallows one byte order mark, which must not be the text's own.
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), stretch), _FIXED_WIDTH)
