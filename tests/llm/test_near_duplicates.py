@@ -16,7 +16,7 @@ from tunetill.llm.near_duplicates import (
     near_duplicate_groups,
     near_duplicate_pairs,
 )
-from tunetill.llm.shingles import scrambled, shingle_set
+from tunetill.llm.shingles import packed_sets, scrambled, shingle_set
 
 THRESHOLDS = st.sampled_from([Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
 
@@ -173,3 +173,8 @@ def test_windows_keep_distant_clusters_apart():
     cells, windows = voronoi.assign_cells(sets, sets[:3], Fraction(9, 10))
     assert cells.tolist() == [0, 1, 2, 3] * 10
     assert windows.sum() == len(sets)
+
+
+def test_a_task_sends_on_each_set_once_however_many_batches_hold_it(spark):
+    flood = spark.range(0, 50_000, 1, 2).selectExpr("if(id = 7, 'other', 'A b  c') AS text")
+    assert bag(packed_sets(flood, 2).select("size")) == {(2,): 2, (1,): 1}

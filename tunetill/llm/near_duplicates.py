@@ -13,7 +13,7 @@ from tunetill.llm.canopies import isolated_ids
 from tunetill.llm.joins import lookup_join
 from tunetill.llm.memory import use_small_batches
 from tunetill.llm.metric_join import MetricJoin
-from tunetill.llm.shingles import shingle_profile
+from tunetill.llm.shingles import packed_sets, shingle_profile
 from tunetill.operators.graphs import connected_components
 from tunetill.operators.skew import salted_join
 from tunetill.session import shuffle_partitions
@@ -123,7 +123,7 @@ def _classes(
     """
     use_small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    profiles = docs.select("doc_id", shingle_profile("text", width, False).alias("own"))
+    profiles = docs.select("doc_id", shingle_profile("text", width).alias("own"))
     profiles = materialize(profiles.select("doc_id", "own.size", "own.fingerprint"), "profiles")
     classes = (
         profiles.where("size > 0")
@@ -138,9 +138,7 @@ def _classes(
     wanted = sociable.select(F.struct(F.col("first_id").alias("doc_id")).alias("identity"))
     texts = docs.select(F.struct("doc_id").alias("identity"), "text")
     sets = (
-        lookup_join(texts, wanted, ["identity"], "left_semi")
-        .select(shingle_profile("text", width, True).alias("own"))
-        .select("own.*")
+        packed_sets(lookup_join(texts, wanted, ["identity"], "left_semi"), width)
         .repartition(shuffle_partitions(docs.sparkSession), "fingerprint")
         .dropDuplicates(["fingerprint"])
         .join(classes, "fingerprint")

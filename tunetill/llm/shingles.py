@@ -1,9 +1,11 @@
 """A text as the set of its word n-grams, each represented by a 64-bit hash."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetill.llm.words import or_empty
@@ -12,6 +14,8 @@ from tunetill.llm.words import or_empty
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_PROFILE = {"size": pa.int64(), "fingerprint": pa.binary()}
+
 
 def text_bytes(text: Column | str) -> Column:
     """A text in UTF-8, as :func:`shingle_set` takes it. Null is empty."""
@@ -41,22 +45,43 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingle_profile(text: Column | str, width: int, with_shingles: bool) -> Column:
-    """A struct of the set's ``size``, 128-bit ``fingerprint`` and, if asked, ``shingles``."""
-
-    def profile(text: pa.BinaryScalar) -> tuple[int, bytes, bytes | None]:
-        shingles = shingle_set(text.as_py(), width)
-        packed = shingles.tobytes()
-        return len(shingles), xxhash.xxh3_128_digest(packed), packed if with_shingles else None
+def shingle_profile(text: Column | str, width: int) -> Column:
+    """A struct of the set's ``size`` and 128-bit ``fingerprint``."""
 
-    @F.arrow_udf("size long, fingerprint binary, shingles binary")
+    @F.arrow_udf("size long, fingerprint binary")
     def profile_shingles(texts: pa.Array) -> pa.Array:
-        fields = {"size": pa.int64(), "fingerprint": pa.binary(), "shingles": pa.binary()}
-        return pa.array([profile(text) for text in texts], pa.struct(fields))
+        profiles = [_profile(shingle_set(text.as_py(), width)) for text in texts]
+        return pa.array(profiles, pa.struct(_PROFILE))
 
     return profile_shingles(text_bytes(text))
 
 
+def packed_sets(docs: DataFrame, width: int) -> DataFrame:
+    """(size, fingerprint, shingles) of every ``text``, with each set only once per task.
+
+    A flood of copies is thus thinned out before a shuffle brings equal sets together.
+    """
+    row_type = pa.struct(_PROFILE | {"shingles": pa.binary()})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                shingles = shingle_set(text.as_py(), width)
+                if (profile := _profile(shingles)) not in seen:
+                    seen.add(profile)
+                    rows.append((*profile, shingles.tobytes()))
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    texts = docs.select(text_bytes("text").alias("text"))
+    return texts.mapInArrow(pack, "size long, fingerprint binary, shingles binary")
+
+
 def unpacked(shingles: pa.BinaryScalar) -> np.ndarray:
-    """The ``shingles`` of a profile as an array again."""
+    """The ``shingles`` of :func:`packed_sets` as an array again."""
     return np.frombuffer(shingles.as_py(), np.uint64)
+
+
+def _profile(shingles: np.ndarray) -> tuple[int, bytes]:
+    return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes())
