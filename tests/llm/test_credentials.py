@@ -7,7 +7,8 @@ import re
 import pytest
 
 from tests.llm.support import assert_runs_in_the_jvm, documents, write_corpus
-from tests.support import bag
+from tests.support import bag, physical_plan
+from tunetill.llm import joins
 from tunetill.llm.credentials import find_secrets, redact_secrets
 from tunetill.llm.queries import secret_report
 from tunetill.session import settings
@@ -112,5 +113,18 @@ def test_redaction_keeps_odd_rows_apart_and_leaves_nothing_to_find(spark):
     assert [row.findings for row in find_secrets(clean).collect()] == [[]] * len(rows)
 
 
+def test_a_flood_of_one_row_is_masked_without_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    docs = spark.range(6000).selectExpr(
+        "if(id % 2 = 0, NULL, id) AS doc_id",
+        "if(id % 2 = 0, 'user=kim pwd=abc', 'pwd=abc') AS text",
+        "map('serial', id) AS headers",
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        clean = redact_secrets(docs)
+        assert all("_salt" in physical_plan(rows) for rows in (clean, find_secrets(docs)))
+        assert bag(clean.select("text")) == {("[SECRET] [SECRET]",): 3000, ("pwd=abc",): 3000}
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert find_secrets(documents(spark, [])).collect() == []

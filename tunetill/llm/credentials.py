@@ -10,8 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunetill.llm.joins import lookup_join
 from tunetill.llm.spans import let, matches, redacted
 from tunetill.llm.words import or_empty
+from tunetill.operators.skew import salted_join
 from tunetill.sources.scratch import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -96,7 +98,8 @@ def redact_secrets(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
     All rows and all other columns stay as they are, and so does a null text.
     """
     found = _findings(docs, reach).where(F.size("findings") > 0).distinct()
-    rows = docs.select(_document_key(), F.struct("*").alias("row")).join(found, "document", "left")
+    rows = docs.select(_document_key(), F.struct("*").alias("row"))
+    rows = lookup_join(rows, found, ["document"], "left")
     text = redacted(F.col("row.text"), F.col("findings"), lambda span: F.lit(MASK))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -114,7 +117,8 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
     linked = _linked_weak_parts(_scoped_parts(scanned), reach)
     strong = F.filter("parts", lambda part: part["kind"].isin(*STRONG))
     findings = F.sort_array(F.coalesce(F.concat(strong, "linked"), strong))
-    return scanned.join(linked, "document", "left").select("document", findings.alias("findings"))
+    completed = salted_join(scanned, linked, ["document"], "left")
+    return completed.select("document", findings.alias("findings"))
 
 
 def _parts(text: Column) -> Column:
