@@ -1,14 +1,17 @@
 """WARC records (ISO 28500), plain or with one gzip member each, read header first."""
 
+import re
 import struct
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import BinaryIO
 
 CRLF = b"\r\n"
 BLANK_LINE = CRLF + CRLF
 
+# Some servers end the lines of an HTTP head with a bare line feed, and crawlers store them as sent.
+_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header with the customary "sl" extra field: the member's stored and unpacked lengths.
 _SKIP_PREFIX = _GZIP_MAGIC + b"\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
@@ -33,12 +36,17 @@ class Record:
     read_block: Callable[[], bytes]
 
 
+def encode_head(first_line: str, headers: Iterable[tuple[str, str | None]]) -> bytes:
+    """A WARC or HTTP head and its blank line, without null fields and with line ends escaped."""
+    fields = [f"{name}: {value}" for name, value in headers if value is not None]
+    lines = [field.replace("\r", "%0D").replace("\n", "%0A") for field in fields]
+    return "\r\n".join([first_line, *lines]).encode() + BLANK_LINE
+
+
 def encode_record(headers: Mapping[str, str], block: bytes, compress: bool) -> bytes:
     """One record with its ``Content-Length``. Line ends in header values are percent-encoded."""
-    fields = [f"{name}: {value}" for name, value in headers.items()]
-    lines = [field.replace("\r", "%0D").replace("\n", "%0A") for field in fields]
-    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
-    record = b"".join([head.encode(), BLANK_LINE, block, BLANK_LINE])
+    head = encode_head("WARC/1.1", [*headers.items(), ("Content-Length", str(len(block)))])
+    record = b"".join([head, block, BLANK_LINE])
     if not compress:
         return record
     deflater = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=-zlib.MAX_WBITS)
@@ -72,12 +80,22 @@ def read_records(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
 
 def parse_head(head: bytes) -> tuple[str, dict[str, str]]:
     """The first line of a WARC or HTTP header, and its fields. Of repeated ones the last counts."""
-    unfolded = head.replace(CRLF + b" ", b" ").replace(CRLF + b"\t", b" ")
-    first, *lines = unfolded.decode(errors="replace").split("\r\n")
+    unfolded = head.replace(CRLF, b"\n").replace(b"\n ", b" ").replace(b"\n\t", b" ")
+    first, *lines = unfolded.decode(errors="replace").split("\n")
     fields = (line.partition(":") for line in lines)
     return first, {name.strip().lower(): value.strip(" \t") for name, _, value in fields}
 
 
+def parse_http(block: bytes) -> tuple[int | None, dict[str, str], bytes]:
+    """The status, headers and body of an HTTP message. A request has no status."""
+    end = _HTTP_HEAD_END.search(block)
+    head, body = (block[: end.start()], block[end.end() :]) if end else (block, b"")
+    first_line, headers = parse_head(head)
+    code = first_line.partition(" ")[2][:3]
+    status = int(code) if first_line.startswith("HTTP/") and code.isdecimal() else None
+    return status, headers, body
+
+
 class _Plain:
     """One record of an uncompressed file."""
 

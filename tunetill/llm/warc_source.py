@@ -1,7 +1,8 @@
 """WARC archives as a Python data source: ``spark.read.format("warc")`` and its writer.
 
-Reading plans partitions from the sizes of the files, tests pushed-down predicates on the header of
-each record, and decodes a block only if the record passes and a selected column needs it.
+Reading plans partitions from the sizes of the files, and tests pushed-down predicates on the path
+of each file and the header of each record. It decodes a block only if the record passes and a
+selected column needs it.
 """
 
 import operator
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tunetill.llm.warc_format import BLANK_LINE, Record, encode_record, parse_head, read_records
+from tunetill.llm.warc_format import Record, encode_head, encode_record, parse_http, read_records
 from tunetill.sources.filesystem import qualified
 
 # Columns that are one WARC header each.
@@ -181,6 +182,10 @@ class WarcReader(datasource.DataSourceReader):
                     if all(_holds(condition, row) for condition in self.filters):
                         yield row | _block_columns(record) if needs_block else row
 
+    def _may_match(self, archive: fs.FileInfo) -> bool:
+        on_path = [own for own in self.filters if _without_not(own).attribute[0] == "path"]
+        return all(_holds(condition, {"path": archive.path}) for condition in on_path)
+
     def _ranges(self) -> Iterator[tuple[str, int, int]]:
         system, root = _open(self.path)
         if (info := system.get_file_info(root)).is_file:
@@ -188,7 +193,7 @@ class WarcReader(datasource.DataSourceReader):
         else:
             listed = system.get_file_info(fs.FileSelector(root, recursive=True))
             archives = [f for f in listed if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
-        for archive in sorted(archives, key=lambda own: own.path):
+        for archive in sorted(filter(self._may_match, archives), key=lambda own: own.path):
             start, splits = 0, archive.path + _SPLITS_SUFFIX
             if archive.size > self.partition_bytes and system.get_file_info(splits).is_file:
                 with system.open_input_file(splits) as file:
@@ -257,9 +262,12 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
+def _without_not(condition: datasource.Filter) -> datasource.Filter:
+    return _without_not(condition.child) if isinstance(condition, datasource.Not) else condition
+
+
 def _is_testable(condition: datasource.Filter) -> bool:
-    if isinstance(condition, datasource.Not):
-        return _is_testable(condition.child)
+    condition = _without_not(condition)
     known = (*_COMPARISONS, datasource.IsNull, datasource.IsNotNull, datasource.EqualNullSafe)
     return isinstance(condition, known) and condition.attribute[0] in _TESTABLE
 
@@ -287,10 +295,7 @@ def _block_columns(record: Record) -> dict:
     block = record.read_block()
     if not record.headers.get("content-type", "").lower().startswith("application/http"):
         return {"payload": block}
-    head, _, payload = block.partition(BLANK_LINE)
-    first_line, headers = parse_head(head)
-    code = first_line.partition(" ")[2][:3]
-    status = int(code) if first_line.startswith("HTTP/") and code.isdecimal() else None
+    status, headers, payload = parse_http(block)
     return {"http_status": status, "http_headers": headers, "payload": payload}
 
 
@@ -310,5 +315,4 @@ def _block_of(row: dict) -> bytes:
     payload = row.get("payload") or b""
     if row.get("http_status") is None:
         return payload
-    fields = [f"{name}: {value}" for name, value in row.get("http_headers") or ()]
-    return "\r\n".join([f"HTTP/1.1 {row['http_status']} ", *fields]).encode() + BLANK_LINE + payload
+    return encode_head(f"HTTP/1.1 {row['http_status']} ", row.get("http_headers") or ()) + payload
