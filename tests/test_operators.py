@@ -109,6 +109,22 @@ def test_running_aggregates_equal_windows(spark, keys):
     assert bag(found) == bag(rows.select("*", *windows, F.min(value).over(backward)))
 
 
+def test_running_aggregates_shuffle_small_groups_once(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id % 100 AS key", "id AS at")
+    monkeypatch.setattr(ranking, "checkpoint", lambda rows: rows)
+    found = ranking.with_running(rows, ["key"], ["at"], place=ranking.running_count())
+    assert physical_plan(found).count("- Exchange") == 1
+    assert bag(found) == bag([(n % 100, n, n // 100 + 1) for n in range(3000)])
+
+
+def test_running_aggregates_split_a_hot_group_among_small_ones(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 > 0, NULL, id % 300) AS key", "id AS at")
+    found = ranking.with_running(rows, ["key"], ["at"], place=ranking.running_count())
+    place = F.row_number().over(Window.partitionBy("key").orderBy("at"))
+    assert bag(found) == bag(rows.select("*", place))
+    assert largest_share(found.where("key IS NULL AND place > 0")) < 0.6
+
+
 def test_positions_are_dense_across_partitions(spark):
     numbered = ranking.with_position(spark.range(500).repartition(7), [F.desc("id")], "position")
     assert bag(numbered) == bag((499 - n, n + 1) for n in range(500))

@@ -1,13 +1,14 @@
-"""Ranks and running aggregates that never sort a whole group in one task."""
+"""Ranks and running aggregates that never sort a hot group in one task."""
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunetill.operators.skew import hot_key_fanout
 from tunetill.sources.scratch import checkpoint
 
 
@@ -57,6 +58,15 @@ class Running:
     combine: Callable[[Column, Column], Column]
     backwards: bool = False
 
+    def sort_key(self, column: str) -> Column:
+        """A column in the direction in which the aggregate runs."""
+        return F.desc(column) if self.backwards else F.asc(column)
+
+    def within(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as a window, which sorts each group of ``keys`` in one task."""
+        window = Window.partitionBy(*keys).orderBy(*map(self.sort_key, order))
+        return self.aggregate(self.value).over(window)
+
 
 def running_sum(value: Column) -> Running:
     """The sum so far."""
@@ -83,9 +93,26 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates over each group, in ascending ``order`` with nulls first.
 
-    The rows are cut into sorted ranges of about equal size, whatever the sizes of the groups.
+    A group that fits a task is shuffled once, into a plain window. Only hot groups pay for a
+    second shuffle, which spreads them. Without ``keys`` the whole table is one hot group.
+    """
+    if not keys:
+        return _running_across_ranges(rows, keys, order, columns)
+    rows = checkpoint(rows)
+    windows = {name: running.within(keys, order) for name, running in columns.items()}
+    fanout = hot_key_fanout(rows, keys)
+    if fanout is None:
+        return rows.withColumns(windows)
+    spread = _running_across_ranges(rows.where(fanout > 1), keys, order, columns)
+    return rows.where(fanout == 1).withColumns(windows).unionByName(spread)
+
+
+def _running_across_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """Cut the rows into sorted ranges of about equal size, whatever the sizes of the groups.
+
     Each range is aggregated alone, and then combined with what its neighbours carry into it.
-    Without ``keys`` the whole table is one group.
     """
     # The bounds of the ranges come from a sample, so the checkpoint fixes them for both readers.
     ranges = checkpoint(
@@ -98,10 +125,8 @@ def with_running(
     )
     own, carried, combined = {}, {}, {}
     for name, running in columns.items():
-        direction = F.desc if running.backwards else F.asc
-        in_range = Window.partitionBy("_group", "_range").orderBy(*map(direction, order))
-        other_ranges = Window.partitionBy("_group").orderBy(direction("_range"))
-        own[name] = running.aggregate(running.value).over(in_range)
+        other_ranges = Window.partitionBy("_group").orderBy(running.sort_key("_range"))
+        own[name] = running.within(["_group", "_range"], order)
         carried[f"_carried_{name}"] = running.aggregate(name).over(
             other_ranges.rowsBetween(Window.unboundedPreceding, -1)
         )
