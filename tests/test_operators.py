@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -238,3 +239,23 @@ def test_labels_settle_on_cliques_and_on_a_pair(spark):
     labels = graphs.label_propagation(frame(spark, edges, "src int, dst int, weight double"))
     found = labels.groupBy("label").agg(F.sort_array(F.collect_list("id"))).collect()
     assert sorted(row[1] for row in found) == [list(group) for group in groups]
+
+
+def test_label_steps_shuffle_no_votes_and_agree_with_the_joined_steps(spark, monkeypatch):
+    chance = random.Random(1)
+    pairs = [(a, b) for a, b in itertools.combinations(range(24), 2) if a == 0 or a // 4 == b // 4]
+    links = [(f"n{a}", f"n{b}", chance.choice([1.0, 2.0]) if a else 0.1) for a, b in pairs]
+    both_ways = links + [(b, a, weight) for a, b, weight in links]
+    edges = frame(spark, both_ways, "src string, dst string, weight double")
+    plans = []
+
+    def noting_plan(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(graphs, "checkpoint", noting_plan)
+    labels = bag(graphs.label_propagation(edges))
+    assert len(labels) == 24 and len({label for _, label in labels}) >= 6
+    assert plans and not re.search(r"hashpartitioning\([^)]*label", "".join(plans))
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_LABELS", 0)
+    assert bag(graphs.label_propagation(edges)) == labels

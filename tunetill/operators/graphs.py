@@ -6,16 +6,21 @@ storage, so a lost executor costs at most the steps since the last cut.
 
 import itertools
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunetill.operators.skew import hot_key_fanout, join_with_fanout
+from tunetill.operators.ranking import with_position
+from tunetill.operators.skew import hot_key_fanout, join_with_fanout, salted_join
+from tunetill.session import cached
 from tunetill.sources.scratch import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
 STEPS_PER_CHECKPOINT = 5
+MAX_BROADCAST_LABELS = 2_000_000
+LINKS_PER_TASK = 500_000
 _RESCALED_CHECKPOINTS = 5
 
 
@@ -90,34 +95,61 @@ def label_propagation(edges: DataFrame) -> DataFrame:
     ``edges`` has (src, dst, weight), once in each direction. In each step a different half of the
     nodes, chosen by hash, may move: neighbours that all moved at once could swap labels forever.
     The steps go on until no node wants to move.
+
+    Nodes are numbered in the order of their ids, so a label takes two numbers. While at most
+    ``MAX_BROADCAST_LABELS`` exist, they are sent to the links, which lie with the node that they
+    vote for and are never shuffled again. That also bounds a hub's links. Beyond it, the steps
+    are salted joins.
     """
-    edges = edges.select(F.col("src").alias("id"), "dst", "weight")
-    nodes = edges.select("id").distinct()
+    degrees = edges.groupBy(F.col("src").alias("name")).agg(F.count("*").alias("degree"))
+    nodes = with_position(degrees, ["name"], "id")
+    n_nodes, n_edges = nodes.agg(F.count("*"), F.zeroifnull(F.sum("degree"))).first()
+    names = nodes.select("name", "id")
+    fanout = hot_key_fanout(nodes, ["name"], counted_in="degree")
+    for end in ("src", "dst"):
+        numbers = names.toDF("name", end).hint("shuffle_hash")
+        edges = join_with_fanout(edges.withColumnRenamed(end, "name"), numbers, ["name"], fanout)
+        edges = edges.select("src", "dst", "weight")
     # A link to itself without a weight tells each node its current label.
-    links = checkpoint(edges.union(nodes.select("id", "id", F.lit(None))))
-    fanout = hot_key_fanout(links, ["id"])
+    links = edges.toDF("id", "dst", "weight").union(nodes.select("id", "id", F.lit(None)))
+    links = materialize(links, "links")
+
+    if n_nodes <= MAX_BROADCAST_LABELS:
+        tasks = max(n_edges // LINKS_PER_TASK, links.sparkSession.sparkContext.defaultParallelism)
+        with cached(links.repartition(tasks, "dst")) as placed:
+            # The planner knows how a cache is partitioned only once it is filled.
+            placed.count()
+            labels = _settled_labels(names, lambda sent: placed.join(F.broadcast(sent), "id"))
+    else:
+        hubs = hot_key_fanout(nodes, ["id"], counted_in="degree")
+        labels = _settled_labels(names, lambda sent: _along(links, sent, hubs))
+    named = salted_join(labels.toDF("id", "number"), names.toDF("label", "number"), ["number"])
+    return named.select("id", "label")
+
+
+def _settled_labels(names: DataFrame, send: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(name, label) once no node wants to move. ``send`` gives each link its source's label."""
     weight = F.col("weight")
-
-    labels = nodes.select("id", F.col("id").alias("label"))
+    labels = names.withColumn("label", F.col("id"))
     for step in itertools.count(1):
         votes = (
-            _along(links, labels.select("id", "label"), fanout)
-            .groupBy(F.col("dst").alias("id"), "label")
+            send(labels.select("id", "label"))
+            .groupBy("dst", "label")
             .agg(F.round(F.sum(weight), 9).alias("vote"), F.max(weight.isNull()).alias("is_own"))
         )
-        choices = votes.groupBy("id").agg(
+        choices = votes.groupBy(F.col("dst").alias("id")).agg(
             F.max(F.struct("vote", "is_own", "label"))["label"].alias("wanted"),
             F.max(F.when(F.col("is_own"), F.col("label"))).alias("own"),
         )
-        may_move = F.hash("id", F.lit(step)) > 0
+        may_move = F.hash("name", F.lit(step)) > 0
         chosen = F.when(may_move, F.col("wanted")).otherwise(F.col("own"))
-        labels = choices.withColumn("label", chosen)
+        labels = choices.join(names, "id").withColumn("label", chosen)
         if step % STEPS_PER_CHECKPOINT == 0:
             labels = checkpoint(labels)
             unsettled = labels.where(F.col("label") != F.col("wanted")).count()
             log.info("Label propagation, step %d: %d nodes would still move", step, unsettled)
             if unsettled == 0:
-                return labels.select("id", "label")
+                return labels.select("name", "label")
 
 
 def _along(links: DataFrame, values: DataFrame, fanout: Column | None) -> DataFrame:
