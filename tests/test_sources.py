@@ -72,6 +72,13 @@ def test_appending_adds_only_missing_rows(spark, pairs, tmp_path):
     assert bag(datasets.read_dataset(spark, path, PAIR)) == bag(rows)
 
 
+def test_appending_keeps_rows_between_and_beyond_the_stored_ones(spark, pairs, tmp_path):
+    path, rows = str(tmp_path / "data"), [("a", value) for value in (None, *range(200))]
+    for offered in (rows[50:150:2], rows):
+        datasets.append_new_rows(pairs(*offered), path, PAIR.names, ["key"], "value")
+    assert bag(datasets.read_dataset(spark, path, PAIR)) == bag(rows)
+
+
 def test_appends_do_not_publish_what_a_killed_append_left_behind(spark, pairs, new_zone):
     zone, left_behind = new_zone("raw"), "_temporary/0/task_202501060000_0001_m_000000"
     zones.ensure_zone(spark, zone)

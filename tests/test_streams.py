@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import DAY, bag, frame, ms, play, song, stop, write_files
+from tests.support import DAY, bag, frame, ms, play, song, stop, write_archive, write_files
 from tunetill.functions.times import HOUR_MS, MINUTE_MS
 from tunetill.sources.lines import HiddenDelivery
 from tunetill.sources.merging import MergedDataset
@@ -118,6 +118,15 @@ def test_songplays_are_stored_once_across_batches_and_restarts(spark, tmp_path,
     assert bag(run().select("ts", "year")) == bag([(MIDNIGHT, 2025), (1, 1970)])
 
 
+def test_the_replayed_log_takes_little_space(spark, tmp_path, monkeypatch):
+    times = range(MIDNIGHT, MIDNIGHT + 1000)
+    log = [play(ts=ts, file_date=day) for ts in times for day in (DAY, TOO_LATE)]
+    archive = write_archive(tmp_path, log_data=log, song_data=[song()])
+    monkeypatch.setattr(plays, "new_folder", lambda _, label: str(tmp_path / label))
+    assert bag(plays.stream_songplays(spark, archive).select("ts")) == bag(zip(times))
+    assert sum(file.stat().st_size for file in tmp_path.glob("inbox/*/part-*")) < 20 * len(log)
+
+
 def test_the_log_stream_does_not_pass_over_a_hidden_file(spark, tmp_path):
     root = write_files(tmp_path, {"log-data/1.json": "{}\n", "log-data/_retry.json": "{}\n"})
     with pytest.raises(HiddenDelivery, match="_retry.json"):

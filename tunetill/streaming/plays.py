@@ -27,14 +27,14 @@ CHART_HOURS = 24
 CHART_STEP_HOURS = 6
 
 
-def read_log_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the JSON files that arrive in ``<root>/log-data``.
+def read_log_stream(spark: SparkSession, root: str, file_names: str = "*.json") -> DataFrame:
+    """Stream the JSON files that arrive in ``<root>/log-data`` and whose names match a glob.
 
     No stream starts while a file there has a name that Spark skips. Once renamed, it is loaded.
     """
-    folder = fully_visible(spark, f"{root}/log-data", "*.json")
+    folder = fully_visible(spark, f"{root}/log-data", file_names)
     reader = spark.readStream.schema(schemas.LOG_JSON).options(**REMEMBER_ALL_FILES)
-    return reader.json(folder, pathGlobFilter="*.json").toDF(*schemas.LOG.names)
+    return reader.json(folder, pathGlobFilter=file_names).toDF(*schemas.LOG.names)
 
 
 def keep_songplays(
@@ -120,12 +120,12 @@ def keep_trending_artists(log: DataFrame, output: str, every: str | None = None)
 
 
 def stream_songplays(spark: SparkSession, archive: str) -> DataFrame:
-    """Replay the archived log, as arriving JSON files, through :func:`keep_songplays`."""
+    """Replay the archived log, as gzipped JSON files, through :func:`keep_songplays`."""
     log, songs = read_log(spark, archive), read_songs(spark, archive)
     inbox, output = new_folder(spark, "inbox"), new_folder(spark, "stream")
     for period in delivery_periods(log):
-        restore_log_folder(log.where(period.covers()), inbox)
-        fact = keep_songplays(read_log_stream(spark, inbox), songs, output)
+        restore_log_folder(log.where(period.covers()), inbox, gzipped=True)
+        fact = keep_songplays(read_log_stream(spark, inbox, "*.json.gz"), songs, output)
     return fact
 
 
