@@ -1,6 +1,8 @@
 """Streams across batches and restarts, also when a batch is killed right after writing."""
 
+import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
@@ -67,6 +69,28 @@ def test_an_artist_enters_the_chart_with_listeners_from_earlier_batches(feed):
     assert bag(charts.drop("window_start")) == bag(expected * 4)
 
 
+def test_charts_are_exact_from_one_state_row_per_listener_and_step(spark, feed, tmp_path):
+    chance, heard, step_ms = random.Random(1), set(), 6 * HOUR_MS
+    for days in (range(8), range(8, 9), range(9, 11)):
+        rows = []
+        for day in [*days] * 8:
+            step, artist = 4 * day + chance.randint(-12, 3), chance.choice("ab")
+            heard.add((step, artist, user := chance.choice("123")))
+            fields = dict(artist=artist, userid=user, file_date=DAY + timedelta(day))
+            rows.append(play(ts=MIDNIGHT + step * step_ms + day, **fields))
+        charts = feed(plays.keep_trending_artists, rows)
+        if days.start == 0:
+            state = f"{tmp_path}/out/checkpoints/trending_artists"
+            assert spark.read.format("statestore").load(state).count() == len(heard)
+
+    listeners_in = {(step - n, artist, user) for step, artist, user in heard for n in range(4)}
+    counts = Counter((MIDNIGHT + step * step_ms, artist) for step, artist, _ in listeners_in)
+    found = charts.select(F.unix_millis("window_start"), "artist", "n_listeners")
+    assert bag(found) == bag((*key, count) for key, count in counts.items())
+    recent = MergedDataset.at(spark, f"{tmp_path}/out/recent_listeners").read(spark)
+    assert recent.count() < len(heard)
+
+
 def test_a_late_play_joins_two_sessions_across_weeks(feed):
     before, after = MIDNIGHT - 30 * MINUTE_MS, MIDNIGHT + 30 * MINUTE_MS
     apart = after + 30 * MINUTE_MS + 1

@@ -1,6 +1,6 @@
 """Streams that keep the song-play fact, hourly counts and artist charts current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunetill import schemas
@@ -16,15 +16,20 @@ from tunetill.sources.lines import fully_visible
 from tunetill.sources.merging import MergedDataset
 from tunetill.sources.restore import restore_log_folder
 from tunetill.sources.scratch import new_folder
-from tunetill.streaming.events import each_once, is_on_time, thinned, watermarked
+from tunetill.streaming.events import MAX_DELAY_DAYS, each_once, is_on_time, thinned, watermarked
 from tunetill.streaming.runtime import REMEMBER_ALL_FILES, replay, run_streams
 
 HOURLY_PLAYS = schema_of(hour_start=TIMESTAMP, level=STRING, n_plays=BIGINT, seconds=DOUBLE)
 COUNTED_COLUMNS = ("ts", "level", "length")
 ARTIST_CHART = schema_of(window_start=TIMESTAMP, rank=INT, artist=STRING, n_listeners=BIGINT)
+RECENT_LISTENERS = schema_of(step=BIGINT, artist=STRING, userid=STRING)
 CHART_PLACES = 10
 CHART_HOURS = 24
 CHART_STEP_HOURS = 6
+_STEP_MS = CHART_STEP_HOURS * HOUR_MS
+_STEPS_PER_WINDOW = CHART_HOURS // CHART_STEP_HOURS
+# The delay of the chart's watermark, and the window before it.
+_REMEMBERED_STEPS = ((MAX_DELAY_DAYS + 2) * 24 + CHART_HOURS) // CHART_STEP_HOURS
 
 
 def read_log_stream(spark: SparkSession, root: str, file_names: str = "*.json") -> DataFrame:
@@ -88,22 +93,19 @@ def keep_hourly_plays(log: DataFrame, output: str, every: str | None = None) ->
 
 
 def keep_trending_artists(log: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Keep ``<output>/trending_artists``: the ten with most listeners in each sliding day."""
+    """Keep ``<output>/trending_artists``: the ten with most listeners in each sliding day.
+
+    The state holds an artist's listener once per step, not once per window and again in a count.
+    A batch's windows are counted from its rows and ``<output>/recent_listeners``, which forgets
+    them a day after the state does.
+    """
     table = MergedDataset(f"{output}/trending_artists", ARTIST_CHART)
+    recent = MergedDataset(f"{output}/recent_listeners", RECENT_LISTENERS)
     # All instants of one step lie in the same windows, so a listener's plays in it are copies.
-    step_ms = CHART_STEP_HOURS * HOUR_MS
-    step = F.timestamp_millis(floor_div(F.col("ts"), step_ms) * step_ms).alias("step")
+    step = floor_div(F.col("ts"), _STEP_MS).alias("step")
     heard = listener_plays(log, "artist").where(is_on_time()).select(step, "artist", "userid")
-    window = F.window("step", f"{CHART_HOURS} hours", f"{CHART_STEP_HOURS} hours")
-    in_windows = thinned(heard).select(window.start.alias("window_start"), "artist", "userid")
-    # A window opens up to a day before its plays, so its state must be kept a day longer.
-    counts = (
-        watermarked(in_windows, F.col("window_start"), extra_days=1)
-        .dropDuplicates()
-        .groupBy("event_time", "window_start", "artist")
-        .agg(F.count("*").alias("n_listeners"))
-        .drop("event_time")
-    )
+    began = F.timestamp_millis(F.col("step") * _STEP_MS)
+    fresh = watermarked(thinned(heard), began, extra_days=1).dropDuplicates().drop("event_time")
 
     def chart(rows: DataFrame) -> DataFrame:
         # Counts only grow, so only an artist whose count just changed can enter a stored chart.
@@ -113,8 +115,19 @@ def keep_trending_artists(log: DataFrame, output: str, every: str | None = None)
         order = [F.desc("n_listeners"), "artist"]
         return top_per_group(newest, ["window_start"], order, CHART_PLACES)
 
-    updates = counts.writeStream.outputMode("update")
-    writer = updates.foreachBatch(lambda batch, _: table.merge(batch, chart))
+    def update(batch: DataFrame, number: int) -> None:
+        earlier = recent.read(batch.sparkSession)
+        with cached(batch):
+            first = batch.agg(F.min("step")).first()[0]
+            nearby = earlier.where(F.col("step") > F.lit(first) - _STEPS_PER_WINDOW)
+            # A window that opens before these rows is undercounted, which cannot alter its chart.
+            table.merge(_window_listeners(batch.unionByName(nearby)), chart)
+            # Like the watermark, this trails the earlier batches and takes effect from the epoch.
+            oldest = (earlier.agg(F.max("step")).first()[0] or 0) - _REMEMBERED_STEPS
+            is_needed = F.greatest("step", F.lit(0)) >= oldest
+            recent.merge(batch, lambda rows: rows.where(is_needed), number)
+
+    writer = fresh.writeStream.foreachBatch(update)
     run_streams(log.sparkSession, output, every, trending_artists=writer)
     return table.read(log.sparkSession)
 
@@ -137,3 +150,18 @@ def stream_hourly_plays(spark: SparkSession, archive: str) -> DataFrame:
 def stream_trending_artists(spark: SparkSession, archive: str) -> DataFrame:
     """Replay the archived log through :func:`keep_trending_artists`."""
     return replay(spark, archive, "log_data", keep_trending_artists)
+
+
+def _window_listeners(heard: DataFrame) -> DataFrame:
+    """(window_start, artist, n_listeners) of (step, artist, userid) rows, which may repeat."""
+    step = F.col("step")
+    previous = F.lag(step).over(Window.partitionBy("artist", "userid").orderBy(step))
+    # A row brings its listener into the windows that open after the listener's previous row.
+    first = F.greatest(step - _STEPS_PER_WINDOW, previous) + 1
+    return (
+        heard.withColumn("first", first)
+        .where(F.col("first") <= step)
+        .select("artist", F.explode(F.sequence("first", step)).alias("opening"))
+        .groupBy(F.timestamp_millis(F.col("opening") * _STEP_MS).alias("window_start"), "artist")
+        .agg(F.count("*").alias("n_listeners"))
+    )
