@@ -59,6 +59,13 @@ def test_a_rerun_leaves_no_earlier_partition(spark, source, tmp_path):
     assert folders(output / "songplays_table") == {"year=1970/month=1"}
 
 
+def test_the_job_creates_one_file_per_song_folder(spark, source, tmp_path):
+    music_star.run_star_job(spark, source, str(tmp_path / "star"))
+    songs = tmp_path / "star/songs_table"
+    assert [len(list(folder.iterdir())) for folder in songs.glob("*/year=*")] == [1, 1]
+    assert (songs / "_SUCCESS").exists()
+
+
 def test_the_landing_job_quarantines_bad_lines_and_can_be_rerun(spark, source, tmp_path):
     bad = '{"ts": 1\n\n' + json_lines(PLAY | dict(ts="12", length="x"))
     write_files(Path(source), {"log-data/bad.json": bad})
