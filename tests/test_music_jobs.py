@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.deliveries import LOG, NEW_YEARS_EVE, ONE, PLAY, TWO, json_lines
-from tests.support import bag, physical_plan, write_files
-from tunetill.music import star
+from tests.support import bag, physical_plan, play, song, write_archive, write_files
+from tunetill.music import events, star
 from tunetill.music.events import read_log, read_songs
 from tunetill.plans import music_star
 
@@ -66,6 +66,31 @@ def test_the_job_creates_one_file_per_song_folder(spark, source, tmp_path):
     assert (songs / "_SUCCESS").exists()
 
 
+def test_only_plays_that_may_match_reach_the_join(spark, source, tmp_path, monkeypatch):
+    unknown = [PLAY | dict(ts=ts, song=f"Unknown {ts}", userId=f"u{ts}") for ts in range(200)]
+    write_files(Path(source), {"log-data/1.json": json_lines(PLAY | dict(ts=200), *unknown)})
+    joined, join = [], events.salted_join
+    monkeypatch.setattr(
+        events, "salted_join", lambda rows, *rest: joined.append(rows.count()) or join(rows, *rest)
+    )
+    output = str(tmp_path / "star")
+    music_star.run_log_stage(spark, source, output)
+    assert sizes(spark, output) == dict(users_table=201, time_table=201, songplays_table=1)
+    assert joined == [1]
+
+
+@pytest.mark.parametrize("words", [1, 1024], ids=["crowded", "sparse"])
+def test_the_bitmap_of_songs_changes_no_match(spark, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(events, "BITMAP_WORDS", words)
+    lengths = [-0.0, float("nan"), None, *map(float, range(1, 300))]
+    songs = [song(song_id=str(n), title="", duration=x) for n, x in enumerate(lengths[:150])]
+    log = [play(ts=n, song=title, length=x) for n, x in enumerate(lengths) for title in ("", None)]
+    archive = write_archive(tmp_path, song_data=songs, log_data=[*log, play(song="", length=0.0)])
+    expected = bag(star.songplay_fact(read_log(spark, archive), read_songs(spark, archive)))
+    assert len(expected) == 150
+    assert bag(music_star.music_star_schema_job(spark, archive)) == expected
+
+
 def test_the_landing_job_quarantines_bad_lines_and_can_be_rerun(spark, source, tmp_path):
     bad = '{"ts": 1\n\n' + json_lines(PLAY | dict(ts="12", length="x"))
     write_files(Path(source), {"log-data/bad.json": bad})
