@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -103,6 +104,16 @@ def physical_plan(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def scans_counted(rows: DataFrame, scans: Accumulator) -> DataFrame:
+    """The same rows, adding one to ``scans`` whenever Spark reads them."""
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    return rows.coalesce(1).mapInArrow(counted, rows.schema)
+
+
 def run_sql(archive: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of an archive."""
     with duckdb.connect() as connection:

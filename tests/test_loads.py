@@ -5,10 +5,11 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, bag, data_files, frame, ms, physical_plan, play, song
+from tests.support import DAY, bag, data_files, frame, ms, physical_plan, play, scans_counted, song
 from tunetill.music import loads as music
 from tunetill.music.star import store_songplays
 from tunetill.retail import loads as retail
+from tunetill.session import settings
 from tunetill.sources import datasets
 from tunetill.sources.archive import Period, read_table
 
@@ -106,6 +107,33 @@ def test_a_late_song_has_only_the_days_of_its_plays_read_again(spark, tmp_path):
     assert bag(fact.select("ts", "available_date")) == bag([(0, DAY), (1, DAYS[2])])
 
 
+def test_a_load_scans_the_log_and_the_songs_once(spark, tmp_path):
+    log = frame(spark, [play(ts=1, song="Two"), play(ts=2, file_date=DAYS[1])], "log_data")
+    songs = frame(spark, [song(), song(title="Two", file_date=DAYS[1])], "song_data")
+    for day in DAYS[:2]:
+        scans = [spark.sparkContext.accumulator(0) for _ in range(2)]
+        tables = map(scans_counted, (log, songs), scans)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            fact = music.extend_songplays(*tables, Period(day, day), f"{tmp_path}/fact")
+        assert [count.value for count in scans] == [1, 1]
+    assert bag(fact.select("ts", "available_date")) == bag([(1, DAYS[1]), (2, DAYS[1])])
+
+
+def test_late_songs_find_their_plays_among_null_repeated_and_odd_rows(spark, tmp_path):
+    nan = float("nan")
+    log = [play(ts=1, userid=None), play(ts=2, length=-0.0), play(ts=3, length=nan)]
+    log += [play(ts=4, song=""), play(ts=5, artist=None), play(ts=6, page=None), play(ts=None)]
+    late = [{}, {"song_id": None}, {"duration": 0.0}, {"duration": nan}]
+    late += [{"title": ""}, {"artist_name": None}]
+    songs = [song(), *[song(file_date=DAYS[2], **fields) for fields in late]]
+    tables = frame(spark, log * 2, "log_data"), frame(spark, songs * 2, "song_data")
+    for day in DAYS[:3]:
+        fact = music.extend_songplays(*tables, Period(day, day), f"{tmp_path}/fact")
+    assert bag(fact.select("ts", "song_id", "available_date")) == bag(
+        [(1, "S1", DAY), (1, None, DAYS[2]), *[(ts, "S1", DAYS[2]) for ts in (2, 3, 4)]]
+    )
+
+
 def test_customer_history_closes_on_absence_and_reopens_on_return(spark, tmp_path):
     ada, moved = (1, "Ada", None, None, None), (1, "Ada", "Rome", None, None)
     nobody, path = (None, "No id", None, None, None), str(tmp_path / "history")

@@ -2,19 +2,26 @@
 
 from collections.abc import Iterable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetill import schemas
 from tunetill.functions.times import midnight_ms, year_and_month
-from tunetill.music.events import SONG_MATCH, listener_plays, plays, read_log, read_songs
+from tunetill.music.events import (
+    SONG_MATCH,
+    listener_plays,
+    plays,
+    read_log,
+    read_songs,
+    with_may_match,
+)
 from tunetill.music.star import (
     BY_MONTH,
     FIRST_SHARD,
     LOG_RENAMES,
     SONGPLAY,
+    SONGPLAY_LOG_COLUMNS,
     songplay_candidates,
     songplay_fact,
     store_songplays,
@@ -70,7 +77,7 @@ def extend_songplays(log: DataFrame, songs: DataFrame, period: Period, path: str
 
     ``log`` and ``songs`` hold all deliveries so far. New plays are matched with every song known
     by then. An index of the days on which each track was played tells which earlier deliveries to
-    read for the song records that are new. Load the periods in order.
+    read for the song records that are new. Both tables are scanned once. Load the periods in order.
     """
     spark, index = log.sparkSession, f"{path}/_index/track_days"
     log = log.withColumnRenamed("file_date", "play_date")
@@ -79,21 +86,20 @@ def extend_songplays(log: DataFrame, songs: DataFrame, period: Period, path: str
         .groupBy(*SONG_MATCH, "song_id", "artist_id", "artist_location")
         .agg(F.min("file_date").alias("song_date"))
     )
-    new_plays = plays(log, "ts").where(period.covers("play_date"))
-    track_days = new_plays.select(_track(SONG_MATCH.values()), "play_date").distinct()
     indexed = read_dataset_or_empty(spark, index, TRACK_DAY)
-    earlier = indexed.where(F.col("play_date") < period.first)
-    match = partial(songplay_candidates, from_log=("play_date",), from_songs=("song_date",))
-    available = F.min(F.greatest("play_date", "song_date")).alias("available_date")
-
-    with cached(known_songs.where(period.covers("song_date"))) as new_songs:
-        awaited = earlier.join(new_songs.select(_track(SONG_MATCH)), "track", "left_semi")
-        pairs = match(new_plays, known_songs)
-        if days := partition_values(awaited, "play_date"):
-            pairs = pairs.union(match(log.where(F.col("play_date").isin(days)), new_songs))
-        fact = pairs.groupBy(*SONGPLAY.names).agg(available)
+    available = F.greatest("play_date", "song_date")
+
+    with cached(known_songs), cached(_plays_to_match(log, known_songs, indexed, period)) as played:
+        pairs = songplay_candidates(played, known_songs, ("play_date",), ("song_date",))
+        fact = (
+            pairs.where(available >= period.first)
+            .groupBy(*SONGPLAY.names)
+            .agg(F.min(available).alias("available_date"))
+        )
         append_new_rows(fact, path, SONGPLAY.names, BY_MONTH, "ts")
-    write_dataset(track_days, f"{index}/load={period.first}_{period.last}")
+        new_plays = played.where(period.covers("play_date"))
+        track_days = new_plays.select(_track(SONG_MATCH.values()), "play_date").distinct()
+        write_dataset(track_days, f"{index}/load={period.first}_{period.last}")
     return read_dataset(spark, path, DATED_SONGPLAY)
 
 
@@ -149,6 +155,22 @@ def log_archive_compaction(spark: SparkSession, archive: str) -> DataFrame:
     return compact_log(read_log(spark, archive), new_folder(spark, "log_by_month"))
 
 
+def _plays_to_match(
+    log: DataFrame, known_songs: DataFrame, indexed: DataFrame, period: Period
+) -> DataFrame:
+    """The period's plays, and the earlier ones that may match a song record new in the period."""
+    new_songs = known_songs.where(period.covers("song_date"))
+    earlier = indexed.where(F.col("play_date") < period.first)
+    awaited = earlier.join(new_songs.select(_track(SONG_MATCH)), "track", "left_semi")
+    played = plays(log, "ts").select(*SONGPLAY_LOG_COLUMNS, "play_date")
+    is_new = period.covers("play_date")
+    days = partition_values(awaited, "play_date")
+    if not days:
+        return played.where(is_new)
+    marked = with_may_match(played.where(is_new | F.col("play_date").isin(days)), new_songs)
+    return marked.where(is_new | F.col("may_match")).drop("may_match")
+
+
 def _track(names: Iterable[str]) -> Column:
     return F.xxhash64(*names).alias("track")
 
