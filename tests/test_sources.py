@@ -16,6 +16,7 @@ from tests.support import (
     forget_tables,
     frame,
     physical_plan,
+    scans_counted,
     stop,
     table_names,
     write_files,
@@ -79,6 +80,27 @@ def test_appending_keeps_rows_between_and_beyond_the_stored_ones(spark, pairs, t
     assert bag(datasets.read_dataset(spark, path, PAIR)) == bag(rows)
 
 
+def test_appending_scans_the_stored_rows_once(spark, pairs, tmp_path, monkeypatch):
+    path, rows = str(tmp_path / "data"), [("a", value) for value in range(9)]
+    read, scans = datasets.read_dataset, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(datasets, "read_dataset", lambda *args: scans_counted(read(*args), scans))
+    for offered in (rows[:6], rows[3:]):
+        datasets.append_new_rows(pairs(*offered), path, PAIR.names, ["key"], "value")
+    assert scans.value == 1
+    assert bag(read(spark, path, PAIR)) == bag(rows)
+
+
+def test_appending_tells_apart_rows_with_equal_hashes(spark, tmp_path):
+    # Spark's hashes skip nulls, so these two collide.
+    rows = [("a", 1, "x", None), ("a", 1, None, "x")]
+    path, schema = str(tmp_path / "data"), schema_of(PAIR, left=STRING, right=STRING)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for load in (rows[:1], [], rows):
+            offered = frame(spark, load, schema)
+            datasets.append_new_rows(offered, path, schema.names, ["key"], "value")
+    assert bag(datasets.read_dataset(spark, path, schema)) == bag(rows)
+
+
 def test_appends_do_not_publish_what_a_killed_append_left_behind(spark, pairs, new_zone):
     zone, left_behind = new_zone("raw"), "_temporary/0/task_202501060000_0001_m_000000"
     zones.ensure_zone(spark, zone)

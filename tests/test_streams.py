@@ -11,8 +11,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import DAY, bag, frame, ms, play, song, stop, write_archive, write_files
+from tests.support import (
+    DAY,
+    bag,
+    frame,
+    ms,
+    play,
+    scans_counted,
+    song,
+    stop,
+    write_archive,
+    write_files,
+)
 from tunetill.functions.times import HOUR_MS, MINUTE_MS
+from tunetill.session import settings
 from tunetill.sources.lines import HiddenDelivery
 from tunetill.sources.merging import MergedDataset
 from tunetill.sources.restore import restore_log_folder
@@ -151,6 +163,19 @@ def test_the_replayed_log_takes_little_space(spark, tmp_path, monkeypatch):
     assert sum(file.stat().st_size for file in tmp_path.glob("inbox/*/part-*")) < 20 * len(log)
 
 
+def test_all_batches_of_a_replay_share_one_scan_of_the_songs(spark, tmp_path, monkeypatch):
+    odd = [{"ts": 1, "userid": None}, {"ts": 2, "song": ""}, {"ts": 3, "song": None}, {"ts": None}]
+    log = [play(file_date=day, **fields) for fields in odd for day in (DAY, TOO_LATE)]
+    records = [song(), song(), song(song_id=None), song(title=""), song(title=None)]
+    scans = spark.sparkContext.accumulator(0)
+    songs = scans_counted(frame(spark, records, "song_data"), scans)
+    monkeypatch.setattr(plays, "read_songs", lambda *_: songs)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fact = plays.stream_songplays(spark, write_archive(tmp_path, log_data=log))
+    assert bag(fact.select("ts", "song_id")) == bag([(1, "S1"), (1, None), (2, "S1")])
+    assert scans.value == 1
+
+
 def test_the_log_stream_does_not_pass_over_a_hidden_file(spark, tmp_path):
     root = write_files(tmp_path, {"log-data/1.json": "{}\n", "log-data/_retry.json": "{}\n"})
     with pytest.raises(HiddenDelivery, match="_retry.json"):

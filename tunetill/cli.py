@@ -180,7 +180,8 @@ def stream_log(spark, table, inbox, output, every=None):
 def stream_songplays(spark, source, archive, output, every=None):
     """Keep the song-play fact current from arriving JSON log files."""
     log = plays.read_log_stream(spark, source)
-    plays.keep_songplays(log, read_songs(spark, archive), output, every)
+    with plays.shared_songs(read_songs(spark, archive)) as records:
+        plays.keep_songplays(log, records, output, every)
 
 
 def stream_sales(spark, inbox, archive, output, every=None):

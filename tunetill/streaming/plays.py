@@ -1,13 +1,16 @@
 """Streams that keep the song-play fact, hourly counts and artist charts current."""
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunetill import schemas
 from tunetill.functions.times import HOUR_MS, floor_div
-from tunetill.music.events import listener_plays, plays, read_log, read_songs
+from tunetill.music.events import SONG_MATCH, listener_plays, plays, read_log, read_songs
 from tunetill.music.star import BY_MONTH, SONGPLAY, songplay_fact
 from tunetill.operators.ranking import greatest_per_group, top_per_group
+from tunetill.operators.skew import will_be_broadcast
 from tunetill.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from tunetill.session import cached
 from tunetill.sources.archive import delivery_periods
@@ -42,6 +45,16 @@ def read_log_stream(spark: SparkSession, root: str, file_names: str = "*.json")
     return reader.json(folder, pathGlobFilter=file_names).toDF(*schemas.LOG.names)
 
 
+def shared_songs(songs: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The distinct records that the fact needs, computed once for all batches inside the block.
+
+    Records that Spark is going to broadcast are left uncached: it would estimate them larger in
+    the cache, and might then shuffle the plays instead.
+    """
+    records = songs.select(*SONG_MATCH, "song_id", "artist_id", "artist_location").distinct()
+    return nullcontext(records) if will_be_broadcast(records) else cached(records)
+
+
 def keep_songplays(
     log: DataFrame, songs: DataFrame, output: str, every: str | None = None
 ) -> DataFrame:
@@ -49,6 +62,8 @@ def keep_songplays(
 
     A play may be resent or late without limit, which no watermark could bound. The stored fact is
     therefore the state: a batch appends only the rows that its days do not hold yet.
+
+    Every batch reads ``songs``. If there will be several, pass :func:`shared_songs`.
     """
     spark, path = log.sparkSession, f"{output}/songplays_table"
 
@@ -136,9 +151,10 @@ def stream_songplays(spark: SparkSession, archive: str) -> DataFrame:
     """Replay the archived log, as gzipped JSON files, through :func:`keep_songplays`."""
     log, songs = read_log(spark, archive), read_songs(spark, archive)
     inbox, output = new_folder(spark, "inbox"), new_folder(spark, "stream")
-    for period in delivery_periods(log):
-        restore_log_folder(log.where(period.covers()), inbox, gzipped=True)
-        fact = keep_songplays(read_log_stream(spark, inbox, "*.json.gz"), songs, output)
+    with shared_songs(songs) as records:
+        for period in delivery_periods(log):
+            restore_log_folder(log.where(period.covers()), inbox, gzipped=True)
+            fact = keep_songplays(read_log_stream(spark, inbox, "*.json.gz"), records, output)
     return fact
 
 
