@@ -1,13 +1,15 @@
 """The music reports on cases worked out by hand: ties, nulls and boundaries."""
 
+import re
 from datetime import date, timedelta
 from functools import partial
 
 import pytest
 
-from tests.support import DAY, bag, frame, ms, play, song
+from tests.support import DAY, bag, frame, ms, physical_plan, play, song
 from tunetill.functions.times import DAY_MS
 from tunetill.music import affinity, audience, audits, catalogue, charts, sessions, star
+from tunetill.session import settings
 
 # DAY is a Monday.
 MIDNIGHT, NEXT_DAY, NEXT_WEEK = ms("2025-01-06"), DAY + timedelta(1), DAY + timedelta(7)
@@ -152,6 +154,28 @@ def test_support_counts_only_sessions_with_a_known_song(log, songs):
     )
 
 
+def test_song_sets_skip_null_keys_and_repeats_but_keep_the_empty_user(log, songs):
+    keys = [("7", 1), ("8", 1), ("", 1), (None, 1), ("7", None)]
+    rows = [play(userid=user, sessionid=n, song=title) for user, n in keys for title in "abcx"]
+    rows += [play(userid=user, song=None) for user, _ in keys]
+    rows += [play(sessionid=n, song=title) for n in (2, 3, 4) for title in "ad"]
+    records = [song(song_id=title, title=title) for title in "abcd"]
+    records += [song(song_id=None, title="x"), song(title=None)]
+    assert bag(affinity.song_sets(log(*rows * 2), songs(*records * 2), min_sessions=3)) == bag(
+        [*[(*pair, None, 3, 0.5) for pair in ("ab", "ac", "bc", "ad")], ("a", "b", "c", 3, 0.5)]
+    )
+
+
+def test_triples_reuse_the_sessions_and_shuffle_their_pairs_as_numbers(spark, log, songs):
+    rows = log(*in_sessions("song", "abc", "abc")).repartition(2)
+    records = songs(*[song(song_id=title, title=title) for title in "abc"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(affinity.song_sets(rows, records, min_sessions=2))
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput.*", plan))
+    assert "id_2#" in shuffled and "low#" not in shuffled
+    assert "hashpartitioning(item#" not in plan
+
+
 def test_listeners_are_alike_from_exactly_the_threshold_and_five_artists_on(log):
     tastes = {"10": "abcdefg", "9": "abcdxyz", "8": "abcd", "7": "abcmnop", "": "abcdefg"}
     rows = log(*[play(userid=user, artist=name) for user, own in tastes.items() for name in own])

@@ -158,7 +158,8 @@ def test_neighbours_equal_lead_and_lag(spark, hours):
         "untiled", "masked", "beyond_masks"
     ]
 )
-def test_frequent_sets_equal_brute_force(spark, tile_size, long_baskets):
+@pytest.mark.parametrize("checkpointed", [False, True], ids=["lazy", "checkpointed"])
+def test_frequent_sets_equal_brute_force(spark, tile_size, long_baskets, checkpointed):
     rng, min_support = random.Random(3), 3
     contents = [rng.sample(range(12), rng.randint(1, 5)) for _ in range(50)]
     contents += [rng.sample(range(22), rng.randint(7, 20)) for _ in range(long_baskets)]
@@ -166,6 +167,8 @@ def test_frequent_sets_equal_brute_force(spark, tile_size, long_baskets):
     prepared = baskets.prepare_baskets(
         frame(spark, rows, "basket int, item int"), min_support, tile_size
     )
+    if checkpointed:
+        prepared = baskets.checkpoint_baskets(prepared)
     pairs = baskets.frequent_pairs(prepared).checkpoint()
     for size, sets in ((2, pairs), (3, baskets.frequent_triples(prepared, pairs))):
         counts = Counter(

frequent_song_sets: shuffle fewer and narrower pairs to find triples

Symptom: 0.05 GB of input caused 466 MB of shuffle writes.
Evidence: Finding triples assembled all sessions a second time (45 MB) and then shuffled 5.6 million pairs, each with its session key and two structs (136 MB).
Fix: Sessions are assembled once and numbered. Songs in fewer than two frequent pairs cannot be in a frequent triple, so they leave before pairs are formed; the other 2.8 million pairs travel as plain numbers. No broadcast hint is added.
Effect: at 1 GB of input CPU 1129 -> 867 s, shuffle 5.55 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4953 -> 4026 s, shuffle 34.70 -> 23.60 GB, spill 4.06 -> 3.16 GB, read 4.31 -> 4.31 GB, longest task 43 -> 29 s, peak JVM execution memory of a task 1611 -> 1577 MB; with hot keys, at 1 GB of input CPU 960 -> 783 s, shuffle 4.52 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -12,7 +12,13 @@ from tunetill.music.events import (
     read_log,
     read_songs,
 )
-from tunetill.operators.baskets import frequent_pairs, frequent_triples, prepare_baskets, with_items
+from tunetill.operators.baskets import (
+    checkpoint_baskets,
+    frequent_pairs,
+    frequent_triples,
+    prepare_baskets,
+    with_items,
+)
 from tunetill.operators.graphs import label_propagation
 from tunetill.operators.ranking import top_per_group
 from tunetill.operators.similarity import likely_similar_sets, similar_sets
@@ -65,7 +71,7 @@ def song_sets(log: DataFrame, songs: DataFrame, min_sessions: int = 10) -> DataF
     identified = songs.where(F.col("song_id").isNotNull())
     heard = matched_plays(plays(log, *SESSION), identified, SESSION, ["song_id"])
     memberships = _sessions_with(heard, "song_id")
-    baskets = prepare_baskets(memberships, min_sessions)
+    baskets = checkpoint_baskets(prepare_baskets(memberships, min_sessions))
     pairs = checkpoint(frequent_pairs(baskets))
     found = with_items(pairs, baskets).unionByName(
         with_items(frequent_triples(baskets, pairs), baskets), allowMissingColumns=True

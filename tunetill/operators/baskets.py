@@ -14,8 +14,7 @@ Three things keep one huge basket from becoming a quadratic task:
 Combinations are formed within tiles and counted map-side.
 """
 
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +33,20 @@ class Baskets:
     """Baskets prepared for counting.
 
     ``items`` has (item_id, item, support) of the frequent items, with smaller ids for rarer ones.
-    Sets are reported by these ids. ``is_tiled`` tells whether any basket is longer than a tile.
+    Sets are reported by these ids. ``tiles`` has a row for each tile of a basket, with its members
+    in ``held``. ``is_tiled`` tells whether any basket is longer than a tile.
     """
 
     items: DataFrame
-    members: DataFrame
+    tiles: DataFrame
     min_support: int
     is_tiled: bool
 
+    @property
+    def members(self) -> DataFrame:
+        """One row for each member of a basket, with its ``item_id`` and ``mask``."""
+        return self.tiles.select(*_scope(self.tiles), F.inline("held"))
+
 
 def prepare_baskets(
     memberships: DataFrame, min_support: int, tile_size: int = TILE_SIZE
@@ -67,12 +72,27 @@ def prepare_baskets(
         .where(_worth_keeping(F.col("mask"), min_support))
         .select("basket", "tiles", "bit", F.struct("item_id", "mask").alias("member"))
     )
-    return Baskets(items.select("item_id", "item", "support"), members, min_support, is_tiled)
+    tiles = _tiles(members)
+    return Baskets(items.select("item_id", "item", "support"), tiles, min_support, is_tiled)
+
+
+def checkpoint_baskets(baskets: Baskets) -> Baskets:
+    """Assemble baskets once, for counting both pairs and triples.
+
+    Triples shuffle a basket's key with each of its pairs, so a basket that is a single tile trades
+    the key for a serial number.
+    """
+    is_whole = F.col("tiles") == 1
+    keys = {
+        "basket": F.when(~is_whole, F.col("basket")),
+        "serial": F.when(is_whole, F.monotonically_increasing_id()),
+    }
+    return replace(baskets, tiles=checkpoint(baskets.tiles.withColumns(keys)))
 
 
 def frequent_pairs(baskets: Baskets) -> DataFrame:
     """(id_1, id_2, n_baskets) of every frequent pair, with ``id_1 < id_2``."""
-    return _count(_combinations(baskets.members, baskets), ["low", "high"], baskets)
+    return _count(_combinations(baskets.tiles, baskets), ["low.item_id", "high.item_id"], baskets)
 
 
 def frequent_triples(baskets: Baskets, pairs: DataFrame) -> DataFrame:
@@ -81,14 +101,22 @@ def frequent_triples(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     Each basket is projected on each of its items, keeping that item's frequent partners. A triple
     is then the rarest of its items plus a pair within such a projection.
     """
-    occurrences = _combinations(baskets.members, baskets).withColumns(
-        {"id_1": F.col("low.item_id"), "id_2": F.col("high.item_id")}
+    tiles = _tiles_for_triples(baskets, pairs)
+    scope = _scope(tiles)
+    occurrences = _combinations(tiles, baskets).select(
+        *scope,
+        F.col("low.item_id").alias("id_1"),
+        F.col("high.item_id").alias("id_2"),
+        # A partner takes the pair's mask, so two partners share just the bits of their triple.
+        _shared_mask().alias("mask"),
     )
     fanout = hot_key_fanout(pairs, ["id_1", "id_2"], counted_in="n_baskets")
+    partner = F.struct(F.col("id_2").alias("item_id"), "mask")
     projected = join_with_fanout(occurrences, pairs, ["id_1", "id_2"], fanout, "left_semi").select(
-        "basket", "tiles", "bit", F.col("low").alias("anchor"), F.col("high").alias("member")
+        *scope, "id_1", partner.alias("member")
     )
-    return _count(_combinations(projected, baskets), ["anchor", "low", "high"], baskets)
+    triples = _combinations(_tiles(projected), baskets)
+    return _count(triples, ["id_1", "low.item_id", "high.item_id"], baskets)
 
 
 def with_items(sets: DataFrame, baskets: Baskets) -> DataFrame:
@@ -113,11 +141,29 @@ def _layout(long_baskets: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _combinations(members: DataFrame, baskets: Baskets) -> DataFrame:
-    """Two members at a time, as ``low`` and ``high``, that agree in all other columns."""
-    scope = [name for name in members.columns if name != "member"]
+def _tiles(members: DataFrame) -> DataFrame:
+    """Gather each ``member`` into a sorted tile of those that agree in all other columns."""
     tile = F.pmod(F.hash("member.item_id"), F.col("tiles")).alias("tile")
-    tiles = members.groupBy(*scope, tile).agg(F.sort_array(F.collect_list("member")).alias("held"))
+    held = F.sort_array(F.collect_list("member")).alias("held")
+    return members.groupBy(*members.drop("member").columns, tile).agg(held)
+
+
+def _scope(tiles: DataFrame) -> list[str]:
+    return tiles.drop("tile", "held").columns
+
+
+def _tiles_for_triples(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """Tiles of the items that are in two frequent pairs, as each item of a frequent triple is."""
+    ends = pairs.select(F.explode(F.array("id_1", "id_2")).alias("item_id"))
+    linked = ends.groupBy("item_id").count().where(F.col("count") >= 2)
+    fanout = hot_key_fanout(baskets.items, ["item_id"], counted_in="support")
+    kept = join_with_fanout(baskets.members, linked, ["item_id"], fanout, "left_semi")
+    return _tiles(kept.select(*_scope(baskets.tiles), F.struct("item_id", "mask").alias("member")))
+
+
+def _combinations(tiles: DataFrame, baskets: Baskets) -> DataFrame:
+    """Two members at a time, as ``low`` and ``high``, of tiles that agree in all other columns."""
+    scope = _scope(tiles)
     later = F.slice("held", F.col("index") + 2, F.size("held"))
     within = tiles.select(*scope, "held", F.posexplode("held").alias("index", "low")).select(
         *scope, "low", F.explode(later).alias("high")
@@ -132,26 +178,25 @@ def _combinations(members: DataFrame, baskets: Baskets) -> DataFrame:
         .where(F.col("partner") != F.col("tile"))
         .select(*scope, cell, "held")
         # A cell is small but expands greatly, so its partitions must not be coalesced by size.
-        .repartition(shuffle_partitions(members.sparkSession), *scope, "cell")
+        .repartition(shuffle_partitions(tiles.sparkSession), *scope, "cell")
         .groupBy(*scope, "cell")
         .agg(F.collect_list("held").alias("both"))
         .select(*scope, "both", F.explode(F.get("both", 0)).alias("one"))
         .select(*scope, "one", F.explode(F.get("both", 1)).alias("other"))
         .select(*scope, F.least("one", "other"), F.greatest("one", "other"))
     )
-    shared = _shared_mask(["low", "high"])
-    return within.union(across).where(_worth_keeping(shared, baskets.min_support))
+    return within.union(across).where(_worth_keeping(_shared_mask(), baskets.min_support))
 
 
 def _count(occurrences: DataFrame, columns: list[str], baskets: Baskets) -> DataFrame:
-    ids = [F.col(f"{name}.item_id").alias(f"id_{n}") for n, name in enumerate(columns, 1)]
-    n_baskets = F.count_if(F.col("bit") == 0) + F.max(F.bit_count(_shared_mask(columns)))
+    ids = [F.col(name).alias(f"id_{n}") for n, name in enumerate(columns, 1)]
+    n_baskets = F.count_if(F.col("bit") == 0) + F.max(F.bit_count(_shared_mask()))
     counted = occurrences.groupBy(*ids).agg(n_baskets.alias("n_baskets"))
     return counted.where(F.col("n_baskets") >= baskets.min_support)
 
 
-def _shared_mask(members: list[str]) -> Column:
-    return reduce(lambda a, b: a.bitwiseAND(b), [F.col(f"{name}.mask") for name in members])
+def _shared_mask() -> Column:
+    return F.col("low.mask").bitwiseAND(F.col("high.mask"))
 
 
 def _worth_keeping(mask: Column, min_support: int) -> Column:
